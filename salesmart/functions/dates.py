@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from salesmart.functions.arithmetic import ColumnOrName, column
 SECONDS_PER_DAY = 86_400
 
 
+def date_literal(day: date | None) -> Column:
+    """A date of any year, or a null date, as a constant column."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

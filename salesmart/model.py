@@ -109,6 +109,9 @@ class SalesModel:
         For example `sales(location=["county"], product=["unit_cost"])`. Asking for `unit_cost`
         also gives `total_cost` and `line_profit`.
         """
+        for dimension, names in attributes.items():
+            if lacking := set(names) - set(self.dimension(dimension).table.columns):
+                raise ValueError(f"The {dimension} dimension has no {', '.join(sorted(lacking))}.")
         wanted = [name for names in attributes.values() for name in names]
         if self.strict:
             joined = star_join(self.orders, self.dimensions, wanted)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import ColumnOrName, column
-from salesmart.functions.dates import date_parts, month_start, week_of_year
+from salesmart.functions.dates import date_literal, date_parts, month_start, week_of_year
 from salesmart.functions.formatting import month_label, quarter_label
 from salesmart.operators.frames import one_row
 
@@ -44,12 +44,12 @@ class Calendar:
     @property
     def first_day(self) -> Column:
         """`start` as a column."""
-        return F.lit(self.start)
+        return date_literal(self.start)
 
     @property
     def last_day(self) -> Column:
         """`end` as a column."""
-        return F.lit(self.end).cast("date")
+        return date_literal(self.end)
 
     def contains(self, day: ColumnOrName) -> Column:
         """Whether the date is in the calendar."""

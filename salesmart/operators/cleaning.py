@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +13,10 @@ from salesmart.operators.frames import stack
 from salesmart.schemas import MODEL_NAMES, SchemaMismatch
 
 
-def select_rename(table: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Give a raw table's columns their model names, and keep `columns` of them."""
-    return table.withColumnsRenamed(MODEL_NAMES).select(*columns)
+def select_rename(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Give a raw table's columns their model names, and keep all or only `columns` of them."""
+    sources = {MODEL_NAMES.get(name, name): name for name in table.columns}
+    return table.selectExpr(*(f"`{sources.get(n, n)}` AS `{n}`" for n in columns or sources))
 
 
 def cast_columns(table: DataFrame, schema: StructType) -> DataFrame:
@@ -27,7 +26,7 @@ def cast_columns(table: DataFrame, schema: StructType) -> DataFrame:
 
 def has_values(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. As a filter, this reaches the file scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def drop_null_rows(table: DataFrame, required: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import money_ratio
 from salesmart.functions.labels import customer_label, population_tier, product_sort_key
 from salesmart.operators.cleaning import select_rename
-from salesmart.schemas import SHEETS
+from salesmart.schemas import MODEL_NAMES, SHEETS
 
 
 def build_products(sheet: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +26,8 @@ def build_products(sheet: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def build_locations(sheet: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cities with their geography, census figures and population tier."""
-    kept = select_rename(sheet.select(*carry, *SHEETS["location_sheet"].names))
+    columns = [MODEL_NAMES.get(name, name) for name in SHEETS["location_sheet"].names]
+    kept = select_rename(sheet, [*carry, *columns])
     return kept.withColumn("population_tier", population_tier("population"))
 
 

@@ -17,8 +17,7 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given columns."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return one_row(spark).select(*nulls).limit(0)
+    return one_row(spark).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def each_of(values: Iterable[int | str]) -> Column:

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import ColumnOrName, column, or_zero
 from salesmart.session import materialize
 
+# What the other slices of its group add to each figure of a row, in terms of `_slice_offsets`.
+FROM_OTHER_SLICES = {
+    "position": "_rows_before",
+    "dense_rank": "_scores_above",
+    "at_or_above": "_rows_before + if(_score = _lowest, _ties_after, 0)",
+    "cumulative": "_total_before",
+    "group_rows": "_other_rows",
+    "group_total": "_other_total",
+}
+
 
 def standings(
     table: DataFrame,
@@ -41,29 +51,25 @@ def standings(
     slice_key = F.struct(*within, F.spark_partition_id().alias("_number"))
     sliced = materialize(ranges.withColumn("_slice", slice_key))
 
-    by_score = Window.partitionBy("_slice").orderBy(F.desc("_score"))
-    by_position = Window.partitionBy("_slice").orderBy(F.desc("_score"), *tie_break)
-    so_far = by_position.rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns(
-        {
-            "_position": F.row_number().over(by_position),
-            "_cumulative": F.sum("_score").over(so_far),
-            "_dense_rank": F.dense_rank().over(by_score),
-            "_at_or_above": F.count("*").over(by_score),
-        }
-    )
-
-    later_ties = F.when(F.col("_score") == F.col("_lowest"), F.col("_ties_after")).otherwise(0)
-    available = {
-        "position": F.col("_rows_before") + F.col("_position"),
-        "dense_rank": F.col("_scores_above") + F.col("_dense_rank"),
-        "at_or_above": F.col("_rows_before") + F.col("_at_or_above") + later_ties,
-        "cumulative": F.col("_total_before") + F.col("_cumulative"),
-        "group_rows": F.col("_group_rows"),
-        "group_total": F.col("_group_total"),
+    whole = Window.partitionBy("_slice")
+    by_score = whole.orderBy(F.desc("_score"))
+    by_position = whole.orderBy(F.desc("_score"), *tie_break)
+    in_slice = {
+        "position": F.row_number().over(by_position).cast("long"),
+        "dense_rank": F.dense_rank().over(by_score).cast("long"),
+        "at_or_above": F.count("*").over(by_score),
+        "cumulative": F.sum("_score").over(by_position.rowsBetween(Window.unboundedPreceding, 0)),
+        "group_rows": F.count("*").over(whole),
+        "group_total": F.sum("_score").over(whole),
     }
-    wanted = [available[figure].alias(name) for name, figure in figures.items()]
-    return local.join(_slice_offsets(sliced, within), "_slice").select(*table.columns, *wanted)
+    local = {name: in_slice[figure] for name, figure in figures.items()}
+    if sliced.rdd.getNumPartitions() == 1:
+        # Spark found the table small enough for one slice, so there is nothing to add.
+        return sliced.coalesce(1).withColumns(local).drop("_score", "_slice")
+
+    placed = sliced.withColumns(local).join(_slice_offsets(sliced, within), "_slice")
+    shifted = {name: F.col(name) + F.expr(FROM_OTHER_SLICES[f]) for name, f in figures.items()}
+    return placed.withColumns(shifted).select(*table.columns, *figures)
 
 
 def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -101,8 +107,8 @@ def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
         or_zero(F.sum("total").over(before)).alias("_total_before"),
         or_zero(F.sum(finished_scores).over(before)).alias("_scores_above"),
         or_zero(ties_after).alias("_ties_after"),
-        F.sum("rows").over(group).alias("_group_rows"),
-        F.sum("total").over(group).alias("_group_total"),
+        (F.sum("rows").over(group) - F.col("rows")).alias("_other_rows"),
+        (F.sum("total").over(group) - F.col("total")).alias("_other_total"),
     )
 
 
@@ -117,6 +123,10 @@ def median(table: DataFrame, name: str, key: str) -> Column:
     Spark's own `median` gathers every distinct value in one task. `key` identifies the rows.
     """
     values = table.select(key, name).where(F.col(name).isNotNull())
-    placed = standings(values, name, [key], {"place": "position", "places": "group_rows"})
-    middle = placed.where(F.abs(2 * F.col("place") - F.col("places") - 1) <= 1)
-    return middle.agg(F.avg(name)).scalar()
+    figures = {"position": "position", "members": "group_rows"}
+    return middle_value(standings(values, name, [key], figures), name)
+
+
+def middle_value(placed: DataFrame, name: str) -> Column:
+    """`median` for a table that has each row's `position` by that column among its `members`."""
+    return placed.where("abs(2 * position - members - 1) <= 1").agg(F.avg(name)).scalar()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import ColumnOrName, money_ratio, or_zero, total
 from salesmart.operators.frames import each_of, each_row
-from salesmart.operators.ordering import median, standings
+from salesmart.operators.ordering import middle_value, standings
 
 PARETO_CUT = 0.8
 LOW_MARGIN = 0.2
@@ -179,19 +179,11 @@ def top_movers(
     return placed.where("position <= _places").drop("_order", "_places")
 
 
-def above_median_sales(totals: DataFrame, key: str) -> DataFrame:
-    """The members that sell strictly more than the median member."""
-    return totals.where(F.col("sales") > median(totals, "sales", key))
+def above_median_sales(placed: DataFrame) -> DataFrame:
+    """The rows of an ungrouped `pareto` that sell strictly more than the median member."""
+    return placed.where(F.col("sales") > middle_value(placed, "sales"))
 
 
-def high_sales_low_margin(
-    totals: DataFrame, key: str, max_margin: float | Column = LOW_MARGIN
-) -> DataFrame:
-    """The members with `sales` above the median and a `margin` strictly below `max_margin`."""
-    return above_median_sales(totals, key).where(F.col("margin") < max_margin)
-
-
-def high_sales_below_median_margin(totals: DataFrame, key: str, k: int) -> DataFrame:
-    """The `k` best sellers among the members with high sales and a margin below the median."""
-    weak = high_sales_low_margin(totals, key, median(totals, "margin", key))
-    return top_k(weak, "sales", key, k)
+def high_sales_low_margin(placed: DataFrame, max_margin: float | Column = LOW_MARGIN) -> DataFrame:
+    """`above_median_sales` with a `margin` strictly below `max_margin`."""
+    return above_median_sales(placed).where(F.col("margin") < max_margin)

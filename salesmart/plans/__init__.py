@@ -9,6 +9,7 @@ from salesmart.plans.advice.shortlists import (
 )
 from salesmart.plans.analysis.measures import (
     date_drilldown,
+    headline_kpis,
     kpi_cube,
     last_n_days_kpis,
     sliced_kpis,
@@ -16,6 +17,7 @@ from salesmart.plans.analysis.measures import (
 from salesmart.plans.analysis.over_time import (
     customer_year_pivot,
     like_for_like_by_location,
+    monthly_sales_by_year,
     location_spike_days,
     moving_avg_30_days,
     moving_avg_3_months_daily,
@@ -162,6 +164,7 @@ __all__ = [
     "enriched_sales",
     "fact_incremental_merge",
     "geography_rollup",
+    "headline_kpis",
     "key_integrity",
     "kpi_card_labels",
     "kpi_cube",
@@ -175,6 +178,7 @@ __all__ = [
     "management_answers",
     "metro_growth_targets",
     "model_reconciliation",
+    "monthly_sales_by_year",
     "monthly_summary_refresh",
     "moving_avg_30_days",
     "moving_avg_3_months_daily",

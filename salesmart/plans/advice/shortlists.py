@@ -37,8 +37,8 @@ def promotion_candidates(spark: SparkSession, data_dir: str, min_margin: float =
 def _strong_sellers(model: SalesModel) -> DataFrame:
     """The products with positive sales above the median, and a cost to judge their margin by."""
     measures = ["sales", "cost", "profit", "margin"]
-    products = materialize(kpis(model.sales(product=["unit_cost"]), ["product_id"], measures))
-    strong = ranking.above_median_sales(products, "product_id").where("sales > 0")
+    products = kpis(model.sales(product=["unit_cost"]), ["product_id"], measures)
+    strong = ranking.above_median_sales(ranking.pareto(products, ["product_id"])).where("sales > 0")
     described = attach_attributes(strong, model.dimension("product"), "product_name", "unit_cost")
     return described.where(F.col("unit_cost").isNotNull())
 

@@ -7,13 +7,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import money_ratio, per_thousand, total
+from salesmart.functions.arithmetic import money_ratio, per_thousand, selected_value, total
+from salesmart.functions.labels import trend_title
+from salesmart.functions.measures import HEADLINE, aggregate, finish, ingredients
 from salesmart.model import lenient_model, strict_model
 from salesmart.operators.aggregates import kpis, kpis_at_levels, sales_by
 from salesmart.operators.budget import MONTH_NUMBERS
 from salesmart.operators.frames import each_of, one_row, stack
 from salesmart.operators.periods import WINDOW_CHOICES, filter_years, last_n_days
-from salesmart.slicing import SlicedModel, Slicers, Where, narrowed
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers, Where, narrowed
 
 YEAR_BY_STATE = {
     "year_state": ["year", "state_code"],
@@ -44,6 +46,14 @@ SUMMER_REVIEW = Slicers(
 )
 
 
+def headline_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
+    """The ten headline measures of any selection in one row, under a title that names its year."""
+    sales = SlicedModel(strict_model(spark, data_dir), slicers).sales(product=["unit_cost"])
+    title = trend_title(selected_value("year", F.lit(None))).alias("title")
+    totals = sales.agg(title, *map(aggregate, ingredients(HEADLINE)))
+    return totals.select("title", *map(finish, HEADLINE))
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales, profit, price and reach measure for each setting of year and state."""
     sales = lenient_model(spark, data_dir).sales(product=["unit_cost"], location=["state_code"])

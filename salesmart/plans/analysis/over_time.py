@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import growth, total
+from salesmart.functions.dates import date_literal
 from salesmart.model import SalesModel, lenient_model, strict_model
 from salesmart.operators import periods, trends
 from salesmart.operators.aggregates import sales_by
@@ -25,10 +26,21 @@ def customer_year_pivot(
     return labelled.select("customer_id", "customer_label", *wide.columns[1:])
 
 
+def monthly_sales_by_year(
+    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+) -> DataFrame:
+    """The months of the year with one column of sales per year, to lay the years over each other."""
+    sales = strict_model(spark, data_dir).sales()
+    sales = sales.withColumn("month_short", F.date_format("order_date", "MMM"))
+    keys = ["month_number", "month_short"]
+    wide = periods.pivot_years(sales, keys, [*years.complete, years.current])
+    return periods.with_yearly_growth(wide, years.last, years.base)
+
+
 def like_for_like_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's latest year so far, against the same stretch of the two years before."""
     model = strict_model(spark, data_dir)
-    cutoff = F.lit(model.last_sale_date()).cast("date")
+    cutoff = date_literal(model.last_sale_date())
     years_ago = F.year(cutoff) - F.col("year")
     columns = {"sales_now": 0, "sales_1y_ago": 1, "sales_2y_ago": 2}
     windows = (

@@ -73,7 +73,7 @@ def budget_rebuild(
         (F.col("annual_budget").cast("double") * F.col("allocation")).alias("current_budget"),
     )
     folder = output_folder(spark, output_dir, "budget-proposal")
-    return write_parquet(proposal, f"{folder}/proposed_budget")
+    return write_parquet(proposal, folder, "proposed_budget")
 
 
 def budget_rebalance(

@@ -46,9 +46,9 @@ def daily_sales_forecast(
     forecast = backtest(daily, ["state_code"], model.calendar_through(daily), horizon)
 
     folder = output_folder(spark, output_dir, "forecast")
-    stored = write_parquet(forecast, f"{folder}/forecast")
+    stored = write_parquet(forecast, folder, "forecast")
     errors = at_levels(stored, STATE_AND_TOTAL, *forecast_errors())
-    write_parquet(errors, f"{folder}/held_out_error")
+    write_parquet(errors, folder, "held_out_error")
     return stored
 
 
@@ -65,6 +65,6 @@ def customer_segments(
     segmented = assign_segments(customers.drop("costed_profit"), segments)
 
     folder = output_folder(spark, output_dir, "segments")
-    stored = write_parquet(segmented, f"{folder}/customers")
-    write_parquet(describe_segments(stored), f"{folder}/segments")
+    stored = write_parquet(segmented, folder, "customers")
+    write_parquet(describe_segments(stored), folder, "segments")
     return stored

@@ -31,7 +31,7 @@ def approx_active_customers(
     sales = lenient_model(spark, data_dir).sales(location=["state_code"])
     monthly = sketches.customer_sketches(sales, ["state_code", "month_start"])
     folder = output_folder(spark, output_dir, "active-customers")
-    return active_customers_from(write_parquet(monthly, f"{folder}/customer_sketches"))
+    return active_customers_from(write_parquet(monthly, folder, "customer_sketches"))
 
 
 def active_customers_from(stored: DataFrame) -> DataFrame:

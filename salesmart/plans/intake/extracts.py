@@ -19,7 +19,7 @@ LINE_KEY = ["file_name", "line_no"]
 def csv_extract_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the `extract_lines` table; see `load_extracts`."""
+    """Load the CSV lines in `extract_lines`, and quarantine the bad ones with a reason."""
     lines = read_table(spark, data_dir, "extract_lines")
     return load_extracts(lines, output_folder(spark, output_dir, "extracts"))
 
@@ -32,11 +32,11 @@ def load_extracts(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     records = store(parse_extracts(lines))
     firsts = dedup_by_key(records.where(F.isnull("fault")), ["order_id"], *LINE_KEY)
-    loaded = write_parquet(firsts.select(*LINE_KEY, *ORDER_COLUMNS), f"{output_dir}/orders")
+    loaded = write_parquet(firsts.select(*LINE_KEY, *ORDER_COLUMNS), output_dir, "orders")
 
     rest = records.join(loaded, LINE_KEY, "left_anti")
     rest = rest.withColumn("status", F.coalesce("fault", F.lit("duplicate"))).drop("fault")
-    quarantined = write_parquet(rest, f"{output_dir}/quarantine")
+    quarantined = write_parquet(rest, output_dir, "quarantine")
 
     every_line = stack([loaded.withColumn("status", F.lit("loaded")), quarantined])
     return every_line.select(*LINE_KEY, "status", *ORDER_COLUMNS)

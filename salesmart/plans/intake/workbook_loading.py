@@ -29,7 +29,7 @@ PRODUCT_VALUES = ("product_name", "unit_cost", "list_price")
 def workbook_star_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the `workbook_files` table; see `load_workbooks`."""
+    """Load each file in `workbook_files` as a star schema of its own, and report on it."""
     files = read_table(spark, data_dir, "workbook_files")
     return load_workbooks(files, output_folder(spark, output_dir, "workbook-star"))
 
@@ -67,7 +67,7 @@ def _validated(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]
     )
     judged = workbooks.file_summaries(decoded).withColumn("reason", workbooks.rejection(SHEETS))
     judged = judged.withColumn("status", status).drop("problem", "tab_headers")
-    statuses = write_parquet(judged, f"{output_dir}/Files")
+    statuses = write_parquet(judged, output_dir, "Files")
     return statuses, decoded.join(statuses.where("status != 'loaded'"), "file_id", "left_anti")
 
 
@@ -96,7 +96,7 @@ def _load_report(statuses: DataFrame, rows: DataFrame, star: Mapping[str, DataFr
 def workbook_consolidation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Consolidate the `workbook_files` table; see `consolidate_workbooks`."""
+    """Merge the files in `workbook_files` into one set of raw sheets for the other jobs."""
     files = read_table(spark, data_dir, "workbook_files")
     return consolidate_workbooks(files, output_folder(spark, output_dir, "raw-sheets"))
 

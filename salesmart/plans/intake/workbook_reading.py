@@ -18,7 +18,7 @@ def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every non-empty cell of every readable workbook. The rest are stored as `unreadable_files`."""
     decoded = store(read_workbooks(read_table(spark, data_dir, "workbook_files")))
     unreadable = file_summaries(decoded).where(F.col("problem").isNotNull()).drop("tab_headers")
-    write_parquet(unreadable, f"{output_folder(spark, output_dir, 'cells')}/unreadable_files")
+    write_parquet(unreadable, output_folder(spark, output_dir, "cells"), "unreadable_files")
     return workbooks.cell_values(decoded)
 
 

@@ -27,7 +27,7 @@ def management_answers(
 ) -> DataFrame:
     """Answer questions 1 to 22 and seasonality in one pass over the orders, and store the sheet."""
     sheet = answer_sheet(read_totals(spark, data_dir, years, *GRAIN_KEYS))
-    return write_parquet(sheet, f"{output_folder(spark, output_dir, 'answers')}/management_answers")
+    return write_parquet(sheet, output_folder(spark, output_dir, "answers"), "management_answers")
 
 
 def answers_business(

@@ -21,6 +21,7 @@ from salesmart.operators import ranking
 from salesmart.operators.aggregates import by_period, sums_of
 from salesmart.operators.budget import with_achievement
 from salesmart.operators.frames import each_row, side_by_side, stack
+from salesmart.operators.ordering import median
 from salesmart.operators.periods import like_for_like, year_growth
 from salesmart.operators.trends import mark_spikes, moving_avg_rows, running_total
 from salesmart.plans.reporting.totals import ReportTotals, with_costed_margin
@@ -111,9 +112,15 @@ def trends(totals: ReportTotals) -> DataFrame:
 
 
 def products(totals: ReportTotals) -> DataFrame:
-    """Every product on the Pareto curve, marking those to review and the bottom ten."""
-    review = ranking.high_sales_below_median_margin(totals.members("product"), "product_id", 10)
-    return totals.described(totals.ranked("product"), "product", "product_name").select(
+    """Every product on the Pareto curve, marking the bottom ten and those to review.
+
+    To be reviewed are the ten best sellers with sales above the median and a margin below it.
+    """
+    ranked = totals.ranked("product")
+    usual_margin = median(totals.members("product"), "margin", "product_id")
+    strained = ranking.high_sales_low_margin(ranked, usual_margin)
+    review = ranking.top_k(strained, "sales", "product_id", 10)
+    return totals.described(ranked, "product", "product_name").select(
         *("product_id", "product_name", "sales", "profit", "quantity", "orders", "margin"),
         *("share", "sales_rank", "position", "cum_share"),
         ranking.is_listed("product_id", review).alias("needs_review"),

@@ -48,7 +48,7 @@ def publish_report(model: SalesModel, output_dir: str) -> DataFrame:
     run_together(spark, [partial(require_unique_keys, model.members()), model.store_orders])
 
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return write_parquet(build(), f"{output_dir}/{name}")
+        return write_parquet(build(), output_dir, name)
 
     totals, *_ = run_together(
         spark,

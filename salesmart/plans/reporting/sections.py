@@ -92,15 +92,16 @@ def business(totals: ReportTotals) -> DataFrame:
 def products(totals: ReportTotals) -> DataFrame:
     """The best products, poor margins, demand, and how few products make most of the sales."""
     members, key = totals.members("product"), "product_id"
-    strained = number_rows(ranking.high_sales_low_margin(members, key), "sales", key)
+    ranked = totals.ranked("product")
+    strained = ranking.high_sales_low_margin(ranked).select(key, "sales", "margin")
     lists = [
         _top("top_sales", members, "sales", key, 10),
         _top("top_profit", members, "profit", key, 10),
         _top("top_quantity", members, "quantity", key, 5),
         _listed("lowest_margin", bottom_k(members, "margin", key, 8), "margin", key),
-        _listed("high_sales_low_margin", strained, "margin", key),
+        _listed("high_sales_low_margin", number_rows(strained, "sales", key), "margin", key),
     ]
-    concentration = totals.ranked("product").agg(
+    concentration = ranked.agg(
         F.count("*").alias("product_count"),
         ranking.leading_share(10).alias("top10_share"),
         ranking.pareto_count().alias("pareto_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart.session import run_together
+from salesmart.sources.folders import replace_folder
 
 # Standard CSV: quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
 CSV_DIALECT = {
@@ -23,17 +24,18 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 2_000_000
 
 
-def write_parquet(table: DataFrame, path: str) -> DataFrame:
-    """Store a table, and return the stored copy."""
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def write_parquet(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a table as `folder/name`, and return the stored copy."""
+    spark = table.sparkSession
+    path = replace_folder(spark, folder, name, table.write.parquet)
+    return spark.read.schema(table.schema).parquet(path)
 
 
-def write_csv(table: DataFrame, path: str) -> DataFrame:
-    """Export a table as a folder of CSV files with headers, and return it as read back."""
-    writer = table.write.mode("overwrite").options(**CSV_DIALECT)
-    writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
-    return read_csv(table.sparkSession, path, table.schema)
+def write_csv(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Export a table to `folder/name` as CSV files with headers, and return it as read back."""
+    spark = table.sparkSession
+    writer = table.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    return read_csv(spark, replace_folder(spark, folder, name, writer.csv), table.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,9 +54,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_tables(
     tables: Mapping[str, DataFrame],
     folder: str,
-    write: Callable[[DataFrame, str], DataFrame] = write_parquet,
+    write: Callable[[DataFrame, str, str], DataFrame] = write_parquet,
 ) -> dict[str, DataFrame]:
     """Write each table to `folder/<name>`, side by side, and return the written copies."""
     spark = next(iter(tables.values())).sparkSession
-    steps = (partial(write, table, f"{folder}/{name}") for name, table in tables.items())
+    steps = (partial(write, table, folder, name) for name, table in tables.items())
     return dict(zip(tables, run_together(spark, steps), strict=True))

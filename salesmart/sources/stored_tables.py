@@ -13,13 +13,7 @@ from salesmart.functions.arithmetic import ColumnOrName
 from salesmart.operators import merging
 from salesmart.operators.frames import no_rows, stack
 from salesmart.schemas import WHOLE, schema_of
-
-
-def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under `folder` that match a glob pattern, on any file system that Spark reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [match.getPath().toString() for match in file_system.globStatus(path) or []]
+from salesmart.sources.folders import find_paths, replace_folder
 
 
 @dataclass(frozen=True)
@@ -81,10 +75,9 @@ class StoredTable:
         if finished and batch_id < finished[-1]:
             raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at {finished[-1]}.")
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        writer = changes.select(*declared, "sign").write.mode("overwrite").partitionBy("sign")
-        writer.option("partitionOverwriteMode", "static")
+        writer = changes.select(*declared, "sign").write.partitionBy("sign")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/batch={batch_id}")
+        replace_folder(self.spark, self.path, f"batch={batch_id}", writer.parquet)
 
     def _rows(self, batches: Collection[int], sign: int) -> DataFrame:
         # Naming the folders tells Spark how few the withdrawals are, so it can broadcast them.

@@ -11,10 +11,13 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
-def load() -> dict[str, str]:
-    """A complete statement for each job that has one, by the job's name."""
+def over_model(statement: str) -> str:
+    """A statement made complete by the definitions of the model's tables."""
     model = (PACKAGE / "model.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{model}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(PACKAGE.glob("*/**/*.sql"))
-    }
+    return f"{model}\nSELECT * FROM (\n{statement})"
+
+
+def load() -> dict[str, str]:
+    """The complete statement of each job that has one, by the job's name."""
+    paths = sorted(PACKAGE.glob("*/**/*.sql"))
+    return {path.stem: over_model(path.read_text(encoding="utf-8")) for path in paths}

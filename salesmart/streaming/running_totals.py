@@ -27,7 +27,8 @@ from salesmart.operators.ranking import first_k_per_group
 from salesmart.schemas import REAL, REQUIRED_ORDER_COLUMNS, WHOLE, model_schema
 from salesmart.session import output_folder, run_together
 from salesmart.sources.exports import write_parquet
-from salesmart.sources.stored_tables import StoredTable, find_paths
+from salesmart.sources.folders import find_paths
+from salesmart.sources.stored_tables import StoredTable
 from salesmart.streaming.base import StreamJob, read_stream
 
 LEADERBOARD_PLACES = 10
@@ -97,13 +98,12 @@ class BudgetTracker(OrderTotalsJob):
         self.yearly = self.totals("yearly_sales", ["location_id", "year"], "sales")
         # Counted per day, because the latest date moves back if its last order is displaced.
         self.days = self.totals("selling_days", ["order_date"])
-        self.tracker_path = f"{folder}/tracker"
 
     def update(self, deltas: DataFrame, batch_id: int) -> None:
         """Correct the totals, and publish the tracker as of the latest order."""
         tables = (self.yearly, self.days)
         run_together(self.spark, (partial(t.accumulate, batch_id, deltas) for t in tables))
-        write_parquet(self._tracker(latest_date(self.days.read())), self.tracker_path)
+        write_parquet(self._tracker(latest_date(self.days.read())), self.folder, "tracker")
 
     def _tracker(self, as_of: date | None) -> DataFrame:
         year_so_far = Calendar((as_of or date.min).replace(month=1, day=1), as_of)
@@ -120,9 +120,9 @@ class BudgetTracker(OrderTotalsJob):
 
     def result(self) -> DataFrame:
         """The published tracker; empty before the first order."""
-        if not find_paths(self.spark, self.tracker_path, "*.parquet"):
+        if not find_paths(self.spark, self.folder, "tracker/*.parquet"):
             return self._tracker(None)
-        return self.spark.read.parquet(self.tracker_path)
+        return self.spark.read.parquet(f"{self.folder}/tracker")
 
 
 class TopProducts(OrderTotalsJob):
