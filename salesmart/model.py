@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
 from datetime import date
 from functools import cached_property
 
@@ -71,15 +72,17 @@ class SalesModel:
         """One row per order, with `line_sales`. Its ids are not yet checked."""
         return first_entries(self.entries)
 
-    def store_orders(self) -> None:
-        """Deduplicate once, into the shared folder, ahead of several outputs that read `orders`."""
-        self.orders = with_line_sales(store(self.orders.drop("line_sales")))
-        self.calendar = self.calendar_through(self.orders)
+    def with_stored_orders(self) -> SalesModel:
+        """The same model with `orders` computed once, for a run that reads them several times."""
+        stored = copy(self)
+        stored.orders = with_line_sales(store(self.orders.select("row_id", *ORDER_COLUMNS)))
+        stored.calendar = self.calendar_through(stored.orders)
+        return stored
 
     def dimension(self, name: str) -> Dimension:
         """The `product`, `location`, `salesperson` or `customer` dimension."""
         if name not in self._dimensions:
-            self._dimensions[name] = Dimension(self.master(name), DIMENSION_KEYS[name], self.rows)
+            self._dimensions[name] = Dimension(self._build(name), DIMENSION_KEYS[name], self.rows)
         return self._dimensions[name]
 
     @property
@@ -89,6 +92,9 @@ class SalesModel:
 
     def master(self, name: str) -> DataFrame:
         """The table of one dimension."""
+        return self.dimension(name).table
+
+    def _build(self, name: str) -> DataFrame:
         sheet, build = BUILDERS[name]
         return build(self.sheets[sheet])
 
@@ -140,7 +146,7 @@ class SalesModel:
     @cached_property
     def budget(self) -> Budget:
         """The budget of the known locations."""
-        return Budget.from_sheet(self.sheets["budget_sheet"], self.master("location"))
+        return Budget(self.sheets["budget_sheet"], self.master("location"))
 
     def tables(self) -> dict[str, DataFrame]:
         """The nine tables of the star, by the names under which they are exported.

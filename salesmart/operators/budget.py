@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from salesmart.operators.cleaning import select_rename, split_side_by_side
 from salesmart.operators.frames import one_row
 
 MONTH_NUMBERS = range(1, 13)
+# The month list should have twelve rows, but it is only broadcast once they have been counted.
+SHORT_MONTH_LIST = 10_000
 
 # The two lists on the budget sheet, each under the column that a row must have to be on it.
 BUDGET_LISTS = {
@@ -24,44 +25,43 @@ BUDGET_LISTS = {
 }
 
 
-def split_budget_sheet(sheet: DataFrame, carry: Sequence[str] = ()) -> list[DataFrame]:
-    """The annual list and the month list of the budget sheet, under their model names."""
-    return split_side_by_side(select_rename(sheet), BUDGET_LISTS, carry)
-
-
-@dataclass(frozen=True, eq=False)
 class Budget:
-    """The annual amounts of known locations, the monthly weights, and the rows set aside.
+    """The budget sheet's two lists: annual amounts per location, and weights per month.
 
     The sheet names no year, so every year gets the same annual amount. Repeated locations and
-    repeated months add up.
+    repeated months add up. `carry` names further columns to keep on the lists, and `within` those
+    that keep several budgets and their locations apart.
     """
 
-    annual: DataFrame
-    season: DataFrame
-    orphans: DataFrame
-
-    @classmethod
-    def from_sheet(
-        cls,
+    def __init__(
+        self,
         sheet: DataFrame,
         locations: DataFrame,
         carry: Sequence[str] = (),
         within: Sequence[str] = (),
-    ) -> Budget:
-        """Split the sheet and check its ids against `locations`, separately for each `within`."""
-        listed, season = split_budget_sheet(sheet, [*within, *carry])
-        key = [*within, "location_id"]
-        known = locations.select(*key)
-        return cls(
-            annual=listed.join(known, key, "left_semi").select(*listed.columns),
-            season=season,
-            orphans=listed.join(known, key, "left_anti").select(*listed.columns),
-        )
+    ) -> None:
+        lists = split_side_by_side(select_rename(sheet), BUDGET_LISTS, [*within, *carry])
+        self.listed, self.season = lists
+        self._key = [*within, "location_id"]
+        self._locations = locations.select(*self._key)
+
+    @property
+    def annual(self) -> DataFrame:
+        """The `listed` rows whose location is known."""
+        return self._checked(self.listed, "left_semi")
+
+    @property
+    def orphans(self) -> DataFrame:
+        """The `listed` rows whose location is unknown. They count towards no budget."""
+        return self._checked(self.listed, "left_anti")
+
+    def _checked(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._locations, self._key, how).select(*rows.columns)
 
     def per_location(self) -> DataFrame:
-        """One `annual_budget` per budgeted location; null if its rows have no amount."""
-        return self.annual.groupBy("location_id").agg(F.sum("annual_budget").alias("annual_budget"))
+        """One `annual_budget` per known, budgeted location; null if its rows have no amount."""
+        summed = self.listed.groupBy(*self._key).agg(F.sum("annual_budget").alias("annual_budget"))
+        return self._checked(summed, "left_semi")
 
     def allocations(self) -> DataFrame:
         """One `allocation` per listed `month_number`: twelve rows at most, so safe to broadcast."""
@@ -100,7 +100,9 @@ class Budget:
         for every annual row and season row, which lets each amount be traced to the sheet.
         """
         annual = self.per_location() if merge_repeats else self.annual
-        season = F.broadcast(self.allocations()) if merge_repeats else self.season
+        season = self.allocations() if merge_repeats else self.season.drop("month_short")
+        if merge_repeats or season.count() <= SHORT_MONTH_LIST:
+            season = F.broadcast(season)
         cells = _for_each_month(annual, calendar).join(season, "month_number")
         budget = _prorated(F.col("annual_budget").cast("double") * F.col("allocation"))
         return cells.select(

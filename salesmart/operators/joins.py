@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from salesmart.operators.sketches import frequent_values
 
 HOT_KEY_SHARE = 0.001
 PIECES_PER_PARTITION = 4
+# 16 MB of bits: with ten million keys in the filter, about one other row in a hundred gets through.
+FILTER_WORDS = 1 << 21
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -54,6 +56,23 @@ def _pieces_of(key: Column, counts: Mapping[str, int]) -> Column:
     return F.when(key.isin(list(counts)), lookup[key]).otherwise(1)
 
 
+def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `others`, and some more, found without shuffling `rows`.
+
+    The keys of `others` are folded into a Bloom filter of at most `FILTER_WORDS` rows, which is
+    safe to broadcast however many they are. Too many keys only let more rows through. Null keys
+    match each other, and both sides must have the same key types.
+    """
+    digest = F.xxhash64(*key)
+    word = F.pmod(digest, FILTER_WORDS)
+    places = (F.pmod(F.shiftright(digest, shift), 64).cast("int") for shift in (32, 40, 48))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A table with one row per `key`, and the rows that refer to it.

@@ -26,10 +26,9 @@ def upsert_changes(
 
     A stored row wins a tie, so merging the same rows again changes nothing.
     """
-    contested = stored.join(incoming.select(*key).distinct(), list(key), "left_semi")
     rivals = stack(
         [
-            contested.withColumn("sign", F.lit(WITHDRAWN)),
+            stored.withColumn("sign", F.lit(WITHDRAWN)),
             dedup_by_key(incoming, key, *order).withColumn("sign", F.lit(ADDED)),
         ]
     )
@@ -41,13 +40,9 @@ def upsert_changes(
 def total_changes(stored: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that add `deltas` to stored totals. A group left without `orders` is removed."""
     measures = [name for name in stored.columns if name not in key]
-    touched = deltas.select(F.struct(*key).alias("_key")).distinct()
-    # Compared as structs, null keys match each other.
-    contested = stored.join(touched, F.struct(*key) == F.col("_key"), "left_semi")
-
     old = F.struct(*(total(name, F.col("_is_old")).alias(name) for name in measures))
     new = F.struct(*(total(name).alias(name) for name in measures))
-    groups = stack([contested.withColumn("_is_old", F.lit(True)), deltas]).groupBy(*key)
+    groups = stack([stored.withColumn("_is_old", F.lit(True)), deltas]).groupBy(*key)
     changed = groups.agg(old.alias("old"), new.alias("new")).where("old != new")
     sides = each_row(
         {"sign": F.lit(sign), **{name: F.col(side)[name] for name in measures}}

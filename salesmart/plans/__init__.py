@@ -69,13 +69,11 @@ from salesmart.plans.estimates.sketched import (
     approx_order_value_quantiles,
     approx_rolling_active_customers,
 )
+from salesmart.plans.intake.consolidation import workbook_consolidation
 from salesmart.plans.intake.extracts import csv_extract_load
 from salesmart.plans.intake.merges import fact_incremental_merge, monthly_summary_refresh
-from salesmart.plans.intake.workbook_loading import (
-    product_master_upsert,
-    workbook_consolidation,
-    workbook_star_load,
-)
+from salesmart.plans.intake.product_master import product_master_upsert
+from salesmart.plans.intake.workbook_loading import workbook_star_load
 from salesmart.plans.intake.workbook_reading import (
     workbook_cells,
     workbook_sales_append,

@@ -6,7 +6,8 @@ purchases AS (SELECT DISTINCT customer_id, products.* FROM facts JOIN products U
 partners AS (
     SELECT own.product_id, other.product_id AS partner_id, count(*) AS shared_customers,
            row_number() OVER (
-               PARTITION BY own.product_id ORDER BY count(*) DESC, other.sales DESC, other.product_id
+               PARTITION BY own.product_id
+               ORDER BY count(*) DESC, other.sales DESC, other.product_id
            ) AS place
     FROM purchases own JOIN purchases other USING (customer_id)
     WHERE own.is_weak AND NOT other.is_weak

@@ -35,7 +35,7 @@ def promotion_candidates(spark: SparkSession, data_dir: str, min_margin: float =
 
 
 def _strong_sellers(model: SalesModel) -> DataFrame:
-    """The products with positive sales above the median, and a cost to judge their margin by."""
+    """The products with positive sales above the median whose cost, and so margin, is known."""
     measures = ["sales", "cost", "profit", "margin"]
     products = kpis(model.sales(product=["unit_cost"]), ["product_id"], measures)
     strong = ranking.above_median_sales(ranking.pareto(products, ["product_id"])).where("sales > 0")

@@ -7,7 +7,8 @@ WITH points AS (
 scopes AS (
     SELECT 'state' AS level, * FROM points
     UNION ALL SELECT 'total', NULL, sales, factor, size FROM points
-    UNION ALL SELECT 'total', NULL, NULL, unnest(['population', 'households', 'median_income']), NULL
+    UNION ALL
+    SELECT 'total', NULL, NULL, unnest(['population', 'households', 'median_income']), NULL
 )
 SELECT level, state_code, factor, count(size) AS points,
        CASE WHEN count(DISTINCT size) > 1 AND count(DISTINCT sales) FILTER (size IS NOT NULL) > 1

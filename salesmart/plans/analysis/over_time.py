@@ -29,7 +29,7 @@ def customer_year_pivot(
 def monthly_sales_by_year(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
 ) -> DataFrame:
-    """The months of the year with one column of sales per year, to lay the years over each other."""
+    """The months of the year with one column of sales per year, to compare them in a chart."""
     sales = strict_model(spark, data_dir).sales()
     sales = sales.withColumn("month_short", F.date_format("order_date", "MMM"))
     keys = ["month_number", "month_short"]

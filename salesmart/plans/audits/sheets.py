@@ -12,7 +12,7 @@ from salesmart.functions.dates import month_and_day
 from salesmart.model import SalesModel, lenient_model, strict_model
 from salesmart.operators import quality
 from salesmart.operators.aggregates import member_totals, sales_by
-from salesmart.operators.budget import split_budget_sheet
+from salesmart.operators.budget import Budget
 from salesmart.operators.frames import side_by_side, stack
 from salesmart.session import materialize
 from salesmart.sources.sheets import read_sheets
@@ -24,7 +24,6 @@ NEW_YEARS_EVE = 1231
 
 def load_findings(model: SalesModel) -> DataFrame:
     """The one row of `quality_log` for a model that is already at hand."""
-    listed, season = split_budget_sheet(model.sheets["budget_sheet"])
     return side_by_side(
         model.rows.agg(F.count("*").alias("raw_rows")),
         model.orders.agg(
@@ -42,9 +41,9 @@ def load_findings(model: SalesModel) -> DataFrame:
             F.count_distinct("state_name").alias("states"),
             F.count_distinct("county").alias("counties"),
         ),
-        listed.agg(F.count("*").alias("budget_ids")),
+        model.budget.listed.agg(F.count("*").alias("budget_ids")),
         model.budget.orphans.agg(F.count("*").alias("budget_orphans")),
-        season.agg(total("allocation").cast("double").alias("allocation_sum")),
+        model.budget.season.agg(total("allocation").cast("double").alias("allocation_sum")),
     )
 
 
@@ -95,8 +94,8 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the budget's locations with the master: orphans, gaps, repeats and other names."""
     model = strict_model(spark, data_dir)
-    listed, _ = split_budget_sheet(model.sheets["budget_sheet"], carry=["sheet_row"])
-    return quality.budget_location_findings(listed, model.master("location"))
+    budget = Budget(model.sheets["budget_sheet"], model.master("location"), carry=["sheet_row"])
+    return quality.budget_location_findings(budget.listed, model.master("location"))
 
 
 def customer_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

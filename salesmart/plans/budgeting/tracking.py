@@ -25,8 +25,7 @@ def budget_sheet_split(
     Returns every stored row with the `target` table that it went to.
     """
     model = strict_model(spark, data_dir)
-    sheet = model.sheets["budget_sheet"]
-    budget = Budget.from_sheet(sheet, model.master("location"), carry=["sheet_row"])
+    budget = Budget(model.sheets["budget_sheet"], model.master("location"), carry=["sheet_row"])
     tables = {"annual": budget.annual, "orphan": budget.orphans, "season": budget.season}
     stored = write_tables(tables, output_folder(spark, output_dir, "budget-lists"))
     return stack(table.select(F.lit(name).alias("target"), "*") for name, table in stored.items())

@@ -7,6 +7,7 @@ therefore skips what is merged, while a month that has received more rows is mer
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,25 @@ from salesmart.sources.stored_tables import StoredTable
 INITIAL_LOAD_END = date(2023, 1, 1)
 
 
-def arrival_batches(rows: DataFrame, period: Column) -> list[tuple[object, int, DataFrame]]:
-    """The period, id and rows of each batch in order, where `period` cuts arrival time in ranges."""
+class Batch(NamedTuple):
+    """The rows that arrived in one period."""
+
+    id: int
+    period: object
+    rows: DataFrame
+
+
+def arrival_batches(rows: DataFrame, period: Column) -> list[Batch]:
+    """The rows cut into batches, in order. `period` must divide `loaded_at` into ranges."""
     arrived = F.unix_micros("loaded_at")
-    spans = rows.groupBy(period).agg(F.min(arrived).alias("first"), F.max(arrived)).collect()
+    spans = rows.groupBy(period.alias("period"))
+    spans = spans.agg(F.min(arrived).alias("first"), F.max(arrived).alias("last"))
     batches = []
-    for name, *bounds in sorted(spans, key=lambda span: span.first):
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-        batches.append((name, bounds[1], rows.where(F.col("loaded_at").between(first, last))))
+    for span in sorted(spans.collect(), key=lambda span: span.first):
+        # Unlike a test on the period, plain bounds let the scan skip other batches' files.
+        first, last = (F.timestamp_micros(F.lit(bound)) for bound in (span.first, span.last))
+        in_span = rows.where(F.col("loaded_at").between(first, last))
+        batches.append(Batch(span.last, span.period, in_span))
     return batches
 
 
@@ -52,8 +64,8 @@ def fact_incremental_merge(
 
     arrived = utc_date("loaded_at")
     month = F.when(arrived >= F.lit(initial_load_end), month_start(arrived))
-    for _, batch_id, rows in arrival_batches(strict_model(spark, data_dir).rows, month):
-        fact.upsert(batch_id, with_line_sales(drop_null_rows(rows, ORDER_COLUMNS)), "row_id")
+    for batch in arrival_batches(strict_model(spark, data_dir).rows, month):
+        fact.upsert(batch.id, with_line_sales(drop_null_rows(batch.rows, ORDER_COLUMNS)), "row_id")
     return fact.read()
 
 
@@ -76,11 +88,12 @@ def monthly_summary_refresh(
     summary = monthly_summary(spark, folder)
 
     is_later = utc_date("loaded_at") >= F.lit(initial_load_end)
-    refresh_id = None
-    for later, batch_id, rows in arrival_batches(strict_model(spark, data_dir).rows, is_later):
-        orders.upsert(batch_id, drop_null_rows(rows, ORDER_COLUMNS), "row_id")
-        summary.accumulate(batch_id, with_date_parts(order_deltas(orders.changes(batch_id))))
-        refresh_id = batch_id if later else None
+    stage = F.when(is_later, "refresh").otherwise("initial load")
+    batches = arrival_batches(strict_model(spark, data_dir).rows, stage)
+    for batch in batches:
+        orders.upsert(batch.id, drop_null_rows(batch.rows, ORDER_COLUMNS), "row_id")
+        summary.accumulate(batch.id, with_date_parts(order_deltas(orders.changes(batch.id))))
+    refresh_id = next((batch.id for batch in batches if batch.period == "refresh"), None)
     return restatements(summary.changes(refresh_id), summary.key)
 
 

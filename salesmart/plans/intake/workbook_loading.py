@@ -8,23 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import total
-from salesmart.model import strict_model
 from salesmart.operators.budget import Budget
 from salesmart.operators.cleaning import dedup_by_key, drop_null_rows, select_rename
 from salesmart.operators.dimensions import BUILDERS
-from salesmart.operators.frames import no_rows, stack
-from salesmart.operators.ordering import number_rows
+from salesmart.operators.frames import stack
 from salesmart.operators.orders import first_entries, with_line_profit
-from salesmart.schemas import AMOUNT, DIMENSION_KEYS, ORDER_COLUMNS, SHEETS, model_schema
-from salesmart.session import materialize, output_folder, store
-from salesmart.sources import workbooks, xlsx
+from salesmart.schemas import AMOUNT, DIMENSION_KEYS, ORDER_COLUMNS, SHEETS
+from salesmart.session import output_folder, store
+from salesmart.sources import workbooks
 from salesmart.sources.exports import write_parquet, write_tables
 from salesmart.sources.sheets import read_table
-from salesmart.sources.stored_tables import StoredTable
 from salesmart.sources.workbooks import promote_headers, read_workbooks, tabs_of
 
-PRODUCT_VALUES = ("product_name", "unit_cost", "list_price")
-
 
 def workbook_star_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -40,7 +35,7 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     `Files` lists each file's status, and the reason if it was set aside. Returns, per file, how
     many rows were read, cleaned and matched to its own masters, and their sales, cost and budget.
     """
-    statuses, accepted = _validated(files, output_dir)
+    statuses, accepted = validate_workbooks(files, output_dir)
     rows = select_rename(promote_headers(accepted, "order_rows"))
     orders = first_entries(drop_null_rows(rows, ORDER_COLUMNS), within=["file_id"])
     tables = {"Fact_Sales": orders.select("file_id", *ORDER_COLUMNS, "line_sales")}
@@ -48,7 +43,7 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
         key = ["file_id", DIMENSION_KEYS[name]]
         members = dedup_by_key(drop_null_rows(promote_headers(accepted, sheet), key), key, "row_id")
         tables[f"Dim_{name.title()}"] = build(members, carry=["file_id"])
-    budget = Budget.from_sheet(
+    budget = Budget(
         promote_headers(accepted, "budget_sheet"),
         promote_headers(accepted, "location_sheet"),
         within=["file_id"],
@@ -57,9 +52,9 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     return _load_report(statuses, rows, write_tables(tables, output_dir))
 
 
-def _validated(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored status of every file, and the decoded rows of the files that are `loaded`."""
-    decoded = store(read_workbooks(files, tabs_of(SHEETS)))
+def validate_workbooks(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store every file's status as `Files`. Returns that, and the rows of the `loaded` files."""
+    decoded = store(read_workbooks(files, tabs_of(SHEETS)), "sheet_name")
     status = (
         F.when(F.col("problem").isNotNull(), "unreadable")
         .when(F.col("reason").isNotNull(), "invalid")
@@ -85,99 +80,9 @@ def _load_report(statuses: DataFrame, rows: DataFrame, star: Mapping[str, DataFr
         star["Budget_Annual"].select("file_id", F.col("annual_budget").cast(AMOUNT)),
     ]
     figures = [name for part in counted for name in part.columns[1:]]
-    is_loaded = F.max("status") == "loaded"
-    return (
-        stack([statuses.select("file_id", "status"), *counted])
-        .groupBy("file_id")
-        .agg(F.max("status").alias("status"), *(F.when(is_loaded, total(n)).alias(n) for n in figures))
-    )
-
-
-def workbook_consolidation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge the files in `workbook_files` into one set of raw sheets for the other jobs."""
-    files = read_table(spark, data_dir, "workbook_files")
-    return consolidate_workbooks(files, output_folder(spark, output_dir, "raw-sheets"))
-
-
-def consolidate_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
-    """Turn one workbook or many into the six raw sheets: a data folder for all the other jobs.
-
-    The newest valid version of each path counts. All sales rows are kept, newer files first, so
-    that a newer file's entry of an order wins. Each master id takes its first row in the newest
-    file that lists it, and each budget location and month takes its rows in the newest such file.
-    Returns the `row_count` of each stored table.
-    """
-    statuses, accepted = _validated(files, output_dir)
-    valid = statuses.where("status = 'loaded'")
-    current = dedup_by_key(valid, ["file_path"], F.desc("modified_at"), F.desc("file_id"))
-    current = current.withColumn("later_id_first", F.bitwise_not("file_id"))
-    recency = F.unix_micros("modified_at").cast("decimal(19,0)")
-    ages = materialize(number_rows(current, recency, "later_id_first").select("file_id", "position"))
-
-    def rows_of(sheet: str) -> DataFrame:
-        return promote_headers(accepted, sheet).join(ages, "file_id")
-
-    rows_per_file = xlsx.MAX_ROWS * len(workbooks.SALES_TABS)
-    placed = {"row_id": F.col("position") * rows_per_file + F.col("row_id")}
-    sheets = {"order_rows": rows_of("order_rows").withColumns(placed)}
-    for name, (sheet, _) in BUILDERS.items():
-        key = [DIMENSION_KEYS[name]]
-        sheets[sheet] = dedup_by_key(drop_null_rows(rows_of(sheet), key), key, "position", "row_id")
-    sheets["budget_sheet"] = _newest_budget_rows(rows_of("budget_sheet").withColumns(placed))
-
-    tables = {
-        f"{name}.parquet": _as_declared(sheet.withColumnRenamed("modified_at", "loaded_at"), name)
-        for name, sheet in sheets.items()
-    }
-    return stack(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, table in zip(sheets, write_tables(tables, output_dir).values(), strict=True)
+    status = F.max("status")
+    by_file = stack([statuses.select("file_id", "status"), *counted]).groupBy("file_id")
+    return by_file.agg(
+        status.alias("status"),
+        *(F.when(status == "loaded", total(name)).alias(name) for name in figures),
     )
-
-
-def _newest_budget_rows(rows: DataFrame) -> DataFrame:
-    """The annual and the month list on rows of their own, since they may come from other files."""
-    lists = {"location_id": ("budget_name", "revenue"), "month_number": ("month_short", "allocation")}
-    parts = []
-    for side, (key, values) in enumerate(lists.items()):
-        newest = rows.groupBy(key).agg(F.min("position").alias("position"))
-        sheet_row = (F.col("row_id") * len(lists) + side).alias("sheet_row")
-        parts.append(rows.join(newest, [key, "position"]).select(sheet_row, key, *values))
-    return stack(parts)
-
-
-def _as_declared(table: DataFrame, sheet: str) -> DataFrame:
-    return stack([no_rows(table.sparkSession, SHEETS[sheet]), table]).select(*SHEETS[sheet].names)
-
-
-def product_master_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge the product lists of all readable workbooks into a stored product table.
-
-    The table starts from the product sheet. For each product the newest file wins, and nothing is
-    ever deleted. Returns every product with the `action` that sets it apart from the sheet.
-    """
-    source = ("modified_at", "file_id", "row_id")
-    columns = model_schema("product_id", *PRODUCT_VALUES, *source)
-    folder = output_folder(spark, output_dir, "product-master")
-    products = StoredTable(spark, f"{folder}/products", ["product_id"], columns)
-
-    files = read_table(spark, data_dir, "workbook_files").drop("file_path")
-    required = ["product_id", "product_name", "unit_cost", "current_price"]
-    decoded = read_workbooks(files, tabs_of(["product_sheet"]))
-    offered = select_rename(promote_headers(decoded, "product_sheet", required), columns.names)
-    master = strict_model(spark, data_dir).master("product")
-    candidates = stack([master, drop_null_rows(offered, ["product_id"])])
-    newest_first = (F.desc_nulls_last("modified_at"), F.desc("file_id"), "row_id")
-    products.upsert(len(products.batches()), candidates, *newest_first)
-
-    values = F.struct(*PRODUCT_VALUES)
-    action = F.when(F.col("original").isNull(), "inserted")
-    action = action.when(F.col("original") == values, "unchanged").otherwise("updated")
-    originals = master.select("product_id", values.alias("original"))
-    compared = products.read().join(originals, "product_id", "left")
-    source_file = F.col("file_id").alias("source_file_id")
-    return compared.select("product_id", *PRODUCT_VALUES, source_file, action.alias("action"))

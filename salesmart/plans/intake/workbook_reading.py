@@ -15,7 +15,7 @@ from salesmart.sources.workbooks import SALES_TABS, file_summaries, read_workboo
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every non-empty cell of every readable workbook. The rest are stored as `unreadable_files`."""
+    """Every non-empty cell of the readable workbooks. Stores a list of the `unreadable_files`."""
     decoded = store(read_workbooks(read_table(spark, data_dir, "workbook_files")))
     unreadable = file_summaries(decoded).where(F.col("problem").isNotNull()).drop("tab_headers")
     write_parquet(unreadable, output_folder(spark, output_dir, "cells"), "unreadable_files")

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT location_id, month_number, line_sales AS actual, NULL AS budget
     FROM facts WHERE year IN (2021, 2022)
     UNION ALL
-    SELECT location_id, month_number, NULL, 2 * revenue * allocation FROM annual_budgets, allocations
+    SELECT location_id, month_number, NULL, 2 * revenue * allocation
+    FROM annual_budgets, allocations
 ),
 locations AS (
     SELECT count(actual) > 0 AS has_sales,

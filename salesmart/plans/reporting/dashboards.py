@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import labels
@@ -92,9 +92,9 @@ def kpi_card_labels(
     sales = lenient_model(spark, data_dir).sales(product=["unit_cost"], location=["state_code"])
     day = F.col("order_date")
     in_calendar = sales.where(day >= F.lit(years.calendar_start))
-    daily = kpis(in_calendar, ["state_code", day], ["sales", "profit"])
+    daily = materialize(kpis(in_calendar, ["state_code", day], ["sales", "profit"]))
 
-    a_year_before_the_end = F.add_months(F.max(day).over(Window.partitionBy()), -12)
+    a_year_before_the_end = F.add_months(daily.agg(F.max(day)).scalar(), -12)
     comparable = daily.withColumn("prior", F.when(day <= a_year_before_the_end, F.col("sales")))
     year = F.year(day).cast("long")
     roles = each_row(

@@ -45,7 +45,8 @@ def publish_report(model: SalesModel, output_dir: str) -> DataFrame:
     but the budget's, which covers only the complete years, must show the same sales.
     """
     spark = model.rows.sparkSession
-    run_together(spark, [partial(require_unique_keys, model.members()), model.store_orders])
+    check_keys = partial(require_unique_keys, model.members())
+    _, model = run_together(spark, [check_keys, model.with_stored_orders])
 
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return write_parquet(build(), output_dir, name)

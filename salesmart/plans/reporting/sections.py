@@ -151,7 +151,7 @@ def geography(totals: ReportTotals) -> DataFrame:
     parts = [
         _named(totals, "location", "city", cities),
         _listed("top_counties", counties, "sales", F.col("county").alias("label")),
-        ranking.in_order(states, "label").withColumn("item", F.lit("states")),
+        number_rows(states, F.lit(0), "label").withColumn("item", F.lit("states")),
         _figures(link),
     ]
     return stack(parts).select(*ANSWER_COLUMNS)

@@ -80,9 +80,8 @@ class SlicedModel(SalesModel):
         super().__init__(model.sheets, strict=model.strict, years=model.years)
         self.slicers = slicers
 
-    def master(self, name: str) -> DataFrame:
-        """The selected members of one dimension."""
-        return narrowed(super().master(name), self.slicers.condition(name))
+    def _build(self, name: str) -> DataFrame:
+        return narrowed(super()._build(name), self.slicers.condition(name))
 
     def sales_of_all_dates(self, **attributes: list[str]) -> DataFrame:
         """`sales` without the date selection, for measures that look back in time."""

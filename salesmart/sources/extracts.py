@@ -59,9 +59,8 @@ def split_fields(line: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inside = F.substring(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), undoubled).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
     plain = F.when(~line.contains('"'), F.split(line, ","))
@@ -107,4 +106,5 @@ def _typed_field(name: str) -> Column:
     text = F.col(name)
     if name not in VALUE_FORMATS:
         return text
-    return F.when(text.rlike(VALUE_FORMATS[name]), text.try_cast(SHEETS["order_rows"][name].dataType))
+    kind = SHEETS["order_rows"][name].dataType
+    return F.when(text.rlike(VALUE_FORMATS[name]), text.try_cast(kind))

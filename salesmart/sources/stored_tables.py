@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from salesmart.functions.arithmetic import ColumnOrName
 from salesmart.operators import merging
 from salesmart.operators.frames import no_rows, stack
+from salesmart.operators.joins import possibly_matching
 from salesmart.schemas import WHOLE, schema_of
 from salesmart.sources.folders import find_paths, replace_folder
 
@@ -35,30 +36,24 @@ class StoredTable:
         return sorted(map(_batch_of, find_paths(self.spark, self.path, "batch=*/_SUCCESS")))
 
     def read(self) -> DataFrame:
-        """The current rows: those added and not withdrawn by a later batch."""
-        batches = self.batches()
-        withdrawn = self._rows(batches, merging.WITHDRAWN)
-        withdrawn = withdrawn.select(*(F.col(c).alias(f"_{c}") for c in (*self.key, "batch")))
-        same_key = [F.equal_null(name, f"_{name}") for name in self.key]
-        superseded = [*same_key, F.col("_batch") > F.col("batch")]
-        current = self._rows(batches, merging.ADDED).join(withdrawn, superseded, "left_anti")
-        return current.select(*self.schema.names)
+        """The current rows."""
+        return self._current(*self._sides(self.batches()))
 
     def changes(self, batch_id: int | None) -> DataFrame:
         """The rows that a batch added or withdrew, with their `sign`; none unless it finished."""
-        finished = {batch_id} & set(self.batches())
-        sides = [self._rows(finished, sign) for sign in (merging.ADDED, merging.WITHDRAWN)]
+        sides = self._sides({batch_id} & set(self.batches()))
         return stack(sides).select(*self.schema.names, "sign")
 
     def upsert(self, batch_id: int, rows: DataFrame, *order: ColumnOrName) -> None:
         """Merge rows in, keeping for each key the one that comes first in `order`."""
-        incoming = rows.select(*self.schema.names)
-        self._commit(batch_id, merging.upsert_changes(self.read(), incoming, self.key, *order))
+        incoming = self._typed(rows)
+        stored = self._read_near(incoming)
+        self._commit(batch_id, merging.upsert_changes(stored, incoming, self.key, *order))
 
     def accumulate(self, batch_id: int, deltas: DataFrame) -> None:
         """Add signed amounts to a table of totals that has an `orders` column."""
-        incoming = deltas.select(*self.schema.names)
-        self._commit(batch_id, merging.total_changes(self.read(), incoming, self.key))
+        incoming = self._typed(deltas)
+        self._commit(batch_id, merging.total_changes(self._read_near(incoming), incoming, self.key))
 
     def replace(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
         """Withdraw everything stored under `keys` and add `rows`, as one step."""
@@ -74,19 +69,38 @@ class StoredTable:
             return
         if finished and batch_id < finished[-1]:
             raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at {finished[-1]}.")
-        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        writer = changes.select(*declared, "sign").write.partitionBy("sign")
+        writer = self._typed(changes, "sign").write.partitionBy("sign")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         replace_folder(self.spark, self.path, f"batch={batch_id}", writer.parquet)
 
-    def _rows(self, batches: Collection[int], sign: int) -> DataFrame:
-        # Naming the folders tells Spark how few the withdrawals are, so it can broadcast them.
-        found = find_paths(self.spark, self.path, f"batch=*/sign={sign}") if batches else []
-        folders = [folder for folder in found if _batch_of(folder) in batches]
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *others)
+
+    def _read_near(self, incoming: DataFrame) -> DataFrame:
+        """The current rows that a batch may touch. The rest are scanned but never shuffled."""
+        batches = self.batches()
+        if not batches:
+            return no_rows(self.spark, self.schema)
+        sides = (possibly_matching(side, incoming, self.key) for side in self._sides(batches))
+        return self._current(*sides)
+
+    def _current(self, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """The added rows that no later batch has withdrawn."""
+        withdrawn = withdrawn.select(*(F.col(c).alias(f"_{c}") for c in (*self.key, "batch")))
+        same_key = [F.equal_null(name, f"_{name}") for name in self.key]
+        superseded = [*same_key, F.col("_batch") > F.col("batch")]
+        return added.join(withdrawn, superseded, "left_anti").select(*self.schema.names)
+
+    def _sides(self, batches: Collection[int]) -> list[DataFrame]:
+        """The added and the withdrawn rows, read apart so that Spark knows the size of each."""
         schema = StructType([*self.schema, *schema_of(batch=WHOLE, sign=WHOLE)])
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        found = find_paths(self.spark, self.path, "batch=*/sign=*")
+        sides = []
+        for sign in (merging.ADDED, merging.WITHDRAWN):
+            folders = [f for f in found if f.endswith(f"={sign}") and _batch_of(f) in batches]
+            sides.append(reader.parquet(*folders) if folders else no_rows(self.spark, schema))
+        return sides
 
 
 def _batch_of(path_in_batch: str) -> int:

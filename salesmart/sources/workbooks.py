@@ -1,4 +1,4 @@
-"""Workbooks as tables: decode them across the cluster, then find columns by header and type them."""
+"""Workbooks as tables: decoded across the cluster, with columns found by header and typed."""
 
 from __future__ import annotations
 
@@ -30,6 +30,7 @@ DECODED = schema_of(
 )
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 SALES_TABS = WORKBOOK_TABS["order_rows"]
+ROW_IDS_PER_FILE = xlsx.MAX_ROWS * len(SALES_TABS)
 DAY_ZERO = date(1899, 12, 30)
 
 
@@ -45,6 +46,11 @@ def read_workbook_folder(spark: SparkSession, path: str, *, stream: bool = False
     )
 
 
+def newest_file_first() -> tuple[Column, Column]:
+    """The order in which files take precedence. Rows that come from no file are last."""
+    return F.desc_nulls_last("modified_at"), F.desc("file_id")
+
+
 def tabs_of(sheets: Iterable[str]) -> list[str]:
     """The workbook tabs that feed the given raw sheets."""
     return [tab for sheet in sheets for tab in WORKBOOK_TABS[sheet]]
@@ -71,7 +77,7 @@ def file_summaries(decoded: DataFrame) -> DataFrame:
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
-    """The non-empty rows of the readable files, with `cells` and the tab's `headers` by position."""
+    """The non-empty rows of readable files, with `cells` and their tab's `headers` by position."""
     return decoded.where(F.col("row_no").isNotNull()).drop("problem", "tab_headers")
 
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,15 +22,6 @@ def read_stream(
     return reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in memory for as long as it is being read more than once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class StreamJob(ABC):
     """A job that keeps tables in `folder` current from a stream.
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import utc_date
 from salesmart.operators.cleaning import has_values, select_rename
 from salesmart.schemas import DATE, ORDER_COLUMNS, REQUIRED_ORDER_COLUMNS, TEXT, WHOLE, schema_of
-from salesmart.session import output_folder
+from salesmart.session import cached, output_folder
 from salesmart.sources.stored_tables import StoredTable
-from salesmart.streaming.base import StreamJob, cached, read_stream
+from salesmart.streaming.base import StreamJob, read_stream
 
 LATE_AFTER_DAYS = 7
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from salesmart.operators.cleaning import has_values, select_rename
 from salesmart.operators.joins import audited_lookup
 from salesmart.operators.orders import with_line_profit, with_line_sales
 from salesmart.schemas import ORDER_COLUMNS, WHOLE, model_schema
-from salesmart.session import output_folder, run_together
+from salesmart.session import cached, output_folder
 from salesmart.sources.stored_tables import StoredTable
 from salesmart.streaming.base import StreamJob, read_stream
 
@@ -42,18 +40,15 @@ class EnrichedSales(StreamJob):
         rows = with_line_sales(select_rename(batch))
         dimensions = [dimension.referred_by(rows) for dimension in self.masters.dimensions]
         looked_up = audited_lookup(rows, dimensions, ["unit_cost", "county", "customer_label"])
-        rows = with_line_profit(looked_up).withColumnRenamed("line_profit", "profit")
-
         is_complete = has_values(ORDER_COLUMNS)
-        reason = F.when(~is_complete, "missing_value").when(F.col("unmatched_ids") > 0, "unknown_id")
-        rejected = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        run_together(
-            self.spark,
-            [
-                partial(self.quarantine.append, batch_id, rejected),
-                partial(self.fact.upsert, batch_id, rows.where(is_complete), "row_id"),
-            ],
-        )
+        is_unknown = F.col("unmatched_ids") > 0
+        reason = F.when(~is_complete, "missing_value").when(is_unknown, "unknown_id")
+        enriched = with_line_profit(looked_up).withColumnRenamed("line_profit", "profit")
+
+        kept = dict.fromkeys([*self.fact.schema.names, *self.quarantine.schema.names])
+        with cached(enriched.withColumn("reason", reason).select(*kept)) as checked:
+            self.quarantine.append(batch_id, checked.where(F.col("reason").isNotNull()))
+            self.fact.upsert(batch_id, checked.where(is_complete), "row_id")
 
     def result(self) -> DataFrame:
         """The orders whose first complete entry has four known ids."""

@@ -13,10 +13,10 @@ from salesmart.operators.cleaning import drop_null_rows, select_rename
 from salesmart.operators.merging import ADDED, WITHDRAWN
 from salesmart.operators.orders import first_entries
 from salesmart.schemas import ORDER_COLUMNS, model_schema
-from salesmart.session import output_folder, run_together
+from salesmart.session import cached, output_folder, run_together
 from salesmart.sources import workbooks
 from salesmart.sources.stored_tables import StoredTable
-from salesmart.streaming.base import StreamJob, cached, read_stream
+from salesmart.streaming.base import StreamJob, read_stream
 
 VERSION_COLUMNS = ("file_path", "file_id", "modified_at")
 
@@ -39,7 +39,7 @@ class WorkbookIntake(StreamJob):
         self.orders = table("orders", "file_path", *VERSION_COLUMNS, *ORDER_COLUMNS, "line_sales")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Decode the batch once, judge its files and swap the orders of the paths they renew."""
+        """Decode the batch once, check its files and swap the orders of the paths they renew."""
         with cached(workbooks.read_workbooks(batch, workbooks.SALES_TABS)) as decoded:
             self._register(workbooks.file_summaries(decoded), batch_id)
             self._swap_orders(decoded, batch_id)
@@ -47,10 +47,9 @@ class WorkbookIntake(StreamJob):
     def _register(self, summaries: DataFrame, batch_id: int) -> None:
         files = summaries.withColumn("reason", workbooks.rejection(["order_rows"]))
         valid = files.where(F.col("reason").isNull())
-        newest_first = (F.desc("modified_at"), F.desc("file_id"))
         steps = [
             partial(self.arrivals.append, batch_id, files),
-            partial(self.current.upsert, batch_id, valid, *newest_first),
+            partial(self.current.upsert, batch_id, valid, *workbooks.newest_file_first()),
         ]
         run_together(self.spark, steps)
 

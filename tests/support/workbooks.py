@@ -64,7 +64,9 @@ def _relationships(links: Sequence[tuple[str, str]]) -> str:
     return f'<Relationships xmlns="{SCHEMAS}/package/2006/relationships">{entries}</Relationships>'
 
 
-def sale(order_id: str | None, quantity: object = 1, price: object = 10, product: str = "p1") -> list:
+def sale(
+    order_id: str | None, quantity: object = 1, price: object = 10, product: str = "p1"
+) -> list:
     """A row of a sales tab, dated 1 January 2021."""
     return [order_id, product, "l1", "e1", "c1", 44197, quantity, price]
 

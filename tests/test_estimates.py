@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -52,7 +52,8 @@ def test_active_customers_merged_from_monthly_sketches(spark, data_dir):
 
 
 def test_rolling_active_customers(spark, data_dir):
-    buyers = dict(select("SELECT order_date, list(customer_id) FROM lenient_orders GROUP BY 1", data_dir))
+    by_day = "SELECT order_date, list(customer_id) FROM lenient_orders GROUP BY 1"
+    buyers = dict(select(by_day, data_dir))
     exact = []
     for days in (7, 14, 30, 90, 180, 360):
         window, day = Counter(), min(*buyers, date(2021, 1, 1))
@@ -69,8 +70,8 @@ def test_rolling_active_customers(spark, data_dir):
 
 
 def test_quantiles_are_real_order_values_of_nearly_the_right_rank(spark, data_dir):
-    groups = "SELECT state_code, year, list_sort(list(line_sales)) FROM lenient_orders GROUP BY 1, 2"
-    values = {(state, year): amounts for state, year, amounts in select(groups, data_dir)}
+    groups = "SELECT state_code, year, list(line_sales) FROM lenient_orders GROUP BY 1, 2"
+    values = {(state, year): sorted(amounts) for state, year, amounts in select(groups, data_dir)}
     found = rows_of(plans.approx_order_value_quantiles(spark, data_dir))
     assert len(found) == 6 * len(values)
     for state, year, percentile, orders, value in found:
@@ -145,7 +146,8 @@ def test_forecast_error_against_the_plain_mean(spark, data_root, tmp_path, size,
     data = str(data_root / size)
     found = plans.daily_sales_forecast(spark, data, str(tmp_path)).collect()
     forecast, baseline = (
-        sum(abs(row[name] - float(row.actual)) for row in found) for name in ("forecast", "baseline")
+        sum(abs(row[name] - float(row.actual)) for row in found)
+        for name in ("forecast", "baseline")
     )
     assert forecast <= limit * baseline
     reported = spark.read.parquet(str(tmp_path / "held_out_error")).where("level = 'total'")

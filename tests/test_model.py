@@ -89,7 +89,7 @@ def test_locations_without_a_budget_are_neither_above_nor_below(spark, shop_dir)
     }
 
 
-def test_calendar_ends_on_the_last_order_even_if_all_the_newest_entries_are_repeats(spark, tmp_path):
+def test_calendar_ends_on_the_last_order_even_if_the_newest_entries_are_repeats(spark, tmp_path):
     rows = [order(0, "old", "2021-01-05"), order(1, "last", "2021-02-01")]
     rows += [order(2 + n, "old", "2022-06-01") for n in range(2 * NEWEST_ENTRIES)]
     add_rows(tmp_path, "order_rows", rows)

@@ -82,8 +82,8 @@ def test_from_one_workbook_to_a_published_report_and_a_corrected_one(spark, tmp_
 
 def test_the_report_stops_on_a_schema_mismatch_before_writing(spark, shop_dir, tmp_path):
     for name in corner_shop():
-        sheet = spark.read.parquet(f"{shop_dir}/{name}.parquet").withColumnRenamed("price", "amount")
-        sheet.write.parquet(str(tmp_path / f"{name}.parquet"))
+        sheet = spark.read.parquet(f"{shop_dir}/{name}.parquet")
+        sheet.withColumnRenamed("price", "amount").write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(SchemaMismatch, match=r"order_rows\.price should be .* but is missing"):
         plans.sales_report_run(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

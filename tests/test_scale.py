@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart import lenient_model, plans
 from salesmart.operators.cleaning import dedup_by_key
-from salesmart.operators.joins import Dimension
+from salesmart.operators.joins import Dimension, possibly_matching
 
 
 def plan_of(table, capsys):
@@ -41,7 +41,16 @@ def test_a_small_dimension_is_broadcast(spark, capsys):
 
 def test_repeats_are_dropped_before_the_shuffle(spark, capsys):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS key", "id")
-    assert re.search(r"row_number\(\), 1, Partial", plan_of(dedup_by_key(rows, ["key"], "id"), capsys))
+    assert "row_number(), 1, Partial" in plan_of(dedup_by_key(rows, ["key"], "id"), capsys)
+
+
+def test_the_key_filter_keeps_every_match_and_few_other_rows(cluster_like, capsys):
+    rows = cluster_like.range(200_000).selectExpr("nullif(id, 0) AS key")
+    kept = possibly_matching(rows, rows.where("key IS NULL OR key % 10 = 0"), ["key"])
+    assert "SortMergeJoin" not in plan_of(kept, capsys)
+    matches, others = kept.agg(F.count("*"), F.count_if(F.col("key") % 10 != 0)).first()
+    assert matches - others == 20_000
+    assert others < 20
 
 
 def test_scans_read_only_the_needed_columns_and_skip_unusable_rows(spark, sample_dir, capsys):

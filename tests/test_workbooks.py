@@ -26,7 +26,8 @@ def inputs(folder, *uploads, **tables):
 def test_cells_keep_their_addresses_whether_text_is_shared_or_inline(spark, tmp_path):
     tabs = {"R&D": [[" a<b ", None, 1.5], [], ["", "two\nlines", "7"]], "Blank": []}
     data = inputs(tmp_path, upload(1, tabs), upload(2, xlsx_bytes(tabs, shared=True)))
-    cells = [(1, 1, " a<b ", None), (1, 3, None, 1.5), (3, 2, "two\nlines", None), (3, 3, "7", None)]
+    cells = [(1, 1, " a<b ", None), (1, 3, None, 1.5)]
+    cells += [(3, 2, "two\nlines", None), (3, 3, "7", None)]
     assert rows_of(plans.workbook_cells(spark, data)) == [
         (file_id, "R&D", *cell) for file_id in (1, 2) for cell in cells
     ]
