@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, TimestampType
 from salesmart.functions.arithmetic import money_ratio, or_zero, safe_divide, total, varies
 from salesmart.functions.labels import customer_label
 from salesmart.operators.aggregates import at_levels, sums_of
-from salesmart.operators.frames import each_of, each_row, one_row, stack
+from salesmart.operators.frames import each_of, one_row, stack
 from salesmart.operators.joins import Dimension
 from salesmart.operators.orders import with_date_parts
 from salesmart.schemas import AMOUNT, DIMENSION_KEYS
@@ -24,20 +24,20 @@ class BrokenKey(ValueError):
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, in one pass over each table."""
+    columns: list[tuple[str, str]] = []
     cells = []
     for name, table in tables.items():
-        values = each_row(
-            {"column_name": F.lit(field.name), "value": _as_text(field)} for field in table.schema
-        )
-        table_name = F.lit(name).alias("table_name")
-        cells.append(table.select(table_name, values, F.lit(1).alias("rows")))
-        # A weightless cell per column keeps the columns of an empty table in the profile.
-        columns = each_of(table.columns).alias("column_name")
-        cells.append(one_row(table.sparkSession).select(table_name, columns))
-
-    counts = stack(cells).groupBy("table_name", "column_name", "value").agg(*sums_of(["rows"]))
+        values = F.posexplode(F.array(*map(_as_text, table.schema))).alias("place", "value")
+        number = f"place + {len(columns)} AS number"
+        cells.append(table.select(values).selectExpr(number, "value", "1 AS rows"))
+        columns += [(name, column) for column in table.columns]
+    # A weightless cell per column keeps the columns of an empty table in the profile.
+    every_column = cells[0].sparkSession.range(0, len(columns), 1, 1).toDF("number")
+
+    counts = stack([*cells, every_column]).groupBy("number", "value").agg(*sums_of(["rows"]))
+    table_name, column_name = (F.lit(list(names))[F.col("number")] for names in zip(*columns))
     distinct = F.count("value")
-    return counts.groupBy("table_name", "column_name").agg(
+    return counts.groupBy(table_name.alias("table_name"), column_name.alias("column_name")).agg(
         total("rows").alias("row_count"),
         total("rows", F.col("value").isNull()).alias("null_count"),
         distinct.alias("distinct_count"),

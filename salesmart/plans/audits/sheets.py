@@ -14,7 +14,7 @@ from salesmart.operators import quality
 from salesmart.operators.aggregates import member_totals, sales_by
 from salesmart.operators.budget import Budget
 from salesmart.operators.frames import side_by_side, stack
-from salesmart.session import materialize
+from salesmart.session import materialize, on_all_cores
 from salesmart.sources.sheets import read_sheets
 
 logger = logging.getLogger(__name__)
@@ -54,7 +54,9 @@ def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of every raw column, marking the empty and the constant ones."""
-    return quality.profile_columns(read_sheets(spark, data_dir))
+    sheets = dict(read_sheets(spark, data_dir))
+    sheets["order_rows"] = on_all_cores(sheets["order_rows"], "row_id")
+    return quality.profile_columns(sheets)
 
 
 def redundant_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:

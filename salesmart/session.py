@@ -83,6 +83,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructT
 
 from salesmart.operators.frames import each_of
 from salesmart.schemas import DATE, HEADERS, SHEETS, TEXT, WHOLE, WORKBOOK_TABS, schema_of
+from salesmart.session import on_all_cores
 from salesmart.sources import xlsx
 
 # The decoder is sent with each task, so executors need no copy of the package.
@@ -61,13 +62,9 @@ def read_workbooks(files: DataFrame, tabs: Collection[str] | None = None) -> Dat
 
     The result mixes two kinds of rows; `file_summaries` and `sheet_rows` tell them apart.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    # Decoding costs far more per byte than scanning, so a few small splits are dealt out first.
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_id")
     schema = StructType([*files.drop("file_bytes").schema, *DECODED])
     decode = partial(xlsx.decode_files, tabs=tabs, schema=to_arrow_schema(DECODED))
-    return files.mapInArrow(decode, schema)
+    return on_all_cores(files, "file_id").mapInArrow(decode, schema)
 
 
 def file_summaries(decoded: DataFrame) -> DataFrame:
