@@ -16,6 +16,7 @@ from salesmart.session import build_session
 from salesmart.slicing import NO_SLICERS, Slicers
 from salesmart.sources.exports import write_csv, write_parquet
 from salesmart.sources.extracts import read_extract_folder
+from salesmart.sources.sheets import check_schemas, present_tables
 from salesmart.sources.workbooks import read_workbook_folder
 from salesmart.streaming.workbook_intake import WorkbookIntake
 from salesmart.years import DEFAULT_YEARS, ReportYears
@@ -66,7 +67,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = FOLDER_COMMANDS[args.command](build_session(args.master), args.source, args.output)
     else:
         options = _job_options(args, parser)
-        result = JOBS[args.job](build_session(args.master), args.data_dir, **options)
+        spark = build_session(args.master)
+        check_schemas(spark, args.data_dir, present_tables(spark, args.data_dir))
+        result = JOBS[args.job](spark, args.data_dir, **options)
         if args.command == "run" and args.output:
             result = WRITERS[args.format](result, args.output, "result")
     result.show(args.rows, truncate=60)

@@ -170,6 +170,11 @@ class SalesModel:
             "Fact_Budget": spread,
         }
 
+    def create_views(self) -> None:
+        """Register the nine tables as temporary views, to query the star in Spark SQL."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+
 
 def strict_model(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS

@@ -63,22 +63,27 @@ def at_levels(table: DataFrame, levels: Levels, *aggregates: Column) -> DataFram
     level without keys is the grand total. It is there even if the table is empty, because it is
     given one row of nulls; aggregates must therefore count a column, not `*`.
     """
-    keys = level_keys(levels)
-    names = {
-        sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in kept): name
-        for name, kept in levels.items()
-    }
-    level = F.coalesce(*(F.when(F.grouping_id() == mask, name) for mask, name in names.items()))
-    sets = [list(kept) for kept in levels.values()]
-    grand_totals = [name for name, kept in levels.items() if not kept]
+    keys, grand_totals = level_keys(levels), _grand_totals(levels)
+    level = _level_name(levels)
+    rows = table.withColumn("_real", F.lit(True))
     if grand_totals:
-        padded = stack([table.withColumn("_real", F.lit(True)), one_row(table.sparkSession)])
-        keep = (F.max("_real") | level.isin(grand_totals)).alias("_keep")
-        grouped = padded.groupingSets(sets, *keys).agg(level.alias("level"), keep, *aggregates)
-        grouped = grouped.where("_keep").drop("_keep")
-    else:
-        grouped = table.groupingSets(sets, *keys).agg(level.alias("level"), *aggregates)
-    return grouped.select("level", *grouped.drop("level").columns)
+        rows = stack([rows, one_row(table.sparkSession)])
+    groups = rows.groupingSets([list(kept) for kept in levels.values()], *keys)
+    totals = groups.agg(level.alias("level"), F.max("_real").alias("_real"), *aggregates)
+    if grand_totals:
+        totals = totals.where(F.col("_real") | F.col("level").isin(grand_totals))
+    return totals.select("level", *(c for c in totals.columns if c not in ("level", "_real")))
+
+
+def _grand_totals(levels: Levels) -> list[str]:
+    return [name for name, kept in levels.items() if not kept]
+
+
+def _level_name(levels: Levels) -> Column:
+    """The level of a group. Its `grouping_id` has a bit set for each key that it leaves out."""
+    bits = list(enumerate(reversed(level_keys(levels))))
+    ids = {n: sum(1 << bit for bit, key in bits if key not in kept) for n, kept in levels.items()}
+    return F.coalesce(*(F.when(F.grouping_id() == mask, name) for name, mask in ids.items()))
 
 
 def kpis_at_levels(orders: DataFrame, levels: Levels, measures: Sequence[str]) -> DataFrame:
@@ -102,28 +107,22 @@ def _count_members_at_levels(
     reduced to the members seen in each finest group, and only those are rolled up.
     """
     keys = level_keys(levels)
-    finest = {name: [*keys, M.DISTINCT[name]] for name in counted}
-    member = F.coalesce(
-        *(F.when(F.col("count") == n, F.col(M.DISTINCT[n]).cast("string")) for n in counted)
+    members = each_row(
+        {"measure": F.lit(name), "member": F.col(M.DISTINCT[name]).cast("string")}
+        for name in counted
     )
-    seen = at_levels(orders, finest, *map(M.aggregate, summed)).withColumnRenamed("level", "count")
-    once = F.col("count") == counted[0]
-    seen = seen.select(
-        *keys,
-        "count",
-        member.alias("member"),
-        *(F.when(once, F.col(name)).alias(name) for name in summed),
-    )
-
-    with_member = {name: [*kept, "count", "member"] for name, kept in levels.items()}
-    members = [at_levels(seen, with_member, *sums_of(summed))]
-    members += [
-        one_row(orders.sparkSession).select(F.lit(name).alias("level"))
-        for name, kept in levels.items()
-        if not kept
-    ]
-    counts = [F.count(F.when(F.col("count") == n, F.col("member"))).alias(n) for n in counted]
-    return stack(members).groupBy("level", *keys).agg(*sums_of(summed), *counts)
+    finest = orders.select("*", members).groupBy(*keys, "measure", "member")
+    summed = list(dict.fromkeys(["orders", *summed]))
+    with_member = {name: [*kept, "measure", "member"] for name, kept in levels.items()}
+    seen = at_levels(finest.agg(*map(M.aggregate, summed)), with_member, *sums_of(summed))
+
+    # Every order is there once per count, so the sums are taken from the first count's copy.
+    measure = F.col("measure")
+    sums = [total(name, measure == counted[0]).alias(name) for name in summed]
+    counts = [F.count(F.when(measure == name, F.col("member"))).alias(name) for name in counted]
+    blank = one_row(orders.sparkSession)
+    always_there = [blank.select(F.lit(name).alias("level")) for name in _grand_totals(levels)]
+    return stack([seen, *always_there]).groupBy("level", *keys).agg(*sums, *counts)
 
 
 def member_totals(

@@ -13,6 +13,7 @@ from salesmart.functions.labels import budget_status
 from salesmart.operators.calendars import Calendar
 from salesmart.operators.cleaning import select_rename, split_side_by_side
 from salesmart.operators.frames import one_row
+from salesmart.session import shuffle_partitions
 
 MONTH_NUMBERS = range(1, 13)
 # The month list should have twelve rows, but it is only broadcast once they have been counted.
@@ -112,7 +113,7 @@ class Budget:
     def daily(self, calendar: Calendar) -> DataFrame:
         """The `daily_budget` per location and `budget_date`, so that any dates can be summed."""
         # Each row becomes hundreds, which Spark cannot foresee when it sizes the partitions.
-        tasks = self.annual.sparkSession.sparkContext.defaultParallelism
+        tasks = shuffle_partitions(self.listed.sparkSession)
         locations = self.per_location().repartition(tasks, F.xxhash64("location_id"))
         days = locations.withColumn("budget_date", calendar.each("day"))
         days = days.withColumn("month_number", date_parts("budget_date")["month_number"])

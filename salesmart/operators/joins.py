@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.sketches import frequent_values
+from salesmart.session import shuffle_partitions
 
 HOT_KEY_SHARE = 0.001
 PIECES_PER_PARTITION = 4
@@ -40,8 +41,7 @@ def salted_join(
     copies stay few. Null keys match nothing and are dealt out likewise. The hash is
     deterministic, so a task that is run again deals its rows the same way.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = partitions * PIECES_PER_PARTITION
+    most = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
     counts = {value: math.ceil(share * most) for value, share in hot_shares.items()}
     pieces = _pieces_of(F.col(key), {value: n for value, n in counts.items() if n > 1})
     piece = F.pmod(F.hash(spread_by), F.when(F.col(key).isNull(), most).otherwise(pieces))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import money_ratio, varies
 from salesmart.session import materialize
 
-POINTS_PER_TASK = 1_000_000
+# Tasks grow with the square root of the customers: 50 for a million, 5,000 for ten billion.
+TASKS_PER_ROOT = 0.05
 MAX_STARTS = 20
 # Learning stops once no centre moves by more than this many standard deviations.
 CENTRE_TOLERANCE = 0.01
@@ -40,7 +41,7 @@ def assign_segments(customers: DataFrame, count: int) -> DataFrame:
     points = (
         customers.groupBy(raw.alias("raw"), point.alias("point"))
         .agg(F.count("*").alias("weight"))
-        .repartition(max(1, math.ceil(rows / POINTS_PER_TASK)), "raw")
+        .repartition(max(1, math.ceil(TASKS_PER_ROOT * math.sqrt(rows))), "raw")
         .sortWithinPartitions("raw")
     )
     clustered = customers.withColumn("_cluster", _nearest(point, _centres(points, count)))
@@ -73,7 +74,7 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
     vectors = points.select(array_to_vector("point").alias("features"), "weight")
     for seed in range(MAX_STARTS):
         learner = KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE, weightCol="weight")
-        model: KMeansModel = learner.setInitSteps(2 + seed).fit(vectors)
+        model = learner.setInitSteps(2 + seed).fit(vectors)
         if all(model.summary.clusterSizes):
             return [centre.tolist() for centre in model.clusterCenters()]
     raise ArithmeticError(f"Found no {count} non-empty segments in {MAX_STARTS} starts.")

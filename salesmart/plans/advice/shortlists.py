@@ -70,7 +70,11 @@ def coaching_shortlist(
     people = with_yearly_growth(people, years.last, years.base)
     movers = ranking.top_movers(people, "salesperson_id", ["state_code"])
     return attach_attributes(movers, model.dimension("salesperson"), "salesperson_name").select(
-        *("state_code", "role", "position", "salesperson_id", "salesperson_name"),
+        "state_code",
+        "role",
+        "position",
+        "salesperson_id",
+        "salesperson_name",
         *map(year_column, years.complete),
         "growth",
     )

@@ -31,8 +31,18 @@ DATE_HIERARCHY = {
     "total": [],
 }
 CUBE_MEASURES = (
-    *("sales", "cost", "profit", "quantity", "orders", "active_customers", "locations_sold_in"),
-    *("margin", "avg_order_value", "avg_selling_price", "profit_per_unit", "avg_line_price"),
+    "sales",
+    "cost",
+    "profit",
+    "quantity",
+    "orders",
+    "active_customers",
+    "locations_sold_in",
+    "margin",
+    "avg_order_value",
+    "avg_selling_price",
+    "profit_per_unit",
+    "avg_line_price",
     "daily_avg_sales",
 )
 

@@ -55,7 +55,12 @@ def dynamic_top_n_products(
     products = sales_by(model.sales(location=["county"]), "county", "product_id")
     lists = ranking.dynamic_top_n(products, ["county"])
     return attach_attributes(lists, model.dimension("product"), "product_name").select(
-        *("top_n", "county", "product_id", "product_name", "sales", "sales_rank"),
+        "top_n",
+        "county",
+        "product_id",
+        "product_name",
+        "sales",
+        "sales_rank",
         product_title("top_n").alias("title"),
     )
 

@@ -30,7 +30,11 @@ def seasonality_gap(
     shares = month_shares(sales, STATE_AND_TOTAL)
     allocation = F.col("allocation").cast("double")
     return shares.join(F.broadcast(model.budget.allocations()), "month_number", "left").select(
-        *("level", "state_code", "month_number", "sales", F.col("share").alias("actual_share")),
+        "level",
+        "state_code",
+        "month_number",
+        "sales",
+        F.col("share").alias("actual_share"),
         allocation.alias("allocation"),
         (F.col("share") - allocation).alias("gap"),
     )

@@ -23,9 +23,13 @@ def location_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     places = with_location_sales(cities, sales_by(model.sales(), "location_id"))
     points = places.selectExpr("location_id", "sales", "population", "median_income AS income")
     return fit_power_law(materialize(points), "sales", "population", "income").select(
-        *("location_id", "sales", "in_training", "expected_sales"),
+        "location_id",
+        "sales",
+        "in_training",
+        "expected_sales",
         safe_divide("sales", "expected_sales").alias("attainment"),
-        *("population_coef", "income_coef"),
+        "population_coef",
+        "income_coef",
     )
 
 

@@ -19,7 +19,7 @@ from salesmart.operators.orders import with_line_profit
 from salesmart.operators.quality import require_unique_keys
 from salesmart.schemas import DIMENSION_KEYS
 from salesmart.session import output_folder
-from salesmart.sources.exports import write_csv, write_tables
+from salesmart.sources.exports import write_csv, write_parquet, write_tables
 from salesmart.sources.sheets import read_and_convert_sheets
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
@@ -35,6 +35,7 @@ CONTROL_VALUES = {
     "Budget_Season": "allocation",
     "Fact_Budget": "budget",
 }
+FACT_DATES = {"Fact_Sales": "order_date", "Fact_Budget": "budget_date"}
 
 
 def star_csv_export(
@@ -72,8 +73,15 @@ def bi_model_refresh(
     """
     model = SalesModel(read_and_convert_sheets(spark, data_dir), strict=False, years=years)
     require_unique_keys(model.members())
-    stored = write_tables(model.tables(), output_folder(spark, output_dir, "reporting-model"))
-    return _monthly_controls(stored, model.calendar)
+    folder = output_folder(spark, output_dir, "reporting-model")
+    return _monthly_controls(write_tables(model.tables(), folder, _store_by_year), model.calendar)
+
+
+def _store_by_year(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store the two facts partitioned by year, so that a year's report reads only that year."""
+    if name not in FACT_DATES:
+        return write_parquet(table, folder, name)
+    return write_parquet(table.withColumn("year", F.year(FACT_DATES[name])), folder, name, "year")
 
 
 def _monthly_controls(stored: Mapping[str, DataFrame], calendar: Calendar) -> DataFrame:

@@ -27,9 +27,19 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return sales.select(
         *ORDER_COLUMNS,
-        *("product_name", "city", "county", "state_code", "salesperson_name", "customer_label"),
-        *("line_sales", "total_cost", F.col("line_profit").alias("profit")),
-        *("year", "quarter", "month_number", "month_start"),
+        "product_name",
+        "city",
+        "county",
+        "state_code",
+        "salesperson_name",
+        "customer_label",
+        "line_sales",
+        "total_cost",
+        F.col("line_profit").alias("profit"),
+        "year",
+        "quarter",
+        "month_number",
+        "month_start",
     )
 
 

@@ -121,8 +121,17 @@ def products(totals: ReportTotals) -> DataFrame:
     strained = ranking.high_sales_low_margin(ranked, usual_margin)
     review = ranking.top_k(strained, "sales", "product_id", 10)
     return totals.described(ranked, "product", "product_name").select(
-        *("product_id", "product_name", "sales", "profit", "quantity", "orders", "margin"),
-        *("share", "sales_rank", "position", "cum_share"),
+        "product_id",
+        "product_name",
+        "sales",
+        "profit",
+        "quantity",
+        "orders",
+        "margin",
+        "share",
+        "sales_rank",
+        "position",
+        "cum_share",
         ranking.is_listed("product_id", review).alias("needs_review"),
         _in_bottom(10),
     )
@@ -131,8 +140,16 @@ def products(totals: ReportTotals) -> DataFrame:
 def customers(totals: ReportTotals) -> DataFrame:
     """Every customer's results, share and rank, and the share of the top ten."""
     return totals.described(totals.ranked("customer"), "customer", "customer_label").select(
-        *("customer_id", "customer_label", "sales", "profit", "quantity", "orders", "margin"),
-        *("share", "sales_rank", _in_top(10)),
+        "customer_id",
+        "customer_label",
+        "sales",
+        "profit",
+        "quantity",
+        "orders",
+        "margin",
+        "share",
+        "sales_rank",
+        _in_top(10),
         ranking.top_k_share(totals.members("customer"), 10).alias("top10_share"),
     )
 
@@ -140,8 +157,17 @@ def customers(totals: ReportTotals) -> DataFrame:
 def team(totals: ReportTotals) -> DataFrame:
     """Every salesperson's results and rank, and their growth between the complete years."""
     return totals.described(totals.ranked("salesperson"), "salesperson", "salesperson_name").select(
-        *("salesperson_id", "salesperson_name", "sales", "profit", "orders", "margin"),
-        *("share", "sales_rank", _in_top(15), *totals.year_columns, "growth"),
+        "salesperson_id",
+        "salesperson_name",
+        "sales",
+        "profit",
+        "orders",
+        "margin",
+        "share",
+        "sales_rank",
+        _in_top(15),
+        *totals.year_columns,
+        "growth",
     )
 
 
@@ -150,9 +176,14 @@ def territory(totals: ReportTotals) -> DataFrame:
     attributes = ("city", "latitude", "longitude", "population")
     places = totals.described(totals.members("location"), "location", "population")
     return totals.described(totals.ranked("location"), "location", *attributes).select(
-        *("location_id", *attributes, "sales", "margin"),
+        "location_id",
+        *attributes,
+        "sales",
+        "margin",
         per_thousand("sales", "population").alias("sales_per_1k"),
-        *("sales_rank", _in_top(15), _in_bottom(10)),
+        "sales_rank",
+        _in_top(15),
+        _in_bottom(10),
         places.agg(correlation("sales", "population")).scalar().alias("population_corr"),
     )
 
@@ -173,7 +204,12 @@ def budget(totals: ReportTotals) -> DataFrame:
         for name, (table, label) in datasets.items()
     )
     return rows.select(
-        *("dataset", "label", "city", "actual", or_zero("budget").alias("budget"), "achievement"),
+        "dataset",
+        "label",
+        "city",
+        "actual",
+        or_zero("budget").alias("budget"),
+        "achievement",
         F.coalesce("is_lowest", F.lit(False)).alias("in_lowest15"),
     )
 

@@ -16,9 +16,10 @@ from salesmart.plans.audits.sheets import load_findings
 from salesmart.plans.reporting.answer_sheet import answer_sheet
 from salesmart.plans.reporting.pages import DATASETS
 from salesmart.plans.reporting.totals import ReportTotals
+from salesmart.schemas import SHEETS
 from salesmart.session import output_folder, run_together
 from salesmart.sources.exports import write_csv, write_parquet, write_tables
-from salesmart.sources.sheets import check_sheet_schemas
+from salesmart.sources.sheets import check_schemas
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
 
@@ -32,7 +33,7 @@ def sales_report_run(
 
     Returns one control row per dashboard page; see `publish_report`.
     """
-    check_sheet_schemas(spark, data_dir)
+    check_schemas(spark, data_dir, SHEETS)
     model = strict_model(spark, data_dir, years)
     return publish_report(model, output_folder(spark, output_dir, "report"))
 

@@ -83,6 +83,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session has chosen for its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -24,10 +24,10 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 2_000_000
 
 
-def write_parquet(table: DataFrame, folder: str, name: str) -> DataFrame:
+def write_parquet(table: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Store a table as `folder/name`, and return the stored copy."""
     spark = table.sparkSession
-    path = replace_folder(spark, folder, name, table.write.parquet)
+    path = replace_folder(spark, folder, name, table.write.partitionBy(*partition_by).parquet)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators.cleaning import cast_columns
 from salesmart.schemas import INPUT_TABLES, SHEETS, SchemaMismatch
 from salesmart.session import run_together
+from salesmart.sources.folders import find_paths
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,30 +48,32 @@ def read_sheets(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
     return _ParquetSheets(spark, data_dir)
 
 
-def _sheets_as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    def open_sheet(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(data_dir, name))
-
-    opened = run_together(spark, (partial(open_sheet, name) for name in SHEETS))
-    return dict(zip(SHEETS, opened, strict=True))
+def _as_stored(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
+    steps = (partial(spark.read.parquet, table_path(data_dir, name)) for name in names)
+    return dict(zip(names, run_together(spark, steps), strict=True))
 
 
 def read_and_convert_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six raw sheets converted to their declared types, whatever types they are stored in."""
-    stored = _sheets_as_stored(spark, data_dir)
+    stored = _as_stored(spark, data_dir, SHEETS)
     return {name: cast_columns(sheet, SHEETS[name]) for name, sheet in stored.items()}
 
 
-def check_sheet_schemas(spark: SparkSession, data_dir: str) -> None:
-    """Raise `SchemaMismatch` if a stored sheet lacks a declared column or has another type for it.
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The input tables that a data folder has."""
+    return [name for name in INPUT_TABLES if find_paths(spark, data_dir, f"{name}.parquet")]
+
+
+def check_schemas(spark: SparkSession, data_dir: str, names: Collection[str]) -> None:
+    """Raise `SchemaMismatch` if a stored table lacks a declared column or has another type for it.
 
     Read under the declared schema, a missing column would be all nulls and every order would be
     dropped as incomplete. Extra columns and another column order do no harm.
     """
     problems = []
-    for name, sheet in _sheets_as_stored(spark, data_dir).items():
-        stored = dict(sheet.dtypes)
-        for field in SHEETS[name]:
+    for name, table in _as_stored(spark, data_dir, names).items():
+        stored = dict(table.dtypes)
+        for field in INPUT_TABLES[name]:
             declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
             if found != declared:
                 problems.append(f"{name}.{field.name} should be {declared} but is {found}")

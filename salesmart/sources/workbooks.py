@@ -83,7 +83,10 @@ def cell_values(decoded: DataFrame) -> DataFrame:
     cells = sheet_rows(decoded).select("*", F.posexplode("cells").alias("index", "text"))
     is_number = F.get("is_number", "index")
     return cells.where(F.col("text").isNotNull()).select(
-        *("file_id", "sheet_name", "row_no", (F.col("index") + 1).cast("long").alias("col_no")),
+        "file_id",
+        "sheet_name",
+        "row_no",
+        (F.col("index") + 1).cast("long").alias("col_no"),
         F.when(~is_number, F.col("text")).alias("text_value"),
         F.when(is_number, F.col("text").try_cast("double")).alias("number_value"),
     )

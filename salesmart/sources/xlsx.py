@@ -25,8 +25,15 @@ ROWS_PER_BATCH = 10_000
 CHARACTER_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # What the archive and XML readers raise on damaged or foreign bytes.
 DAMAGE = (
-    *(BadZipFile, zlib.error, EOFError, OSError, RuntimeError),
-    *(ElementTree.ParseError, expat.ExpatError, LookupError, ValueError),
+    BadZipFile,
+    zlib.error,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ElementTree.ParseError,
+    expat.ExpatError,
+    LookupError,
+    ValueError,
 )
 
 

@@ -15,8 +15,14 @@ from salesmart.sources.stored_tables import StoredTable
 from salesmart.streaming.base import StreamJob, read_stream
 
 FACT_COLUMNS = (
-    *("order_id", "row_id", "order_date", "product_id"),
-    *("county", "customer_label", "line_sales", "profit"),
+    "order_id",
+    "row_id",
+    "order_date",
+    "product_id",
+    "county",
+    "customer_label",
+    "line_sales",
+    "profit",
 )
 
 

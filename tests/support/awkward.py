@@ -15,9 +15,27 @@ from salesmart.schemas import HEADERS
 from tests.support.tables import instant
 
 ODD_TEXTS = (
-    *("", " ", " padded ", "a,b", 'say "hi"', '"', "back\\slash", "ends\\", '\\"'),
-    *("two\nlines", "dos\r\nline", "mac\rline", "tab\t", "#note", "null", "NaN"),
-    *("café", "café", "\U0001f6d2 7", "Ａ", "long " * 1200),
+    "",
+    " ",
+    " padded ",
+    "a,b",
+    'say "hi"',
+    '"',
+    "back\\slash",
+    "ends\\",
+    '\\"',
+    "two\nlines",
+    "dos\r\nline",
+    "mac\rline",
+    "tab\t",
+    "#note",
+    "null",
+    "NaN",
+    "café",
+    "café",
+    "\U0001f6d2 7",
+    "Ａ",
+    "long " * 1200,
 )
 PRODUCT_NAMES = ("Item 2", "Item 10", "Item 002", "Item  7 ", "Item", "Item 3b", "A B 4", "A 5\n")
 FIRST_DAY = date(2020, 12, 20)

@@ -78,7 +78,12 @@ def test_budget_status_ignores_binary_noise_and_fails_a_zero_budget(spark):
     cases = [(1, 0.1 * 3 / 0.3), (1, 0.3 / (0.1 * 3)), (1, 0.9), (1, 0.89), (0, None), (None, None)]
     columns = [labels.budget_status(F.lit(budget), F.lit(reached)) for budget, reached in cases]
     assert spark.range(1).select(*columns).first() == (
-        *("Met / Exceeded", "Met / Exceeded", "Near target", "Missed", "Missed", "No budget"),
+        "Met / Exceeded",
+        "Met / Exceeded",
+        "Near target",
+        "Missed",
+        "Missed",
+        "No budget",
     )
 
 

@@ -135,7 +135,10 @@ def test_an_earlier_entry_with_an_unknown_id_removes_the_order_for_good(spark, t
     assert job.fact.batches() == [0, 1, 2]
     assert rows_of(facts, "order_id") == [("o1",), ("o3",), ("o4",), ("o5",), ("o9",)]
     assert rows_of(job.quarantine.read(), "row_id", "reason") == [
-        *((0, "unknown_id"), (7, "missing_value"), (8, "missing_value"), (9, "unknown_id"))
+        (0, "unknown_id"),
+        (7, "missing_value"),
+        (8, "missing_value"),
+        (9, "unknown_id"),
     ]
 
 

@@ -16,7 +16,7 @@ from salesmart import (
     strict_model,
 )
 from salesmart.operators import cleaning
-from salesmart.operators.aggregates import kpis, summary_by
+from salesmart.operators.aggregates import kpis, kpis_at_levels, summary_by
 from salesmart.operators.orders import NEWEST_ENTRIES
 from salesmart.schemas import DATE, WHOLE, SchemaMismatch, schema_of
 from tests.support.tables import add_rows, corner_shop, order, rows_of, write_inputs
@@ -41,6 +41,26 @@ def test_asking_a_dimension_for_a_column_it_lacks_is_an_error(spark, shop_dir):
         strict_model(spark, shop_dir).sales(product=["county"])
 
 
+def test_the_star_can_be_queried_in_sql(session_with, shop_dir):
+    session = session_with({})
+    strict_model(session, shop_dir).create_views()
+    query = "SELECT county, sum(line_sales) FROM Fact_Sales NATURAL JOIN Dim_Location GROUP BY 1"
+    assert rows_of(session.sql(query)) == [("North", 1270), ("South", 600)]
+
+
+def test_distinct_counts_are_exact_at_levels_that_group_by_the_counted_columns(spark, shop_dir):
+    levels = {"both": ["location_id", "customer_id"], "place": ["location_id"], "all": []}
+    sales = strict_model(spark, shop_dir).sales().where("location_id != 'l2'")
+    assert rows_of(kpis_at_levels(sales, levels, ["active_customers", "locations_sold_in"])) == [
+        ("all", None, None, 3, 2),
+        ("both", "l1", "c1", 1, 1),
+        ("both", "l1", "c3", 1, 1),
+        ("both", "l3", "c2", 1, 1),
+        ("place", "l1", None, 2, 1),
+        ("place", "l3", None, 1, 1),
+    ]
+
+
 def test_summary_gives_tied_members_one_rank_but_two_positions(spark, shop_dir):
     summary = summary_by(strict_model(spark, shop_dir).sales(product=["unit_cost"]), ["product_id"])
     assert rows_of(summary, "position", "product_id", "sales", "sales_rank") == [

@@ -229,7 +229,9 @@ def test_sample_star_load_matches_a_plain_load(spark, sample_dir, sample_files):
         budgets = [r for r in records_of(file, "Budgeting") if r.get("Location ID") in locations]
         expected[file["file_id"]] = pytest.approx(
             [
-                *(len(records_of(file, *SALES_TABS)), len(orders), len(joined)),
+                len(records_of(file, *SALES_TABS)),
+                len(orders),
+                len(joined),
                 sum(o["Quantity"] * o["Price"] for o in joined),
                 sum(o["Quantity"] * products[o["Product ID"]].get("Cost", 0) for o in joined),
                 sum(record.get("Revenue", 0) for record in budgets),
