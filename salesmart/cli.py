@@ -18,7 +18,6 @@ from salesmart.sources.exports import write_csv, write_parquet
 from salesmart.sources.extracts import read_extract_folder
 from salesmart.sources.sheets import check_schemas, present_tables
 from salesmart.sources.workbooks import read_workbook_folder
-from salesmart.streaming.workbook_intake import WorkbookIntake
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,12 +36,6 @@ def load_workbook_folder(spark: SparkSession, source: str, output_dir: str) -> D
     return load_workbooks(read_workbook_folder(spark, source), output_dir)
 
 
-def take_in_workbooks(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
-    """Store the orders of the xlsx files that have landed in a folder since the last call."""
-    arrivals = read_workbook_folder(spark, source, stream=True)
-    return WorkbookIntake(spark, output_dir).catch_up(arrivals)
-
-
 def load_extract_folder(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Load a folder of CSV sales extracts, and quarantine the bad lines."""
     return load_extracts(read_extract_folder(spark, source), output_dir)
@@ -51,7 +44,6 @@ def load_extract_folder(spark: SparkSession, source: str, output_dir: str) -> Da
 FOLDER_COMMANDS = {
     "import-workbooks": import_workbooks,
     "load-workbooks": load_workbook_folder,
-    "take-in-workbooks": take_in_workbooks,
     "load-extracts": load_extract_folder,
 }
 

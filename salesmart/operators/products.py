@@ -9,7 +9,7 @@ from salesmart.functions.arithmetic import money_ratio, or_zero, safe_divide
 from salesmart.operators.aggregates import sales_by
 from salesmart.operators.joins import Dimension
 from salesmart.operators.ranking import first_k_per_group, is_listed, tail_k
-from salesmart.session import materialize
+from salesmart.session import materialize, store
 
 
 def with_repricing(products: DataFrame, gain: float) -> DataFrame:
@@ -36,7 +36,7 @@ def bundle_partners(orders: DataFrame, weakest: int, partners: int) -> DataFrame
     A purchase is only ever paired with the weak products of the same customer, so the work is at
     most `weakest` times the number of purchases, even for a customer who buys everything.
     """
-    purchases = materialize(sales_by(orders, "product_id", "customer_id"))
+    purchases = store(sales_by(orders, "product_id", "customer_id"))
     products = purchases.groupBy("product_id").agg(
         F.sum("sales").alias("sales"), F.count("*").alias("buyers")
     )
@@ -44,7 +44,7 @@ def bundle_partners(orders: DataFrame, weakest: int, partners: int) -> DataFrame
     is_weak = is_listed("product_id", weak)
 
     weak_ids = F.collect_list("product_id").alias("weak_ids")
-    baskets = purchases.where(is_weak).groupBy("customer_id").agg(weak_ids)
+    baskets = store(purchases.where(is_weak).groupBy("customer_id").agg(weak_ids))
     buyers = Dimension(baskets, "customer_id", purchases, spread_by="partner_id")
     others = purchases.where(~is_weak).withColumnRenamed("product_id", "partner_id")
     shared = (

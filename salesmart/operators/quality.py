@@ -15,7 +15,7 @@ from salesmart.operators.frames import each_of, one_row, stack
 from salesmart.operators.joins import Dimension
 from salesmart.operators.orders import with_date_parts
 from salesmart.schemas import AMOUNT, DIMENSION_KEYS
-from salesmart.session import materialize
+from salesmart.session import materialize, store
 
 
 class BrokenKey(ValueError):
@@ -109,8 +109,9 @@ def conflicting_entries(entries: DataFrame, compared: Sequence[str]) -> DataFram
     """The orders entered more than once, with the `compared` columns in which the entries differ.
 
     The few repeated ids are found first, so that the costly comparison skips all other orders.
+    They are stored, which lets the join go by their real size.
     """
-    repeated = entries.groupBy("order_id").count().where("count > 1")
+    repeated = store(entries.groupBy("order_id").count().where("count > 1"))
     repeats = Dimension(repeated, "order_id", entries).join(entries, how="left_semi")
     kept_sales = F.min_by("line_sales", "row_id")
     return repeats.groupBy("order_id").agg(

@@ -1,7 +1,8 @@
 """Keeping stored tables current as batches of order rows arrive.
 
 A batch is identified by its latest arrival time. A run that is repeated, or resumed after a stop,
-therefore skips what is merged, while a month that has received more rows is merged again.
+therefore skips what is merged, while a month that has received more rows is merged again. This
+relies on new rows having a later `loaded_at` than all that were there before.
 """
 
 from __future__ import annotations

@@ -23,8 +23,8 @@ def product_master_upsert(
 ) -> DataFrame:
     """Merge the product lists of all readable workbooks into a stored product table.
 
-    For each product the newest file wins, any file beats the product sheet, and nothing is ever
-    deleted. Returns every product with the `action` that sets it apart from the sheet.
+    The product sheet seeds the products that the table lacks. After that the newest file wins,
+    and nothing is ever deleted. Returns every product, with how it differs from the sheet.
     """
     folder = output_folder(spark, output_dir, "product-master")
     products = StoredTable(spark, f"{folder}/products", ["product_id"], STORED_PRODUCT)

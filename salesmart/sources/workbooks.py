@@ -29,16 +29,14 @@ DECODED = schema_of(
     cells=ArrayType(TEXT),
     is_number=ArrayType(BooleanType()),
 )
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 SALES_TABS = WORKBOOK_TABS["order_rows"]
 ROW_IDS_PER_FILE = xlsx.MAX_ROWS * len(SALES_TABS)
 DAY_ZERO = date(1899, 12, 30)
 
 
-def read_workbook_folder(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     """The xlsx files under `path`, in the shape of the `workbook_files` table."""
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(BINARY_FILES)
-    files = reader.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path)
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_path"),

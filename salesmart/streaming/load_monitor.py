@@ -54,6 +54,8 @@ class LoadMonitor(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the counts that the batch changed. They only grow, so the higher one is newer."""
         with cached(batch) as counts:
+            # Spark saves its state only as a batch is read, so even a replayed one must be.
+            counts.count()
             self.counts.upsert(batch_id, counts, F.desc("row_count"))
 
     def result(self) -> DataFrame:

@@ -24,13 +24,15 @@ STATEMENTS = sql_definitions.load()
 
 
 def stop_after_writes(patch, writes):
-    """Make the job fail once it has finished that many writes to stored tables."""
-    write, calls = stored_tables.replace_folder, count()
+    """Make the job fail right after it has finished that many writes to stored tables."""
+    write, calls = stored_tables.replace_folder, count(1)
 
     def write_or_stop(*arguments):
-        if next(calls) >= writes:
+        number = next(calls)
+        if number <= writes:
+            write(*arguments)
+        if number >= writes:
             raise OSError("stopped by the test")
-        return write(*arguments)
 
     patch.setattr(stored_tables, "replace_folder", write_or_stop)
 
@@ -73,6 +75,7 @@ def test_batches_must_come_in_order(spark, table):
         (streaming.stream_budget_tracker, 2),
         (streaming.stream_top_products, 2),
         (streaming.stream_load_monitor, 0),
+        (streaming.stream_load_monitor, 1),
     ],
 )
 def test_a_stream_stopped_within_a_batch_ends_like_a_full_load(spark, tmp_path, job, writes):

@@ -151,6 +151,13 @@ def test_product_selection_spares_the_budget_and_dates_spare_the_time_measures(s
     ]
 
 
+@pytest.mark.parametrize(
+    ("slicers", "rows"), [(Slicers(), 2 * 3 * 12), (Slicers(states=[]), 0), (Slicers(years=[]), 0)]
+)
+def test_no_selection_is_everything_and_an_empty_one_is_nothing(spark, shop_dir, slicers, rows):
+    assert len(plans.sliced_kpis(spark, shop_dir, slicers).collect()) == rows
+
+
 def test_a_bare_text_is_not_a_selection(spark):
     with pytest.raises(TypeError, match="state_code"):
         Slicers(states="XB").condition("location")

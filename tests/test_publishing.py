@@ -12,7 +12,7 @@ from salesmart import cli, plans, sql_definitions
 from salesmart.operators.quality import BrokenKey
 from salesmart.plans.modelling.publishing import CONTROL_VALUES
 from salesmart.plans.reporting.pages import DATASETS
-from salesmart.schemas import SchemaMismatch
+from salesmart.schemas import HEADERS, SchemaMismatch
 from salesmart.session import shared_folder
 from salesmart.sources.exports import write_csv, write_parquet
 from salesmart.sources.extracts import read_extract_folder
@@ -121,12 +121,23 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(cli.JOBS)
 
 
-def test_workbooks_are_taken_in_from_a_folder(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    content = xlsx_bytes(branch_tabs({"2022 Sales": [sale("o1", 3)]}))
-    (tmp_path / "inbox" / "north.xlsx").write_bytes(content)
-    result = cli.take_in_workbooks(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
-    assert rows_of(result, "versions", "orders", "sales") == [(1, 1, 30)]
+def test_workbooks_and_extracts_are_loaded_from_a_folder(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    (inbox / "north.xlsx").write_bytes(xlsx_bytes(branch_tabs({"2022 Sales": [sale("o1", 3)]})))
+    sound, unpriced = "o1,p1,l1,e1,c1,2022-11-07,2,19.99", "o2,p1,l1,e1,c1,2022-11-07,2,$85"
+    header = ",".join(HEADERS["order_rows"].values())
+    (inbox / "till.csv").write_text("\n".join([header, sound, unpriced, sound]))
+
+    loaded = cli.load_workbook_folder(spark, str(inbox), str(output))
+    assert rows_of(loaded, "status", "sales") == [("loaded", 30)]
+    cli.main(["load-extracts", str(inbox), str(output)])
+    assert rows_of(spark.read.parquet(str(output / "orders")), "line_no", "quantity") == [(2, 2)]
+    quarantine = spark.read.parquet(str(output / "quarantine"))
+    assert rows_of(quarantine, "line_no", "status", "line_text") == [
+        (3, "bad_value", unpriced),
+        (4, "duplicate", sound),
+    ]
 
 
 def test_lines_of_an_extract_are_numbered_across_its_blocks(session_with, tmp_path):
