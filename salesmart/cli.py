@@ -10,8 +10,9 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import plans, streaming
+from salesmart.plans.intake.consolidation import consolidate_workbooks
 from salesmart.plans.intake.extracts import load_extracts
-from salesmart.plans.intake.workbook_loading import consolidate_workbooks, load_workbooks
+from salesmart.plans.intake.workbook_loading import load_workbooks
 from salesmart.session import build_session
 from salesmart.slicing import NO_SLICERS, Slicers
 from salesmart.sources.exports import write_csv, write_parquet
