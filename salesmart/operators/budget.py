@@ -18,6 +18,7 @@ from salesmart.session import shuffle_partitions
 MONTH_NUMBERS = range(1, 13)
 # The month list should have twelve rows, but it is only broadcast once they have been counted.
 SHORT_MONTH_LIST = 10_000
+DAILY_ROWS_PER_TASK = 250_000
 
 # The two lists on the budget sheet, each under the column that a row must have to be on it.
 BUDGET_LISTS = {
@@ -77,13 +78,13 @@ class Budget:
 
     def for_span(self, calendar: Calendar) -> DataFrame:
         """Each budgeted location's `budget` for the whole calendar."""
-        weight = self.weights(calendar).agg(F.sum("weight")).scalar()
+        weight = self.weights(calendar).agg(_summed_weight()).scalar()
         budget = F.col("annual_budget") * weight
         return self.per_location().select("location_id", budget.alias("budget"))
 
     def yearly(self, calendar: Calendar) -> DataFrame:
         """Each budgeted location's `budget` per calendar `year`, a partial year prorated."""
-        weights = self.weights(calendar).groupBy("year").agg(F.sum("weight").alias("weight"))
+        weights = self.weights(calendar).groupBy("year").agg(_summed_weight())
         years = for_each_year(self.per_location(), calendar).join(F.broadcast(weights), "year")
         budget = F.col("annual_budget") * F.col("weight")
         return years.select("location_id", "year", budget.alias("budget"))
@@ -113,7 +114,8 @@ class Budget:
     def daily(self, calendar: Calendar) -> DataFrame:
         """The `daily_budget` per location and `budget_date`, so that any dates can be summed."""
         # Each row becomes hundreds, which Spark cannot foresee when it sizes the partitions.
-        tasks = shuffle_partitions(self.listed.sparkSession)
+        full_tasks = self.listed.count() * calendar.days // DAILY_ROWS_PER_TASK
+        tasks = min(full_tasks + 1, shuffle_partitions(self.listed.sparkSession))
         locations = self.per_location().repartition(tasks, F.xxhash64("location_id"))
         days = locations.withColumn("budget_date", calendar.each("day"))
         days = days.withColumn("month_number", date_parts("budget_date")["month_number"])
@@ -140,6 +142,11 @@ def _for_each_month(table: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def _summed_weight() -> Column:
+    """Added as decimals, the weights of a whole year come to exactly 1."""
+    return F.sum(F.col("weight").cast("decimal(38,20)")).cast("double").alias("weight")
+
+
 def _prorated(amount: Column) -> Column:
     return amount.cast("double") * (F.col("days_covered") / days_in_month("month_start"))
 

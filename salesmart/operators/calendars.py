@@ -36,6 +36,11 @@ class Calendar:
         """Whether the calendar has no days."""
         return self.end is None or self.end < self.start
 
+    @property
+    def days(self) -> int:
+        """The number of days."""
+        return 0 if self.is_empty else (self.end - self.start).days + 1
+
     @property
     def years(self) -> range:
         """The years that the calendar touches."""

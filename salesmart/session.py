@@ -37,6 +37,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with the settings of `spark` and then `settings`."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        # Spark's other settings are fixed at start-up, and all sessions share them.
+        if sibling.conf.isModifiable(name) or not name.startswith("spark."):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

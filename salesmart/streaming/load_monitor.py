@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import utc_date
 from salesmart.operators.cleaning import has_values, select_rename
 from salesmart.schemas import DATE, ORDER_COLUMNS, REQUIRED_ORDER_COLUMNS, TEXT, WHOLE, schema_of
-from salesmart.session import cached, output_folder
+from salesmart.session import cached, output_folder, with_settings
 from salesmart.sources.stored_tables import StoredTable
 from salesmart.streaming.base import StreamJob, read_stream
 
 LATE_AFTER_DAYS = 7
+STATE_STORES = 4
 
 DAILY_COUNTS = schema_of(
     load_date=DATE,
@@ -68,4 +69,6 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Catch the daily counts of incomplete and late rows up with the rows that have arrived."""
     job = LoadMonitor(spark, output_folder(spark, output_dir, "stream-monitor"))
-    return job.catch_up(read_stream(spark, data_dir, "order_rows"))
+    # Spark keeps one state store per shuffle partition, however little state there is.
+    narrow = with_settings(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)})
+    return job.catch_up(read_stream(narrow, data_dir, "order_rows"))

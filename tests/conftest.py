@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from salesmart import build_session
+from salesmart.session import build_session, with_settings
 from tests.support.awkward import awkward_tables
 from tests.support.tables import corner_shop, write_inputs
 
@@ -41,19 +41,8 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def session_with(spark: SparkSession) -> Callable[[dict[str, str]], SparkSession]:
-    def new_session(settings: dict[str, str]) -> SparkSession:
-        session = spark.newSession()
-        for name, value in settings.items():
-            session.conf.set(name, value)
-        return session
-
-    return new_session
-
-
-@pytest.fixture(scope="session")
-def cluster_like(session_with: Callable[[dict[str, str]], SparkSession]) -> SparkSession:
-    return session_with(CLUSTER_LIKE)
+def cluster_like(spark: SparkSession) -> SparkSession:
+    return with_settings(spark, CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="session")

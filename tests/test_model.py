@@ -41,8 +41,8 @@ def test_asking_a_dimension_for_a_column_it_lacks_is_an_error(spark, shop_dir):
         strict_model(spark, shop_dir).sales(product=["county"])
 
 
-def test_the_star_can_be_queried_in_sql(session_with, shop_dir):
-    session = session_with({})
+def test_the_star_can_be_queried_in_sql(spark, shop_dir):
+    session = spark.newSession()
     strict_model(session, shop_dir).create_views()
     query = "SELECT county, sum(line_sales) FROM Fact_Sales NATURAL JOIN Dim_Location GROUP BY 1"
     assert rows_of(session.sql(query)) == [("North", 1270), ("South", 600)]
@@ -98,6 +98,16 @@ def test_daily_and_monthly_budgets_agree_and_prorate_the_last_month(spark, shop_
     assert sum(row.daily_budget for row in daily) == pytest.approx(sum(r.budget for r in monthly))
 
 
+def test_a_whole_year_has_exactly_the_annual_budget(spark, shop_dir):
+    status = plans.budget_status(spark, shop_dir).where("year = 2021")
+    assert rows_of(status, "location_id", "budget", "status") == [
+        ("l1", 220, "Met / Exceeded"),
+        ("l2", 200, "Met / Exceeded"),
+        ("l3", None, "No budget"),
+        ("l4", 100, "Missed"),
+    ]
+
+
 def test_locations_without_a_budget_are_neither_above_nor_below(spark, shop_dir):
     figures = plans.answers_budget(spark, shop_dir).where("month_number IS NULL")
     assert dict(rows_of(figures, "item", "value")) == {

@@ -13,7 +13,7 @@ from salesmart.operators.quality import BrokenKey
 from salesmart.plans.modelling.publishing import CONTROL_VALUES
 from salesmart.plans.reporting.pages import DATASETS
 from salesmart.schemas import HEADERS, SchemaMismatch
-from salesmart.session import shared_folder
+from salesmart.session import shared_folder, shuffle_partitions, with_settings
 from salesmart.sources.exports import write_csv, write_parquet
 from salesmart.sources.extracts import read_extract_folder
 from tests.support.awkward import ODD_TEXTS
@@ -140,14 +140,20 @@ def test_workbooks_and_extracts_are_loaded_from_a_folder(spark, tmp_path):
     ]
 
 
-def test_lines_of_an_extract_are_numbered_across_its_blocks(session_with, tmp_path):
+def test_lines_of_an_extract_are_numbered_across_its_blocks(spark, tmp_path):
     lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 400)]
     (tmp_path / "till.csv").write_bytes("\r\n".join(lines).encode())
-    session = session_with({"spark.sql.files.maxPartitionBytes": "500"})
+    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"})
     found = read_extract_folder(session, str(tmp_path))
     assert rows_of(found, "line_no", "line_text") == list(enumerate(lines, start=1))
 
 
+def test_a_second_session_inherits_settings_and_leaves_the_first_alone(cluster_like):
+    sibling = with_settings(cluster_like, {"spark.sql.shuffle.partitions": "3"})
+    assert sibling.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert (shuffle_partitions(sibling), shuffle_partitions(cluster_like)) == (3, 8)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
