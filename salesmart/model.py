@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from copy import copy
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from salesmart.operators.orders import (
     first_entries,
     latest_date,
     latest_order_date,
+    matched_orders,
     with_date_parts,
     with_line_profit,
     with_line_sales,
@@ -72,13 +72,6 @@ class SalesModel:
         """One row per order, with `line_sales`. Its ids are not yet checked."""
         return first_entries(self.entries)
 
-    def with_stored_orders(self) -> SalesModel:
-        """The same model with `orders` computed once, for a run that reads them several times."""
-        stored = copy(self)
-        stored.orders = with_line_sales(store(self.orders.select("row_id", *ORDER_COLUMNS)))
-        stored.calendar = self.calendar_through(stored.orders)
-        return stored
-
     def dimension(self, name: str) -> Dimension:
         """The `product`, `location`, `salesperson` or `customer` dimension."""
         if name not in self._dimensions:
@@ -120,12 +113,15 @@ class SalesModel:
                 raise ValueError(f"The {dimension} dimension has no {', '.join(sorted(lacking))}.")
         wanted = [name for names in attributes.values() for name in names]
         if self.strict:
-            joined = star_join(self.orders, self.dimensions, wanted)
+            joined = self._matched_orders(wanted)
         else:
             joined = related_lookup(self.orders, map(self.dimension, attributes), wanted)
         dated = with_date_parts(joined)
         return with_line_profit(dated) if "unit_cost" in wanted else dated
 
+    def _matched_orders(self, attributes: list[str]) -> DataFrame:
+        return matched_orders(self.entries, self.dimensions, attributes)
+
     @cached_property
     def calendar(self) -> Calendar:
         """The days from the start of the first year to the latest order."""
@@ -139,9 +135,7 @@ class SalesModel:
         """The latest date in `sales()`, which precedes the calendar's end if orders drop out."""
         if not self.strict:
             return self.calendar.end
-        return latest_order_date(
-            self.entries, lambda entries: star_join(first_entries(entries), self.dimensions)
-        )
+        return latest_order_date(self.entries, partial(matched_orders, dimensions=self.dimensions))
 
     @cached_property
     def budget(self) -> Budget:
@@ -176,6 +170,18 @@ class SalesModel:
             table.createOrReplaceTempView(name)
 
 
+class StoredOrdersModel(SalesModel):
+    """A model that computes its `orders` at once, for a run that reads them several times."""
+
+    def __init__(self, model: SalesModel) -> None:
+        super().__init__(model.sheets, strict=model.strict, years=model.years)
+        self.orders = with_line_sales(store(model.orders.select("row_id", *ORDER_COLUMNS)))
+        self.calendar = self.calendar_through(self.orders)
+
+    def _matched_orders(self, attributes: list[str]) -> DataFrame:
+        return star_join(self.orders, self.dimensions, attributes)
+
+
 def strict_model(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
 ) -> SalesModel:

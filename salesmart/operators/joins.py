@@ -7,11 +7,11 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.sketches import frequent_values
-from salesmart.session import shuffle_partitions
+from salesmart.session import shuffle_partitions, store
 
 HOT_KEY_SHARE = 0.001
 PIECES_PER_PARTITION = 4
@@ -19,11 +19,15 @@ PIECES_PER_PARTITION = 4
 FILTER_WORDS = 1 << 21
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return int(estimate) <= broadcast_limit(table.sparkSession)
 
 
 def salted_join(
@@ -77,9 +81,9 @@ def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) ->
 class Dimension:
     """A table with one row per `key`, and the rows that refer to it.
 
-    `referring_rows` is only scanned if the table is too large to broadcast, to find the hot keys.
-    It should be cheap to read: the raw entries serve as well as the cleaned orders. `spread_by`
-    is a column of the joined rows that varies within a key.
+    `referring_rows` must hold every key that will be looked up. It is only scanned if the table is
+    too large to broadcast, and should be cheap to read: the raw entries serve as well as the
+    cleaned orders. `spread_by` is a column of the joined rows that varies within a key.
     """
 
     table: DataFrame
@@ -101,6 +105,16 @@ class Dimension:
         hot = frequent_values(self.referring_rows, self.key, HOT_KEY_SHARE)
         return {value: rows / all_rows for value, rows, all_rows in hot.collect()}
 
+    @cached_property
+    def few_unknown_keys(self) -> DataFrame | None:
+        """The keys that are referred to but missing, if they can be broadcast and the table not."""
+        known = self.table.select(self.key)
+        if broadcast_limit(known.sparkSession) < 0 or fits_broadcast(known):
+            return None
+        used = self.referring_rows.select(self.key).distinct()
+        unknown = store(used.join(known, self.key, "left_anti"))
+        return unknown if fits_broadcast(unknown) else None
+
     def attributes(self, wanted: Collection[str]) -> list[str]:
         """Those of the `wanted` columns that this dimension provides."""
         return [name for name in self.table.columns if name in wanted and name != self.key]
@@ -112,14 +126,37 @@ class Dimension:
             return rows.join(F.broadcast(members), self.key, how)
         return salted_join(rows, members, self.key, how, self.hot_shares, self.spread_by)
 
+    def keep_known(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table has."""
+        if self.few_unknown_keys is None:
+            return self.join(rows, how="left_semi")
+        return self.mark_known(rows).where("is_known").drop("is_known")
+
+    def mark_known(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """A left `join` that adds `is_known`: whether the table has the row's key.
+
+        Where only that is asked, the few unknown keys can stand in for a large table, and spare
+        the rows a shuffle.
+        """
+        unknown = None if columns else self.few_unknown_keys
+        if unknown is None:
+            marked = self.join(rows, *columns, F.lit(True).alias("is_known"))
+            unless_marked = F.lit(False)
+        else:
+            marks = F.broadcast(unknown.withColumn("is_known", F.lit(False)))
+            marked, unless_marked = rows.join(marks, self.key, "left"), F.isnotnull(self.key)
+        return marked.withColumn("is_known", F.coalesce("is_known", unless_marked))
+
 
 def star_join(
     orders: DataFrame, dimensions: Iterable[Dimension], attributes: Collection[str] = ()
 ) -> DataFrame:
     """The orders whose ids exist in every dimension, with the wanted attributes."""
     for dimension in dimensions:
-        columns = dimension.attributes(attributes)
-        orders = dimension.join(orders, *columns, how="inner" if columns else "left_semi")
+        if columns := dimension.attributes(attributes):
+            orders = dimension.join(orders, *columns, how="inner")
+        else:
+            orders = dimension.keep_known(orders)
     return orders
 
 
@@ -139,18 +176,16 @@ def audited_lookup(
     """`related_lookup` that also counts each order's null or unknown ids in `unmatched_ids`."""
     orders = orders.withColumn("unmatched_ids", F.lit(0).cast("long"))
     for dimension in dimensions:
-        columns = [*dimension.attributes(attributes), F.lit(True).alias("_known")]
-        unmatched = F.col("unmatched_ids") + F.col("_known").isNull().cast("long")
-        joined = dimension.join(orders, *columns)
-        orders = joined.withColumn("unmatched_ids", unmatched).drop("_known")
+        marked = dimension.mark_known(orders, *dimension.attributes(attributes))
+        unmatched = F.expr("unmatched_ids + if(is_known, 0, 1)")
+        orders = marked.withColumn("unmatched_ids", unmatched).drop("is_known")
     return orders
 
 
 def pool_unknown(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Set the ids that the dimension lacks to null, so that they form one blank member."""
-    checked = dimension.join(rows, F.lit(True).alias("_known"))
-    known_id = F.when(F.col("_known"), F.col(dimension.key))
-    return checked.withColumn(dimension.key, known_id).drop("_known")
+    known_id = F.when(F.col("is_known"), F.col(dimension.key))
+    return dimension.mark_known(rows).withColumn(dimension.key, known_id).drop("is_known")
 
 
 def attach_attributes(summary: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:

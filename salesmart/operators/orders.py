@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_parts
 from salesmart.operators.cleaning import dedup_by_key
+from salesmart.operators.joins import Dimension, audited_lookup, fits_broadcast, star_join
 from salesmart.schemas import AMOUNT
 
 NEWEST_ENTRIES = 64
@@ -36,6 +37,23 @@ def first_entries(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_line_sales(dedup_by_key(entries, [*within, "order_id"], "row_id"))
 
 
+def matched_orders(
+    entries: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str] = ()
+) -> DataFrame:
+    """The `first_entries` whose ids exist in every dimension, with the wanted attributes.
+
+    Ids that are only checked are reduced to one count beforehand, so that they need not go through
+    the shuffle. The count is applied afterwards: a first entry with an unknown id still wins.
+    """
+    if fits_broadcast(entries):
+        # So small a table is scanned by a task or two, and is better joined after the shuffle.
+        return star_join(first_entries(entries), dimensions, attributes)
+    described = [dimension for dimension in dimensions if dimension.attributes(attributes)]
+    checked = audited_lookup(entries, [d for d in dimensions if d not in described])
+    matched = first_entries(checked).where("unmatched_ids = 0").drop("unmatched_ids")
+    return star_join(matched, described, attributes)
+
+
 def latest_date(table: DataFrame) -> date | None:
     """The latest `order_date` in a table; None if it is empty."""
     return table.agg(F.max("order_date")).collect()[0][0]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import total
-from salesmart.model import SalesModel, strict_model
+from salesmart.model import SalesModel, StoredOrdersModel
 from salesmart.operators.frames import stack
 from salesmart.operators.quality import require_unique_keys
 from salesmart.plans.audits.sheets import load_findings
@@ -19,7 +19,7 @@ from salesmart.plans.reporting.totals import ReportTotals
 from salesmart.schemas import SHEETS
 from salesmart.session import output_folder, run_together
 from salesmart.sources.exports import write_csv, write_parquet, write_tables
-from salesmart.sources.sheets import check_schemas
+from salesmart.sources.sheets import check_schemas, read_sheets
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
 
@@ -34,20 +34,23 @@ def sales_report_run(
     Returns one control row per dashboard page; see `publish_report`.
     """
     check_schemas(spark, data_dir, SHEETS)
-    model = strict_model(spark, data_dir, years)
-    return publish_report(model, output_folder(spark, output_dir, "report"))
+    folder = output_folder(spark, output_dir, "report")
+    return publish_report(read_sheets(spark, data_dir), folder, years)
 
 
-def publish_report(model: SalesModel, output_dir: str) -> DataFrame:
+def publish_report(
+    sheets: Mapping[str, DataFrame], output_dir: str, years: ReportYears = DEFAULT_YEARS
+) -> DataFrame:
     """Write `model/` (CSV), `quality_log`, `management_answers` and `dashboard/` (Parquet).
 
     Each output replaces its earlier version, so a stopped run is repaired by running it again.
     Returns the members and sales of each page as read from the published datasets. All pages
     but the budget's, which covers only the complete years, must show the same sales.
     """
+    model = SalesModel(sheets, years=years)
     spark = model.rows.sparkSession
     check_keys = partial(require_unique_keys, model.members())
-    _, model = run_together(spark, [check_keys, model.with_stored_orders])
+    _, model = run_together(spark, [check_keys, partial(StoredOrdersModel, model)])
 
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return write_parquet(build(), output_dir, name)

@@ -88,7 +88,7 @@ class SlicedModel(SalesModel):
         sales = super().sales(**attributes)
         if not self.strict:
             for name in self.narrowed_dimensions():
-                sales = self.dimension(name).join(sales, how="left_semi")
+                sales = self.dimension(name).keep_known(sales)
         return sales
 
     def sales(self, **attributes: list[str]) -> DataFrame:

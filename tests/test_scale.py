@@ -7,9 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart import lenient_model, plans
+from salesmart import lenient_model, plans, strict_model
+from salesmart.model import StoredOrdersModel
+from salesmart.operators.aggregates import sales_by
 from salesmart.operators.cleaning import dedup_by_key
 from salesmart.operators.joins import Dimension, possibly_matching
+from salesmart.session import with_settings
+from tests.support.tables import rows_of
 
 
 def plan_of(table, capsys):
@@ -35,6 +39,22 @@ def test_hot_and_null_keys_are_spread_evenly_when_a_dimension_is_too_large(clust
     assert not any(mismatches for *_, mismatches in tasks)
 
 
+def test_a_large_dimension_is_checked_by_broadcasting_the_few_unknown_keys(spark, capsys):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = session.range(30_000).selectExpr("id AS row_id", "nullif(id % 10010, 7) AS key")
+    marked = Dimension(session.range(10_000).toDF("key"), "key", rows).mark_known(rows)
+    assert "SortMergeJoin" not in plan_of(marked, capsys)
+    assert marked.where("is_known = coalesce(key < 10000, false)").count() == 30_000
+
+
+def test_ids_that_are_only_checked_stay_out_of_a_large_shuffle(spark, sample_dir, capsys):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    large, small = (sales_by(strict_model(s, sample_dir).sales(), "year") for s in (session, spark))
+    shuffled = re.search(r"Input .*\nArguments: hashpartitioning\(order_id", plan_of(large, capsys))
+    assert "customer_id" not in shuffled[0]
+    assert rows_of(large) == rows_of(small)
+
+
 def test_a_small_dimension_is_broadcast(spark, capsys):
     assert "BroadcastHashJoin" in plan_of(lopsided_join(spark), capsys)
 
@@ -53,6 +73,12 @@ def test_the_key_filter_keeps_every_match_and_few_other_rows(cluster_like, capsy
     assert others < 20
 
 
+def test_stored_orders_are_not_deduplicated_again(spark, shop_dir, capsys):
+    sales = StoredOrdersModel(strict_model(spark, shop_dir)).sales()
+    assert "row_number" not in plan_of(sales, capsys)
+    assert sales.count() == 6
+
+
 def test_scans_read_only_the_needed_columns_and_skip_unusable_rows(spark, sample_dir, capsys):
     plan = plan_of(lenient_model(spark, sample_dir).orders.select("line_sales"), capsys)
     assert "IsNotNull(price)" in plan
