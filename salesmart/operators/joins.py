@@ -92,7 +92,7 @@ class Dimension:
     spread_by: str = "row_id"
 
     def referred_by(self, rows: DataFrame) -> Dimension:
-        """The same dimension with the hot keys of other rows, such as one batch of a stream."""
+        """The same dimension for looking up other rows, such as one batch of a stream."""
         return replace(self, referring_rows=rows)
 
     def spread(self, column: str) -> Dimension:

@@ -29,7 +29,7 @@ FROM_OTHER_SLICES = {
 def standings(
     table: DataFrame,
     score: ColumnOrName,
-    tie_break: Sequence[str],
+    tie_break: Sequence[ColumnOrName],
     figures: Mapping[str, str],
     within: Sequence[str] = (),
 ) -> DataFrame:
@@ -63,13 +63,14 @@ def standings(
         "group_total": F.sum("_score").over(whole),
     }
     local = {name: in_slice[figure] for name, figure in figures.items()}
+    result = list(dict.fromkeys([*table.columns, *figures]))
     if sliced.rdd.getNumPartitions() == 1:
         # Spark found the table small enough for one slice, so there is nothing to add.
-        return sliced.coalesce(1).withColumns(local).drop("_score", "_slice")
+        return sliced.coalesce(1).withColumns(local).select(*result)
 
     placed = sliced.withColumns(local).join(_slice_offsets(sliced, within), "_slice")
     shifted = {name: F.col(name) + F.expr(FROM_OTHER_SLICES[f]) for name, f in figures.items()}
-    return placed.withColumns(shifted).select(*table.columns, *figures)
+    return placed.withColumns(shifted).select(*result)
 
 
 def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -112,7 +113,7 @@ def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def number_rows(table: DataFrame, score: ColumnOrName, *tie_break: str) -> DataFrame:
+def number_rows(table: DataFrame, score: ColumnOrName, *tie_break: ColumnOrName) -> DataFrame:
     """Add `position`, from 1, by descending `score` and then ascending `tie_break`."""
     return standings(table, score, tie_break, {"position": "position"})
 

@@ -62,7 +62,7 @@ def consolidate_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
 def _reading_order(files: DataFrame) -> DataFrame:
     """The `file_id` of each path's newest version, with its `position` from newest to oldest."""
     current = dedup_by_key(files, ["file_path"], *newest_file_first())
-    recency = F.unix_micros("modified_at").cast("decimal(19,0)")
+    recency = F.unix_micros("modified_at")
     return store(number_rows(current, recency, F.desc("file_id")).select("file_id", "position"))
 
 

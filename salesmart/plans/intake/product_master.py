@@ -31,7 +31,7 @@ def product_master_upsert(
     master = strict_model(spark, data_dir).master("product").select("product_id", *PRODUCT_VALUES)
     with cached(_offered_products(read_table(spark, data_dir, "workbook_files"))) as offered:
         candidates = stack([master, offered])
-        products.upsert(len(products.batches()), candidates, *newest_file_first(), "row_id")
+        products.upsert(products.next_batch(), candidates, *newest_file_first(), "row_id")
 
     values = F.struct(*PRODUCT_VALUES)
     action = (

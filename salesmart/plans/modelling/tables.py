@@ -57,7 +57,7 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with their unit margin and their position on a numerically sorted axis."""
     products = strict_model(spark, data_dir).master("product")
     sort_number = F.coalesce("product_sort", F.lit(AFTER_EVERY_SORT_NUMBER))
-    return number_rows(products, -sort_number.cast("decimal(19,0)"), "product_id")
+    return number_rows(products, -sort_number, "product_id")
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from salesmart.operators.joins import possibly_matching
 from salesmart.schemas import WHOLE, schema_of
 from salesmart.sources.folders import find_paths, replace_folder
 
+# The id, lower than any real one, of the batch into which `compact` folds the earlier ones.
+FOLDED = -(2**63)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -35,6 +39,10 @@ class StoredTable:
         """The ids of the finished batches, in order."""
         return sorted(map(_batch_of, find_paths(self.spark, self.path, "batch=*/_SUCCESS")))
 
+    def next_batch(self) -> int:
+        """An id for a batch that brings none of its own."""
+        return max(self.batches(), default=-1) + 1
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(*self._sides(self.batches()))
@@ -63,9 +71,27 @@ class StoredTable:
         """Add rows without looking at what is stored."""
         self._commit(batch_id, rows.withColumn("sign", F.lit(merging.ADDED)))
 
+    def compact(self) -> None:
+        """Fold all batches but the last into one, to speed up reads. Stop the writer first.
+
+        The last batch stays as it is, because tables built on this one may still need its changes.
+        """
+        batches = self.batches()
+        if len(batches) < 3:
+            return
+
+        def rewrite(path: str) -> None:
+            compacted = StoredTable(self.spark, path, self.key, self.schema)
+            compacted.append(FOLDED, self._current(*self._sides(batches[:-1])))
+            compacted._commit(batches[-1], self.changes(batches[-1]))
+
+        parent, name = posixpath.split(self.path)
+        replace_folder(self.spark, parent, name, rewrite)
+
     def _commit(self, batch_id: int, changes: DataFrame) -> None:
         finished = self.batches()
-        if batch_id in finished:
+        is_folded = FOLDED in finished[:-1] and batch_id < finished[1]
+        if batch_id in finished or is_folded:
             return
         if finished and batch_id < finished[-1]:
             raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at {finished[-1]}.")

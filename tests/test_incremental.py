@@ -39,7 +39,7 @@ def stop_after_writes(patch, writes):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), ["key"], schema_of(key=TEXT, place=WHOLE))
+    return StoredTable(spark, str(tmp_path / "table"), ["key"], schema_of(key=TEXT, place=WHOLE))
 
 
 def entries(spark, values):
@@ -53,14 +53,26 @@ def test_a_batch_stores_only_what_it_changes(spark, table):
     assert rows_of(table.changes(1)) == [("a", 1, 1), ("a", 5, -1), ("c", 9, 1)]
 
 
-def test_a_half_written_batch_is_invisible_and_is_written_anew(spark, table, tmp_path):
-    entries(spark, "('partial', 1L)").write.parquet(str(tmp_path / "batch=0" / "sign=1"))
+def test_a_half_written_batch_is_invisible_and_is_written_anew(spark, table):
+    entries(spark, "('partial', 1L)").write.parquet(f"{table.path}/batch=0/sign=1")
     assert table.read().isEmpty()
     for key in ("first", "replayed"):
         table.append(0, entries(spark, f"('{key}', 1)"))
     assert rows_of(table.read()) == [("first", 1)]
 
 
+def test_compacting_keeps_the_rows_the_last_changes_and_the_guard_against_replays(spark, table):
+    for batch_id, values in enumerate(["('a', 9), ('b', 9)", "('a', 8), ('c', 8)", "('b', 7)"]):
+        table.upsert(batch_id, entries(spark, values), "place")
+    table.compact()
+    assert len(table.batches()) == 2
+    assert rows_of(table.changes(2)) == [("b", 7, 1), ("b", 9, -1)]
+
+    table.append(1, entries(spark, "('replayed', 1)"))
+    table.upsert(table.next_batch(), entries(spark, "('c', 6)"), "place")
+    assert rows_of(table.read()) == [("a", 8), ("b", 7), ("c", 6)]
+
+
 def test_batches_must_come_in_order(spark, table):
     table.append(5, entries(spark, "('a', 1)"))
     with pytest.raises(ValueError, match="too late"):

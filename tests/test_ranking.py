@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import ranking
-from salesmart.operators.ordering import FROM_OTHER_SLICES, median, standings
+from salesmart.operators.ordering import FROM_OTHER_SLICES, median, number_rows, standings
 from tests.support.tables import rows_of
 
 
@@ -37,6 +37,12 @@ def test_standings_match_a_direct_count_when_one_score_spans_many_slices(request
         assert (row.group_rows, row.group_total) == (len(peers), -sum(s for s, _ in peers))
 
 
+def test_rows_can_be_renumbered_by_scores_too_large_to_add_up(cluster_like):
+    table = cluster_like.range(200).withColumn("position", F.lit(0))
+    numbered = number_rows(table, 2**62 - F.col("id"), "id")
+    assert rows_of(numbered) == [(n, n + 1) for n in range(200)]
+
+
 @pytest.mark.parametrize("values", [(4,), (1, 10), (3, 3, 3, 9, None), (8, -2, 5, 5, 7)])
 def test_median_interpolates_and_skips_nulls(cluster_like, values):
     found = cluster_like.range(1).select(median(members_with(cluster_like, *values), "sales", "id"))
