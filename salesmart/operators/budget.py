@@ -106,7 +106,7 @@ class Budget:
         if merge_repeats or season.count() <= SHORT_MONTH_LIST:
             season = F.broadcast(season)
         cells = _for_each_month(annual, calendar).join(season, "month_number")
-        budget = _prorated(F.col("annual_budget").cast("double") * F.col("allocation"))
+        budget = _prorated(monthly_amount())
         return cells.select(
             "location_id", "year", "month_number", "days_covered", budget.alias("budget")
         )
@@ -125,6 +125,12 @@ class Budget:
         return cells.select("location_id", "budget_date", daily_budget.alias("daily_budget"))
 
 
+def monthly_amount() -> Column:
+    """`annual_budget` times `allocation`. Narrowed first, the product keeps all ten decimals."""
+    exact = F.col("annual_budget").cast("decimal(23,4)") * F.col("allocation").cast("decimal(14,6)")
+    return exact.cast("double")
+
+
 def for_each_year(table: DataFrame, calendar: Calendar) -> DataFrame:
     """Repeat every row for each `year` of the calendar."""
     years = table.withColumn("year", calendar.each("year"))
@@ -143,7 +149,7 @@ def _for_each_month(table: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _summed_weight() -> Column:
-    """Added as decimals, the weights of a whole year come to exactly 1."""
+    """Added as decimals, so that weights which come to 1 give exactly the annual amount."""
     return F.sum(F.col("weight").cast("decimal(38,20)")).cast("double").alias("weight")
 
 

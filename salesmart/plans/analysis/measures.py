@@ -12,7 +12,7 @@ from salesmart.functions.labels import trend_title
 from salesmart.functions.measures import HEADLINE, aggregate, finish, ingredients
 from salesmart.model import lenient_model, strict_model
 from salesmart.operators.aggregates import kpis, kpis_at_levels, sales_by
-from salesmart.operators.budget import MONTH_NUMBERS
+from salesmart.operators.budget import MONTH_NUMBERS, monthly_amount
 from salesmart.operators.frames import each_of, one_row, stack
 from salesmart.operators.periods import WINDOW_CHOICES, filter_years, last_n_days
 from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers, Where, narrowed
@@ -111,7 +111,7 @@ def sliced_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = SUMMER_RE
         money_ratio("sales", F.sum("sales").over(Window.partitionBy())).alias("share"),
         "py_sales",
         "ytd_sales",
-        (F.col("annual_budget").cast("double") * F.col("allocation")).alias("budget"),
+        monthly_amount().alias("budget"),
         per_thousand("sales", "population").alias("sales_per_1k"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import money_ratio, or_zero
 from salesmart.model import SalesModel, strict_model
 from salesmart.operators.aggregates import sales_by, sums_of
-from salesmart.operators.budget import MONTH_NUMBERS
+from salesmart.operators.budget import MONTH_NUMBERS, monthly_amount
 from salesmart.operators.frames import each_of, one_row, stack
 from salesmart.operators.geography import STATE_AND_TOTAL
 from salesmart.operators.periods import filter_years
@@ -74,7 +74,7 @@ def budget_rebuild(
         mean_year.alias("annual_budget"),
         "weight",
         (mean_year * F.col("weight")).alias("proposed_budget"),
-        (F.col("annual_budget").cast("double") * F.col("allocation")).alias("current_budget"),
+        monthly_amount().alias("current_budget"),
     )
     folder = output_folder(spark, output_dir, "budget-proposal")
     return write_parquet(proposal, folder, "proposed_budget")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from salesmart.sources.exports import write_csv, write_parquet, write_tables
 from salesmart.sources.sheets import check_schemas, read_sheets
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
+Source = TypeVar("Source")
+
 
 def sales_report_run(
     spark: SparkSession,
@@ -52,24 +55,20 @@ def publish_report(
     check_keys = partial(require_unique_keys, model.members())
     _, model = run_together(spark, [check_keys, partial(StoredOrdersModel, model)])
 
-    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return write_parquet(build(), output_dir, name)
+    def publish(name: str, build: Callable[[Source], DataFrame], source: Source) -> DataFrame:
+        return write_parquet(build(source), output_dir, name)
 
-    totals, *_ = run_together(
-        spark,
-        [
-            partial(ReportTotals, model),
-            lambda: write_tables(model.tables(), f"{output_dir}/model", write_csv),
-            partial(publish, "quality_log", partial(load_findings, model)),
-        ],
-    )
-    _, *datasets = run_together(
-        spark,
-        [
-            partial(publish, "management_answers", partial(answer_sheet, totals)),
-            *(partial(publish, f"dashboard/{n}", partial(f, totals)) for n, f in DATASETS.items()),
-        ],
-    )
+    def export_model() -> None:
+        write_tables(model.tables(), f"{output_dir}/model", write_csv)
+
+    def publish_results() -> list[DataFrame]:
+        totals = ReportTotals(model)
+        answers = partial(publish, "management_answers", answer_sheet, totals)
+        pages = (partial(publish, f"dashboard/{n}", page, totals) for n, page in DATASETS.items())
+        return run_together(spark, [answers, *pages])[1:]
+
+    publish_log = partial(publish, "quality_log", load_findings, model)
+    datasets, *_ = run_together(spark, [publish_results, export_model, publish_log])
     return _page_controls(dict(zip(DATASETS, datasets, strict=True)))
 
 
