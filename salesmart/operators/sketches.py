@@ -41,7 +41,10 @@ def frequent_values(
 def order_value_quantiles(
     orders: DataFrame, keys: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
-    """Per group and percentile, the value of an order of very nearly that rank."""
+    """Per group and percentile, the value of an order of very nearly that rank.
+
+    The sketch holds doubles, which keep every digit of an order under 100 billion dollars.
+    """
     fractions = [percentile / 100 for percentile in percentiles]
     summary = orders.groupBy(*keys).agg(
         F.count("*").alias("orders"),

@@ -16,6 +16,7 @@ from salesmart.functions.arithmetic import or_zero
 from salesmart.operators.cleaning import has_values, select_rename
 from salesmart.operators.joins import Dimension
 from salesmart.schemas import HEADERS, SHEETS
+from salesmart.session import store
 
 SALES_HEADERS = HEADERS["order_rows"]
 
@@ -73,12 +74,8 @@ def parse_extracts(lines: DataFrame) -> DataFrame:
     The faults are `bad_header` (its file's first line is not the eight sales headers),
     `bad_shape`, `bad_value` and `incomplete`. Only the last comes with values.
     """
-    fields = split_fields(F.col("line_text"))
-    first_lines = lines.where("line_no = 1").distinct().withColumn("fields", fields)
-    places = [F.array_position("fields", h).cast("int") - 1 for h in SALES_HEADERS.values()]
-    layouts = first_lines.where(F.sort_array("fields") == F.lit(sorted(SALES_HEADERS.values())))
-    layouts = Dimension(layouts, "file_name", lines, spread_by="line_no")
-    records = layouts.join(lines.where("line_no > 1").distinct(), F.array(*places).alias("places"))
+    layouts = Dimension(store(_layouts(lines)), "file_name", lines, spread_by="line_no")
+    records = layouts.join(lines.where("line_no > 1").distinct(), "places")
 
     texts = {
         name: F.nullif(F.get("fields", F.col("places")[index]), F.lit(""))
@@ -93,7 +90,7 @@ def parse_extracts(lines: DataFrame) -> DataFrame:
     )
     incomplete = F.when(~has_values(list(SALES_HEADERS)), "incomplete")
     parsed = (
-        records.withColumn("fields", fields)
+        records.withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumn("fault", fault)
         .withColumns({name: F.when(F.isnull("fault"), value) for name, value in values.items()})
@@ -102,6 +99,15 @@ def parse_extracts(lines: DataFrame) -> DataFrame:
     return select_rename(parsed.drop("places", "fields"))
 
 
+def _layouts(lines: DataFrame) -> DataFrame:
+    """For each file with a sound header, the `places` of the eight columns among its fields."""
+    headers = lines.where("line_no = 1").distinct()
+    headers = headers.withColumn("names", split_fields(F.col("line_text")))
+    sound = headers.where(F.sort_array("names") == F.lit(sorted(SALES_HEADERS.values())))
+    places = [F.array_position("names", name).cast("int") - 1 for name in SALES_HEADERS.values()]
+    return sound.select("file_name", F.array(*places).alias("places"))
+
+
 def _typed_field(name: str) -> Column:
     text = F.col(name)
     if name not in VALUE_FORMATS:

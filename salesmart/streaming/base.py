@@ -9,15 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.schemas import INPUT_TABLES
 
-FILES_PER_BATCH = 10_000
-
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it, under its declared schema."""
+    """An input table as a stream of the files that land in it, under its declared schema.
+
+    By default a batch takes all waiting files. Every batch scans the stored orders, so a backlog
+    costs least in one piece.
+    """
     # Spark would otherwise ignore files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may be a single file as well as a folder.
     return reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 

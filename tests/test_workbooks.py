@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
 from zipfile import BadZipFile
 
 import pyarrow.parquet as pq
@@ -217,6 +219,46 @@ def test_sample_cells_match_a_plain_reading(spark, sample_dir, sample_files):
     assert set(found) == expected
 
 
+def money(value):
+    return Decimal(f"{value:.4f}") if isinstance(value, float) else None
+
+
+def test_sample_sales_rows_match_a_plain_reading(spark, sample_dir, sample_files):
+    conversions = (lambda days: date(1899, 12, 30) + timedelta(days), int, money)
+    expected = Counter()
+    for file, tab in product(sample_files, SALES_TABS):
+        for record in records_of(file, tab):
+            cells = [record.get(header) for header in SALES_HEADERS]
+            typed = [f(v) if isinstance(v, float) else None for f, v in zip(conversions, cells[5:])]
+            words = sum(isinstance(value, str) for value in cells[5:])
+            expected[(file["file_id"], tab, *cells[:5], *typed, words)] += 1
+    found = rows_of(plans.workbook_sales_append(spark, sample_dir).drop("row_no"))
+    assert Counter(found) == expected
+
+
+def test_sample_headers_match_a_plain_reading(spark, sample_dir, sample_files):
+    expected = []
+    for file in sample_files:
+        lists = ["|".join(headers_of(file, t)) if t in file["tabs"] else None for t in SALES_TABS]
+        passes = None not in lists and len(set(lists)) == 1
+        expected += [(file["file_id"], *listed, passes) for listed in zip(SALES_TABS, lists)]
+    found = plans.workbook_schema_check(spark, sample_dir)
+    assert rows_of(found, "file_id", "sheet_name", "headers", "file_passes") == sorted(expected)
+
+
+def test_sample_product_master_matches_a_plain_replay(spark, sample_dir, sample_files):
+    expected = {
+        row["product_id"]: (row["product_name"], row["unit_cost"], row["current_price"], None)
+        for row in pq.read_table(f"{sample_dir}/product_sheet.parquet").to_pylist()
+    }
+    for file in sample_files:
+        for row in reversed(records_of(file, "Products")):
+            amounts = money(row.get("Cost")), money(row.get("Current Price"))
+            expected[row["Product ID"]] = (row.get("Product Name"), *amounts, file["file_id"])
+    found = rows_of(plans.product_master_upsert(spark, sample_dir))
+    assert {row[0]: row[1:5] for row in found} == expected
+
+
 def test_sample_star_load_matches_a_plain_load(spark, sample_dir, sample_files):
     masters = {"Products": "Product ID", "Locations": "Location ID"}
     masters |= {"Sales People": "Salesperson ID", "Customers": "Customer ID"}
@@ -248,7 +290,7 @@ def test_sample_intake_matches_a_plain_replay(spark, sample_dir, sample_files):
         state = expected.setdefault(file["file_path"], [0, 0, None, None, None])
         state[0] += 1
         if is_valid(file, ["order_rows"]):
-            amounts = [Decimal(f"{o['Quantity'] * o['Price']:.4f}") for o in orders_of(file)]
+            amounts = [money(o["Quantity"] * o["Price"]) for o in orders_of(file)]
             state[2:] = file["file_id"], len(amounts), sum(amounts)
         else:
             state[1] += 1
