@@ -15,6 +15,9 @@ from salesmart.session import materialize
 # Tasks grow with the square root of the customers: 50 for a million, 5,000 for ten billion.
 TASKS_PER_ROOT = 0.05
 MAX_STARTS = 20
+# A fit that leaves more than this share of the variance may be stuck, so others are tried too.
+TIGHT_FIT = 0.36
+RIVAL_FITS = 3
 # Learning stops once no centre moves by more than this many standard deviations.
 CENTRE_TOLERANCE = 0.01
 
@@ -44,7 +47,7 @@ def assign_segments(customers: DataFrame, count: int) -> DataFrame:
         .repartition(max(1, math.ceil(TASKS_PER_ROOT * math.sqrt(rows))), "raw")
         .sortWithinPartitions("raw")
     )
-    clustered = customers.withColumn("_cluster", _nearest(point, _centres(points, count)))
+    clustered = customers.withColumn("_cluster", _nearest(point, _centres(points, count, rows)))
 
     sizes = clustered.groupBy("_cluster").agg(F.avg("sales").alias("mean_sales"))
     number = F.row_number().over(Window.orderBy(F.desc("mean_sales"), "_cluster"))
@@ -65,19 +68,26 @@ def _standardised(customers: DataFrame) -> tuple[Column, int]:
     return F.array(*scores), rows
 
 
-def _centres(points: DataFrame, count: int) -> list[list[float]]:
+def _centres(points: DataFrame, count: int, rows: int) -> list[list[float]]:
     """`count` centres that each have points nearest to them, or the points if there are no more."""
     points = materialize(points)
     few = points.select("point").take(count + 1)
     if len(few) <= count:
         return [row.point for row in few]
     vectors = points.select(array_to_vector("point").alias("features"), "weight")
+    tight = TIGHT_FIT * rows * len(few[0].point)
+    fits = []
     for seed in range(MAX_STARTS):
         learner = KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE, weightCol="weight")
         model = learner.setInitSteps(2 + seed).fit(vectors)
         if all(model.summary.clusterSizes):
-            return [centre.tolist() for centre in model.clusterCenters()]
-    raise ArithmeticError(f"Found no {count} non-empty segments in {MAX_STARTS} starts.")
+            cost = model.summary.trainingCost
+            fits.append((cost, [centre.tolist() for centre in model.clusterCenters()]))
+            if cost <= tight or len(fits) == RIVAL_FITS:
+                break
+    if not fits:
+        raise ArithmeticError(f"Found no {count} non-empty segments in {MAX_STARTS} starts.")
+    return min(fits)[1]
 
 
 def _nearest(point: Column, centres: list[list[float]]) -> Column:
