@@ -87,7 +87,7 @@ def last_n_days_kpis(
 
 
 def sliced_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = SUMMER_REVIEW) -> DataFrame:
-    """Sales, budget and time measures for every selected state and month.
+    """Sales, budget and time measures per selected state and month; by default the summer review.
 
     Prior-year and year-to-date sales look past the selected dates but keep the other selections.
     Budget and population follow the selected locations only. The result has a `year` column

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from salesmart.session import run_together
 from salesmart.sources.folders import replace_folder
 
-# Standard CSV: quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
+# Standard CSV: quotes are doubled, no other character escapes anything and nothing is trimmed.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -27,7 +28,8 @@ def names_in(folder):
 
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
-    rows = [(text, number, text) for number, text in enumerate((None, *ODD_TEXTS))]
+    texts = [*ODD_TEXTS, *map("".join, product('a,"\\\n\r \0', repeat=3))]
+    rows = [(text, number, text) for number, text in enumerate((None, *texts))]
     table = spark.createDataFrame(rows, "first string, number long, last string")
     assert rows_of(write_csv(table, str(tmp_path), "texts")) == rows_of(table)
 
@@ -35,7 +37,7 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     for part in (tmp_path / "texts").glob("*.csv"):
         with part.open(encoding="utf-8", newline="") as lines:
             by_another_reader += [(row["first"], row["last"]) for row in csv.DictReader(lines)]
-    assert sorted(by_another_reader) == sorted((text, text) for text in ("", *ODD_TEXTS))
+    assert sorted(by_another_reader) == sorted((text, text) for text in ("", *texts))
 
 
 def test_a_table_is_replaced_only_by_a_complete_one_and_the_old_one_is_kept(spark, tmp_path):
