@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern."""
-    file_system, glob = _locate(spark, f"{folder}/{pattern}")
+    file_system, glob = locate(spark, f"{folder}/{pattern}")
     return [match.getPath().toString() for match in file_system.globStatus(glob) or []]
 
 
@@ -25,7 +25,7 @@ def replace_folder(
     `parent/_replaced`, for its owner to go back to or to expire.
     """
     path = f"{parent}/{name}"
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if not file_system.exists(target):
         write(path)
         return path
@@ -38,12 +38,13 @@ def replace_folder(
 
 
 def _move(spark: SparkSession, old: str, new: str) -> None:
-    (file_system, source), (_, destination) = _locate(spark, old), _locate(spark, new)
+    (file_system, source), (_, destination) = locate(spark, old), locate(spark, new)
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(source, destination):
         raise OSError(f"Could not move {old} to {new}.")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in that system's terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
