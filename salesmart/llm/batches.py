@@ -28,7 +28,7 @@ def map_texts(text: Column, prepare: Callable[[], ArrayFunction], result_type: s
         for batch in batches:
             yield from map(compute, chunks(batch))
 
-    return F.arrow_udf(compute_all, result_type)(text.cast("string"))
+    return F.arrow_udf(compute_all, result_type)(F.make_valid_utf8(text.cast("string")))
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
