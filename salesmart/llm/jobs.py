@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.exact_dedup import exact_duplicates
+from salesmart.llm.exact_dedup import exact_duplicates, sha256
+from salesmart.llm.language_id import identify_languages, train_identifier
+from salesmart.llm.line_dedup import dedup_lines
+from salesmart.llm.mixing import Recipe, plan_mix, repeating_weights
 from salesmart.llm.near_dedup import NearMatching, near_duplicates
+from salesmart.llm.quality import score_quality, train_quality_model
 from salesmart.llm.sharding import assign_shards
+from salesmart.llm.tokenization import ID_BYTES, PieceTokenizer
 from salesmart.sources.sheets import table_path
 
 SHARDS = 40
+QUALITY_CUTOFF = 0.3
+TRAINING_MIX = Recipe(repeating_weights(5, 2, 1), scale=1.5, max_repeats=2)
+TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -18,12 +29,34 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def standard_tokenizer(folder: str | None = None) -> PieceTokenizer:
+    """The tokenizer of 32,000 pieces in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return PieceTokenizer(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of `doc_id` as text leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occur earlier in the corpus, exactly or nearly."""
+    shortened = dedup_lines(read_corpus_table(spark, data_dir))
+    return shortened.select("doc_id", "text", "n_lines", "n_removed")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked at 85% of five-word shingles."""
     groups = near_duplicates(read_corpus_table(spark, data_dir), NearMatching(threshold=0.85))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document, beside its source's target."""
+    accounts = plan_mix(read_corpus_table(spark, data_dir), TRAINING_MIX).accounts()
+    return accounts.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in forty shards that are balanced by bytes.
 
@@ -45,3 +78,31 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = exact_duplicates(read_corpus_table(spark, data_dir))
     digest = F.col("digest").alias("text_sha256")
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that have not seen the quarter that is held out."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(2, 4))
+    verdicts = identify_languages(docs, train_identifier(docs.where(~F.col("held_out"))))
+    return verdicts.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the fifth that is held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 5)
+    model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs, model, cutoff=QUALITY_CUTOFF)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text they decode to."""
+    both = standard_tokenizer(tokenizer_dir).round_trip(F.col("text"), packed=True)
+    return read_corpus_table(spark, data_dir).select(
+        "doc_id",
+        (F.length(both["ids"]) / ID_BYTES).cast("long").alias("n_tokens"),
+        sha256(both["ids"]).alias("ids_sha256"),
+        sha256(both["decoded"]).alias("decoded_sha256"),
+    )
