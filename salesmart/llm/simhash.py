@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
 SHORT_WORD_BYTES = 3
-MAX_WEIGHT = 12
-# Bits 0 and 32: one 64-bit sum holds two counters.
-TWO_COUNTERS = (1 << 32) | 1
+MAX_WEIGHT = 4
+# Votes are counted eight to a 64-bit sum, a byte each, over runs too short to overflow a byte.
+EVERY_BYTE = 0x0101010101010101
+WORDS_PER_RUN = 127 // MAX_WEIGHT
+# The runs are then added up two to a sum, in 32 bits each.
+FIRST_AND_FIFTH_BYTE = 0x000000FF000000FF
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class SimHash:
     def fingerprints(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The `identity`, `n_words` and `simhash` of rows with a non-empty array of `words`.
 
-        A word votes with its length, as longer words are rarer. A short word is hashed together
+        A longer word has more votes, as it is rarer. A short word is hashed together
         with the next one, or else articles would outvote the content of every long line. Nothing
         is shuffled if the rows are partitioned by some of the `identity` columns.
         """
@@ -51,13 +54,19 @@ class SimHash:
         context = F.when(length <= SHORT_WORD_BYTES, F.get("words", F.col("at") + 1))
         features = each.select(
             *identity,
-            F.least(length, F.lit(MAX_WEIGHT)).alias("weight"),
+            F.expr(f"at DIV {WORDS_PER_RUN} AS run"),
+            F.least(F.ceil(length / SHORT_WORD_BYTES), F.lit(MAX_WEIGHT)).alias("weight"),
             F.xxhash64("word", context).alias("feature"),
         )
-        pairs = range((len(self.blocks) + 1) // 2)
-        votes = features.withColumns({f"bits_{p}": F.xxhash64("feature", F.lit(p)) for p in pairs})
-        counted = votes.groupBy(*identity).agg(
-            F.count("*").alias("n_words"), F.expr("sum(weight) DIV 2 AS half"), *map(_tallies, pairs)
+        lanes = range(len(self.blocks) * BLOCK_BITS // 8)
+        votes = features.withColumns({f"bits_{n}": F.xxhash64("feature", F.lit(n)) for n in lanes[::8]})
+        runs = votes.groupBy(*identity, "run").agg(
+            F.count("*").alias("n_words"), F.sum("weight").alias("weight"), *map(_count_lane, lanes)
+        )
+        counted = runs.groupBy(*identity).agg(
+            F.sum("n_words").alias("n_words"),
+            F.expr("sum(weight) DIV 2 AS half"),
+            *map(_tallies, range(len(self.blocks))),
         )
         blocks = (_majorities(number).alias(name) for number, name in enumerate(self.blocks))
         return counted.select(*identity, "n_words", F.struct(*blocks).alias("simhash"))
@@ -78,15 +87,25 @@ class SimHash:
         return distance <= len(self.blocks) * BLOCK_BITS // 4
 
 
-def _tallies(pair: int) -> Column:
-    """For each bit of two blocks, the weight of the words that vote to set it."""
-    votes = (F.shiftright(f"bits_{pair}", bit).bitwiseAND(TWO_COUNTERS) for bit in range(BLOCK_BITS))
-    return F.array(*(F.sum(vote * F.col("weight")) for vote in votes)).alias(f"tallies_{pair}")
+def _count_lane(lane: int) -> Column:
+    """For eight bits of the fingerprint, the weight of the words that vote to set them."""
+    in_favour = F.shiftright(f"bits_{lane - lane % 8}", lane % 8).bitwiseAND(EVERY_BYTE)
+    return F.sum(in_favour * F.col("weight")).alias(f"lane_{lane}")
+
+
+def _tallies(block: int) -> Column:
+    pairs = (
+        F.shiftright(f"lane_{lane}", 8 * byte).bitwiseAND(FIRST_AND_FIFTH_BYTE)
+        for lane in (2 * block, 2 * block + 1)
+        for byte in range(4)
+    )
+    return F.array(*map(F.sum, pairs)).alias(f"tallies_{block}")
 
 
 def _majorities(block: int) -> Column:
-    def append_bit(bits: Column, tally: Column) -> Column:
-        in_favour = F.shiftright(tally, 32 * (block % 2)).bitwiseAND(2**32 - 1)
-        return F.shiftleft(bits, 1).bitwiseOR((in_favour > F.col("half")).cast("int"))
+    def append_two_bits(bits: Column, pair: Column) -> Column:
+        for in_favour in (F.shiftright(pair, 32), pair.bitwiseAND(2**32 - 1)):
+            bits = F.shiftleft(bits, 1).bitwiseOR((in_favour > F.col("half")).cast("int"))
+        return bits
 
-    return F.aggregate(f"tallies_{block // 2}", F.lit(0), append_bit)
+    return F.aggregate(f"tallies_{block}", F.lit(0), append_two_bits)

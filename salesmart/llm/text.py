@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ def without_white_space(text: Column) -> Column:
 
 def plain_form(text: Column) -> Column:
     """The text in lower case, with spaces in place of all but letters and digits."""
-    # Leaving the spaces unmatched makes the pattern several times faster.
-    return F.regexp_replace(F.lower(text), f"[^a-z {LETTERS_AND_DIGITS}]+", " ")
+    # Ruling out the most frequent characters first makes the pattern several times faster.
+    return F.regexp_replace(F.lower(text), f"[^{ascii_lowercase} ](?<![{LETTERS_AND_DIGITS}])", " ")
 
 
 def terms(plain: Column) -> Column:
