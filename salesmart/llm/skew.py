@@ -31,7 +31,7 @@ def join_groups(
     """
     most = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
     salts = F.greatest(F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(most)), F.lit(1))
-    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *key).limit(most)
+    largest = groups.orderBy(F.desc(size), *key).limit(most)
     marked = rows.join(F.broadcast(largest.select(*key, salts.alias("_salts"))), list(key), "left")
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
     dealt = marked.withColumn("_salt", salt).drop("_salts")
