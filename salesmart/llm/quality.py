@@ -52,7 +52,7 @@ def _shapes(words: Words) -> np.ndarray:
     shapes = hash_strings(outlines.dictionary, seed=1)[outlines.indices.to_numpy()]
     for test in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_numeric):
         shapes = scramble(shapes + test(words.vocabulary).to_numpy(zero_copy_only=False))
-    repeats = np.diff(words.indices, prepend=-1) == 0
+    repeats = (np.diff(words.indices, prepend=-1) == 0) & (np.diff(words.text_of, prepend=-1) == 0)
     return scramble(shapes[words.indices] + repeats)
 
 
