@@ -28,7 +28,7 @@ def dedup_lines(
     ones always belong together. Two others are linked if their SimHash fingerprints meet under a
     key and are close, and their edit similarity reaches `min_similarity`. That is one minus their
     edit distance in words over the longer one's length. Groups are connected through links.
-    SimHash finds the larger share of similar pairs the longer the lines are; no link is unverified.
+    SimHash misses some similar pairs, most of all in short lines, but every link is verified.
 
     Every row comes back with all its columns, its `text` shortened, and the counts `n_lines` and
     `n_removed` in place of any columns of those names. Lines without a letter or digit stay. A
@@ -65,13 +65,15 @@ def _distinct_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
     keyed = docs.select(document_key().alias("document"), "text")
     every = keyed.select("document", F.posexplode(_split_lines()).alias("line_no", "line"))
     plain = every.where(_has_words(F.col("line"))).withColumn("line", plain_form(F.col("line")))
-    digested = plain.withColumn("words", terms(F.col("line"))).select(
-        F.xxhash64("words").alias("digest_1"),
-        F.xxhash64(F.lit(1), "words").alias("digest_2"),
+    line = F.col("line")
+    tidy = F.trim(F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
+    digested = plain.withColumn("line", tidy).select(
+        F.xxhash64(line).alias("digest_1"),
+        F.xxhash64(F.lit(1), line).alias("digest_2"),
         F.struct("document.*", "line_no", "line").alias("occurrence"),
     )
     first = digested.groupBy("digest_1", "digest_2").agg(F.min("occurrence").alias("occurrence"))
-    worded = first.select("*", "occurrence.*").withColumn("words", terms(F.col("line")))
+    worded = first.select("*", "occurrence.*").withColumn("words", F.split(line, " "))
     identity = ["digest_1", "digest_2", "doc_id", "content_hash", "line_no"]
     return simhash.fingerprints(worded, identity).select(
         F.monotonically_increasing_id().alias("node"),
@@ -104,7 +106,7 @@ def _later_variants(
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = scratch.store(paired_nodes(pairs).join(words, "node"))
         one, other = F.col("low_words"), F.col("high_words")
-        near = within_edits(one, other, allowed_edits(F.size(one), F.size(other)))
+        near = within_edits(one, other, allowed_edits(F.length(one), F.length(other)))
         return at_both_ends(pairs, nodes, "words").where(near).select("low", "high")
 
     places = words.select("node", F.struct("document", "line_no").alias("place"))
@@ -114,39 +116,33 @@ def _later_variants(
 
 
 def _words_of(docs: DataFrame, lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `words` of the few lines that have to be compared, read again from their documents."""
+    """The spelled `words` of the few lines to be compared, read again from their documents."""
     listed = possibly_matching(lines, members, ["node"]).join(members, "node", "left_semi")
     wanted = listed.groupBy("document").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
     found = with_texts(scratch.store(wanted), docs).withColumn("lines", _split_lines())
     each = found.select("document", "lines", F.inline("at"))
-    words = terms(plain_form(F.get("lines", F.col("line_no"))))
+    words = spelled(terms(plain_form(F.get("lines", F.col("line_no")))))
     return each.select("node", "document", "line_no", words.alias("words"))
 
 
-def within_edits(one: Column, other: Column, edits: Column) -> Column:
-    """Whether at most `edits` insertions, deletions and replacements turn one array into the other.
+def spelled(words: Column) -> Column:
+    """A text with one character per word, so that Spark's Levenshtein distance counts words.
 
-    Each distinct word becomes one character, so that Spark's Levenshtein distance counts words.
+    The character is a hash, so two different words pass as equal once in a million times.
     """
 
-    def spelled(words: Column, vocabulary: Column) -> Column:
-        def symbol(word: Column) -> Column:
-            code_point = FIRST_SYMBOL + F.array_position(vocabulary, word) % SYMBOLS
-            return F.lpad(F.hex(code_point), 8, "0")
-
-        return F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32")
+    def symbol(word: Column) -> Column:
+        return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(F.xxhash64(word), SYMBOLS)), 8, "0")
 
-    def spell_both(vocabulary: Column) -> Column:
-        return F.array(spelled(one, vocabulary), spelled(other, vocabulary))
+    return F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32")
 
-    def compare(both: Column) -> Column:
-        # A line that is part of the other is as far from it as their lengths differ.
-        nested = F.contains(both[0], both[1]) | F.contains(both[1], both[0])
-        distance = F.call_function("levenshtein", both[0], both[1], edits)
-        return F.when(nested, F.abs(F.size(one) - F.size(other)) <= edits).otherwise(distance >= 0)
 
-    # Arrays of one element bind a value to a name, so that it is computed only once.
-    return F.exists(F.transform(F.array(F.array_union(one, other)), spell_both), compare)
+def within_edits(one: Column, other: Column, edits: Column) -> Column:
+    """Whether at most `edits` insertions, deletions and replacements turn one text into the other."""
+    # A text that is part of the other is as far from it as their lengths differ.
+    nested = F.contains(one, other) | F.contains(other, one)
+    near = F.call_function("levenshtein", one, other, edits) >= 0
+    return F.when(nested, F.abs(F.length(one) - F.length(other)) <= edits).otherwise(near)
 
 
 def _rewrite(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def without_white_space(text: Column) -> Column:
 def plain_form(text: Column) -> Column:
     """The text in lower case, with spaces in place of all but letters and digits."""
     # Ruling out the most frequent characters first makes the pattern several times faster.
-    return F.regexp_replace(F.lower(text), f"[^{ascii_lowercase} ](?<![{LETTERS_AND_DIGITS}])", " ")
+    gap = f"[^{ascii_lowercase} ](?<![{LETTERS_AND_DIGITS}]) ?"
+    return F.regexp_replace(F.lower(text), gap, " ")
 
 
 def terms(plain: Column) -> Column:

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm.line_dedup import dedup_lines, within_edits
+from salesmart.llm.line_dedup import dedup_lines, spelled, within_edits
 from salesmart.llm.simhash import SimHash
 from tests.llm.support import documents, edited, groups_of, odd_rows, prose
 
@@ -94,7 +94,8 @@ def test_edit_distance_counts_words(spark):
     lines = [random.choices(["a", "b", "ab", "漢"], k=random.randint(1, 7)) for _ in range(25)]
     pairs = [(*pair, random.randint(0, 4)) for pair in combinations(lines, 2)]
     table = spark.createDataFrame(pairs, "one array<string>, other array<string>, edits int")
-    found = table.select("*", within_edits(*map(F.col, table.columns))).collect()
+    near = within_edits(spelled(F.col("one")), spelled(F.col("other")), F.col("edits"))
+    found = table.select("*", near).collect()
     assert all(near == (edit_distance(a, b) <= edits) for a, b, edits, near in found)
 
 
