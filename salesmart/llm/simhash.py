@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
-SHORT_WORD_BYTES = 3
-MAX_WEIGHT = 4
+# A word has one vote, and one more for each of these lengths in bytes that it exceeds.
+LENGTH_STEPS = (3, 6)
 # Votes are counted eight to a 64-bit sum, a byte each, over runs too short to overflow a byte.
 EVERY_BYTE = 0x0101010101010101
-WORDS_PER_RUN = 127 // MAX_WEIGHT
+WORDS_PER_RUN = 127 // (len(LENGTH_STEPS) + 1)
 # The runs are then added up two to a sum, in 32 bits each.
 FIRST_AND_FIFTH_BYTE = 0x000000FF000000FF
+BOTH_HALVES = 0x0000000100000001
+# A head start is added to both halves, such that this bit of each is set by a majority only.
+MAJORITY_BIT = 30
 
 
 @dataclass(frozen=True)
@@ -44,28 +47,27 @@ class SimHash:
     def fingerprints(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The `identity`, `n_words` and `simhash` of rows with a non-empty array of `words`.
 
-        A longer word has more votes, as it is rarer. A short word is hashed together
-        with the next one, or else articles would outvote the content of every long line. Nothing
+        Each distinct word votes once, or else articles or a repeated phrase would outvote all other
+        content and make unrelated lines meet. Longer words weigh more, as they are rarer. Nothing
         is shuffled if the rows are partitioned by some of the `identity` columns.
         """
-        # An outer explode adds no filter, which would compute `words` a second time.
-        each = rows.select(*identity, "words", F.posexplode_outer("words").alias("at", "word"))
-        length = F.octet_length("word")
-        context = F.when(length <= SHORT_WORD_BYTES, F.get("words", F.col("at") + 1))
+        each = rows.select(*identity, F.posexplode(F.array_distinct("words")).alias("at", "word"))
+        extra_votes = ((F.octet_length("word") > step).cast("int") for step in LENGTH_STEPS)
         features = each.select(
             *identity,
-            F.expr(f"at DIV {WORDS_PER_RUN} AS run"),
-            F.least(F.ceil(length / SHORT_WORD_BYTES), F.lit(MAX_WEIGHT)).alias("weight"),
-            F.xxhash64("word", context).alias("feature"),
+            F.expr(f"at - at % {WORDS_PER_RUN} AS run"),
+            sum(extra_votes, F.lit(1)).alias("weight"),
+            F.xxhash64("word").alias("feature"),
         )
         lanes = range(len(self.blocks) * BLOCK_BITS // 8)
-        votes = features.withColumns({f"bits_{n}": F.xxhash64("feature", F.lit(n)) for n in lanes[::8]})
+        bits = {f"bits_{n}": F.xxhash64(F.col("feature").bitwiseXOR(n)) for n in lanes[::8]}
+        votes = features.withColumns(bits)
         runs = votes.groupBy(*identity, "run").agg(
             F.count("*").alias("n_words"), F.sum("weight").alias("weight"), *map(_count_lane, lanes)
         )
         counted = runs.groupBy(*identity).agg(
             F.sum("n_words").alias("n_words"),
-            F.expr("sum(weight) DIV 2 AS half"),
+            F.expr(f"({2**MAJORITY_BIT - 1} - sum(weight) DIV 2) * {BOTH_HALVES} AS head_start"),
             *map(_tallies, range(len(self.blocks))),
         )
         blocks = (_majorities(number).alias(name) for number, name in enumerate(self.blocks))
@@ -103,9 +105,11 @@ def _tallies(block: int) -> Column:
 
 
 def _majorities(block: int) -> Column:
-    def append_two_bits(bits: Column, pair: Column) -> Column:
-        for in_favour in (F.shiftright(pair, 32), pair.bitwiseAND(2**32 - 1)):
-            bits = F.shiftleft(bits, 1).bitwiseOR((in_favour > F.col("half")).cast("int"))
-        return bits
+    def append_to_halves(bits: Column, pair: Column) -> Column:
+        won = F.shiftright(pair + F.col("head_start"), MAJORITY_BIT).bitwiseAND(BOTH_HALVES)
+        return F.shiftleft(bits, 1).bitwiseOR(won)
 
-    return F.aggregate(f"tallies_{block}", F.lit(0), append_two_bits)
+    def join_halves(bits: Column) -> Column:
+        return bits.bitwiseOR(F.shiftright(bits, 24)).bitwiseAND(2**BLOCK_BITS - 1).cast("int")
+
+    return F.aggregate(f"tallies_{block}", F.lit(0).cast("long"), append_to_halves, join_halves)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -99,12 +99,13 @@ def test_edit_distance_counts_words(spark):
     assert all(near == (edit_distance(a, b) <= edits) for a, b, edits, near in found)
 
 
-def test_a_fingerprint_is_the_majority_of_its_words_however_long_the_line(spark):
-    single = [("alpha",), ("gamma",), ("delta",)]
-    mixed = [("alpha", "gamma", "delta") * count for count in (1, 30_000)]
-    prints = fingerprints(spark, [*single, *mixed])
-    majority = tuple(a & b | a & c | b & c for a, b, c in zip(*map(prints.get, single), strict=True))
-    assert [prints[line] for line in mixed] == [majority, majority]
+def test_a_fingerprint_is_the_weighted_majority_of_the_distinct_words(spark):
+    line = (*prose(3, 3000).split(), *["echo"] * 30_000)
+    weights = {word: 1 + (len(word) > 3) + (len(word) > 6) for word in line}
+    prints = fingerprints(spark, [line, *((word,) for word in weights)])
+    for block, bit in product(range(6), range(16)):
+        in_favour = sum(n for word, n in weights.items() if prints[word,][block] >> bit & 1)
+        assert prints[line][block] >> bit & 1 == (2 * in_favour > sum(weights.values()))
 
 
 @pytest.mark.parametrize("simhash", [SimHash(), SimHash(max_distance=2, blocks_per_key=3)])
