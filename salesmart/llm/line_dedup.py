@@ -156,5 +156,6 @@ def _rewrite(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
         "n_lines": n_lines,
         "n_removed": n_lines - F.coalesce(F.array_size(kept), F.lit(0)),
     }
-    marked = joined.withColumn(lines, _split_lines()).withColumn(kept, staying)
-    return marked.withColumns(result).drop(key, kept, lines)
+    # The explode of one value keeps a caller's filter from splitting the text anew for each line.
+    split = joined.withColumn(lines, F.explode(F.array(_split_lines())))
+    return split.withColumn(kept, staying).withColumns(result).drop(key, kept, lines)
