@@ -22,10 +22,14 @@ def slice_number(table: DataFrame, key: Column, slices: int) -> Column:
     picked = sample.select(F.filter("keys", lambda _, i: (i > 0) & (i % stride == 0)).alias("keys"))
     as_json, count = picked.select(F.to_json("keys"), F.size("keys")).first()
     bounds = F.sort_array(F.from_json(F.lit(as_json), picked.schema["keys"].dataType))
+    return bounds_passed(F.struct(key.alias("value")), bounds, count)
+
+
+def bounds_passed(key: Column, bounds: Column, count: int) -> Column:
+    """How many of the `count` ascending `bounds` are at or below `key`, by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:
-        bound = F.get(bounds, passed + step - 1)
-        return F.when(bound <= F.struct(key.alias("value")), passed + step).otherwise(passed)
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     halving_steps = [1 << power for power in range(count.bit_length(), -1, -1)]
     return F.aggregate(F.lit(halving_steps), F.lit(0), advance)

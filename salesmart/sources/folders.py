@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import time
 import uuid
 from collections.abc import Callable
@@ -16,6 +17,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(glob) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def replace_folder(
     spark: SparkSession, parent: str, name: str, write: Callable[[str], None]
 ) -> str:
@@ -24,19 +31,37 @@ def replace_folder(
     An earlier folder stays readable until its successor is complete. It is then kept under
     `parent/_replaced`, for its owner to go back to or to expire.
     """
-    path = f"{parent}/{name}"
-    file_system, target = locate(spark, path)
-    if not file_system.exists(target):
+    path = settled_path(spark, parent, name)
+    if not exists(spark, path):
         write(path)
         return path
-    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-    version = f"{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(name)
     write(f"{parent}/_incoming/{version}")
     _move(spark, path, f"{parent}/_replaced/{version}")
     _move(spark, f"{parent}/_incoming/{version}", path)
     return path
 
 
+def settled_path(spark: SparkSession, parent: str, name: str) -> str:
+    """The path `parent/name`, after finishing a replacement that stopped between its two moves."""
+    path = f"{parent}/{name}"
+    if not exists(spark, path):
+        for incoming in find_paths(spark, parent, f"_incoming/{name}-????????T??????Z-*"):
+            version = posixpath.join(posixpath.dirname(name), posixpath.basename(incoming))
+            if exists(spark, f"{parent}/_replaced/{version}"):
+                _move(spark, incoming, path)
+    return path
+
+
+def retire_folder(spark: SparkSession, parent: str, name: str) -> None:
+    """Keep a folder that is no longer read under `parent/_replaced`."""
+    _move(spark, f"{parent}/{name}", f"{parent}/_replaced/{_new_version(name)}")
+
+
+def _new_version(name: str) -> str:
+    return f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def _move(spark: SparkSession, old: str, new: str) -> None:
     (file_system, source), (_, destination) = locate(spark, old), locate(spark, new)
     file_system.mkdirs(destination.getParent())

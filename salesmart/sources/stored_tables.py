@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Collection, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +16,29 @@ from salesmart.functions.arithmetic import ColumnOrName
 from salesmart.operators import merging
 from salesmart.operators.frames import no_rows, stack
 from salesmart.operators.joins import possibly_matching
-from salesmart.schemas import WHOLE, schema_of
-from salesmart.sources.folders import find_paths, replace_folder
+from salesmart.operators.slices import bounds_passed
+from salesmart.schemas import TEXT, WHOLE, schema_of
+from salesmart.sources.folders import exists, find_paths, replace_folder, retire_folder
 
-# The id, lower than any real one, of the batch into which `compact` folds the earlier ones.
-FOLDED = -(2**63)
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+FILE_BOUNDS = schema_of(batch=WHOLE, sign=WHOLE, file=TEXT, low=TEXT, high=TEXT)
+
+Files = Mapping[tuple[int, int], Sequence[str]]
+
+
+class _Span(NamedTuple):
+    """The folder of one batch, or of the batches `first` to `last` after `level` foldings."""
+
+    first: int
+    last: int
+    level: int = 0
+
+    @property
+    def folder(self) -> str:
+        return f"fold={self.first}_{self.last}_{self.level}" if self.level else f"batch={self.last}"
+
+    def supersedes(self, other: _Span) -> bool:
+        return self.level > other.level and self.first <= other.last <= self.last
 
 
 @dataclass(frozen=True)
@@ -28,16 +48,22 @@ class StoredTable:
     A batch writes only what it changes and never touches earlier files. It counts once Spark has
     marked its folder as complete: a half-written batch is invisible and is written anew, and a
     finished one is skipped. There must be one writer at a time, and batch ids must rise.
+
+    Every `fan_in` folders of one level are folded into one of the next, so their number grows with
+    the logarithm of the batches. Folded rows are sorted by key, and a batch opens only those of
+    their files whose key range it touches.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType
+    fan_in: int = 8
+    rows_per_file: int = 2_000_000
 
     def batches(self) -> list[int]:
-        """The ids of the finished batches, in order."""
-        return sorted(map(_batch_of, find_paths(self.spark, self.path, "batch=*/_SUCCESS")))
+        """The ids of the finished batches, in order; of those folded together, only the last."""
+        return [span.last for span in self._spans()]
 
     def next_batch(self) -> int:
         """An id for a batch that brings none of its own."""
@@ -45,12 +71,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(*self._sides(self.batches()))
+        return self._current(*self._sides(self._all_files(self._spans())))
 
     def changes(self, batch_id: int | None) -> DataFrame:
-        """The rows that a batch added or withdrew, with their `sign`; none unless it finished."""
-        sides = self._sides({batch_id} & set(self.batches()))
-        return stack(sides).select(*self.schema.names, "sign")
+        """The rows that a batch added or withdrew, with their `sign`. The last is never folded."""
+        unfolded = [span for span in self._spans() if span == _Span(batch_id, batch_id)]
+        return stack(self._sides(self._all_files(unfolded))).select(*self.schema.names, "sign")
 
     def upsert(self, batch_id: int, rows: DataFrame, *order: ColumnOrName) -> None:
         """Merge rows in, keeping for each key the one that comes first in `order`."""
@@ -72,43 +98,64 @@ class StoredTable:
         self._commit(batch_id, rows.withColumn("sign", F.lit(merging.ADDED)))
 
     def compact(self) -> None:
-        """Fold all batches but the last into one, to speed up reads. Stop the writer first.
-
-        The last batch stays as it is, because tables built on this one may still need its changes.
-        """
-        batches = self.batches()
-        if len(batches) < 3:
-            return
-
-        def rewrite(path: str) -> None:
-            compacted = StoredTable(self.spark, path, self.key, self.schema)
-            compacted.append(FOLDED, self._current(*self._sides(batches[:-1])))
-            compacted._commit(batches[-1], self.changes(batches[-1]))
-
-        parent, name = posixpath.split(self.path)
-        replace_folder(self.spark, parent, name, rewrite)
+        """Fold all batches but the last into one now, ahead of a time of heavy reading."""
+        if len(earlier := self._spans()[:-1]) > 1:
+            self._fold(earlier)
 
     def _commit(self, batch_id: int, changes: DataFrame) -> None:
-        finished = self.batches()
-        is_folded = FOLDED in finished[:-1] and batch_id < finished[1]
-        if batch_id in finished or is_folded:
+        spans = self._spans()
+        if any(span.first <= batch_id <= span.last for span in spans):
             return
-        if finished and batch_id < finished[-1]:
-            raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at {finished[-1]}.")
-        writer = self._typed(changes, "sign").write.partitionBy("sign")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        replace_folder(self.spark, self.path, f"batch={batch_id}", writer.parquet)
+        if spans and batch_id < spans[-1].last:
+            raise ValueError(f"Batch {batch_id} comes too late for {self.path}.")
+        writer = self._typed(changes, "sign").write.options(**MARK_SUCCESS).partitionBy("sign")
+        replace_folder(self.spark, self.path, _Span(batch_id, batch_id).folder, writer.parquet)
+        while len(newest := [s for s in spans if s.level == spans[-1].level]) >= self.fan_in:
+            self._fold(newest)
+            spans = self._spans()[:-1]
+
+    def _fold(self, spans: Sequence[_Span]) -> None:
+        """A fold counts once its `bounds` are written. Readers have until the next one to finish."""
+        live = self._spans()
+        for superseded in set(self._finished_spans()) - set(live):
+            retire_folder(self.spark, self.path, superseded.folder)
+        added, withdrawn = self._sides(self._all_files(spans))
+        rows = self._current(added, withdrawn).withColumn("sign", F.lit(merging.ADDED))
+        if spans[0] != live[0]:
+            rows = stack([rows, withdrawn.select(*self.key, "sign").distinct()])
+        folded = _Span(spans[0].first, spans[-1].last, spans[0].level + 1)
+        key = self._sort_key()
+
+        def write(path: str) -> None:
+            writer = rows.repartitionByRange(key).sortWithinPartitions("sign", key).write
+            writer.option("maxRecordsPerFile", self.rows_per_file).partitionBy("sign").parquet(path)
+            files = self.spark.read.schema(rows.schema).parquet(path).groupBy(
+                F.lit(folded.last).cast(WHOLE), F.col("sign").cast(WHOLE), "_metadata.file_name"
+            )
+            bounds = files.agg(F.min(key), F.max(key)).toDF(*FILE_BOUNDS.names)
+            bounds.write.options(**MARK_SUCCESS).parquet(f"{path}/bounds")
+
+        replace_folder(self.spark, self.path, folded.folder, write)
+
+    def _sort_key(self) -> Column:
+        return F.coalesce(F.col(self.key[0]).cast(TEXT), F.lit(""))
 
     def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *others)
 
     def _read_near(self, incoming: DataFrame) -> DataFrame:
-        """The current rows that a batch may touch. The rest are scanned but never shuffled."""
-        batches = self.batches()
-        if not batches:
+        """The current rows under a batch's keys. Few others are read, and fewer are shuffled."""
+        spans = self._spans()
+        if not spans:
             return no_rows(self.spark, self.schema)
-        sides = (possibly_matching(side, incoming, self.key) for side in self._sides(batches))
-        return self._current(*sides)
+        files = {
+            **self._all_files([span for span in spans if not span.level]),
+            **self._touched_files([span for span in spans if span.level], incoming),
+        }
+        sides = (possibly_matching(side, incoming, self.key) for side in self._sides(files))
+        wanted = incoming.select(*(F.col(name).alias(f"_{name}") for name in self.key))
+        same_key = [F.equal_null(name, f"_{name}") for name in self.key]
+        return self._current(*sides).join(wanted, same_key, "left_semi")
 
     def _current(self, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
         """The added rows that no later batch has withdrawn."""
@@ -117,17 +164,48 @@ class StoredTable:
         superseded = [*same_key, F.col("_batch") > F.col("batch")]
         return added.join(withdrawn, superseded, "left_anti").select(*self.schema.names)
 
-    def _sides(self, batches: Collection[int]) -> list[DataFrame]:
+    def _sides(self, files: Files) -> list[DataFrame]:
         """The added and the withdrawn rows, read apart so that Spark knows the size of each."""
         schema = StructType([*self.schema, *schema_of(batch=WHOLE, sign=WHOLE)])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        found = find_paths(self.spark, self.path, "batch=*/sign=*")
-        sides = []
-        for sign in (merging.ADDED, merging.WITHDRAWN):
-            folders = [f for f in found if f.endswith(f"={sign}") and _batch_of(f) in batches]
-            sides.append(reader.parquet(*folders) if folders else no_rows(self.spark, schema))
-        return sides
-
-
-def _batch_of(path_in_batch: str) -> int:
-    return int(path_in_batch.split("/")[-2].removeprefix("batch="))
+        sides = {sign: [no_rows(self.spark, schema)] for sign in (merging.ADDED, merging.WITHDRAWN)}
+        for (batch, sign), paths in files.items():
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+            sides[sign].append(rows.withColumns({"batch": F.lit(batch), "sign": F.lit(sign)}))
+        return [stack(parts) for parts in sides.values()]
+
+    def _all_files(self, spans: Sequence[_Span]) -> Files:
+        folders = {
+            (span.last, sign): f"{self.path}/{span.folder}/sign={sign}"
+            for span in spans
+            for sign in (merging.ADDED, merging.WITHDRAWN)
+        }
+        return {side: [folder] for side, folder in folders.items() if exists(self.spark, folder)}
+
+    def _touched_files(self, folds: Sequence[_Span], incoming: DataFrame) -> Files:
+        """The files' bounds cut the keys into stretches, and Spark finds those that are in use."""
+        folders = {span.last: f"{self.path}/{span.folder}" for span in folds}
+        if not folders:
+            return {}
+        listings = (f"{folder}/bounds" for folder in folders.values())
+        files = self.spark.read.schema(FILE_BOUNDS).parquet(*listings).collect()
+        starts = sorted({"", *(file.low for file in files), *(f"{file.high}\0" for file in files)})
+        as_array = F.from_json(F.lit(json.dumps(starts)), "array<string>")
+        stretches = incoming.select(bounds_passed(self._sort_key(), as_array, len(starts)) - 1)
+        used = sorted(starts[number] for (number,) in stretches.distinct().collect())
+        touched: dict[tuple[int, int], list[str]] = {}
+        for batch, sign, name, low, high in files:
+            if bisect_left(used, low) < bisect_left(used, f"{high}\0"):
+                touched.setdefault((batch, sign), []).append(f"{folders[batch]}/sign={sign}/{name}")
+        return touched
+
+    def _spans(self) -> list[_Span]:
+        finished = self._finished_spans()
+        return sorted(span for span in finished if not any(s.supersedes(span) for s in finished))
+
+    def _finished_spans(self) -> list[_Span]:
+        def numbers(pattern: str) -> list[list[int]]:
+            names = (path.rpartition("=")[2] for path in find_paths(self.spark, self.path, pattern))
+            return [list(map(int, name.partition("/")[0].split("_"))) for name in names]
+
+        batches = (_Span(batch_id, batch_id) for (batch_id,) in numbers("batch=*/_SUCCESS"))
+        return [*batches, *map(_Span._make, numbers("fold=*/bounds/_SUCCESS"))]
