@@ -6,18 +6,22 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import plans, streaming
+from salesmart.plans.budgeting.tracking import Dates
 from salesmart.plans.intake.consolidation import consolidate_workbooks
 from salesmart.plans.intake.extracts import load_extracts
 from salesmart.plans.intake.workbook_loading import load_workbooks
+from salesmart.plans.modelling.stored import publish_model
+from salesmart.schemas import SHEETS
 from salesmart.session import build_session
 from salesmart.slicing import NO_SLICERS, Slicers
 from salesmart.sources.exports import write_csv, write_parquet
 from salesmart.sources.extracts import read_extract_folder
-from salesmart.sources.sheets import check_schemas, present_tables
+from salesmart.sources.sheets import check_schemas
 from salesmart.sources.workbooks import read_workbook_folder
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
@@ -42,7 +46,13 @@ def load_extract_folder(spark: SparkSession, source: str, output_dir: str) -> Da
     return load_extracts(read_extract_folder(spark, source), output_dir)
 
 
+def publish_data_folder(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+    """Clean a data folder once into a stored model, which other commands take in its place."""
+    return publish_model(check_schemas(spark, source, SHEETS), output_dir).table("Latest_Dates")
+
+
 FOLDER_COMMANDS = {
+    "publish": publish_data_folder,
     "import-workbooks": import_workbooks,
     "load-workbooks": load_workbook_folder,
     "load-extracts": load_extract_folder,
@@ -60,9 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = FOLDER_COMMANDS[args.command](build_session(args.master), args.source, args.output)
     else:
         options = _job_options(args, parser)
-        spark = build_session(args.master)
-        check_schemas(spark, args.data_dir, present_tables(spark, args.data_dir))
-        result = JOBS[args.job](spark, args.data_dir, **options)
+        result = JOBS[args.job](build_session(args.master), args.data_dir, **options)
         if args.command == "run" and args.output:
             result = WRITERS[args.format](result, args.output, "result")
     result.show(args.rows, truncate=60)
@@ -74,7 +82,14 @@ def _job_options(args: argparse.Namespace, parser: argparse.ArgumentParser) -> d
     years = ReportYears(current=args.current_year, first=args.first_year)
     slicers = Slicers(**{field.name: getattr(args, field.name, None) for field in fields(Slicers)})
     options: dict[str, object] = {"output_dir": args.output} if "output_dir" in accepted else {}
-    for name, value, default in (("years", years, DEFAULT_YEARS), ("slicers", slicers, NO_SLICERS)):
+    dates = getattr(args, "dates", None)
+    given = (
+        ("years", years, DEFAULT_YEARS),
+        ("slicers", slicers, NO_SLICERS),
+        ("members", getattr(args, "member", None), None),
+        ("selections", dates and {"selected": Dates(*dates)}, None),
+    )
+    for name, value, default in given:
         if value != default:
             if name not in accepted:
                 parser.error(f"{args.job} takes no {name}")
@@ -107,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Slicers):
         kind = int if field.name in ("years", "months") else str
         run.add_argument(f"--{field.name}", nargs="+", type=kind, help="slicer selection")
+    run.add_argument("--member", nargs=2, action="append", metavar=("DIMENSION", "ID"))
+    run.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     for name, command in FOLDER_COMMANDS.items():
         folder = commands.add_parser(name, parents=[common], help=_summary(command))

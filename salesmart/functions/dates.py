@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,8 +36,9 @@ def month_and_day(day: ColumnOrName) -> Column:
 
 
 def in_years(day: ColumnOrName, years: Iterable[int]) -> Column:
-    """Whether the date lies in one of `years`."""
-    return F.year(day).isin(list(years))
+    """Whether the date lies in one of `years`, as bounds by which a scan can skip data."""
+    bounds = ((date_literal(date(year, 1, 1)), date_literal(date(year, 12, 31))) for year in years)
+    return reduce(or_, (column(day).between(*pair) for pair in bounds), F.lit(False))
 
 
 def shift_period_end(day: ColumnOrName, months: int) -> Column:

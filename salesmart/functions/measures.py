@@ -66,11 +66,10 @@ def ingredients(measures: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(parts))
 
 
-def aggregate(name: str) -> Column:
-    """The aggregate of a sum or count. It is 0 on an empty slice."""
-    if name in DISTINCT:
-        return F.count_distinct(DISTINCT[name]).alias(name)
-    return or_zero(F.expr(ADDITIVE[name])).alias(name)
+def aggregate(name: str, where: str = "true") -> Column:
+    """The aggregate of a sum or count over the rows that meet a SQL condition; 0 without any."""
+    function = f"count(DISTINCT {DISTINCT[name]})" if name in DISTINCT else ADDITIVE[name]
+    return or_zero(F.expr(f"{function} FILTER (WHERE {where})")).alias(name)
 
 
 def finish(name: str) -> Column:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from salesmart.operators.budget import Budget
 from salesmart.operators.calendars import Calendar, date_attributes, date_spine
 from salesmart.operators.cleaning import drop_null_rows, select_rename
 from salesmart.operators.dimensions import BUILDERS
 from salesmart.operators.frames import stack
-from salesmart.operators.joins import Dimension, related_lookup, star_join
+from salesmart.operators.joins import Dimension, KeyUsage, related_lookup, star_join
 from salesmart.operators.orders import (
     first_entries,
     latest_date,
-    latest_order_date,
     matched_orders,
     with_date_parts,
     with_line_profit,
@@ -29,11 +29,24 @@ from salesmart.schemas import (
     DIMENSION_NAMES,
     ORDER_COLUMNS,
     REQUIRED_ORDER_COLUMNS,
+    WHOLE,
+    model_schema,
 )
-from salesmart.session import store
-from salesmart.sources.sheets import read_sheets
+from salesmart.sources.folders import exists, settled_path
+from salesmart.sources.sheets import read_sheets, table_path
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
+# Where a folder keeps its stored model, and the columns of that model's fact.
+MODEL_FOLDER = "sales_model"
+STORED_FACT = model_schema(
+    "row_id",
+    *ORDER_COLUMNS,
+    "month_start",
+    in_strict=BooleanType(),
+    in_lenient=BooleanType(),
+    unknown_parties=WHOLE,
+)
+
 
 class SalesModel:
     """A lazy star schema over the raw sheets. A sheet is opened only when it is needed.
@@ -72,10 +85,16 @@ class SalesModel:
         """One row per order, with `line_sales`. Its ids are not yet checked."""
         return first_entries(self.entries)
 
+    @cached_property
+    def key_usage(self) -> KeyUsage:
+        """How often each master id is used, for joins to masters too large to broadcast."""
+        return KeyUsage(self.rows, DIMENSION_KEYS.values())
+
     def dimension(self, name: str) -> Dimension:
         """The `product`, `location`, `salesperson` or `customer` dimension."""
         if name not in self._dimensions:
-            self._dimensions[name] = Dimension(self._build(name), DIMENSION_KEYS[name], self.rows)
+            table = self._build(name)
+            self._dimensions[name] = Dimension(table, DIMENSION_KEYS[name], self.key_usage)
         return self._dimensions[name]
 
     @property
@@ -112,35 +131,64 @@ class SalesModel:
             if lacking := set(names) - set(self.dimension(dimension).table.columns):
                 raise ValueError(f"The {dimension} dimension has no {', '.join(sorted(lacking))}.")
         wanted = [name for names in attributes.values() for name in names]
-        if self.strict:
-            joined = self._matched_orders(wanted)
-        else:
-            joined = related_lookup(self.orders, map(self.dimension, attributes), wanted)
-        dated = with_date_parts(joined)
+        needed = {*attributes, *self.narrowed_dimensions(), *self.checked_dimensions()}
+        dimensions = [self.dimension(name) for name in DIMENSION_KEYS if name in needed]
+        narrowed = [self.dimension(name) for name in self.narrowed_dimensions()]
+        dated = with_date_parts(self.look_up(dimensions, narrowed, wanted))
         return with_line_profit(dated) if "unit_cost" in wanted else dated
 
-    def _matched_orders(self, attributes: list[str]) -> DataFrame:
-        return matched_orders(self.entries, self.dimensions, attributes)
+    def narrowed_dimensions(self) -> list[str]:
+        """The dimensions on which something is selected."""
+        return []
+
+    def checked_dimensions(self) -> list[str]:
+        """The dimensions in which every question has to look for the orders' ids."""
+        return list(DIMENSION_KEYS) if self.strict else []
+
+    def look_up(
+        self, dimensions: Sequence[Dimension], narrowed: Sequence[Dimension], wanted: Sequence[str]
+    ) -> DataFrame:
+        """The orders that count and are in the `narrowed` dimensions, with `wanted` attributes."""
+        if self.strict:
+            return matched_orders(self.entries, dimensions, wanted)
+        others = [dimension for dimension in dimensions if dimension not in narrowed]
+        return related_lookup(star_join(self.orders, narrowed, wanted), others, wanted)
 
     @cached_property
     def calendar(self) -> Calendar:
         """The days from the start of the first year to the latest order."""
-        return Calendar(self.years.calendar_start, latest_order_date(self.entries, first_entries))
+        return self.calendar_through(self.orders)
+
+    def calendar_of(self, years: Collection[int]) -> Calendar:
+        """The span of some years. Complete ones are whole, and later ones end with `calendar`."""
+        if not years:
+            return Calendar(self.years.calendar_start, None)
+        whole = Calendar.of_years(years)
+        if max(years) <= self.years.last:
+            return whole
+        reached = max(self.calendar.end or date.min, date(self.years.last, 12, 31))
+        return Calendar(whole.start, min(whole.end, reached))
 
     def calendar_through(self, table: DataFrame) -> Calendar:
         """The calendar that ends on the latest `order_date` of a table that is already at hand."""
         return Calendar(self.years.calendar_start, latest_date(table))
 
+    def dates(self) -> DataFrame:
+        """The date dimension."""
+        return date_attributes(date_spine(self.orders.sparkSession, self.calendar))
+
     def last_sale_date(self) -> date | None:
         """The latest date in `sales()`, which precedes the calendar's end if orders drop out."""
-        if not self.strict:
-            return self.calendar.end
-        return latest_order_date(self.entries, partial(matched_orders, dimensions=self.dimensions))
+        return latest_date(self.sales())
 
     @cached_property
     def budget(self) -> Budget:
         """The budget of the known locations."""
-        return Budget(self.sheets["budget_sheet"], self.master("location"))
+        return Budget(self.budget_sheet(), self.master("location"))
+
+    def budget_sheet(self) -> DataFrame:
+        """The rows that hold the budget's two lists."""
+        return self.sheets["budget_sheet"]
 
     def tables(self) -> dict[str, DataFrame]:
         """The nine tables of the star, by the names under which they are exported.
@@ -158,7 +206,7 @@ class SalesModel:
             "Dim_Location": self.master("location"),
             "Dim_Customer": self.master("customer"),
             "Dim_Salesperson": self.master("salesperson"),
-            "Dim_Date": date_attributes(date_spine(self.rows.sparkSession, self.calendar)),
+            "Dim_Date": self.dates(),
             "Budget_Annual": self.budget.annual,
             "Budget_Season": self.budget.season,
             "Fact_Budget": spread,
@@ -170,27 +218,86 @@ class SalesModel:
             table.createOrReplaceTempView(name)
 
 
-class StoredOrdersModel(SalesModel):
-    """A model that computes its `orders` at once, for a run that reads them several times."""
+class StoredModel(SalesModel):
+    """The model that `publish_model` has left in a folder. It needs no raw sheets.
 
-    def __init__(self, model: SalesModel) -> None:
-        super().__init__(model.sheets, strict=model.strict, years=model.years)
-        self.orders = with_line_sales(store(model.orders.select("row_id", *ORDER_COLUMNS)))
-        self.calendar = self.calendar_through(self.orders)
+    One fact, partitioned by month, holds the first entries under both sets of rules, so no question
+    deduplicates again. It also counts each order's unknown locations, salespeople and customers.
+    Products are looked up when asked, which lets a new product list take effect without a rewrite.
+    """
 
-    def _matched_orders(self, attributes: list[str]) -> DataFrame:
-        return star_join(self.orders, self.dimensions, attributes)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        strict: bool = True,
+        years: ReportYears = DEFAULT_YEARS,
+    ) -> None:
+        super().__init__(read_sheets(spark, folder), strict=strict, years=years)
+        self._spark = spark
+        self.path = settled_path(spark, folder, MODEL_FOLDER)
+        # Written last, so a model whose first publishing was stopped cannot be opened.
+        self._latest_dates: Row = self.table("Latest_Dates").first()
+
+    def table(self, name: str) -> DataFrame:
+        """One of the stored tables."""
+        reader = self._spark.read.schema(STORED_FACT) if name == "Fact_Sales" else self._spark.read
+        return reader.parquet(settled_path(self._spark, self.path, name))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """One row per order, with `line_sales`. Its ids are not yet checked."""
+        fact = self.table("Fact_Sales").where("in_strict" if self.strict else "in_lenient")
+        return with_line_sales(fact.drop("in_strict", "in_lenient"))
+
+    @cached_property
+    def key_usage(self) -> KeyUsage:
+        """How often each master id is used, for joins to masters too large to broadcast."""
+        return KeyUsage(self.orders, DIMENSION_KEYS.values())
+
+    def _build(self, name: str) -> DataFrame:
+        return self.table(f"Dim_{name.title()}")
+
+    def checked_dimensions(self) -> list[str]:
+        """The dimensions in which every question has to look for the orders' ids."""
+        return ["product"] if self.strict else []
+
+    def look_up(
+        self, dimensions: Sequence[Dimension], narrowed: Sequence[Dimension], wanted: Sequence[str]
+    ) -> DataFrame:
+        """The orders that count and are in the `narrowed` dimensions, with `wanted` attributes."""
+        if self.strict:
+            return star_join(self.orders.where("unknown_parties = 0"), dimensions, wanted)
+        return super().look_up(dimensions, narrowed, wanted)
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The days from the start of the first year to the latest order."""
+        end = self._latest_dates["strict" if self.strict else "lenient"]
+        return Calendar(self.years.calendar_start, end)
+
+    def budget_sheet(self) -> DataFrame:
+        """The budget's two lists, one below the other."""
+        return stack([self.table("Budget_Listed"), self.table("Budget_Season")])
 
 
 def strict_model(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
 ) -> SalesModel:
-    """The strict model over the raw sheets in `data_dir`."""
-    return SalesModel(read_sheets(spark, data_dir), strict=True, years=years)
+    """The strict model over the raw sheets in `data_dir`, or without those, over its stored model."""
+    return _open_model(spark, data_dir, years, strict=True)
 
 
 def lenient_model(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
 ) -> SalesModel:
-    """The lenient model over the raw sheets in `data_dir`."""
-    return SalesModel(read_sheets(spark, data_dir), strict=False, years=years)
+    """The lenient model over the raw sheets in `data_dir`, or without those, over its stored model."""
+    return _open_model(spark, data_dir, years, strict=False)
+
+
+def _open_model(spark: SparkSession, folder: str, years: ReportYears, *, strict: bool) -> SalesModel:
+    has_raw_orders = exists(spark, table_path(folder, "order_rows"))
+    if not has_raw_orders and exists(spark, settled_path(spark, folder, MODEL_FOLDER)):
+        return StoredModel(spark, folder, strict=strict, years=years)
+    return SalesModel(read_sheets(spark, folder), strict=strict, years=years)

@@ -46,8 +46,12 @@ def by_period(daily: DataFrame, part: str, measures: Sequence[str] = ("sales",))
 
 
 def summary_by(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sales, profit, quantity, orders, margin, share, rank and position by any columns."""
-    totals = kpis(orders, keys, ["sales", "profit", "quantity", "orders", "margin"])
+    """Sales, profit, quantity, orders, margin, share, rank and position by any columns.
+
+    Orders whose cost is unknown earn no profit here, so that a gap in the master flatters nobody.
+    """
+    sums = kpis(orders, keys, ["sales", "costed_profit", "quantity", "orders"])
+    totals = sums.withColumnRenamed("costed_profit", "profit").select("*", M.finish("margin"))
     return pareto(totals, keys).select(*totals.columns, "share", "sales_rank", "position")
 
 
@@ -90,7 +94,7 @@ def kpis_at_levels(orders: DataFrame, levels: Levels, measures: Sequence[str]) -
     """`kpis` at several levels, with distinct counts that are exact at each of them."""
     parts = M.ingredients(measures)
     counted = [part for part in parts if part in M.DISTINCT]
-    if len(counted) > 1:
+    if counted:
         summed = [part for part in parts if part in M.ADDITIVE]
         totals = _count_members_at_levels(orders, levels, summed, counted)
     else:
@@ -101,24 +105,25 @@ def kpis_at_levels(orders: DataFrame, levels: Levels, measures: Sequence[str]) -
 def _count_members_at_levels(
     orders: DataFrame, levels: Levels, summed: Sequence[str], counted: Sequence[str]
 ) -> DataFrame:
-    """Several distinct counts at several levels.
+    """Sums and distinct counts at several levels.
 
     Left to itself, Spark copies every order once per level and count. Instead the orders are first
-    reduced to the members seen in each finest group, and only those are rolled up.
+    reduced to the members seen in each finest group, and only those are rolled up. A group's
+    amounts are summed on one row of their own, so the many rows of its members carry none.
     """
-    keys = level_keys(levels)
-    members = each_row(
-        {"measure": F.lit(name), "member": F.col(M.DISTINCT[name]).cast("string")}
-        for name in counted
+    keys, measure = level_keys(levels), F.col("measure")
+    members = {None: F.lit(None), **{name: F.col(M.DISTINCT[name]) for name in counted}}
+    roles = each_row(
+        {"measure": F.lit(name).cast("string"), "member": member.cast("string")}
+        for name, member in members.items()
     )
-    finest = orders.select("*", members).groupBy(*keys, "measure", "member")
+    finest = orders.select("*", roles).groupBy(*keys, "measure", "member")
     summed = list(dict.fromkeys(["orders", *summed]))
+    sums = sums_of(summed)
     with_member = {name: [*kept, "measure", "member"] for name, kept in levels.items()}
-    seen = at_levels(finest.agg(*map(M.aggregate, summed)), with_member, *sums_of(summed))
+    reduced = finest.agg(*(M.aggregate(name, "measure IS NULL") for name in summed))
+    seen = at_levels(reduced, with_member, *sums)
 
-    # Every order is there once per count, so the sums are taken from the first count's copy.
-    measure = F.col("measure")
-    sums = [total(name, measure == counted[0]).alias(name) for name in summed]
     counts = [F.count(F.when(measure == name, F.col("member"))).alias(name) for name in counted]
     blank = one_row(orders.sparkSession)
     always_there = [blank.select(F.lit(name).alias("level")) for name in _grand_totals(levels)]

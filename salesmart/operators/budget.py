@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ class Budget:
 
     The sheet names no year, so every year gets the same annual amount. Repeated locations and
     repeated months add up. `carry` names further columns to keep on the lists, and `within` those
-    that keep several budgets and their locations apart.
+    that keep several budgets and their locations apart. Amounts are spread only over the months
+    that `selects_month` accepts, given a date column.
     """
 
     def __init__(
@@ -41,7 +42,9 @@ class Budget:
         locations: DataFrame,
         carry: Sequence[str] = (),
         within: Sequence[str] = (),
+        selects_month: Callable[[str], Column] = F.isnotnull,
     ) -> None:
+        self._selects_month = selects_month
         lists = split_side_by_side(select_rename(sheet), BUDGET_LISTS, [*within, *carry])
         self.listed, self.season = lists
         self._key = [*within, "location_id"]
@@ -72,19 +75,19 @@ class Budget:
 
     def weights(self, calendar: Calendar) -> DataFrame:
         """Per calendar month, the `weight`: the part of an annual amount that falls on its days."""
-        months = _for_each_month(one_row(self.season.sparkSession), calendar)
+        months = self._for_each_month(one_row(self.season.sparkSession), calendar)
         weighted = months.join(F.broadcast(self.allocations()), "month_number", "left")
         return weighted.withColumn("weight", _prorated(F.col("allocation")))
 
     def for_span(self, calendar: Calendar) -> DataFrame:
         """Each budgeted location's `budget` for the whole calendar."""
-        weight = self.weights(calendar).agg(_summed_weight()).scalar()
+        weight = self.weights(calendar).agg(summed_weight()).scalar()
         budget = F.col("annual_budget") * weight
         return self.per_location().select("location_id", budget.alias("budget"))
 
     def yearly(self, calendar: Calendar) -> DataFrame:
         """Each budgeted location's `budget` per calendar `year`, a partial year prorated."""
-        weights = self.weights(calendar).groupBy("year").agg(_summed_weight())
+        weights = self.weights(calendar).groupBy("year").agg(summed_weight())
         years = for_each_year(self.per_location(), calendar).join(F.broadcast(weights), "year")
         budget = F.col("annual_budget") * F.col("weight")
         return years.select("location_id", "year", budget.alias("budget"))
@@ -105,7 +108,7 @@ class Budget:
         season = self.allocations() if merge_repeats else self.season.drop("month_short")
         if merge_repeats or season.count() <= SHORT_MONTH_LIST:
             season = F.broadcast(season)
-        cells = _for_each_month(annual, calendar).join(season, "month_number")
+        cells = self._for_each_month(annual, calendar).join(season, "month_number")
         budget = _prorated(monthly_amount())
         return cells.select(
             "location_id", "year", "month_number", "days_covered", budget.alias("budget")
@@ -118,12 +121,24 @@ class Budget:
         tasks = min(full_tasks + 1, shuffle_partitions(self.listed.sparkSession))
         locations = self.per_location().repartition(tasks, F.xxhash64("location_id"))
         days = locations.withColumn("budget_date", calendar.each("day"))
+        days = days.where(self._selects_month("budget_date"))
         days = days.withColumn("month_number", date_parts("budget_date")["month_number"])
         cells = days.join(F.broadcast(self.allocations()), "month_number", "left")
         monthly = F.col("annual_budget").cast("double") * F.col("allocation")
         daily_budget = monthly / days_in_month("budget_date")
         return cells.select("location_id", "budget_date", daily_budget.alias("daily_budget"))
 
+    def _for_each_month(self, table: DataFrame, calendar: Calendar) -> DataFrame:
+        parts = date_parts("month_start")
+        months = table.withColumn("month_start", calendar.each("month"))
+        return months.where(self._selects_month("month_start")).withColumns(
+            {
+                "year": parts["year"],
+                "month_number": parts["month_number"],
+                "days_covered": calendar.days_covered("month_start"),
+            }
+        )
+
 
 def monthly_amount() -> Column:
     """`annual_budget` times `allocation`. Narrowed first, the product keeps all ten decimals."""
@@ -137,19 +152,8 @@ def for_each_year(table: DataFrame, calendar: Calendar) -> DataFrame:
     return years.withColumn("year", F.year("year").cast("long"))
 
 
-def _for_each_month(table: DataFrame, calendar: Calendar) -> DataFrame:
-    parts = date_parts("month_start")
-    return table.withColumn("month_start", calendar.each("month")).withColumns(
-        {
-            "year": parts["year"],
-            "month_number": parts["month_number"],
-            "days_covered": calendar.days_covered("month_start"),
-        }
-    )
-
-
-def _summed_weight() -> Column:
-    """Added as decimals, so that weights which come to 1 give exactly the annual amount."""
+def summed_weight() -> Column:
+    """Aggregate: weights added as decimals, so that a whole year gives exactly its amount."""
     return F.sum(F.col("weight").cast("decimal(38,20)")).cast("double").alias("weight")
 
 

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from salesmart.functions.arithmetic import ColumnOrName
-from salesmart.operators.frames import stack
+from salesmart.operators.frames import each_row, one_row, stack
 from salesmart.schemas import MODEL_NAMES, SchemaMismatch
 
 
@@ -20,8 +20,38 @@ def select_rename(table: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def cast_columns(table: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns with their declared types. A value that does not fit becomes null."""
-    return table.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+    """The declared columns with their declared types. A value that does not fit becomes null.
+
+    A fraction does not fit a whole number. A missing column raises `SchemaMismatch`.
+    """
+    if missing := [name for name in schema.names if name not in table.columns]:
+        raise SchemaMismatch(f"{', '.join(missing)} should be a column but is missing")
+    converted = {field.name: _converted(field) for field in _retyped(table, schema)}
+    return table.select(*(converted.get(n, F.col(n)).alias(n) for n in schema.names))
+
+
+def count_failed_casts(table: DataFrame, schema: StructType) -> DataFrame:
+    """Per `column_name`, the `failed_casts` of `cast_columns`. Only retyped columns are read."""
+    failures = [
+        F.count_if(F.isnotnull(field.name) & _converted(field).isNull()).alias(field.name)
+        for field in _retyped(table, schema)
+    ]
+    counts = table.agg(*failures) if failures else one_row(table.sparkSession)
+    found = {name: F.col(name) if name in counts.columns else F.lit(0) for name in schema.names}
+    return counts.select(
+        each_row({"column_name": F.lit(n), "failed_casts": c.cast("long")} for n, c in found.items())
+    )
+
+
+def _retyped(table: DataFrame, schema: StructType) -> list[StructField]:
+    return [field for field in schema if table.schema[field.name].dataType != field.dataType]
+
+
+def _converted(field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        number = F.col(field.name).try_cast("decimal(38,18)")
+        return F.when(number % 1 == 0, number.try_cast(field.dataType))
+    return F.col(field.name).try_cast(field.dataType)
 
 
 def has_values(columns: Sequence[str]) -> Column:
@@ -61,11 +91,11 @@ def split_side_by_side(
 
 
 def check_same_schema(parts: Mapping[str, DataFrame]) -> None:
-    """Raise `SchemaMismatch` unless all parts have the same columns in the same order."""
+    """Raise `SchemaMismatch` unless all parts have the same columns and types in the same order."""
     (first_name, first), *others = parts.items()
     for name, part in others:
-        if part.columns != first.columns:
-            raise SchemaMismatch(f"{name} has {part.columns}, {first_name} has {first.columns}")
+        if part.dtypes != first.dtypes:
+            raise SchemaMismatch(f"{name} has {part.dtypes}, {first_name} has {first.dtypes}")
 
 
 def append_tables(parts: Mapping[str, DataFrame]) -> DataFrame:

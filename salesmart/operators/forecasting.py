@@ -22,8 +22,8 @@ def backtest(daily: DataFrame, keys: Sequence[str], calendar: Calendar, horizon:
 
     `daily` has the `sales` and `orders` per series and `order_date`. The pattern over time is
     learned once, from the order counts of all series, which are far steadier than any one
-    series' amounts. Each series then scales it by its median day, the level that minimises
-    absolute error and ignores promotions. `baseline` is the series' plain mean, for comparison.
+    series' amounts. Each series then scales it so that the training days add up to what it really
+    sold, which holds for sparse series too. `baseline` is the series' plain mean, for comparison.
     """
     in_training = F.col("calendar_date") <= F.date_sub(calendar.last_day, horizon)
     # One row per calendar day.
@@ -32,7 +32,8 @@ def backtest(daily: DataFrame, keys: Sequence[str], calendar: Calendar, horizon:
 
     series = Window.partitionBy(*keys)
     seen = F.when(in_training, or_zero("sales"))
-    level = F.median(seen / F.col("demand")).over(series)
+    seen_demand = F.when(in_training, F.col("demand"))
+    level = safe_divide(F.sum(seen).over(series), F.sum(seen_demand).over(series))
     forecasts = days.withColumns(
         {
             "has_history": F.max(in_training & F.col("sales").isNotNull()).over(series),
@@ -83,7 +84,7 @@ def _cautious_ratio(observed: Column, expected: Column, window: WindowSpec) -> C
 
 
 def forecast_errors() -> list[Column]:
-    """Aggregates over `backtest`: the mean absolute errors of forecast and baseline."""
+    """Aggregates over `backtest`: mean absolute errors, and the forecast's total over or under."""
     forecast, baseline = (
         F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")
     )
@@ -92,4 +93,5 @@ def forecast_errors() -> list[Column]:
         forecast.alias("forecast_error"),
         baseline.alias("baseline_error"),
         safe_divide(forecast, baseline).alias("error_ratio"),
+        (safe_divide(F.sum("forecast"), F.sum("actual")) - 1).alias("forecast_bias"),
     ]

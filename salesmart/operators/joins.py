@@ -7,13 +7,11 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.sketches import frequent_values
 from salesmart.session import shuffle_partitions, store
 
-HOT_KEY_SHARE = 0.001
 PIECES_PER_PARTITION = 4
 # 16 MB of bits: with ten million keys in the filter, about one other row in a hundred gets through.
 FILTER_WORDS = 1 << 21
@@ -42,22 +40,24 @@ def salted_join(
 
     The rows of a hot key are dealt into pieces by a hash of `spread_by`, and its one member row
     is copied to each piece. The number of pieces follows the key's share of the rows, so the
-    copies stay few. Null keys match nothing and are dealt out likewise. The hash is
+    copies stay few. Null keys match nothing and are dealt out freely. The hash is
     deterministic, so a task that is run again deals its rows the same way.
     """
     most = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
-    counts = {value: math.ceil(share * most) for value, share in hot_shares.items()}
-    pieces = _pieces_of(F.col(key), {value: n for value, n in counts.items() if n > 1})
-    piece = F.pmod(F.hash(spread_by), F.when(F.col(key).isNull(), most).otherwise(pieces))
+    pieces = _pieces_of(F.col(key), {value: share * most for value, share in hot_shares.items()})
+    lot = F.hash(spread_by)
+    piece = F.when(F.col(key).isNull(), lot).otherwise(F.pmod(lot, pieces))
     copies = members.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn("_piece", piece).join(copies, [key, "_piece"], how).drop("_piece")
 
 
-def _pieces_of(key: Column, counts: Mapping[str, int]) -> Column:
-    if not counts:
-        return F.lit(1)
-    lookup = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
-    return F.when(key.isin(list(counts)), lookup[key]).otherwise(1)
+def _pieces_of(key: Column, needed: Mapping[str, float]) -> Column:
+    """Rounded up to powers of two, so that a row takes a few set lookups however many keys are hot."""
+    keys_by_pieces: dict[int, list[str]] = {}
+    for value, pieces in needed.items():
+        keys_by_pieces.setdefault(2 ** math.ceil(math.log2(max(pieces, 1))), []).append(value)
+    cases = (F.when(key.isin(values), pieces) for pieces, values in keys_by_pieces.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,21 +77,50 @@ def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) ->
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
+@dataclass(frozen=True, eq=False)
+class KeyUsage:
+    """How often `rows` use each value of some `keys`. One scan, on first need, serves all of them."""
+
+    rows: DataFrame
+    keys: Collection[str]
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        each_key = self.rows.groupingSets([[key] for key in self.keys], *self.keys)
+        return store(each_key.agg(F.count("*").alias("uses")))
+
+    @cached_property
+    def _hot(self) -> list[Row]:
+        all_uses = self._counts.agg(F.sum("uses")).scalar()
+        shares = self._counts.withColumn("share", F.col("uses") * len(self.keys) / all_uses)
+        pieces = shuffle_partitions(self.rows.sparkSession) * PIECES_PER_PARTITION
+        return shares.where(F.col("share") > 1 / pieces).collect()
+
+    def values(self, key: str) -> DataFrame:
+        """The distinct non-null values of one key."""
+        return self._counts.where(F.isnotnull(key)).select(key)
+
+    def hot_shares(self, key: str) -> dict[str, float]:
+        """The share of each value that fills over a quarter of a partition, which bounds them."""
+        return {row[key]: row.share for row in self._hot if row[key] is not None}
+
+
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A table with one row per `key`, and the rows that refer to it.
 
     `referring_rows` must hold every key that will be looked up. It is only scanned if the table is
     too large to broadcast, and should be cheap to read: the raw entries serve as well as the
-    cleaned orders. `spread_by` is a column of the joined rows that varies within a key.
+    cleaned orders. Dimensions share that scan if they are given one `KeyUsage` instead.
+    `spread_by` is a column of the joined rows that varies within a key.
     """
 
     table: DataFrame
     key: str
-    referring_rows: DataFrame
+    referring_rows: DataFrame | KeyUsage
     spread_by: str = "row_id"
 
-    def referred_by(self, rows: DataFrame) -> Dimension:
+    def referred_by(self, rows: DataFrame | KeyUsage) -> Dimension:
         """The same dimension for looking up other rows, such as one batch of a stream."""
         return replace(self, referring_rows=rows)
 
@@ -100,10 +129,10 @@ class Dimension:
         return replace(self, spread_by=column)
 
     @cached_property
-    def hot_shares(self) -> dict[str, float]:
-        """The share of each key that holds a thousandth of the rows: at most a thousand keys."""
-        hot = frequent_values(self.referring_rows, self.key, HOT_KEY_SHARE)
-        return {value: rows / all_rows for value, rows, all_rows in hot.collect()}
+    def usage(self) -> KeyUsage:
+        """How often each key is referred to."""
+        rows = self.referring_rows
+        return rows if isinstance(rows, KeyUsage) else KeyUsage(rows, [self.key])
 
     @cached_property
     def few_unknown_keys(self) -> DataFrame | None:
@@ -111,8 +140,7 @@ class Dimension:
         known = self.table.select(self.key)
         if broadcast_limit(known.sparkSession) < 0 or fits_broadcast(known):
             return None
-        used = self.referring_rows.select(self.key).distinct()
-        unknown = store(used.join(known, self.key, "left_anti"))
+        unknown = store(self.usage.values(self.key).join(known, self.key, "left_anti"))
         return unknown if fits_broadcast(unknown) else None
 
     def attributes(self, wanted: Collection[str]) -> list[str]:
@@ -124,7 +152,8 @@ class Dimension:
         members = self.table.select(self.key, *columns)
         if fits_broadcast(members):
             return rows.join(F.broadcast(members), self.key, how)
-        return salted_join(rows, members, self.key, how, self.hot_shares, self.spread_by)
+        hot_shares = self.usage.hot_shares(self.key)
+        return salted_join(rows, members, self.key, how, hot_shares, self.spread_by)
 
     def keep_known(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table has."""

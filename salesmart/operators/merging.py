@@ -64,13 +64,12 @@ def order_deltas(changes: DataFrame) -> DataFrame:
     )
 
 
-def restatements(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per changed key: the `action`, and every other column as `old_` and `new_`."""
-    measures = [name for name in changes.columns if name not in (*key, "sign")]
-    action = F.when(F.sum("sign") == 0, "update").when(F.sum("sign") > 0, "insert")
-    sides = [
-        F.max(F.when(F.col("sign") == sign, F.col(name))).alias(f"{side}_{name}")
-        for sign, side in ((WITHDRAWN, "old"), (ADDED, "new"))
-        for name in measures
-    ]
-    return changes.groupBy(*key).agg(action.otherwise("delete").alias("action"), *sides)
+def restatements(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key that differs: the `action`, and every other column as `old_` and `new_`."""
+    measures = [name for name in new.columns if name not in key]
+    sides = {"old": old, "new": new}
+    both = stack(table.select(*key, F.struct(*measures).alias(side)) for side, table in sides.items())
+    changed = both.groupBy(*key).agg(*(F.max(s).alias(s) for s in sides)).where("NOT old <=> new")
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    values = (F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in measures)
+    return changed.select(*key, action.alias("action"), *values)

@@ -1,8 +1,8 @@
 """Positions, ranks and running totals over tables too large to sort in one task.
 
 A window without partition keys moves every row to a single task, and a window partitioned by
-year or state is little better. Here the sorted table is cut into slices of similar size. Windows
-run inside each slice, and a summary with one row per slice supplies what came before it.
+year or state is little better. Here the table is cut into sorted slices of similar size and shuffled
+once. Windows run inside each slice, and its first and last rows tell the others what it holds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import ColumnOrName, column, or_zero
-from salesmart.session import materialize
+from salesmart.operators.slices import slice_number
+from salesmart.session import materialize, shuffle_partitions
 
 # What the other slices of its group add to each figure of a row, in terms of `_slice_offsets`.
 FROM_OTHER_SLICES = {
@@ -35,7 +36,7 @@ def standings(
 ) -> DataFrame:
     """Order each group by descending `score`, then ascending `tie_break`, and add figures.
 
-    The score must not be null. `figures` maps each new column to one of:
+    The score must be a number and not null. `figures` maps each new column to one of:
 
     - `position`: the row's place, from 1.
     - `dense_rank`: the place of its score among the distinct scores.
@@ -45,13 +46,13 @@ def standings(
 
     Slices are cut on the tie-break too, so even a score that most rows share is spread out.
     """
-    scored = table.withColumn("_score", column(score))
-    ranges = scored.repartitionByRange(*within, F.desc("_score"), *tie_break)
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    slice_key = F.struct(*within, F.spark_partition_id().alias("_number"))
-    sliced = materialize(ranges.withColumn("_slice", slice_key))
+    scored = materialize(table.withColumn("_score", column(score)))
+    slices = shuffle_partitions(table.sparkSession)
+    order = (*map(F.col, within), -F.col("_score"), *map(column, tie_break))
+    sort_key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(order)))
+    numbered = scored.withColumn("_slice", slice_number(scored, sort_key, slices))
 
-    whole = Window.partitionBy("_slice")
+    whole = Window.partitionBy("_slice", *within)
     by_score = whole.orderBy(F.desc("_score"))
     by_position = whole.orderBy(F.desc("_score"), *tie_break)
     in_slice = {
@@ -62,37 +63,40 @@ def standings(
         "group_rows": F.count("*").over(whole),
         "group_total": F.sum("_score").over(whole),
     }
-    local = {name: in_slice[figure] for name, figure in figures.items()}
-    result = list(dict.fromkeys([*table.columns, *figures]))
-    if sliced.rdd.getNumPartitions() == 1:
-        # Spark found the table small enough for one slice, so there is nothing to add.
-        return sliced.coalesce(1).withColumns(local).select(*result)
-
-    placed = sliced.withColumns(local).join(_slice_offsets(sliced, within), "_slice")
-    shifted = {name: F.col(name) + F.expr(FROM_OTHER_SLICES[f]) for name, f in figures.items()}
-    return placed.withColumns(shifted).select(*result)
+    # Scores are only added up if that is asked for, since their sum may overflow.
+    if not {"cumulative", "group_total"} & set(figures.values()):
+        in_slice |= {"cumulative": F.lit(0), "group_total": F.lit(0)}
+    local = {f"_{figure}": value for figure, value in in_slice.items()}
+    sliced = materialize(numbered.repartitionById(slices, "_slice").withColumns(local))
+
+    # Only groups that cross a bound need offsets, and a slice has at most two of those.
+    offsets = F.broadcast(_slice_offsets(sliced, within).where("_other_rows > 0"))
+    place = F.struct("_slice", *within)
+    placed = sliced.withColumn("_place", place).join(offsets, "_place", "left")
+    shifted = {
+        name: F.col(f"_{figure}") + or_zero(F.expr(FROM_OTHER_SLICES[figure]))
+        for name, figure in figures.items()
+    }
+    return placed.withColumns(shifted).select(*dict.fromkeys([*table.columns, *figures]))
 
 
 def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per slice, what the other slices of its group add to the figures of its rows."""
-    scores = sliced.groupBy("_slice", "_score").agg(
-        F.count("*").alias("rows"), F.sum("_score").alias("total")
-    )
-    slices = scores.groupBy("_slice").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("total").alias("total"),
-        F.count("*").alias("scores"),
+    """Per slice and group, what the group's other slices add to the figures of its rows."""
+    ends = sliced.where("_position IN (1, _group_rows)")
+    slices = ends.groupBy("_slice", *within).agg(
+        F.max("_group_rows").alias("rows"),
+        F.max("_group_total").alias("total"),
+        F.max("_dense_rank").alias("scores"),
         F.max("_score").alias("highest"),
         F.min("_score").alias("_lowest"),
-        F.max_by("rows", "_score").alias("leading_rows"),
+        F.min("_at_or_above").alias("leading_rows"),
     )
 
-    group_keys = [F.col("_slice")[name] for name in within]
-    number = F.col("_slice._number")
-    group = Window.partitionBy(*group_keys)
+    number = F.col("_slice")
+    group = Window.partitionBy(*within)
     in_order = group.orderBy(number)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    same_start_onwards = Window.partitionBy(*group_keys, "highest").orderBy(number.desc())
+    same_start_onwards = Window.partitionBy(*within, "highest").orderBy(number.desc())
     linked = slices.withColumns(
         {
             "tie_goes_on": F.col("_lowest").eqNullSafe(F.lead("highest").over(in_order)),
@@ -102,7 +106,7 @@ def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
     finished_scores = F.col("scores") - F.col("tie_goes_on").cast("long")
     ties_after = F.when(F.col("tie_goes_on"), F.lead("tied_onwards").over(in_order))
     return linked.select(
-        "_slice",
+        F.struct("_slice", *within).alias("_place"),
         "_lowest",
         or_zero(F.sum("rows").over(before)).alias("_rows_before"),
         or_zero(F.sum("total").over(before)).alias("_total_before"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_parts
 from salesmart.operators.cleaning import dedup_by_key
-from salesmart.operators.joins import Dimension, audited_lookup, fits_broadcast, star_join
+from salesmart.operators.joins import Dimension, audited_lookup, star_join
 from salesmart.schemas import AMOUNT
 
-NEWEST_ENTRIES = 64
-
 
 def with_line_sales(rows: DataFrame) -> DataFrame:
     """Add `line_sales`: quantity times the price paid, without discount or tax."""
@@ -29,7 +27,13 @@ def with_line_profit(orders: DataFrame) -> DataFrame:
 
 def with_date_parts(orders: DataFrame) -> DataFrame:
     """Add the year, quarter, month and day of `order_date`."""
-    return orders.withColumns(date_parts("order_date"))
+    day_of_month = date_parts("order_date")["day_of_month"]
+    return orders.withColumns(date_parts(month_column(orders)) | {"day_of_month": day_of_month})
+
+
+def month_column(orders: DataFrame) -> str:
+    """The column to take years and months from. A filter on `month_start` skips stored months."""
+    return "month_start" if "month_start" in orders.columns else "order_date"
 
 
 def first_entries(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -45,9 +49,6 @@ def matched_orders(
     Ids that are only checked are reduced to one count beforehand, so that they need not go through
     the shuffle. The count is applied afterwards: a first entry with an unknown id still wins.
     """
-    if fits_broadcast(entries):
-        # So small a table is scanned by a task or two, and is better joined after the shuffle.
-        return star_join(first_entries(entries), dimensions, attributes)
     described = [dimension for dimension in dimensions if dimension.attributes(attributes)]
     checked = audited_lookup(entries, [d for d in dimensions if d not in described])
     matched = first_entries(checked).where("unmatched_ids = 0").drop("unmatched_ids")
@@ -57,23 +58,3 @@ def matched_orders(
 def latest_date(table: DataFrame) -> date | None:
     """The latest `order_date` in a table; None if it is empty."""
     return table.agg(F.max("order_date")).collect()[0][0]
-
-
-def latest_order_date(
-    entries: DataFrame, to_orders: Callable[[DataFrame], DataFrame]
-) -> date | None:
-    """The latest date in `to_orders(entries)`, usually without shuffling the entries.
-
-    `to_orders` must decide each order from that order's entries alone. It is first applied only
-    to the orders behind the newest entries. If one of them survives with a date that no other
-    entry exceeds, that date is the answer. Otherwise all entries are processed.
-    """
-    by_date = entries.select("order_id", "order_date").orderBy(F.desc("order_date"))
-    newest = by_date.limit(NEWEST_ENTRIES).collect()
-    if not newest:
-        return None
-    recent = entries.where(F.col("order_id").isin([row.order_id for row in newest]))
-    found = latest_date(to_orders(recent))
-    if found is not None and found >= newest[-1].order_date:
-        return found
-    return latest_date(to_orders(entries))

@@ -12,6 +12,7 @@ from salesmart.functions.dates import in_years, month_and_day, month_start, shif
 from salesmart.functions.measures import sales_in_year, year_column
 from salesmart.operators.calendars import Calendar, fill_calendar
 from salesmart.operators.frames import each_of, each_row
+from salesmart.operators.orders import month_column
 
 # The lengths, in days, that the "last N days" selector offers.
 WINDOW_CHOICES = (7, 14, 30, 90, 180, 360)
@@ -20,7 +21,7 @@ GRAINS = ("month", "quarter", "year")
 
 def filter_years(table: DataFrame, years: Iterable[int]) -> DataFrame:
     """The rows whose `order_date` lies in one of `years`."""
-    return table.where(in_years("order_date", years))
+    return table.where(in_years(month_column(table), years))
 
 
 def same_window(table: DataFrame, cutoff: Column) -> DataFrame:
@@ -39,7 +40,8 @@ def last_n_days(
 ) -> DataFrame:
     """Each order once for every window of `days`, ending on `anchor`, that it falls in."""
     age = F.datediff(anchor, "order_date")
-    recent = orders.where(age.between(0, max(lengths) - 1))
+    in_last_months = F.col(month_column(orders)) >= month_start(F.date_sub(anchor, max(lengths)))
+    recent = orders.where(in_last_months & age.between(0, max(lengths) - 1))
     windows = recent.withColumn("days", each_of(lengths)).where(age < F.col("days"))
     return windows.withColumn("window_start", F.date_sub(anchor, F.col("days").cast("int") - 1))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import or_zero
 from salesmart.operators.calendars import Calendar, date_spine
 from salesmart.operators.frames import each_of, each_row
+from salesmart.session import materialize, shuffle_partitions
 
 # 2^13 registers: 8 KB per sketch and a standard error of about 1.2%.
 SKETCH_LOG_SIZE = 13
@@ -19,6 +20,8 @@ SKETCH_LOG_SIZE = 13
 TRACKED_PER_REPORTED = 10
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+# A double keeps every digit of an amount below this.
+EXACT_AS_DOUBLE = 10**11
 
 
 def frequent_values(
@@ -27,13 +30,24 @@ def frequent_values(
     """The values of a column that hold about `min_share` of its non-null rows, or more.
 
     Gives `within`, the value, its `estimated_rows` and the group's exact `all_rows`. Each task
-    keeps one frequent-items sketch per group, and only the sketches are shuffled.
+    keeps one frequent-items sketch per group. Only the sketches are shuffled, and they are merged
+    in two levels, so that no task receives one from every other.
     """
     reported = math.ceil(1 / min_share)
-    tracked = reported * TRACKED_PER_REPORTED
-    top = F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(tracked))
-    groups = rows.where(F.col(name).isNotNull()).groupBy(*within)
-    counted = groups.agg(top.alias("top"), F.count("*").alias("all_rows"))
+    tracked = F.lit(reported * TRACKED_PER_REPORTED)
+    merger = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows.sparkSession))
+    sketches = (
+        rows.where(F.col(name).isNotNull())
+        .select(*within, name, merger.alias("_merger"))
+        .groupBy(*within, "_merger")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"),
+            F.count("*").alias("all_rows"),
+        )
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
+    counted = sketches.groupBy(*within).agg(top.alias("top"), F.sum("all_rows").alias("all_rows"))
     values = counted.select(*within, F.inline("top").alias(name, "estimated_rows"), "all_rows")
     return values.where(F.col("estimated_rows") >= F.col("all_rows") * min_share)
 
@@ -43,7 +57,8 @@ def order_value_quantiles(
 ) -> DataFrame:
     """Per group and percentile, the value of an order of very nearly that rank.
 
-    The sketch holds doubles, which keep every digit of an order under 100 billion dollars.
+    The sketch holds doubles. An estimate too large for those to be exact is looked up again among
+    the orders, so that it is always a real order's value.
     """
     fractions = [percentile / 100 for percentile in percentiles]
     summary = orders.groupBy(*keys).agg(
@@ -54,8 +69,21 @@ def order_value_quantiles(
         {"percentile": F.lit(percentile).cast("long"), "order_value": F.col("values")[index]}
         for index, percentile in enumerate(percentiles)
     )
-    listed = summary.select(*keys, "orders", quantiles)
-    return listed.select(*keys, "percentile", "orders", "order_value")
+    listed = materialize(summary.select(*keys, "orders", quantiles))
+    exact = _with_exact_values(listed, orders, keys)
+    return exact.select(*keys, "percentile", "orders", "order_value")
+
+
+def _with_exact_values(estimates: DataFrame, orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def blurred(amount: str) -> Column:
+        return F.struct(*keys, F.col(amount).cast("double").alias("amount")).alias("_blurred")
+
+    if estimates.where(F.abs("order_value") >= EXACT_AS_DOUBLE).isEmpty():
+        return estimates
+    huge = orders.where(F.abs("line_sales") >= EXACT_AS_DOUBLE)
+    real = huge.groupBy(blurred("line_sales")).agg(F.min("line_sales").alias("_real"))
+    matched = estimates.select("*", blurred("order_value")).join(real, "_blurred", "left")
+    return matched.withColumn("order_value", F.coalesce("_real", "order_value"))
 
 
 def customer_sketches(orders: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -53,6 +53,7 @@ from salesmart.plans.audits.sheets import (
 from salesmart.plans.budgeting.planning import budget_rebalance, budget_rebuild, seasonality_gap
 from salesmart.plans.budgeting.tracking import (
     budget_daily,
+    budget_for_selected_dates,
     budget_monthly,
     budget_sheet_split,
     budget_status,
@@ -69,6 +70,7 @@ from salesmart.plans.estimates.sketched import (
     approx_order_value_quantiles,
     approx_rolling_active_customers,
 )
+from salesmart.plans.intake.combined import combined_sales_load
 from salesmart.plans.intake.consolidation import workbook_consolidation
 from salesmart.plans.intake.extracts import csv_extract_load
 from salesmart.plans.intake.merges import fact_incremental_merge, monthly_summary_refresh
@@ -80,6 +82,7 @@ from salesmart.plans.intake.workbook_reading import (
     workbook_schema_check,
 )
 from salesmart.plans.modelling.publishing import bi_model_refresh, star_csv_export
+from salesmart.plans.modelling.stored import product_change_restatement, stored_model_answers
 from salesmart.plans.modelling.tables import (
     date_dimension,
     enriched_sales,
@@ -112,7 +115,8 @@ from salesmart.plans.reporting.dashboards import (
     drill_through_profiles,
     kpi_card_labels,
 )
-from salesmart.plans.reporting.run import sales_report_run
+from salesmart.plans.reporting.drill_through import member_drill_through
+from salesmart.plans.reporting.run import sales_report_run, sliced_report_run
 
 __all__ = [
     "answers_budget",
@@ -129,6 +133,7 @@ __all__ = [
     "approx_rolling_active_customers",
     "bi_model_refresh",
     "budget_daily",
+    "budget_for_selected_dates",
     "budget_location_audit",
     "budget_monthly",
     "budget_rebalance",
@@ -139,6 +144,7 @@ __all__ = [
     "bundle_candidates",
     "coaching_shortlist",
     "column_profile",
+    "combined_sales_load",
     "csv_extract_load",
     "customer_name_collisions",
     "customer_sales_histogram",
@@ -174,6 +180,7 @@ __all__ = [
     "location_spike_days",
     "location_summary",
     "management_answers",
+    "member_drill_through",
     "metro_growth_targets",
     "model_reconciliation",
     "monthly_sales_by_year",
@@ -182,6 +189,7 @@ __all__ = [
     "moving_avg_3_months_daily",
     "orders_with_lookups",
     "prior_year_sales",
+    "product_change_restatement",
     "product_dimension",
     "product_master_upsert",
     "product_pareto_with_ties",
@@ -195,7 +203,9 @@ __all__ = [
     "sales_report_run",
     "seasonality_gap",
     "sliced_kpis",
+    "sliced_report_run",
     "star_csv_export",
+    "stored_model_answers",
     "to_date_sales",
     "top_customer_share",
     "workbook_cells",

@@ -1,4 +1,7 @@
-SELECT 'Sales trend | ' || if(count(DISTINCT year) = 1, max(year)::VARCHAR, 'All years') AS title,
+SELECT 'Sales trend | ' || (
+           SELECT if(count(DISTINCT year(day)) = 1, max(year(day))::VARCHAR, 'All years')
+           FROM clean_calendar
+       ) AS title,
        coalesce(sum(line_sales), 0) AS sales, coalesce(sum(total_cost), 0) AS cost,
        sales - cost AS profit, profit / nullif(sales, 0) AS margin,
        count(DISTINCT order_id) AS orders, coalesce(sum(quantity), 0)::BIGINT AS quantity,

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import money_ratio, per_thousand, selected_value, total
+from salesmart.functions.arithmetic import money_ratio, per_thousand, selected_value
 from salesmart.functions.labels import trend_title
-from salesmart.functions.measures import HEADLINE, aggregate, finish, ingredients
 from salesmart.model import lenient_model, strict_model
-from salesmart.operators.aggregates import kpis, kpis_at_levels, sales_by
-from salesmart.operators.budget import MONTH_NUMBERS, monthly_amount
+from salesmart.operators.aggregates import kpis, kpis_at_levels, sums_of
+from salesmart.operators.calendars import Calendar
 from salesmart.operators.frames import each_of, one_row, stack
-from salesmart.operators.periods import WINDOW_CHOICES, filter_years, last_n_days
-from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers, Where, narrowed
+from salesmart.operators.periods import WINDOW_CHOICES, comparable_months, filter_years, last_n_days
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers, Where
+from salesmart.years import DEFAULT_YEARS, ReportYears
 
 YEAR_BY_STATE = {
     "year_state": ["year", "state_code"],
@@ -57,11 +58,13 @@ SUMMER_REVIEW = Slicers(
 
 
 def headline_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
-    """The ten headline measures of any selection in one row, under a title that names its year."""
-    sales = SlicedModel(strict_model(spark, data_dir), slicers).sales(product=["unit_cost"])
-    title = trend_title(selected_value("year", F.lit(None))).alias("title")
-    totals = sales.agg(title, *map(aggregate, ingredients(HEADLINE)))
-    return totals.select("title", *map(finish, HEADLINE))
+    """The ten headline measures of any selection in one row, under a title that names its year.
+
+    The title goes by the selected days of the calendar, whether or not they have sales.
+    """
+    model = SlicedModel(strict_model(spark, data_dir), slicers)
+    title = model.dates().agg(trend_title(selected_value("year", F.lit(None)))).scalar()
+    return kpis(model.sales(product=["unit_cost"])).select(title.alias("title"), "*")
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,51 +89,58 @@ def last_n_days_kpis(
     return kpis(windows, ["days", "state_code", "window_start"], measures)
 
 
-def sliced_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = SUMMER_REVIEW) -> DataFrame:
+def sliced_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    slicers: Slicers = SUMMER_REVIEW,
+    years: ReportYears = DEFAULT_YEARS,
+) -> DataFrame:
     """Sales, budget and time measures per selected state and month; by default the summer review.
 
     Prior-year and year-to-date sales look past the selected dates but keep the other selections.
-    Budget and population follow the selected locations only. The result has a `year` column
-    unless exactly one year is selected.
+    Budget and population follow the selected locations only. The year in progress ends with the
+    last order: its last month has a prorated budget and is compared with the same days a year
+    before. The result has a `year` column unless exactly one year is selected.
     """
-    model = SlicedModel(strict_model(spark, data_dir), slicers)
-    years = sorted(set(model.calendar.years if slicers.years is None else slicers.years))
-    months = _state_months(model, {*years, *(year - 1 for year in years)})
-
-    same_month = Window.partitionBy("state_code", "month_number").orderBy("year")
-    year_so_far = Window.partitionBy("state_code", "year").orderBy("month_number")
-    months = months.withColumns(
-        {"py_sales": F.lag("sales").over(same_month), "ytd_sales": F.sum("sales").over(year_so_far)}
+    model = SlicedModel(strict_model(spark, data_dir, years), slicers)
+    chosen = set(model.calendar.years if slicers.years is None else slicers.years)
+    calendar = model.calendar_of(chosen)
+    year_before = calendar.start.replace(year=calendar.start.year - 1)
+    months = _state_months(model, replace(calendar, start=year_before))
+
+    same_month, year_so_far = (
+        Window.partitionBy("state_code", part("month_start")).orderBy("month_start")
+        for part in (F.month, F.year)
     )
-    selected = narrowed(months.where(F.col("year").isin(years)), slicers.condition("date"))
-    return selected.join(F.broadcast(model.budget.allocations()), "month_number", "left").select(
+    time_measures = {
+        "py_sales": F.lag("comparable").over(same_month),
+        "ytd_sales": F.sum("sales").over(year_so_far),
+    }
+    # The weights have one row for each selected month.
+    weights = F.broadcast(model.budget.weights(calendar))
+    selected = months.withColumns(time_measures).join(weights, "month_start")
+    return selected.select(
         "state_code",
-        *([] if slicers.years is not None and len(years) == 1 else ["year"]),
+        *([] if slicers.years is not None and len(chosen) == 1 else ["year"]),
         "month_number",
         "sales",
         money_ratio("sales", F.sum("sales").over(Window.partitionBy())).alias("share"),
-        "py_sales",
-        "ytd_sales",
-        monthly_amount().alias("budget"),
+        *time_measures,
+        (F.col("annual_budget") * F.col("weight")).alias("budget"),
         per_thousand("sales", "population").alias("sales_per_1k"),
     )
 
 
-def _state_months(model: SlicedModel, years: Collection[int]) -> DataFrame:
-    """Every month of `years` for every selected state, with its sales, population and budget."""
+def _state_months(model: SlicedModel, calendar: Calendar) -> DataFrame:
+    """Every month of a calendar for every selected state, with its sales, population and budget."""
     places = model.master("location").join(model.budget.per_location(), "location_id", "left")
     states = [places.select("state_code", "population", "annual_budget")]
     if isinstance(model.slicers.states, Collection):
         named = each_of(model.slicers.states).alias("state_code")
         states.append(one_row(places.sparkSession).select(named))
     sizes = [F.sum(name).alias(name) for name in ("population", "annual_budget")]
-    grid = (
-        stack(states)
-        .groupBy("state_code")
-        .agg(*sizes)
-        .withColumn("year", each_of(years))
-        .withColumn("month_number", each_of(MONTH_NUMBERS))
-    )
-    keys = ["state_code", "year", "month_number"]
-    sold = sales_by(filter_years(model.sales_of_all_dates(location=["state_code"]), years), *keys)
-    return stack([sold, grid]).groupBy(*keys).agg(total("sales").alias("sales"), *sizes)
+    grid = stack(states).groupBy("state_code").agg(*sizes)
+    sales = filter_years(model.sales_of_all_dates(location=["state_code"]), calendar.years)
+    sold = comparable_months(sales, ["state_code"], calendar)
+    cells = stack([sold, grid.withColumn("month_start", calendar.each("month"))])
+    return cells.groupBy("state_code", "month_start").agg(*sums_of(["sales", "comparable"]), *sizes)

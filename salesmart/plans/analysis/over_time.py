@@ -12,6 +12,7 @@ from salesmart.operators import periods, trends
 from salesmart.operators.aggregates import sales_by
 from salesmart.operators.joins import attach_attributes, pool_unknown
 from salesmart.session import materialize
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
 
@@ -58,11 +59,18 @@ def like_for_like_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_year_sales(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
-    """Each product's months, quarters and years against the same days a year earlier."""
-    model = lenient_model(spark, data_dir, years)
-    months = periods.comparable_months(model.orders, ["product_id"], model.calendar)
+    """Each product's selected months, quarters and years against the same days a year earlier."""
+    model = SlicedModel(lenient_model(spark, data_dir, years), slicers)
+    months = periods.comparable_months(model.orders_of_all_dates, ["product_id"], model.calendar)
+    counts_in = {"sales": F.col("month_start"), "comparable": F.add_months("month_start", 12)}
+    months = months.withColumns(
+        {name: F.when(slicers.selects(month), F.col(name)) for name, month in counts_in.items()}
+    )
     months = pool_unknown(months, model.dimension("product").spread("month_start"))
     return periods.with_yoy_change(periods.against_prior_year(months, ["product_id"]))
 

@@ -14,7 +14,8 @@ from salesmart.operators import quality
 from salesmart.operators.aggregates import member_totals, sales_by
 from salesmart.operators.budget import Budget
 from salesmart.operators.frames import side_by_side, stack
-from salesmart.session import materialize, on_all_cores
+from salesmart.session import materialize, on_all_cores, output_folder
+from salesmart.sources.exports import write_parquet
 from salesmart.sources.sheets import read_sheets
 
 logger = logging.getLogger(__name__)
@@ -22,10 +23,10 @@ logger = logging.getLogger(__name__)
 NEW_YEARS_EVE = 1231
 
 
-def load_findings(model: SalesModel) -> DataFrame:
-    """The one row of `quality_log` for a model that is already at hand."""
+def load_findings(raw_rows: DataFrame, model: SalesModel) -> DataFrame:
+    """The one row of `quality_log` for the order rows and the model made of them."""
     return side_by_side(
-        model.rows.agg(F.count("*").alias("raw_rows")),
+        raw_rows.agg(F.count("*").alias("raw_rows")),
         model.orders.agg(
             F.count("*").alias("clean_rows"),
             F.min("order_date").alias("first_date"),
@@ -49,7 +50,8 @@ def load_findings(model: SalesModel) -> DataFrame:
 
 def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on a load: rows lost, dates covered, repeated names, geography and budget ids."""
-    return load_findings(strict_model(spark, data_dir))
+    model = strict_model(spark, data_dir)
+    return load_findings(model.rows, model)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +78,17 @@ def redundant_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_integrity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per dimension, the orders with a missing or unknown id and the members that never sold.
 
-    Master rows with a missing or repeated id are reported as a warning in the log.
+    Master rows with a missing or repeated id are counted in `key_breaches`, and logged.
     """
     model = lenient_model(spark, data_dir)
     used = member_totals(model.orders, ["orders", "sales"])
     findings = materialize(quality.relationship_findings(used, model.members()))
-    for breach in findings.where("broken_keys > 0").collect():
+    breaches = findings.where("broken_keys > 0").select("dimension", "broken_keys")
+    folder = output_folder(spark, output_dir, "key-integrity")
+    for breach in write_parquet(breaches, folder, "key_breaches").collect():
         logger.warning(
             "The %s master has %d rows with a missing or repeated id.",
             breach.dimension,

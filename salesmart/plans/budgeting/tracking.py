@@ -2,21 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import budget_title
 from salesmart.model import lenient_model, strict_model
-from salesmart.operators.aggregates import sales_by
-from salesmart.operators.budget import Budget, for_each_year, line_up, with_achievement
+from salesmart.operators.aggregates import at_levels, sales_by
+from salesmart.operators.budget import (
+    Budget,
+    for_each_year,
+    line_up,
+    summed_weight,
+    with_achievement,
+)
 from salesmart.operators.calendars import Calendar
-from salesmart.operators.frames import stack
+from salesmart.operators.frames import each_of, each_row, one_row, stack
 from salesmart.operators.periods import filter_years
 from salesmart.session import output_folder
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers
 from salesmart.sources.exports import write_tables
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
 
+@dataclass(frozen=True)
+class Dates:
+    """The days from `first` through `last` that lie in some `years` and `months`. All is optional."""
+
+    first: date = date.min
+    last: date = date.max
+    years: Collection[int] | None = None
+    months: Collection[int] | None = None
+
+    def range_in(self, calendar: Calendar) -> Calendar:
+        """The part of a calendar from `first` through `last`."""
+        return Calendar(max(calendar.start, self.first), calendar.end and min(calendar.end, self.last))
+
+    def selects_month(self, day: str) -> Column:
+        """Whether a date lies in the years and months."""
+        return Slicers(years=self.years, months=self.months).selects(day)
+
+
+# The standing budget reviews: two campaigns, and one month over the years.
+REVIEWED_DATES = {
+    "winter": Dates(date(2021, 12, 15), date(2022, 3, 10)),
+    "spring": Dates(date(2023, 3, 20), date(2023, 6, 20)),
+    "aprils": Dates(months=[4]),
+}
+
+
 def budget_sheet_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,12 +96,57 @@ def budget_vs_actual(
 
 
 def budget_status(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
-    """Whether each location met, neared or missed its budget in every year of the calendar."""
-    model = lenient_model(spark, data_dir, years)
+    """Whether each location met, neared or missed its budget in every selected year."""
+    model = SlicedModel(lenient_model(spark, data_dir, years), slicers)
     keys = ["location_id", "year"]
     grid = for_each_year(model.master("location").select("location_id"), model.calendar)
+    if slicers.years is not None:
+        grid = grid.where(F.col("year").isin(list(slicers.years)))
     actuals = sales_by(model.sales(), *keys).withColumnRenamed("sales", "actual")
     cells = grid.join(actuals, keys, "left").join(model.budget.yearly(model.calendar), keys, "left")
     return with_achievement(cells).withColumn("title", budget_title("achievement"))
+
+
+def budget_for_selected_dates(
+    spark: SparkSession,
+    data_dir: str,
+    selections: Mapping[str, Dates] = REVIEWED_DATES,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
+    """Variance, achievement and status for any named dates, with the budget prorated by day.
+
+    Each selection is cut to the calendar and has a row per location, sold in or not. Its total has
+    a null `location_id`, and also counts the orders of missing and unknown locations. Of the
+    slicers, only dates and locations reach the budget.
+    """
+    model = SlicedModel(lenient_model(spark, data_dir, years), slicers)
+    covering, weights = [], []
+    for name, dates in selections.items():
+        span, selection = dates.range_in(model.calendar), {"selection": F.lit(name)}
+        in_months = dates.selects_month("month_start")
+        covering.append({**selection, "covers": span.contains("order_date") & in_months})
+        weight = model.budget.weights(span).where(in_months).agg(summed_weight())
+        weights.append(weight.withColumns(selection))
+
+    covered = model.sales().select("*", each_row(covering)).where("covers")
+    sales = sales_by(covered, "selection", "location_id")
+    places = model.master("location").join(model.budget.per_location(), "location_id", "left")
+    every = each_of(selections).alias("selection")
+    budgets = places.select("*", every).join(F.broadcast(stack(weights)), "selection")
+    budgets = budgets.selectExpr(
+        "selection", "location_id", "annual_budget * weight AS budget", "true AS is_known"
+    )
+    cells = at_levels(
+        stack([sales, budgets, one_row(spark).select(every)]),
+        {"location": ["selection", "location_id"], "total": ["selection"]},
+        F.sum("sales").alias("actual"),
+        F.sum("budget").alias("budget"),
+        F.max("is_known").alias("is_known"),
+    )
+    return with_achievement(cells.where("is_known OR level = 'total'").drop("level", "is_known"))

@@ -21,6 +21,8 @@ RAW_BUDGET_LISTS = {
     "location_id": ("budget_name", "revenue"),
     "month_number": ("month_short", "allocation"),
 }
+# Files are numbered downwards from here, which leaves row ids room for the budget's two lists.
+MAX_FILES = 2**61 // ROW_IDS_PER_FILE
 
 
 def workbook_consolidation(
@@ -34,12 +36,22 @@ def workbook_consolidation(
 def consolidate_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     """Turn one workbook or many into the six raw sheets: a data folder for all the other jobs.
 
-    The newest valid version of each path counts. All sales rows are kept, newer files first, so
-    that a newer file's entry of an order wins. Each master id takes its first row in the newest
-    file that lists it, and each budget location and month takes its rows in the newest such file.
-    Returns the `row_count` of each stored table.
+    The newest valid version of each path counts. The rows of all its `<year> Sales` tabs are kept,
+    newer files first, so that a newer file's entry of an order wins. Each master id takes its first
+    row in the newest file that lists it, and each budget location and month takes its rows in the
+    newest such file. A newer file's arrival changes no `row_id`, so the result can feed a merge
+    again and again. Returns the `row_count` of each stored table.
     """
-    statuses, accepted = validate_workbooks(files, output_dir)
+    sheets = consolidated_sheets(*validate_workbooks(files, output_dir, all_years=True))
+    tables = {f"{name}.parquet": _as_declared(sheet, name) for name, sheet in sheets.items()}
+    return stack(
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, table in zip(sheets, write_tables(tables, output_dir).values(), strict=True)
+    )
+
+
+def consolidated_sheets(statuses: DataFrame, accepted: DataFrame) -> dict[str, DataFrame]:
+    """The six raw sheets from the results of `validate_workbooks`, with each row's `file_path`."""
     reading_order = _reading_order(statuses.where("status = 'loaded'"))
 
     def rows_of(sheet: str) -> DataFrame:
@@ -51,19 +63,17 @@ def consolidate_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
         key = [DIMENSION_KEYS[name]]
         sheets[sheet] = dedup_by_key(drop_null_rows(rows_of(sheet), key), key, "row_id")
     sheets["budget_sheet"] = _newest_budget_rows(rows_of("budget_sheet"))
-
-    tables = {f"{name}.parquet": _as_declared(sheet, name) for name, sheet in sheets.items()}
-    return stack(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, table in zip(sheets, write_tables(tables, output_dir).values(), strict=True)
-    )
+    return sheets
 
 
 def _reading_order(files: DataFrame) -> DataFrame:
-    """The `file_id` of each path's newest version, with its `position` from newest to oldest."""
-    current = dedup_by_key(files, ["file_path"], *newest_file_first())
-    recency = F.unix_micros("modified_at")
-    return store(number_rows(current, recency, F.desc("file_id")).select("file_id", "position"))
+    """The `file_id` of each path's newest version, with a `position` that is lower the newer it is.
+
+    All versions are counted, from the oldest, so that only a file's elders decide its position.
+    """
+    by_age = number_rows(files, -F.unix_micros("modified_at"), "file_id")
+    current = dedup_by_key(by_age, ["file_path"], *newest_file_first())
+    return store(current.select("file_id", (MAX_FILES - F.col("position")).alias("position")))
 
 
 def _newest_budget_rows(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import dedup_by_key
 from salesmart.operators.frames import stack
+from salesmart.operators.joins import possibly_matching
 from salesmart.schemas import ORDER_COLUMNS
 from salesmart.session import output_folder, store
 from salesmart.sources.exports import write_parquet
@@ -31,10 +32,14 @@ def load_extracts(lines: DataFrame, output_dir: str) -> DataFrame:
     or the fault that `parse_extracts` found.
     """
     records = store(parse_extracts(lines))
-    firsts = dedup_by_key(records.where(F.isnull("fault")), ["order_id"], *LINE_KEY)
+    sound = records.where(F.isnull("fault"))
+    firsts = dedup_by_key(sound, ["order_id"], *LINE_KEY)
     loaded = write_parquet(firsts.select(*LINE_KEY, *ORDER_COLUMNS), output_dir, "orders")
 
-    rest = records.join(loaded, LINE_KEY, "left_anti")
+    # Only lines of repeated orders can be duplicates, so hardly any other text is shuffled.
+    repeated = sound.groupBy("order_id").count().where("count > 1")
+    suspects, winners = (possibly_matching(side, repeated, ["order_id"]) for side in (sound, loaded))
+    rest = stack([records.where(F.isnotnull("fault")), suspects.join(winners, LINE_KEY, "left_anti")])
     rest = rest.withColumn("status", F.coalesce("fault", F.lit("duplicate"))).drop("fault")
     quarantined = write_parquet(rest, output_dir, "quarantine")
 

@@ -1,51 +1,58 @@
 """Keeping stored tables current as batches of order rows arrive.
 
-A batch is identified by its latest arrival time. A run that is repeated, or resumed after a stop,
-therefore skips what is merged, while a month that has received more rows is merged again. This
-relies on new rows having a later `loaded_at` than all that were there before.
+Rows are merged period by period, and a fingerprint of each merged period is stored. A run that is
+repeated, or resumed after a stop, skips the periods that are unchanged. One that has gained rows is
+merged again, whatever their arrival times, which does no harm to the rows it had before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start, utc_date
 from salesmart.model import strict_model
-from salesmart.operators.cleaning import drop_null_rows
+from salesmart.operators.aggregates import kpis
+from salesmart.operators.frames import no_rows
 from salesmart.operators.merging import order_deltas, restatements
-from salesmart.operators.orders import with_date_parts, with_line_sales
-from salesmart.schemas import ORDER_COLUMNS, model_schema
+from salesmart.operators.orders import first_entries, with_date_parts, with_line_sales
+from salesmart.schemas import ORDER_COLUMNS, TEXT, model_schema, schema_of
 from salesmart.session import output_folder
+from salesmart.sources.exports import write_parquet
+from salesmart.sources.folders import exists, settled_path
 from salesmart.sources.stored_tables import StoredTable
 
 # Rows that arrived before this UTC date make up the initial load.
 INITIAL_LOAD_END = date(2023, 1, 1)
+INITIAL_LOAD = "initial load"
+INITIAL_SUMMARY = "initial_summary"
 
 
-class Batch(NamedTuple):
-    """The rows that arrived in one period."""
+def changed_periods(rows: DataFrame, period: Column, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each period that is new or changed since it was merged into `folder`.
 
-    id: int
-    period: object
-    rows: DataFrame
-
-
-def arrival_batches(rows: DataFrame, period: Column) -> list[Batch]:
-    """The rows cut into batches, in order. `period` must divide `loaded_at` into ranges."""
+    `period` must divide `loaded_at` into ranges. A period counts as merged once the caller comes
+    back for the next one.
+    """
+    columns = schema_of(period=TEXT, fingerprint=TEXT)
+    ledger = StoredTable(rows.sparkSession, f"{folder}/merged_periods", columns.names, columns)
+    merged = set(map(tuple, ledger.read().collect()))
     arrived = F.unix_micros("loaded_at")
-    spans = rows.groupBy(period.alias("period"))
-    spans = spans.agg(F.min(arrived).alias("first"), F.max(arrived).alias("last"))
-    batches = []
+    spans = rows.groupBy(period.alias("period")).agg(
+        F.concat_ws("/", F.count("*"), F.bit_xor(F.xxhash64("row_id"))).alias("fingerprint"),
+        F.min(arrived).alias("first"),
+        F.max(arrived).alias("last"),
+    )
     for span in sorted(spans.collect(), key=lambda span: span.first):
-        # Unlike a test on the period, plain bounds let the scan skip other batches' files.
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in (span.first, span.last))
-        in_span = rows.where(F.col("loaded_at").between(first, last))
-        batches.append(Batch(span.last, span.period, in_span))
-    return batches
+        if (entry := (span.period, span.fingerprint)) not in merged:
+            # Unlike a test on the period, plain bounds let the scan skip other periods' files.
+            first, last = (F.timestamp_micros(F.lit(bound)) for bound in (span.first, span.last))
+            yield span.period, rows.where(F.col("loaded_at").between(first, last))
+            done = rows.sparkSession.sql("SELECT ? AS period, ? AS fingerprint", list(entry))
+            ledger.append(ledger.next_batch(), done)
 
 
 def fact_incremental_merge(
@@ -63,10 +70,9 @@ def fact_incremental_merge(
     columns = model_schema("order_id", "row_id", *ORDER_COLUMNS[1:], "line_sales")
     fact = StoredTable(spark, f"{folder}/fact_sales", ["order_id"], columns)
 
-    arrived = utc_date("loaded_at")
-    month = F.when(arrived >= F.lit(initial_load_end), month_start(arrived))
-    for batch in arrival_batches(strict_model(spark, data_dir).rows, month):
-        fact.upsert(batch.id, with_line_sales(drop_null_rows(batch.rows, ORDER_COLUMNS)), "row_id")
+    month = _period(initial_load_end, month_start(utc_date("loaded_at")).cast(TEXT))
+    for _, entries in changed_periods(strict_model(spark, data_dir).entries, month, folder):
+        fact.upsert(fact.next_batch(), with_line_sales(entries), "row_id")
     return fact.read()
 
 
@@ -79,7 +85,8 @@ def monthly_summary_refresh(
     """Store orders and sales per location and month, merge in later rows, and list what changed.
 
     The winning entry of each order is stored too: when a late row displaces it, its amounts have
-    to be taken out of the month that they were counted in.
+    to be taken out of the month that they were counted in. The changes are always those since
+    the initial load, however many runs it took to merge them.
     """
     folder = output_folder(spark, output_dir, "monthly-summary")
     counted = model_schema(
@@ -88,17 +95,32 @@ def monthly_summary_refresh(
     orders = StoredTable(spark, f"{folder}/orders", ["order_id"], counted)
     summary = monthly_summary(spark, folder)
 
-    is_later = utc_date("loaded_at") >= F.lit(initial_load_end)
-    stage = F.when(is_later, "refresh").otherwise("initial load")
-    batches = arrival_batches(strict_model(spark, data_dir).rows, stage)
-    for batch in batches:
-        orders.upsert(batch.id, drop_null_rows(batch.rows, ORDER_COLUMNS), "row_id")
-        summary.accumulate(batch.id, with_date_parts(order_deltas(orders.changes(batch.id))))
-    refresh_id = next((batch.id for batch in batches if batch.period == "refresh"), None)
-    return restatements(summary.changes(refresh_id), summary.key)
+    def pass_on_last_batch() -> None:
+        for batch_id in orders.batches()[-1:]:
+            summary.accumulate(batch_id, with_date_parts(order_deltas(orders.changes(batch_id))))
+
+    # An earlier run may have stopped between the two tables.
+    pass_on_last_batch()
+    stage = _period(initial_load_end, F.lit("refresh"))
+    for period, entries in changed_periods(strict_model(spark, data_dir).entries, stage, folder):
+        batch_id = orders.next_batch()
+        orders.upsert(batch_id, entries, "row_id")
+        pass_on_last_batch()
+        if period == INITIAL_LOAD:
+            alone = kpis(with_date_parts(first_entries(entries)), summary.key, ["orders", "sales"])
+            write_parquet(summary.read() if batch_id == 0 else alone, folder, INITIAL_SUMMARY)
+
+    path = settled_path(spark, folder, INITIAL_SUMMARY)
+    initial = spark.read.parquet(path) if exists(spark, path) else no_rows(spark, summary.schema)
+    return restatements(initial, summary.read(), summary.key)
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> StoredTable:
     """The summary that `monthly_summary_refresh` keeps in `folder`."""
     key = ["location_id", "month_start"]
     return StoredTable(spark, f"{folder}/summary", key, model_schema(*key, "orders", "sales"))
+
+
+def _period(initial_load_end: date, afterwards: Column) -> Column:
+    is_initial = utc_date("loaded_at") < F.lit(initial_load_end)
+    return F.when(is_initial, INITIAL_LOAD).otherwise(afterwards)

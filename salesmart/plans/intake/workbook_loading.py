@@ -13,7 +13,7 @@ from salesmart.operators.cleaning import dedup_by_key, drop_null_rows, select_re
 from salesmart.operators.dimensions import BUILDERS
 from salesmart.operators.frames import stack
 from salesmart.operators.orders import first_entries, with_line_profit
-from salesmart.schemas import AMOUNT, DIMENSION_KEYS, ORDER_COLUMNS, SHEETS
+from salesmart.schemas import AMOUNT, DIMENSION_KEYS, FRACTIONAL_QUANTITY, ORDER_COLUMNS, SHEETS
 from salesmart.session import output_folder, store
 from salesmart.sources import workbooks
 from salesmart.sources.exports import write_parquet, write_tables
@@ -36,7 +36,7 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     many rows were read, cleaned and matched to its own masters, and their sales, cost and budget.
     """
     statuses, accepted = validate_workbooks(files, output_dir)
-    rows = select_rename(promote_headers(accepted, "order_rows"))
+    rows = select_rename(promote_headers(accepted, "order_rows", quantity=FRACTIONAL_QUANTITY))
     orders = first_entries(drop_null_rows(rows, ORDER_COLUMNS), within=["file_id"])
     tables = {"Fact_Sales": orders.select("file_id", *ORDER_COLUMNS, "line_sales")}
     for name, (sheet, build) in BUILDERS.items():
@@ -52,9 +52,11 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     return _load_report(statuses, rows, write_tables(tables, output_dir))
 
 
-def validate_workbooks(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def validate_workbooks(
+    files: DataFrame, output_dir: str, *, all_years: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Store every file's status as `Files`. Returns that, and the rows of the `loaded` files."""
-    decoded = store(read_workbooks(files, tabs_of(SHEETS)), "sheet_name")
+    decoded = store(read_workbooks(files, tabs_of(SHEETS), all_years=all_years), "sheet_name")
     status = (
         F.when(F.col("problem").isNotNull(), "unreadable")
         .when(F.col("reason").isNotNull(), "invalid")

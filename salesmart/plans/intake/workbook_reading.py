@@ -30,9 +30,10 @@ def workbook_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook's yearly sales tabs have the same columns in the same order."""
-    return workbooks.compare_tab_headers(file_summaries(_sales_tabs(spark, data_dir)))
+    summaries = file_summaries(_sales_tabs(spark, data_dir, headers_only=True))
+    return workbooks.compare_tab_headers(summaries)
 
 
-def _sales_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "workbook_files")
-    return read_workbooks(files.select("file_id", "file_bytes"), SALES_TABS)
+def _sales_tabs(spark: SparkSession, data_dir: str, *, headers_only: bool = False) -> DataFrame:
+    files = read_table(spark, data_dir, "workbook_files").select("file_id", "file_bytes")
+    return read_workbooks(files, SALES_TABS, headers_only=headers_only)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,19 @@ from salesmart.functions.measures import aggregate
 from salesmart.model import SalesModel, strict_model
 from salesmart.operators.aggregates import sums_of
 from salesmart.operators.calendars import Calendar
+from salesmart.operators.cleaning import cast_columns, count_failed_casts
 from salesmart.operators.frames import stack
 from salesmart.operators.joins import Dimension, audited_lookup
 from salesmart.operators.orders import with_line_profit
 from salesmart.operators.quality import require_unique_keys
-from salesmart.schemas import DIMENSION_KEYS
+from salesmart.schemas import DIMENSION_KEYS, SHEETS
 from salesmart.session import output_folder
 from salesmart.sources.exports import write_csv, write_parquet, write_tables
-from salesmart.sources.sheets import read_and_convert_sheets
+from salesmart.sources.sheets import read_sheets_as_stored
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
+logger = logging.getLogger(__name__)
+
 # For each table, a value whose sum would change if the export damaged it.
 CONTROL_VALUES = {
     "Fact_Sales": "line_sales",
@@ -68,15 +72,28 @@ def bi_model_refresh(
 ) -> DataFrame:
     """Replace the stored lenient model, which keeps unmatched orders and has a daily budget.
 
-    Nothing is written if a master id is missing or repeated. Returns orders, sales, cost and
+    Nothing is written if a master id is missing or repeated. Values that do not fit their declared
+    type become null; they are counted in `Failed_Casts` and logged. Returns orders, sales, cost and
     budget by month, computed from the stored tables as a reporting tool would.
     """
-    model = SalesModel(read_and_convert_sheets(spark, data_dir), strict=False, years=years)
+    stored = read_sheets_as_stored(spark, data_dir)
+    sheets = {name: cast_columns(sheet, SHEETS[name]) for name, sheet in stored.items()}
+    model = SalesModel(sheets, strict=False, years=years)
     require_unique_keys(model.members())
     folder = output_folder(spark, output_dir, "reporting-model")
+    _report_failed_casts(stored, folder)
     return _monthly_controls(write_tables(model.tables(), folder, _store_by_year), model.calendar)
 
 
+def _report_failed_casts(stored: Mapping[str, DataFrame], folder: str) -> None:
+    counts = stack(
+        count_failed_casts(sheet, SHEETS[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, sheet in stored.items()
+    )
+    for failure in write_parquet(counts, folder, "Failed_Casts").where("failed_casts > 0").collect():
+        logger.warning("%s.%s has %d values that do not fit its type.", *failure)
+
+
 def _store_by_year(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the two facts partitioned by year, so that a year's report reads only that year."""
     if name not in FACT_DATES:

@@ -106,8 +106,11 @@ SECTIONS = {
 
 
 def answer_sheet(totals: ReportTotals) -> DataFrame:
-    """One row per figure or list entry, keyed by `section`, `item` and `position`."""
-    spark = totals.model.rows.sparkSession
+    """One row per figure or list entry, keyed by `section`, `item` and `position`.
+
+    `detail` has the sales of a strong seller on a thin margin, and the population of a weak big city.
+    """
+    spark = totals.days().sparkSession
 
     def section(name: str) -> DataFrame:
         return materialize(SECTIONS[name](totals).withColumn("section", F.lit(name)))
@@ -125,4 +128,5 @@ def answer_sheet(totals: ReportTotals) -> DataFrame:
         "heading",
         *sections.ANSWER_COLUMNS,
         display.alias("display"),
+        "detail",
     )

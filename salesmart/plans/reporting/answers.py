@@ -15,6 +15,7 @@ from salesmart.plans.reporting.answer_sheet import answer_sheet
 from salesmart.plans.reporting.totals import GRAIN_KEYS, read_totals
 from salesmart.schemas import DIMENSION_KEYS
 from salesmart.session import output_folder
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers
 from salesmart.sources.exports import write_parquet
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
@@ -24,67 +25,105 @@ def management_answers(
     data_dir: str,
     output_dir: str | None = None,
     years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """Answer questions 1 to 22 and seasonality in one pass over the orders, and store the sheet."""
-    sheet = answer_sheet(read_totals(spark, data_dir, years, *GRAIN_KEYS))
+    sheet = answer_sheet(read_totals(spark, data_dir, years, slicers, *GRAIN_KEYS))
     return write_parquet(sheet, output_folder(spark, output_dir, "answers"), "management_answers")
 
 
 def answers_business(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """Questions 1 to 5: revenue, profit, margin, growth and the results of each year."""
-    return sections.business(read_totals(spark, data_dir, years, "day"))
+    return sections.business(read_totals(spark, data_dir, years, slicers, "day"))
 
 
-def answers_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers_products(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """Questions 6 to 9: best products, poor margins, demand and concentration."""
-    return sections.products(read_totals(spark, data_dir, DEFAULT_YEARS, "product"))
+    totals = read_totals(spark, data_dir, years, slicers, "product")
+    return sections.products(totals).drop("detail")
 
 
-def answers_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers_customers(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """Questions 10 to 12: the best customers and how much depends on them."""
-    return sections.customers(read_totals(spark, data_dir, DEFAULT_YEARS, "customer"))
+    return sections.customers(read_totals(spark, data_dir, years, slicers, "customer"))
 
 
 def answers_team(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """Questions 13 to 15: the best salespeople, improvers and decliners."""
-    return sections.team(read_totals(spark, data_dir, years, "salesperson"))
+    return sections.team(read_totals(spark, data_dir, years, slicers, "salesperson"))
 
 
-def answers_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers_geography(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """Questions 16 to 18: states, leading counties, weak cities and untapped big ones."""
-    return sections.geography(read_totals(spark, data_dir, DEFAULT_YEARS, "location", costs=False))
+    totals = read_totals(spark, data_dir, years, slicers, "location", costs=False)
+    return sections.geography(totals).drop("detail")
 
 
 def answers_budget(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """Questions 19 to 22: achievement overall and by location, and the months furthest off."""
-    return sections.budget(read_totals(spark, data_dir, years, "day", "location", costs=False))
+    totals = read_totals(spark, data_dir, years, slicers, "day", "location", costs=False)
+    return sections.budget(totals)
 
 
 def answers_seasonality(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """The strongest and weakest months, the quarters, and the biggest days."""
-    return sections.seasonality(read_totals(spark, data_dir, years, "day", costs=False))
+    return sections.seasonality(read_totals(spark, data_dir, years, slicers, "day", costs=False))
 
 
 def answers_strategic(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """The figures behind the business's strengths and concerns, in one row."""
-    return sections.strategic(read_totals(spark, data_dir, years, *DIMENSION_KEYS))
+    return sections.strategic(read_totals(spark, data_dir, years, slicers, *DIMENSION_KEYS))
 
 
 def location_answer_lines(
-    spark: SparkSession, data_dir: str, products: int = 10, days: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    products: int = 10,
+    days: int = 3,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """For every location, its revenue, best products and biggest days as lines ready to print."""
-    model = strict_model(spark, data_dir)
+    model = SlicedModel(strict_model(spark, data_dir), slicers)
     lines = {
         "revenue": ["location_id"],
         "top_products": ["location_id", "product_id"],

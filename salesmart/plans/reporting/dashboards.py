@@ -14,69 +14,106 @@ from salesmart.operators.statistics import HISTOGRAM_BINS, sales_histogram
 from salesmart.plans.reporting import pages
 from salesmart.plans.reporting.totals import read_totals
 from salesmart.session import materialize
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
 
 def dashboard_executive_cards(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """The executive page's eight cards, as numbers and as display text."""
-    return pages.executive_cards(read_totals(spark, data_dir, years, "day"))
+    return pages.executive_cards(read_totals(spark, data_dir, years, slicers, "day"))
 
 
-def dashboard_executive_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_executive_charts(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """The executive page's charts: months, years, top products and top counties."""
-    totals = read_totals(spark, data_dir, DEFAULT_YEARS, "day", "product", "location")
+    totals = read_totals(spark, data_dir, years, slicers, "day", "product", "location")
     return pages.executive_charts(totals)
 
 
 def dashboard_trends(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """The trend page: daily sales with moving average, running total and spikes."""
-    return pages.trends(read_totals(spark, data_dir, years, "day", costs=False))
+    return pages.trends(read_totals(spark, data_dir, years, slicers, "day", costs=False))
 
 
-def dashboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_products(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """The product page: profitability, the Pareto curve, the review list and the bottom ten."""
-    return pages.products(read_totals(spark, data_dir, DEFAULT_YEARS, "product"))
+    return pages.products(read_totals(spark, data_dir, years, slicers, "product"))
 
 
-def dashboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_customers(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """The customer page: every customer's results, share and rank."""
-    return pages.customers(read_totals(spark, data_dir, DEFAULT_YEARS, "customer"))
+    return pages.customers(read_totals(spark, data_dir, years, slicers, "customer"))
 
 
 def dashboard_team(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """The team page: every salesperson's results, rank and growth."""
-    return pages.team(read_totals(spark, data_dir, years, "salesperson"))
+    return pages.team(read_totals(spark, data_dir, years, slicers, "salesperson"))
 
 
-def dashboard_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_territory(
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
     """The territory page: cities as map points, with sales per resident."""
-    return pages.territory(read_totals(spark, data_dir, DEFAULT_YEARS, "location"))
+    return pages.territory(read_totals(spark, data_dir, years, slicers, "location"))
 
 
 def dashboard_budget(
-    spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """The budget page: sales against budget by location and by month of the complete years."""
-    return pages.budget(read_totals(spark, data_dir, years, "day", "location", costs=False))
+    totals = read_totals(spark, data_dir, years, slicers, "day", "location", costs=False)
+    return pages.budget(totals)
 
 
 def customer_sales_histogram(
-    spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS
+    spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS, slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
     """The distribution of sales per customer, in bins of equal width."""
-    customers = materialize(sales_by(strict_model(spark, data_dir).sales(), "customer_id"))
+    sales = SlicedModel(strict_model(spark, data_dir), slicers).sales()
+    customers = materialize(sales_by(sales, "customer_id"))
     return sales_histogram(customers, bins).withColumnRenamed("members", "customers")
 
 
-def drill_through_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill_through_profiles(
+    spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS
+) -> DataFrame:
     """A card for every member of the four dimensions: its results and a monthly sparkline."""
-    model = strict_model(spark, data_dir)
+    model = SlicedModel(strict_model(spark, data_dir), slicers)
     key = ["dimension", "member_id"]
     profiles = member_profiles(model.sales(product=["unit_cost"])).join(model.members(), key)
     return profiles.select(*key, "member_name", "sales", "profit", "margin", "orders", "sparkline")

@@ -59,7 +59,7 @@ def executive_cards(totals: ReportTotals) -> DataFrame:
         totals.budget_by_month().agg(
             safe_divide(total("actual"), total("budget")).alias("budget_achievement")
         ),
-        like_for_like(days).agg(
+        like_for_like(totals.days_of_any_year()).agg(
             year_growth("sales", years.current, years.last).alias("ytd_growth")
         ),
     )
@@ -107,7 +107,7 @@ def trends(totals: ReportTotals) -> DataFrame:
         running_total("order_date").alias("running_total"),
         "is_spike",
         month_sales.alias("month_sales"),
-        F.when(in_years("order_date", totals.years.complete), quarter_sales).alias("quarter_sales"),
+        F.when(in_years("order_date", totals.whole_years), quarter_sales).alias("quarter_sales"),
     )
 
 

@@ -4,26 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.arithmetic import total
-from salesmart.model import SalesModel, StoredOrdersModel
+from salesmart.model import strict_model
 from salesmart.operators.frames import stack
-from salesmart.operators.quality import require_unique_keys
+from salesmart.operators.ranking import pareto
 from salesmart.plans.audits.sheets import load_findings
+from salesmart.plans.modelling.stored import publish_model
 from salesmart.plans.reporting.answer_sheet import answer_sheet
 from salesmart.plans.reporting.pages import DATASETS
 from salesmart.plans.reporting.totals import ReportTotals
 from salesmart.schemas import SHEETS
 from salesmart.session import output_folder, run_together
+from salesmart.slicing import NO_SLICERS, SlicedModel, Slicers, Where
 from salesmart.sources.exports import write_csv, write_parquet, write_tables
-from salesmart.sources.sheets import check_schemas, read_sheets
+from salesmart.sources.sheets import check_schemas
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
-Source = TypeVar("Source")
+# The standing review of last year's peak months in three states, without cheap products, walk-in
+# trade and the house account.
+PEAK_SEASON_REVIEW = Slicers(
+    years=[2022],
+    months=[3, 4, 11, 12],
+    states=["XB", "XD", "XM"],
+    products=Where("list_price >= 50"),
+    customers=Where("customer_id != 'CU-1'"),
+    salespeople=Where("salesperson_id != 'REP-1'"),
+)
 
 
 def sales_report_run(
@@ -36,9 +46,8 @@ def sales_report_run(
 
     Returns one control row per dashboard page; see `publish_report`.
     """
-    check_schemas(spark, data_dir, SHEETS)
-    folder = output_folder(spark, output_dir, "report")
-    return publish_report(read_sheets(spark, data_dir), folder, years)
+    sheets = check_schemas(spark, data_dir, SHEETS)
+    return publish_report(sheets, output_folder(spark, output_dir, "report"), years)
 
 
 def publish_report(
@@ -46,30 +55,65 @@ def publish_report(
 ) -> DataFrame:
     """Write `model/` (CSV), `quality_log`, `management_answers` and `dashboard/` (Parquet).
 
+    All are made from the stored model, which is published first and stays for later questions.
     Each output replaces its earlier version, so a stopped run is repaired by running it again.
     Returns the members and sales of each page as read from the published datasets. All pages
     but the budget's, which covers only the complete years, must show the same sales.
     """
-    model = SalesModel(sheets, years=years)
-    spark = model.rows.sparkSession
-    check_keys = partial(require_unique_keys, model.members())
-    _, model = run_together(spark, [check_keys, partial(StoredOrdersModel, model)])
-
-    def publish(name: str, build: Callable[[Source], DataFrame], source: Source) -> DataFrame:
-        return write_parquet(build(source), output_dir, name)
-
-    def export_model() -> None:
-        write_tables(model.tables(), f"{output_dir}/model", write_csv)
-
-    def publish_results() -> list[DataFrame]:
-        totals = ReportTotals(model)
-        answers = partial(publish, "management_answers", answer_sheet, totals)
-        pages = (partial(publish, f"dashboard/{n}", page, totals) for n, page in DATASETS.items())
-        return run_together(spark, [answers, *pages])[1:]
-
-    publish_log = partial(publish, "quality_log", load_findings, model)
-    datasets, *_ = run_together(spark, [publish_results, export_model, publish_log])
-    return _page_controls(dict(zip(DATASETS, datasets, strict=True)))
+    model = publish_model(sheets, output_dir, years)
+    findings = load_findings(sheets["order_rows"], model)
+    steps = [
+        lambda: _publish_results(ReportTotals(SlicedModel(model, NO_SLICERS)), output_dir),
+        lambda: write_tables(model.tables(), f"{output_dir}/model", write_csv),
+        lambda: write_parquet(findings, output_dir, "quality_log"),
+    ]
+    published, *_ = run_together(findings.sparkSession, steps)
+    return _page_controls(published)
+
+
+def sliced_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: ReportYears = DEFAULT_YEARS,
+    slicers: Slicers = PEAK_SEASON_REVIEW,
+) -> DataFrame:
+    """Publish the answer sheet and all dashboard pages for a selection; by default the peak review.
+
+    Returns every member of every published page with its sales, share and rank, a salesperson's
+    sales in the years before the selected ones, and a location's budget for the selected dates.
+    """
+    totals = ReportTotals(SlicedModel(strict_model(spark, data_dir, years), slicers))
+    published = _publish_results(totals, output_folder(spark, output_dir, "sliced-report"))
+    earlier = totals.members("salesperson").select("salesperson_id", "py_sales")
+    budgets = published["budget"].where("dataset = 'location'").withColumnRenamed("actual", "sales")
+    pages = {
+        "executive": (published["trends"].agg(total("sales").alias("sales")), "'all'"),
+        "trends": (published["trends"], "string(order_date)"),
+        "products": (published["products"], "product_id"),
+        "customers": (published["customers"], "customer_id"),
+        "team": (published["team"].join(earlier, "salesperson_id"), "salesperson_id", "py_sales"),
+        "territory": (published["territory"], "location_id"),
+        "budget": (budgets, "label", "budget"),
+    }
+    members = stack(
+        table.selectExpr(f"'{page}' AS page", f"{member} AS member", "sales", *others)
+        for page, (table, member, *others) in pages.items()
+    )
+    ranked = pareto(members, ["member"], ["page"])
+    return ranked.select("page", "member", "sales", "share", "sales_rank", "py_sales", "budget")
+
+
+def _publish_results(totals: ReportTotals, output_dir: str) -> dict[str, DataFrame]:
+    """Write the answer sheet and the dashboard's datasets, and return the latter as written."""
+
+    def publish(name: str, build: Callable[[ReportTotals], DataFrame]) -> DataFrame:
+        return write_parquet(build(totals), output_dir, name)
+
+    answers = partial(publish, "management_answers", answer_sheet)
+    pages = (partial(publish, f"dashboard/{name}", page) for name, page in DATASETS.items())
+    _, *datasets = run_together(totals.days().sparkSession, [answers, *pages])
+    return dict(zip(DATASETS, datasets, strict=True))
 
 
 def _page_controls(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The sections of the management answer sheet, each computed from `ReportTotals`.
 
-Most sections are long tables in which an `item` is a ranked list or a single figure.
+Most sections are long tables in which an `item` is a ranked list or a single figure. Some lists
+have a second figure as `detail`.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ def _listed(item: str, ranked: DataFrame, value: str, *columns: str | Column) ->
     )
 
 
+def _detail(name: str) -> Column:
+    return F.col(name).cast("double").alias("detail")
+
+
 def _top(item: str, members: DataFrame, metric: str, key: str, k: int) -> DataFrame:
     return _listed(item, top_k(members, metric, key, k), metric, key)
 
@@ -74,11 +79,14 @@ def business(totals: ReportTotals) -> DataFrame:
         ("sales", None, total("sales")),
         ("profit", None, total("profit")),
         ("margin", None, money_ratio(total("profit"), total("sales"))),
+    )
+    growths = rows(
+        totals.days_of_any_year(),
         ("sales_growth", years.base, year_growth("sales", years.last, years.base)),
         ("orders_growth", years.base, year_growth("orders", years.last, years.base)),
     )
     to_date = rows(
-        like_for_like(days),
+        like_for_like(totals.days_of_any_year()),
         *(("ytd_growth", y, year_growth("sales", years.current, y)) for y in years.complete),
     )
     yearly = rows(
@@ -86,7 +94,7 @@ def business(totals: ReportTotals) -> DataFrame:
         ("year_sales", F.col("year"), F.col("sales")),
         ("year_orders", F.col("year"), F.col("orders")),
     )
-    return stack([overall, to_date, yearly])
+    return stack([overall, growths, to_date, yearly])
 
 
 def products(totals: ReportTotals) -> DataFrame:
@@ -94,12 +102,13 @@ def products(totals: ReportTotals) -> DataFrame:
     members, key = totals.members("product"), "product_id"
     ranked = totals.ranked("product")
     strained = ranking.high_sales_low_margin(ranked).select(key, "sales", "margin")
+    strained = number_rows(strained, "sales", key)
     lists = [
         _top("top_sales", members, "sales", key, 10),
         _top("top_profit", members, "profit", key, 10),
         _top("top_quantity", members, "quantity", key, 5),
         _listed("lowest_margin", bottom_k(members, "margin", key, 8), "margin", key),
-        _listed("high_sales_low_margin", number_rows(strained, "sales", key), "margin", key),
+        _listed("high_sales_low_margin", strained, "margin", key, _detail("sales")),
     ]
     concentration = ranked.agg(
         F.count("*").alias("product_count"),
@@ -107,7 +116,7 @@ def products(totals: ReportTotals) -> DataFrame:
         ranking.pareto_count().alias("pareto_count"),
     )
     named = _named(totals, "product", "product_name", lists)
-    return stack([named, _figures(concentration)]).select(*ANSWER_COLUMNS)
+    return stack([named, _figures(concentration)]).select(*ANSWER_COLUMNS, "detail")
 
 
 def customers(totals: ReportTotals) -> DataFrame:
@@ -141,9 +150,10 @@ def geography(totals: ReportTotals) -> DataFrame:
     """The states, the leading counties, the weakest cities and the under-served big ones."""
     members, key = totals.members("location"), "location_id"
     places = totals.described(members, "location", "population")
+    weakest = underpenetrated(places, 4)
     cities = [
         _listed("lowest_locations", tail_k(members, "sales", key, 5), "sales", key),
-        _listed("underpenetrated", underpenetrated(places, 4), "sales_per_1k", key),
+        _listed("underpenetrated", weakest, "sales_per_1k", key, _detail("population")),
     ]
     counties = top_k(totals.counties("sales"), "sales", "county", 5)
     states = distinct_values(totals.model.master("location"), "state_name").toDF("label")
@@ -151,10 +161,10 @@ def geography(totals: ReportTotals) -> DataFrame:
     parts = [
         _named(totals, "location", "city", cities),
         _listed("top_counties", counties, "sales", F.col("county").alias("label")),
-        number_rows(states, F.lit(0), "label").withColumn("item", F.lit("states")),
+        ranking.in_order(states, "label").withColumn("item", F.lit("states")),
         _figures(link),
     ]
-    return stack(parts).select(*ANSWER_COLUMNS)
+    return stack(parts).select(*ANSWER_COLUMNS, "detail")
 
 
 def budget(totals: ReportTotals) -> DataFrame:
@@ -168,8 +178,8 @@ def budget(totals: ReportTotals) -> DataFrame:
 
 
 def seasonality(totals: ReportTotals) -> DataFrame:
-    """The best and weakest months and the quarters of the complete years, and the biggest days."""
-    complete = filter_years(totals.days(), totals.years.complete)
+    """The best and weakest months and the quarters of `whole_years`, and the biggest days."""
+    complete = filter_years(totals.days(), totals.whole_years)
     months, quarters = by_period(complete, "month_number"), by_period(complete, "quarter")
     month = F.col("month_number").cast("string")
     lists = {

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import money_ratio, or_zero
+from salesmart.functions.arithmetic import money_ratio
+from salesmart.functions.dates import in_years
 from salesmart.functions.measures import aggregate, sales_in_year, year_column
-from salesmart.model import SalesModel, strict_model
+from salesmart.model import strict_model
 from salesmart.operators.aggregates import at_levels, by_period, sums_of
 from salesmart.operators.budget import line_up, with_achievement
-from salesmart.operators.calendars import Calendar
 from salesmart.operators.joins import attach_attributes
 from salesmart.operators.periods import filter_years, with_yearly_growth
 from salesmart.operators.ranking import pareto
 from salesmart.schemas import DIMENSION_KEYS
 from salesmart.session import materialize, store
+from salesmart.slicing import SlicedModel, Slicers
 from salesmart.years import ReportYears
 
 GRAIN_KEYS = {"day": "order_date", **DIMENSION_KEYS}
@@ -30,34 +32,55 @@ class ReportTotals:
 
     All grains come from a single pass over the orders and are stored, so a report reads the
     orders once however many lists and charts it has. Without `costs`, profit is left out.
+
+    Everything follows the model's slicers, except that comparisons between years look past the
+    selected years. Budget and seasonality cover `whole_years`: those selected, or the complete ones.
     """
 
     def __init__(
-        self, model: SalesModel, grains: Sequence[str] = tuple(GRAIN_KEYS), *, costs: bool = True
+        self, model: SlicedModel, grains: Sequence[str] = tuple(GRAIN_KEYS), *, costs: bool = True
     ) -> None:
         self.model = model
         self.years = model.years
         self.year_columns = tuple(map(year_column, self.years.complete))
+        selected_years = model.slicers.years
+        self.whole_years = self.years.complete if selected_years is None else selected_years
         self._costs = costs
-        sales = model.sales(product=["unit_cost"] if costs else [])
+
+        years_before = [year - 1 for year in selected_years or ()]
+        compared = {*self.whole_years, *years_before, *self.years.complete, self.years.current}
+        in_view = replace(model.slicers, years=None if selected_years is None else compared)
+        sales = model.sales_of_all_dates(product=["unit_cost"] if costs else [])
+        sales = sales.where(in_view.selects("month_start"))
         measures = VOLUME_MEASURES + (COST_MEASURES if costs else ())
+        spans = {"py_sales": years_before, "whole_year_sales": self.whole_years}
         totals = at_levels(
-            sales,
+            sales.withColumn("is_selected", model.slicers.selects("month_start")),
             {grain: [GRAIN_KEYS[grain]] for grain in grains},
-            *map(aggregate, measures),
+            *(aggregate(name, "is_selected") for name in measures),
+            *(aggregate(name).alias(f"any_year_{name}") for name in ("sales", "orders")),
             *map(sales_in_year, self.years.complete),
+            *(
+                F.sum(F.when(in_years("order_date", years), F.col("line_sales"))).alias(name)
+                for name, years in spans.items()
+            ),
         )
         self._measures = totals.columns[1 + len(grains) :]
         stored = store(totals, "level") if len(grains) > 1 else materialize(totals)
         self._grains = {grain: stored.where(F.col("level") == grain) for grain in grains}
 
     def _at(self, grain: str) -> DataFrame:
-        return self._grains[grain].select(GRAIN_KEYS[grain], *self._measures)
+        return self._grains[grain].where("orders > 0").select(GRAIN_KEYS[grain], *self._measures)
 
     def days(self) -> DataFrame:
         """One row per `order_date` with sales."""
         return self._at("day")
 
+    def days_of_any_year(self) -> DataFrame:
+        """The `sales` and `orders` of `days` without the year selection, to compare years by."""
+        columns = ("order_date", "any_year_sales AS sales", "any_year_orders AS orders")
+        return self._grains["day"].selectExpr(*columns)
+
     def members(self, dimension: str) -> DataFrame:
         """One row per member with sales, with its `growth` between the two complete years.
 
@@ -80,18 +103,16 @@ class ReportTotals:
         return locations.groupBy("county").agg(*sums_of(measures))
 
     def budget_by_location(self) -> DataFrame:
-        """Sales against budget over the complete years, for each location that has either."""
-        base, last = self.year_columns
-        sold = self._at("location").where(F.coalesce(base, last).isNotNull())
-        sales = sold.withColumn("sales", or_zero(base) + or_zero(last))
-        budgets = self.model.budget.for_span(Calendar.of_years(self.years.complete))
+        """Sales against budget over `whole_years`, for each location that has either."""
+        sales = self._at("location").selectExpr("location_id", "whole_year_sales AS sales").dropna()
+        budgets = self.model.budget.for_span(self.model.calendar_of(self.whole_years))
         lined_up = line_up(sales, budgets, ["location_id"])
         return with_achievement(lined_up.withColumn("has_sales", F.col("actual").isNotNull()))
 
     def budget_by_month(self) -> DataFrame:
-        """All sales against all budgets for every `month_start` of the complete years."""
-        sales = by_period(filter_years(self.days(), self.years.complete), "month_start")
-        budgets = self.model.budget.company_monthly(Calendar.of_years(self.years.complete))
+        """All sales against all budgets for every selected `month_start` of `whole_years`."""
+        sales = by_period(filter_years(self.days(), self.whole_years), "month_start")
+        budgets = self.model.budget.company_monthly(self.model.calendar_of(self.whole_years))
         return with_achievement(line_up(sales, budgets, ["month_start"]))
 
 
@@ -102,7 +123,13 @@ def with_costed_margin(totals: DataFrame) -> DataFrame:
 
 
 def read_totals(
-    spark: SparkSession, data_dir: str, years: ReportYears, *grains: str, costs: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    years: ReportYears,
+    slicers: Slicers,
+    *grains: str,
+    costs: bool = True,
 ) -> ReportTotals:
-    """The totals of the strict model over the raw sheets in `data_dir`."""
-    return ReportTotals(strict_model(spark, data_dir, years), grains, costs=costs)
+    """The totals of the strict model in `data_dir` under the slicers."""
+    model = SlicedModel(strict_model(spark, data_dir, years), slicers)
+    return ReportTotals(model, grains, costs=costs)

@@ -23,6 +23,7 @@ INSTANT = TimestampType()
 MONEY = DecimalType(19, 4)
 AMOUNT = DecimalType(38, 4)
 WEIGHT = DecimalType(9, 6)
+FRACTIONAL_QUANTITY = DecimalType(25, 6)
 
 
 class SchemaMismatch(ValueError):
@@ -197,5 +198,5 @@ MODEL_TYPES = {
 
 
 def model_schema(*names: str, **others: DataType) -> StructType:
-    """A schema of model columns, followed by any `others` with their types."""
-    return schema_of(**{name: MODEL_TYPES[name] for name in names}, **others)
+    """A schema of model columns, followed by any `others`, or retyped by them."""
+    return schema_of(**{name: MODEL_TYPES[name] for name in names} | others)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.arithmetic import ColumnOrName
+from salesmart.functions.dates import in_years
 from salesmart.model import SalesModel
+from salesmart.operators.budget import Budget
+from salesmart.operators.calendars import Calendar
+from salesmart.operators.joins import Dimension, KeyUsage, star_join
+from salesmart.operators.orders import month_column
 from salesmart.schemas import DIMENSION_KEYS
 
 
@@ -41,9 +47,8 @@ class Slicers:
     salespeople: Selection = None
 
     def condition(self, dimension: str) -> Column | None:
-        """The filter on one dimension, or on the `date`; None if nothing narrows it."""
+        """The filter on one dimension; None if nothing narrows it."""
         selections = {
-            "date": {"year": self.years, "month_number": self.months},
             "location": {"state_code": self.states, "county": self.counties, "city": self.cities},
             "product": {"product_id": self.products},
             "customer": {"customer_id": self.customers},
@@ -52,6 +57,11 @@ class Slicers:
         tests = [_test(name, chosen) for name, chosen in selections.items() if chosen is not None]
         return reduce(and_, tests) if tests else None
 
+    def selects(self, day: ColumnOrName) -> Column:
+        """Whether a date lies in the selected years and months."""
+        in_year = F.lit(True) if self.years is None else in_years(day, self.years)
+        return in_year if self.months is None else in_year & F.month(day).isin(list(self.months))
+
 
 NO_SLICERS = Slicers()
 
@@ -73,28 +83,67 @@ class SlicedModel(SalesModel):
     """A model whose dimensions hold only the selected members.
 
     Selections flow from a dimension to the facts that refer to it, and no further. A location
-    narrows sales, budget and population alike; a product, customer or salesperson only sales.
+    narrows sales, budget and population alike, and a date sales and budget; a product, customer
+    or salesperson only sales. The calendar's end stays that of the whole model.
     """
 
     def __init__(self, model: SalesModel, slicers: Slicers) -> None:
         super().__init__(model.sheets, strict=model.strict, years=model.years)
+        self.whole = model
         self.slicers = slicers
 
+    @cached_property
+    def orders_of_all_dates(self) -> DataFrame:
+        """`orders` without the date selection."""
+        return star_join(self.whole.orders, map(self.dimension, self.narrowed_dimensions()))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """The orders that meet every selection. Their other ids are not yet checked."""
+        orders = self.orders_of_all_dates
+        return orders.where(self.slicers.selects(month_column(orders)))
+
+    @cached_property
+    def key_usage(self) -> KeyUsage:
+        """That of the whole model."""
+        return self.whole.key_usage
+
     def _build(self, name: str) -> DataFrame:
-        return narrowed(super()._build(name), self.slicers.condition(name))
+        return narrowed(self.whole.master(name), self.slicers.condition(name))
 
     def sales_of_all_dates(self, **attributes: list[str]) -> DataFrame:
         """`sales` without the date selection, for measures that look back in time."""
-        sales = super().sales(**attributes)
-        if not self.strict:
-            for name in self.narrowed_dimensions():
-                sales = self.dimension(name).keep_known(sales)
-        return sales
+        return super().sales(**attributes)
 
     def sales(self, **attributes: list[str]) -> DataFrame:
         """The orders that count and meet every selection."""
-        return narrowed(self.sales_of_all_dates(**attributes), self.slicers.condition("date"))
+        return self.sales_of_all_dates(**attributes).where(self.slicers.selects("month_start"))
 
     def narrowed_dimensions(self) -> list[str]:
         """The dimensions on which something is selected."""
         return [name for name in DIMENSION_KEYS if self.slicers.condition(name) is not None]
+
+    def checked_dimensions(self) -> list[str]:
+        """Those of the whole model."""
+        return self.whole.checked_dimensions()
+
+    def look_up(
+        self, dimensions: Sequence[Dimension], narrowed: Sequence[Dimension], wanted: Sequence[str]
+    ) -> DataFrame:
+        """The whole model's orders, raw or stored, looked up in this model's dimensions."""
+        return self.whole.look_up(dimensions, narrowed, wanted)
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        """That of the whole model."""
+        return self.whole.calendar
+
+    def dates(self) -> DataFrame:
+        """The selected days of the date dimension."""
+        return super().dates().where(self.slicers.selects("calendar_date"))
+
+    @cached_property
+    def budget(self) -> Budget:
+        """The budget of the selected locations and dates."""
+        sheet = self.whole.budget_sheet()
+        return Budget(sheet, self.master("location"), selects_month=self.slicers.selects)

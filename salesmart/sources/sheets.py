@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.cleaning import cast_columns
 from salesmart.schemas import INPUT_TABLES, SHEETS, SchemaMismatch
 from salesmart.session import run_together
-from salesmart.sources.folders import find_paths
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,8 +18,30 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """The declared columns of an input table. Raises `SchemaMismatch` if one is missing or mistyped.
+
+    Read under the declared schema alone, a missing column would be all nulls and every order would
+    be dropped as incomplete. Extra columns and another column order do no harm.
+    """
+    table = _read_as_stored(spark, data_dir, name)
+    stored, problems = dict(table.dtypes), []
+    for field in INPUT_TABLES[name]:
+        declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
+        if found != declared:
+            problems.append(f"{name}.{field.name} should be {declared} but is {found}")
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return table.select(*INPUT_TABLES[name].names)
+
+
+def _read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder has no files yet.
+        return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 class _ParquetSheets(Mapping[str, DataFrame]):
@@ -48,34 +69,15 @@ def read_sheets(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
     return _ParquetSheets(spark, data_dir)
 
 
-def _as_stored(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
-    steps = (partial(spark.read.parquet, table_path(data_dir, name)) for name in names)
-    return dict(zip(names, run_together(spark, steps), strict=True))
-
-
-def read_and_convert_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six raw sheets converted to their declared types, whatever types they are stored in."""
-    stored = _as_stored(spark, data_dir, SHEETS)
-    return {name: cast_columns(sheet, SHEETS[name]) for name, sheet in stored.items()}
-
-
-def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """The input tables that a data folder has."""
-    return [name for name in INPUT_TABLES if find_paths(spark, data_dir, f"{name}.parquet")]
-
+def read_sheets_as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six raw sheets in whatever types they are stored, for a job that converts them."""
+    steps = (partial(_read_as_stored, spark, data_dir, name) for name in SHEETS)
+    return dict(zip(SHEETS, run_together(spark, steps), strict=True))
 
-def check_schemas(spark: SparkSession, data_dir: str, names: Collection[str]) -> None:
-    """Raise `SchemaMismatch` if a stored table lacks a declared column or has another type for it.
 
-    Read under the declared schema, a missing column would be all nulls and every order would be
-    dropped as incomplete. Extra columns and another column order do no harm.
-    """
-    problems = []
-    for name, table in _as_stored(spark, data_dir, names).items():
-        stored = dict(table.dtypes)
-        for field in INPUT_TABLES[name]:
-            declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-            if found != declared:
-                problems.append(f"{name}.{field.name} should be {declared} but is {found}")
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+def check_schemas(
+    spark: SparkSession, data_dir: str, names: Collection[str]
+) -> dict[str, DataFrame]:
+    """Open several tables at once, so that a mismatch stops a job before it writes anything."""
+    steps = (partial(read_table, spark, data_dir, name) for name in names)
+    return dict(zip(names, run_together(spark, steps), strict=True))

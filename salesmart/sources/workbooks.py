@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -30,7 +31,9 @@ DECODED = schema_of(
     is_number=ArrayType(BooleanType()),
 )
 SALES_TABS = WORKBOOK_TABS["order_rows"]
-ROW_IDS_PER_FILE = xlsx.MAX_ROWS * len(SALES_TABS)
+ANY_SALES_TAB = "(?:19|20)[0-9]{2} Sales"
+FIRST_TAB_YEAR = 1900
+ROW_IDS_PER_FILE = xlsx.MAX_ROWS * 256
 DAY_ZERO = date(1899, 12, 30)
 
 
@@ -55,13 +58,25 @@ def tabs_of(sheets: Iterable[str]) -> list[str]:
     return [tab for sheet in sheets for tab in WORKBOOK_TABS[sheet]]
 
 
-def read_workbooks(files: DataFrame, tabs: Collection[str] | None = None) -> DataFrame:
+def read_workbooks(
+    files: DataFrame,
+    tabs: Collection[str] | None = None,
+    *,
+    all_years: bool = False,
+    headers_only: bool = False,
+) -> DataFrame:
     """Decode the named tabs, or all, of each file's `file_bytes`. Its other columns are kept.
 
-    The result mixes two kinds of rows; `file_summaries` and `sheet_rows` tell them apart.
+    `all_years` adds every tab called `<year> Sales`. The result mixes two kinds of rows;
+    `file_summaries` and `sheet_rows` tell them apart. With `headers_only`, the cells are checked
+    for damage but only the summaries leave the decoder.
     """
+    names = [".*"] if tabs is None else [re.escape(tab) for tab in tabs]
+    wanted = re.compile("|".join([*names, ANY_SALES_TAB] if all_years else names), re.DOTALL)
     schema = StructType([*files.drop("file_bytes").schema, *DECODED])
-    decode = partial(xlsx.decode_files, tabs=tabs, schema=to_arrow_schema(DECODED))
+    decode = partial(
+        xlsx.decode_files, tabs=wanted, headers_only=headers_only, schema=to_arrow_schema(DECODED)
+    )
     return on_all_cores(files, "file_id").mapInArrow(decode, schema)
 
 
@@ -102,16 +117,23 @@ def typed_cell(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
-def promote_headers(decoded: DataFrame, sheet: str, required: Sequence[str] = ()) -> DataFrame:
+def promote_headers(
+    decoded: DataFrame, sheet: str, required: Sequence[str] = (), **other_types: DataType
+) -> DataFrame:
     """The rows of the tabs that feed a raw sheet, as that sheet's typed columns.
 
     Columns are found by their header in row 1; the leftmost wins, and a missing one gives nulls.
     Tabs without a header for each `required` column are skipped. `row_id` gives the reading order
     within a file, and `failed_casts` counts the row's cells that did not fit their type.
+    `other_types` takes the place of a column's declared type.
     """
-    tabs = F.lit(list(WORKBOOK_TABS[sheet]))
-    rows = sheet_rows(decoded).where(F.array_contains(tabs, F.col("sheet_name")))
-    rows = rows.where(F.col("row_no") > 1)
+    tab = F.col("sheet_name")
+    if sheet == "order_rows":
+        feeds_sheet = tab.rlike(rf"\A{ANY_SALES_TAB}\z")
+        tabs_before = F.left(tab, F.lit(4)).try_cast(WHOLE) - FIRST_TAB_YEAR
+    else:
+        feeds_sheet, tabs_before = tab.isin(*WORKBOOK_TABS[sheet]), F.lit(0)
+    rows = sheet_rows(decoded).where(feeds_sheet & (F.col("row_no") > 1))
     for name in required:
         rows = rows.where(F.array_contains("headers", HEADERS[sheet][name]))
 
@@ -119,10 +141,9 @@ def promote_headers(decoded: DataFrame, sheet: str, required: Sequence[str] = ()
         name: F.get("cells", F.array_position("headers", header).cast("int") - 1)
         for name, header in HEADERS[sheet].items()
     }
-    kinds = {name: SHEETS[sheet][name].dataType for name in texts}
+    kinds = {name: SHEETS[sheet][name].dataType for name in texts} | other_types
     values = {name: typed_cell(F.col(name), kind) for name, kind in kinds.items() if kind != TEXT}
     failures = [(F.col(n).isNotNull() & value.isNull()).cast("long") for n, value in values.items()]
-    tabs_before = F.array_position(tabs, F.col("sheet_name")) - 1
     extras = {
         "row_id": tabs_before * xlsx.MAX_ROWS + F.col("row_no"),
         "failed_casts": sum(failures, F.lit(0).cast("long")),
@@ -145,9 +166,20 @@ def rejection(sheets: Iterable[str]) -> Column:
                 .when(lacking != "", F.concat(F.lit(f"'{tab}' lacks "), lacking))
                 .when(differs, f"'{tab}' has other columns than '{first_tab}'")
             )
+        if sheet == "order_rows":
+            faults.append(_faults_of_other_years(expected))
     return F.coalesce("problem", F.nullif(F.concat_ws("; ", *faults), F.lit("")))
 
 
+def _faults_of_other_years(expected: Column) -> Column:
+    def is_faulty(tab: Column, headers: Column) -> Column:
+        is_other_year = tab.rlike(rf"\A{ANY_SALES_TAB}\z") & ~tab.isin(*SALES_TABS)
+        return is_other_year & (F.size(F.array_except(expected, headers)) > 0)
+
+    faulty = F.map_keys(F.map_filter("tab_headers", is_faulty))
+    return F.transform(faulty, lambda tab: F.format_string("'%s' lacks sales headers", tab))
+
+
 def compare_tab_headers(summaries: DataFrame, tabs: Sequence[str] = SALES_TABS) -> DataFrame:
     """Per file and tab, a `verdict` on its headers against the first of `tabs` that is present."""
     baseline = F.coalesce(*map(_headers_of, tabs))

@@ -1,7 +1,7 @@
 """The stored values of xlsx files, as Arrow batches. Styles and formulas are ignored.
 
-This is the only code that runs in Python on the executors. It imports nothing from the rest of
-the package, so that it can travel with the task.
+This is the only sales code that runs in Python on the executors. It imports nothing from the rest
+of the package, so that it can travel with the task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice, product
 from string import ascii_uppercase
 from xml.etree import ElementTree
@@ -38,14 +38,14 @@ DAMAGE = (
 
 
 def decode_files(
-    batches: Iterable[pa.RecordBatch], tabs: Collection[str] | None, schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], tabs: re.Pattern[str], headers_only: bool, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Replace `file_bytes` by the columns of `schema`. A damaged file gives only its `problem`."""
     columns = _column_indexes()
     for files in batches:
         details = files.drop_columns(["file_bytes"])
         for index, content in enumerate(files["file_bytes"]):
-            records = _records(content.as_py(), tabs, columns)
+            records = _records(content.as_py(), tabs, headers_only, columns)
             parts = []
             try:
                 while chunk := list(islice(records, ROWS_PER_BATCH)):
@@ -59,7 +59,7 @@ def decode_files(
 
 
 def _records(
-    content: bytes | None, tabs: Collection[str] | None, columns: dict[str, int]
+    content: bytes | None, tabs: re.Pattern[str], headers_only: bool, columns: dict[str, int]
 ) -> Iterator[dict]:
     """A record for each non-empty row of the wanted tabs, then one with those tabs' headers."""
     if content is None:
@@ -79,13 +79,14 @@ def _records(
         for sheet in sheets:
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
             name, (_, part) = _unescape(attributes["name"]), links[attributes["id"]]
-            if tabs is not None and name not in tabs:
+            if not tabs.fullmatch(name):
                 expat.ParserCreate().ParseFile(archive.open(part))
                 continue
             headers = []
             for row in _rows(_elements(archive, part, "row"), strings, columns):
                 headers = row["cells"] if row["row_no"] == 1 else headers
-                yield {"sheet_name": name, "headers": headers, **row}
+                if not headers_only:
+                    yield {"sheet_name": name, "headers": headers, **row}
             tab_headers[name] = [header for header in headers if header]
         yield {"tab_headers": tab_headers}
 

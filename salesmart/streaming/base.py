@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import posixpath
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.schemas import INPUT_TABLES
+from salesmart.sources.folders import find_paths
+from salesmart.sources.sheets import check_schemas
+from salesmart.sources.stored_tables import StoredTable
+
+
+class MissingState(RuntimeError):
+    """A stream has finished batches that its stored tables do not hold."""
 
 
 def read_stream(
@@ -15,9 +23,9 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream of the files that land in it, under its declared schema.
 
-    By default a batch takes all waiting files. Every batch scans the stored orders, so a backlog
-    costs least in one piece.
+    By default a batch takes all waiting files, since a backlog costs least in one piece.
     """
+    check_schemas(spark, data_dir, [name])
     # Spark would otherwise ignore files that are a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
@@ -54,6 +62,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="5 minutes"`."""
+        self._require_state()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return writer.foreachBatch(self.apply).trigger(**trigger).start()
@@ -62,3 +71,13 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop with the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def _require_state(self) -> None:
+        """Spark never repeats a finished batch, so going on without its rows would lose them."""
+        commits = find_paths(self.spark, self.folder, "progress/commits/[0-9]*")
+        finished = max((int(posixpath.basename(path)) for path in commits), default=-1)
+        for table in vars(self).values():
+            if isinstance(table, StoredTable) and table.next_batch() <= finished:
+                raise MissingState(
+                    f"{table.path} lacks batch {finished}. Restore it, or start in a new folder."
+                )

@@ -27,7 +27,7 @@ from salesmart.operators.ranking import first_k_per_group
 from salesmart.schemas import REAL, REQUIRED_ORDER_COLUMNS, WHOLE, model_schema
 from salesmart.session import output_folder, run_together
 from salesmart.sources.exports import write_parquet
-from salesmart.sources.folders import find_paths
+from salesmart.sources.folders import find_paths, settled_path
 from salesmart.sources.stored_tables import StoredTable
 from salesmart.streaming.base import StreamJob, read_stream
 
@@ -120,9 +120,10 @@ class BudgetTracker(OrderTotalsJob):
 
     def result(self) -> DataFrame:
         """The published tracker; empty before the first order."""
-        if not find_paths(self.spark, self.folder, "tracker/*.parquet"):
+        path = settled_path(self.spark, self.folder, "tracker")
+        if not find_paths(self.spark, path, "*.parquet"):
             return self._tracker(None)
-        return self.spark.read.parquet(f"{self.folder}/tracker")
+        return self.spark.read.parquet(path)
 
 
 class TopProducts(OrderTotalsJob):

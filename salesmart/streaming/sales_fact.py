@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.model import SalesModel, strict_model
 from salesmart.operators.cleaning import has_values, select_rename
-from salesmart.operators.joins import audited_lookup
+from salesmart.operators.joins import KeyUsage, audited_lookup
 from salesmart.operators.orders import with_line_profit, with_line_sales
-from salesmart.schemas import ORDER_COLUMNS, WHOLE, model_schema
+from salesmart.schemas import DIMENSION_KEYS, ORDER_COLUMNS, WHOLE, model_schema
 from salesmart.session import cached, on_all_cores, output_folder
 from salesmart.sources.stored_tables import StoredTable
 from salesmart.streaming.base import StreamJob, read_stream
@@ -44,7 +44,8 @@ class EnrichedSales(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Look up the batch's rows, set the bad ones aside and merge the complete ones."""
         rows = with_line_sales(select_rename(on_all_cores(batch, "row_id")))
-        dimensions = [dimension.referred_by(rows) for dimension in self.masters.dimensions]
+        usage = KeyUsage(rows, DIMENSION_KEYS.values())
+        dimensions = [dimension.referred_by(usage) for dimension in self.masters.dimensions]
         looked_up = audited_lookup(rows, dimensions, ["unit_cost", "county", "customer_label"])
         is_complete = has_values(ORDER_COLUMNS)
         is_unknown = F.col("unmatched_ids") > 0

@@ -6,13 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from salesmart.functions.arithmetic import or_zero
 from salesmart.operators.aggregates import kpis
 from salesmart.operators.cleaning import drop_null_rows, select_rename
 from salesmart.operators.merging import ADDED, WITHDRAWN
 from salesmart.operators.orders import first_entries
-from salesmart.schemas import ORDER_COLUMNS, model_schema
+from salesmart.schemas import FRACTIONAL_QUANTITY, ORDER_COLUMNS, model_schema
 from salesmart.session import cached, output_folder, run_together
 from salesmart.sources import workbooks
 from salesmart.sources.stored_tables import StoredTable
@@ -31,12 +32,13 @@ class WorkbookIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
 
-        def table(name: str, key: str, *columns: str) -> StoredTable:
-            return StoredTable(spark, f"{folder}/{name}", [key], model_schema(*columns))
+        def table(name: str, key: str, *columns: str, **others: DataType) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", [key], model_schema(*columns, **others))
 
         self.arrivals = table("arrivals", "file_id", *VERSION_COLUMNS, "reason")
         self.current = table("current_versions", "file_path", *VERSION_COLUMNS)
-        self.orders = table("orders", "file_path", *VERSION_COLUMNS, *ORDER_COLUMNS, "line_sales")
+        order = (*VERSION_COLUMNS, *ORDER_COLUMNS, "line_sales")
+        self.orders = table("orders", "file_path", *order, quantity=FRACTIONAL_QUANTITY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Decode the batch once, check its files and swap the orders of the paths they renew."""
@@ -55,8 +57,9 @@ class WorkbookIntake(StreamJob):
 
     def _swap_orders(self, decoded: DataFrame, batch_id: int) -> None:
         versions = self.current.changes(batch_id)
-        rows = select_rename(workbooks.promote_headers(decoded, "order_rows"))
-        rows = rows.join(versions.where(F.col("sign") == ADDED), "file_id", "left_semi")
+        typed = workbooks.promote_headers(decoded, "order_rows", quantity=FRACTIONAL_QUANTITY)
+        renewed = versions.where(F.col("sign") == ADDED)
+        rows = select_rename(typed).join(renewed, "file_id", "left_semi")
         orders = first_entries(drop_null_rows(rows, ORDER_COLUMNS), within=["file_id"])
         self.orders.replace(batch_id, versions.where(F.col("sign") == WITHDRAWN), orders)
 

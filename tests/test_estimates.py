@@ -82,6 +82,12 @@ def test_quantiles_are_real_order_values_of_nearly_the_right_rank(spark, data_di
         assert up_to >= (percentile / 100 - 0.001) * orders - 1
 
 
+def test_a_quantile_too_large_for_a_double_is_still_a_real_order_value(spark, tmp_path):
+    price = Decimal("12345715949336.7369")
+    data = write_inputs(tmp_path, order_rows=[order(1, "o1", "2022-01-01", price=price)])
+    assert set(rows_of(plans.approx_order_value_quantiles(spark, data), "order_value")) == {(price,)}
+
+
 def test_heavy_customers_are_all_found_and_light_ones_are_not(spark, data_dir):
     counts = """
         SELECT year, customer_id, count(*), sum(count(*)) OVER (PARTITION BY year)::BIGINT
@@ -154,6 +160,14 @@ def test_forecast_error_against_the_plain_mean(spark, data_root, tmp_path, size,
     assert reported.first().error_ratio == pytest.approx(forecast / baseline)
 
 
+def test_a_series_that_sells_on_few_days_is_forecast_at_its_real_level(spark, tmp_path):
+    days = (date(2021, 1, 5) + timedelta(5 * number) for number in range(160))
+    rows = [order(number, f"o{number}", day.isoformat()) for number, day in enumerate(days)]
+    plans.daily_sales_forecast(spark, write_inputs(tmp_path, order_rows=rows), str(tmp_path))
+    reported = spark.read.parquet(str(tmp_path / "held_out_error")).where("level = 'total'")
+    assert abs(reported.first().forecast_bias) < 0.05
+
+
 def test_forecast_rows_carry_the_actual_sales_and_the_training_mean(spark, awkward_dir):
     expected = """
         WITH split AS (SELECT max(day) - 90 AS last_trained FROM lenient_calendar)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,7 @@ from salesmart.plans.intake.merges import monthly_summary
 from salesmart.schemas import TEXT, WHOLE, schema_of
 from salesmart.sources import stored_tables
 from salesmart.sources.stored_tables import StoredTable
-from salesmart.streaming.base import read_stream
+from salesmart.streaming.base import MissingState, read_stream
 from salesmart.streaming.sales_fact import EnrichedSales
 from salesmart.streaming.workbook_intake import WorkbookIntake
 from tests.support.awkward import awkward_tables
@@ -108,7 +110,12 @@ def test_a_stream_stopped_within_a_batch_ends_like_a_full_load(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("job", "writes"), [(plans.fact_incremental_merge, 2), (plans.monthly_summary_refresh, 3)]
+    ("job", "writes"),
+    [
+        (plans.fact_incremental_merge, 2),
+        (plans.monthly_summary_refresh, 3),
+        (plans.monthly_summary_refresh, 4),
+    ],
 )
 def test_a_merge_can_be_resumed_and_repeated(spark, awkward_dir, tmp_path, job, writes):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped by"):
@@ -178,3 +185,55 @@ def test_only_a_newer_valid_workbook_replaces_the_orders_of_its_path(spark, tmp_
     ]
     assert rows_of(job.orders.read(), "order_id") == [("c",)]
     assert "'2021 Sales' is missing" in dict(rows_of(job.arrivals.read(), "file_id", "reason"))[6]
+
+
+LATE_ARRIVALS = [
+    [order(10, "o1", "2022-05-01"), order(11, "o2", "2023-03-10")],
+    # Stamped at the newest time, earlier in its month, in an earlier month, and in the initial load.
+    [order(12, "o3", "2023-03-10"), order(13, "o4", "2023-03-02"), order(14, "o5", "2023-01-05")],
+    [order(15, "o6", "2022-05-02"), order(16, "o2", "2022-06-01")],
+]
+
+
+@pytest.mark.parametrize("job", [plans.fact_incremental_merge, plans.monthly_summary_refresh])
+def test_a_rerun_equals_a_fresh_run_whatever_the_stamps_of_new_rows(spark, tmp_path, job):
+    data, output = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    for rows in LATE_ARRIVALS:
+        add_rows(tmp_path / "in", "order_rows", rows)
+        assert_matches_sql(job(spark, data, output).toArrow(), STATEMENTS[job.__name__], data)
+
+
+def test_folding_bounds_the_folders_and_a_small_batch_reads_few_files(spark, table):
+    table = replace(table, fan_in=3, rows_per_file=20)
+    for batch_id in range(13):
+        # Each batch brings 100 new keys, and better entries for ten of the batch before.
+        keys = spark.range(max(100 * batch_id - 10, 0), 100 * batch_id + 100)
+        rows = keys.selectExpr("lpad(id, 5, '0') AS key", f"{99 - batch_id} AS place")
+        table.upsert(batch_id, rows, "place")
+    expected = {f"{n:05}": 99 - min((n + 10) // 100, 12) for n in range(1300)}
+    assert dict(rows_of(table.read())) == expected
+    assert table.batches() == [8, 11, 12]
+    assert len(list(Path(table.path).glob("[bf]*"))) <= 6
+
+    small = entries(spark, "('00895', 1), ('00002', 1), (NULL, 1)")
+    assert len(table._read_near(small).inputFiles()) < len(table.read().inputFiles()) / 8
+    table.upsert(13, small, "place")
+    assert rows_of(table.changes(13).where("sign < 0")) == [("00002", 99, -1), ("00895", 90, -1)]
+
+
+def test_a_stop_within_a_fold_loses_nothing(spark, table):
+    for batch_id in range(3):
+        table.append(batch_id, entries(spark, f"('k{batch_id}', 1)"))
+    table.compact()
+    (marker,) = Path(table.path).glob("fold=*/bounds/_SUCCESS")
+    marker.unlink()
+    assert (table.batches(), table.read().count()) == ([0, 1, 2], 3)
+    table.compact()
+    assert (table.batches(), table.read().count()) == ([1, 2], 3)
+
+
+def test_a_stream_refuses_to_go_on_without_its_stored_state(spark, shop_dir, tmp_path):
+    streaming.stream_daily_sales(spark, shop_dir, str(tmp_path))
+    (tmp_path / "orders").rename(tmp_path / "mislaid")
+    with pytest.raises(MissingState, match="orders lacks batch 0"):
+        streaming.stream_daily_sales(spark, shop_dir, str(tmp_path))

@@ -3,33 +3,20 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from salesmart import sql_definitions
 from salesmart.cli import JOBS
-from tests.support.comparison import assert_matches_sql
+from salesmart.session import run_together
+from tests.support.comparison import assert_matches_sql, assert_same_table
 
 STATEMENTS = sql_definitions.load()
 
-# Between them, these jobs use every kind of salted join and every figure of a sliced ranking.
-SHUFFLE_HEAVY = (
-    "bundle_candidates",
-    "column_profile",
-    "csv_extract_load",
-    "dashboard_products",
-    "location_answer_lines",
-    "monthly_summary_refresh",
-    "orders_with_lookups",
-    "prior_year_sales",
-    "product_pareto_with_ties",
-    "repeated_order_conflicts",
-    "stream_daily_sales",
-    "stream_load_monitor",
-)
 CASES = [
     *(("spark", data, job) for data in ("sample", "awkward", "empty") for job in STATEMENTS),
-    *(("cluster_like", "awkward", job) for job in SHUFFLE_HEAVY),
+    *(("cluster_like", "awkward", job) for job in STATEMENTS),
 ]
 
 
@@ -65,3 +52,13 @@ def test_every_statement_belongs_to_a_job():
 )
 def test_other_jobs_give_no_rows_on_empty_tables(spark, empty_dir, job):
     assert JOBS[job](spark, empty_dir).collect() == []
+
+
+def test_other_jobs_give_the_same_rows_on_the_paths_for_large_data(spark, cluster_like, data_root):
+    data = str(data_root / "sf0.001")
+
+    def compare_sessions(job):
+        assert_same_table(*(JOBS[job](session, data).toArrow() for session in (cluster_like, spark)))
+
+    exact = (job for job in set(JOBS) - set(STATEMENTS) if not job.startswith("approx_"))
+    run_together(spark, (partial(compare_sessions, job) for job in exact))

@@ -17,7 +17,6 @@ from salesmart import (
 )
 from salesmart.operators import cleaning
 from salesmart.operators.aggregates import kpis, kpis_at_levels, summary_by
-from salesmart.operators.orders import NEWEST_ENTRIES
 from salesmart.schemas import DATE, WHOLE, SchemaMismatch, schema_of
 from tests.support.tables import add_rows, corner_shop, order, rows_of, write_inputs
 
@@ -121,7 +120,7 @@ def test_locations_without_a_budget_are_neither_above_nor_below(spark, shop_dir)
 
 def test_calendar_ends_on_the_last_order_even_if_the_newest_entries_are_repeats(spark, tmp_path):
     rows = [order(0, "old", "2021-01-05"), order(1, "last", "2021-02-01")]
-    rows += [order(2 + n, "old", "2022-06-01") for n in range(2 * NEWEST_ENTRIES)]
+    rows += [order(2 + n, "old", "2022-06-01") for n in range(128)]
     add_rows(tmp_path, "order_rows", rows)
     assert strict_model(spark, str(tmp_path)).calendar.end == date(2021, 2, 1)
 
@@ -162,7 +161,7 @@ def test_product_selection_spares_the_budget_and_dates_spare_the_time_measures(s
 
 
 @pytest.mark.parametrize(
-    ("slicers", "rows"), [(Slicers(), 2 * 3 * 12), (Slicers(states=[]), 0), (Slicers(years=[]), 0)]
+    ("slicers", "rows"), [(Slicers(), 2 * 27), (Slicers(states=[]), 0), (Slicers(years=[]), 0)]
 )
 def test_no_selection_is_everything_and_an_empty_one_is_nothing(spark, shop_dir, slicers, rows):
     assert len(plans.sliced_kpis(spark, shop_dir, slicers).collect()) == rows

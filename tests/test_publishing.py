@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 from itertools import product
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart import cli, plans, sql_definitions
@@ -73,7 +75,8 @@ def test_from_one_workbook_to_a_published_report_and_a_corrected_one(spark, tmp_
         cli.main(["import-workbooks", str(workbook), data])
         cli.main(["report", data, str(report)])
 
-    assert names_in(report) == {"model", "quality_log", "management_answers", "dashboard"}
+    outputs = {"sales_model", "model", "quality_log", "management_answers", "dashboard"}
+    assert names_in(report) == outputs
     assert names_in(report / "model") == set(CONTROL_VALUES)
     assert names_in(report / "dashboard") == set(DATASETS)
     fact = spark.read.csv(str(report / "model" / "Fact_Sales"), header=True)
@@ -95,7 +98,8 @@ def test_a_repeated_master_id_is_reported_and_stops_a_refresh(spark, tmp_path, c
     data = write_inputs(tmp_path, **corner_shop())
     add_rows(tmp_path, "customer_sheet", [{"customer_id": "c1"}])
     with caplog.at_level(logging.WARNING):
-        plans.key_integrity(spark, data)
+        plans.key_integrity(spark, data, str(tmp_path / "audit"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "audit" / "key_breaches"))) == [("customer", 2)]
     assert "customer master has 2 rows" in caplog.text
     with pytest.raises(BrokenKey, match="customer 'c1' is on 2 rows"):
         plans.bi_model_refresh(spark, data, str(tmp_path / "out"))
@@ -162,3 +166,35 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
     assert shared_folder(named) == "/shared"
+
+
+def test_a_renamed_column_stops_every_job_that_reads_the_orders(spark, tmp_path):
+    data = write_inputs(tmp_path, **corner_shop())
+    (file,) = (tmp_path / "order_rows.parquet").iterdir()
+    pq.write_table(pq.read_table(file).rename_columns({"price": "amount"}), file)
+    without_orders = re.compile("workbook|extract|_upsert|t_dimension|n_dimension|_split|n_audit")
+    for name, job in cli.JOBS.items():
+        if not without_orders.search(name):
+            with pytest.raises(SchemaMismatch, match="price"):
+                job(spark, data)
+
+
+def test_a_refresh_counts_the_values_that_do_not_fit_their_type(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", **corner_shop())
+    (file,) = (tmp_path / "in" / "order_rows.parquet").iterdir()
+    rows = pq.read_table(file).slice(0, 3).drop_columns(["quantity", "price"])
+    rows = rows.append_column("quantity", [[2.9, 1.0, 4.0]])
+    pq.write_table(rows.append_column("price", [["100", "$200", "50"]]), file)
+
+    months = plans.bi_model_refresh(spark, data, str(tmp_path / "out"))
+    assert rows_of(months.where("orders > 0"), "orders", "sales") == [(1, 200)]
+    failed = spark.read.parquet(str(tmp_path / "out" / "Failed_Casts")).where("failed_casts > 0")
+    assert rows_of(failed) == [("order_rows", "price", 1), ("order_rows", "quantity", 1)]
+
+
+def test_the_command_line_publishes_a_model_and_asks_it_about_a_member(spark, shop_dir, tmp_path):
+    cli.main(["publish", shop_dir, str(tmp_path)])
+    options = ["--member", "customer", "c2", "--years", "2021", "--output", str(tmp_path)]
+    cli.main(["run", "member_drill_through", str(tmp_path), *options])
+    page = spark.read.parquet(str(tmp_path / "result")).where("breakdown = 'total'")
+    assert rows_of(page, "member_id", "sales") == [("c2", 200)]

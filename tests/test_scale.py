@@ -7,12 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart import lenient_model, plans, strict_model
-from salesmart.model import StoredOrdersModel
+from salesmart import SalesModel, lenient_model, plans, strict_model
+from salesmart.operators import ordering
 from salesmart.operators.aggregates import sales_by
 from salesmart.operators.cleaning import dedup_by_key
-from salesmart.operators.joins import Dimension, possibly_matching
-from salesmart.session import with_settings
+from salesmart.operators.joins import Dimension, KeyUsage, possibly_matching
+from salesmart.operators.ranking import pareto
+from salesmart.session import materialize, with_settings
+from salesmart.sources.sheets import read_sheets
 from tests.support.tables import rows_of
 
 
@@ -73,12 +75,6 @@ def test_the_key_filter_keeps_every_match_and_few_other_rows(cluster_like, capsy
     assert others < 20
 
 
-def test_stored_orders_are_not_deduplicated_again(spark, shop_dir, capsys):
-    sales = StoredOrdersModel(strict_model(spark, shop_dir)).sales()
-    assert "row_number" not in plan_of(sales, capsys)
-    assert sales.count() == 6
-
-
 def test_scans_read_only_the_needed_columns_and_skip_unusable_rows(spark, sample_dir, capsys):
     plan = plan_of(lenient_model(spark, sample_dir).orders.select("line_sales"), capsys)
     assert "IsNotNull(price)" in plan
@@ -104,3 +100,39 @@ def test_the_plan_has_one_pass_over_the_orders_and_stays_in_the_jvm(spark, sampl
     plan = plan_of(job(spark, sample_dir), capsys)
     assert len(re.findall(r"ReadSchema: struct<row_id", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_four_large_dimensions_cost_one_extra_scan_of_the_orders(spark, sample_dir):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+    sheets = dict(read_sheets(session, sample_dir))
+    rows, scanned = sheets["order_rows"], session.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    SalesModel(sheets | {"order_rows": rows.mapInArrow(count_rows, rows.schema)}).sales()
+    assert scanned.value == rows.count()
+
+
+@pytest.mark.parametrize(("partitions", "hot_keys"), [(8, 0), (1000, 1)])
+def test_what_is_hot_follows_the_number_of_partitions(spark, partitions, hot_keys):
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    rows = session.range(0, 20_000, 1, 1).selectExpr("greatest(id, 9) AS key")
+    assert len(KeyUsage(rows, ["key"]).hot_shares("key")) == hot_keys
+
+
+def test_frequent_value_sketches_are_merged_in_two_levels(spark, sample_dir, capsys):
+    plan = plan_of(plans.approx_heavy_customers(spark, sample_dir), capsys)
+    assert re.search(r"hashpartitioning\(year#\d+L, _merger", plan)
+    assert "partial_approx_top_k_combine" in plan
+
+
+def test_a_ranking_shuffles_its_members_once(cluster_like, monkeypatch, capsys):
+    steps = []
+    monkeypatch.setattr(ordering, "materialize", lambda t: steps.append(t) or materialize(t))
+    ranked = pareto(cluster_like.range(500).selectExpr("id", "id % 50 AS sales"), ["id"])
+    stored_plans = "".join(plan_of(step.select("*"), capsys) for step in steps)
+    assert len(re.findall(r"\(\d+\) Exchange", stored_plans)) == 1
+    assert "SortMergeJoin" not in plan_of(ranked, capsys)

@@ -7,6 +7,7 @@ from contextlib import suppress
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from zipfile import BadZipFile
 
 import pyarrow.parquet as pq
@@ -14,7 +15,8 @@ import pytest
 
 from salesmart import plans, streaming
 from salesmart.schemas import HEADERS, WORKBOOK_TABS
-from salesmart.sources.workbooks import SALES_TABS
+from salesmart.sources.sheets import read_table
+from salesmart.sources.workbooks import SALES_TABS, read_workbooks
 from tests.support.tables import add_rows, rows_of, write_inputs
 from tests.support.workbooks import branch_tabs, plain_cells, sale, upload, xlsx_bytes
 
@@ -296,3 +298,35 @@ def test_sample_intake_matches_a_plain_replay(spark, sample_dir, sample_files):
             state[1] += 1
     found = streaming.stream_workbook_intake(spark, sample_dir).collect()
     assert {path: state for path, *state in found} == expected
+
+
+def test_consolidation_loads_other_years_and_keeps_row_ids_as_files_arrive(spark, tmp_path):
+    with_2024 = branch_tabs({}) | {"2024 Sales": [SALES_HEADERS, sale("o24")]}
+    faulty_2024 = branch_tabs({}) | {"2024 Sales": [["Order ID"], ["lost"]]}
+    data = inputs(tmp_path, upload(1, with_2024), upload(2, faulty_2024))
+
+    def consolidated(table):
+        plans.workbook_consolidation(spark, data, str(tmp_path / "sheets"))
+        return spark.read.parquet(str(tmp_path / "sheets" / table))
+
+    (first,) = rows_of(consolidated("order_rows.parquet"), "row_id", "order_id", "sheet_name")
+    assert first[1:] == ("o24", "2024 Sales")
+    reasons = spark.read.parquet(str(tmp_path / "sheets" / "Files")).where("status = 'invalid'")
+    assert rows_of(reasons, "reason") == [("'2024 Sales' lacks sales headers",)]
+
+    newer = upload(3, branch_tabs({"2021 Sales": [sale("o21")]}), day=2)
+    add_rows(Path(data), "workbook_files", [newer])
+    rows = rows_of(consolidated("order_rows.parquet"), "row_id", "order_id", "sheet_name")
+    assert [rows[0][1], rows[1]] == ["o21", first]
+
+
+@pytest.mark.parametrize("job", [plans.workbook_star_load, streaming.stream_workbook_intake])
+def test_a_fractional_quantity_counts_in_a_workbook_s_own_sales(spark, tmp_path, job):
+    data = inputs(tmp_path, upload(1, branch_tabs({"2021 Sales": [sale("o1", 2.5)]})))
+    assert rows_of(job(spark, data), "sales") == [(25,)]
+
+
+def test_reading_only_headers_sends_no_rows_out_of_the_decoder(spark, tmp_path):
+    data = inputs(tmp_path, upload(1, branch_tabs({"2021 Sales": [sale("o1")]})))
+    decoded = read_workbooks(read_table(spark, data, "workbook_files"), headers_only=True)
+    assert rows_of(decoded, "file_id", "row_no") == [(1, None)]
