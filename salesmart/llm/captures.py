@@ -113,7 +113,7 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     columns = ("record_id", "record_type", "concurrent_to", F.struct("*").alias("record"))
     with Scratch(records.sparkSession) as scratch:
         stored = scratch.store(records.where(usable).select(*columns))
-        answers = stored.where(kind.isin(*ANSWER_TYPES)).withColumn("capture_id", F.col("record_id"))
+        answers = stored.where(kind.isin(*ANSWER_TYPES)).selectExpr("*", "record_id AS capture_id")
         companions = stored.where(kind.isin(*COMPANION_TYPES))
         owners = _owners(answers, companions, scratch)
         sizes = owners.groupBy("capture_id").agg(F.count("*").alias("size"))

@@ -46,7 +46,7 @@ def paired_nodes(pairs: DataFrame) -> DataFrame:
 def at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add `low_<column>` and `high_<column>` from a stored table with the `paired_nodes`."""
     for end, other in (("low", "high"), ("high", "low")):
-        side = nodes.select(F.col("node").alias(end), "size", F.col(column).alias(f"{end}_{column}"))
+        side = nodes.select("node", "size", column).toDF(end, "size", f"{end}_{column}")
         pairs = join_groups(pairs, side, [end], spread_by=other).drop("size")
     return pairs
 

@@ -26,10 +26,10 @@ SUBSET_HALVINGS = (3, 4, 5, 6, 7, 8, 9, 10) * 3
 
 
 def build_lexicon(docs: DataFrame, *, min_idf: float = 3.0, max_idf: float = 7.0) -> DataFrame:
-    """The terms whose `idf`, the natural logarithm of all rows over their `documents`, is in a band.
+    """The terms whose `idf` is in a band. That is ln(all rows / the term's `documents`).
 
     By default that leaves out terms in more than one document in twenty, which say little, and in
-    fewer than one in 1,100, which are often noise. All rows are counted, repeated and null ones too.
+    fewer than one in 1,100, which are often noise. All rows count, repeated and null ones too.
     """
     distinct = F.array_distinct(terms(plain_form(text_or_empty())))
     counts = docs.select(F.explode(distinct).alias("term")).groupBy("term").count()
@@ -114,5 +114,6 @@ def _look_up(rows: DataFrame, lexicon: DataFrame, broadcast_bytes: int) -> DataF
     size = entries.agg(F.sum(F.octet_length("term") + BYTES_PER_BROADCAST_ROW)).first()[0]
     if (size or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(entries), "term", "left")
-    counts = keep(rows.groupBy("term").agg(F.count("*").alias("size")).join(entries, "term", "left"))
-    return join_groups(rows, counts, ["term"], spread_by="doc_id", how="left")
+    uses = rows.groupBy("term").agg(F.count("*").alias("size"))
+    groups = keep(uses.join(entries, "term", "left"))
+    return join_groups(rows, groups, ["term"], spread_by="doc_id", how="left")

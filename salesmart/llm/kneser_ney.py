@@ -21,7 +21,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Grams:
-    """The n-grams of several texts in a row, `per_text` of each, as indices into `distinct` ones."""
+    """The n-grams of several texts, `per_text` of each, as indices into `distinct` ones."""
 
     distinct: np.ndarray
     indices: np.ndarray
@@ -105,8 +105,8 @@ class CharacterModel:
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each gram's last character after its others."""
         result = np.full(len(grams), 1 / ALPHABET)
-        suffixes, contexts = _suffix_hashes(grams)[1:], _suffix_hashes(grams[:, :-1])
-        for (shares, leftovers), gram, context in zip(self._levels, suffixes, contexts, strict=True):
+        hashes = _suffix_hashes(grams)[1:], _suffix_hashes(grams[:, :-1])
+        for (shares, leftovers), gram, context in zip(self._levels, *hashes, strict=True):
             result = shares.get(gram, 0.0) + leftovers.get(context, 1.0) * result
         return result
 

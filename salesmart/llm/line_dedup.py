@@ -138,7 +138,7 @@ def spelled(words: Column) -> Column:
 
 
 def within_edits(one: Column, other: Column, edits: Column) -> Column:
-    """Whether at most `edits` insertions, deletions and replacements turn one text into the other."""
+    """Whether at most `edits` insertions, deletions and replacements make two texts equal."""
     # A text that is part of the other is as far from it as their lengths differ.
     nested = F.contains(one, other) | F.contains(other, one)
     near = F.call_function("levenshtein", one, other, edits) >= 0

@@ -27,7 +27,7 @@ WeightRule = Callable[[Sequence[Source]], Weights]
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix: `scale` times the corpus's words, with no document more than `max_repeats` times.
+    """What to mix: `scale` times the corpus's words, using a document `max_repeats` times at most.
 
     `weights` gives each source's weight, or is a function that does so from the sorted sources. A
     source without a weight is left out. A shard holds up to `shard_blocks` blocks of `block_words`

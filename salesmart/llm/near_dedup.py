@@ -173,7 +173,8 @@ class _Search:
         store = self.scratch.store
         sketches = store(paired_nodes(pairs).join(self.sets.select("node", "sketch"), "node"))
         estimate = self.matching.looks_similar(F.col("low_sketch"), F.col("high_sketch"))
-        likely = store(at_both_ends(pairs, sketches, "sketch").where(estimate).select("low", "high"))
+        passing = at_both_ends(pairs, sketches, "sketch").where(estimate)
+        likely = store(passing.select("low", "high"))
 
         needed = paired_nodes(likely).join(self.sets.select("node", "document"), "node")
         compared = at_both_ends(likely, self._with_full_sets(needed), "shingles")
@@ -182,7 +183,7 @@ class _Search:
         return compared.where(self.matching.reaches(common, union)).select("low", "high")
 
     def _with_full_sets(self, nodes: DataFrame) -> DataFrame:
-        """Full sets are larger than their texts, so they are made again for the few that need it."""
+        """Full sets are larger than their texts, so they are made again where needed."""
         found = with_texts(self.scratch.store(nodes), self.docs)
         shingles = self.shingler.full_set(F.col("text"))
         return self.scratch.store(found.withColumn("shingles", shingles).drop("text"))

@@ -16,6 +16,7 @@ from salesmart.llm.ftrl import Ftrl, SparseRows, logistic
 from salesmart.llm.scratch import Scratch
 
 INTERCEPT = 0
+WORD_CORE = r"[\pL\pM\pN]+"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class NgramHasher:
 
 
 def _shapes(words: Words) -> np.ndarray:
-    outlines = pc.replace_substring_regex(words.vocabulary, r"[\pL\pM\pN]+", "w").dictionary_encode()
+    outlines = pc.replace_substring_regex(words.vocabulary, WORD_CORE, "w").dictionary_encode()
     shapes = hash_strings(outlines.dictionary, seed=1)[outlines.indices.to_numpy()]
     for test in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_numeric):
         shapes = scramble(shapes + test(words.vocabulary).to_numpy(zero_copy_only=False))
@@ -126,7 +127,9 @@ def score_quality(docs: DataFrame, model: QualityModel, *, cutoff: float = 0.5)
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
-def _mean_change(examples: DataFrame, state: np.ndarray, learners: int, how: Training) -> np.ndarray:
+def _mean_change(
+    examples: DataFrame, state: np.ndarray, learners: int, how: Training
+) -> np.ndarray:
     def learn(own: pa.Table) -> pa.Table:
         own = own.sort_by("lot")
         parts = [how.hasher.vectors(chunk) for chunk in chunks(own["text"].combine_chunks())]

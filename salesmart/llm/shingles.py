@@ -30,7 +30,7 @@ class Shingler:
         return map_texts(text, lambda: self._full_sets, "array<long>")
 
     def summary(self, text: Column) -> Column:
-        """The set's size `n_shingles`, its 128-bit `digest`, and its smallest hashes as `sketch`."""
+        """The set's `n_shingles`, its 128-bit `digest`, and its smallest hashes as `sketch`."""
         return map_texts(text, lambda: self._summaries, SUMMARY_TYPE)
 
     def _full_sets(self, texts: pa.Array) -> pa.Array:

@@ -70,7 +70,7 @@ class PieceTokenizer:
         return F.arrow_udf(decode_all, "string")(F.array_compact(ids.cast("array<int>")))
 
     def round_trip(self, text: Column, *, packed: bool = False) -> Column:
-        """A text's `ids` and their `decoded` text. `packed` ids are little-endian 32-bit integers."""
+        """A text's `ids` and their `decoded` text. `packed` ids are little-endian uint32s."""
 
         def prepare() -> ArrayFunction:
             encoder, decoder = self.encoder(), self.decoder()

@@ -138,8 +138,8 @@ def _frame(content: bytes) -> Iterator[dict[str, bytes | str]]:
             if len(block) < int(declared[1]):
                 raise ValueError("A record is cut off")
             if HOLDS_HTTP.search(header):
-                head_end, body_start = BLANK_LINE.search(block).span()
-                yield {"header": header, "http_head": block[:head_end], "payload": block[body_start:]}
+                end, start = BLANK_LINE.search(block).span()
+                yield {"header": header, "http_head": block[:end], "payload": block[start:]}
             else:
                 yield {"header": header, "payload": block}
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:

@@ -40,7 +40,8 @@ def edited(text: str, random: Random, edits: int) -> str:
     """The text with some words replaced, inserted or deleted."""
     result = text.split(" ")
     for _ in range(edits):
-        at, (removed, added) = random.randrange(len(result)), random.choice([(1, 1), (0, 1), (1, 0)])
+        at = random.randrange(len(result))
+        removed, added = random.choice([(1, 1), (0, 1), (1, 0)])
         result[at : at + removed] = words(random, added)
     return " ".join(result)
 

@@ -46,7 +46,7 @@ def test_components_of_a_path_a_hub_and_a_ring(spark):
 
 
 def test_a_long_list_takes_few_comparisons_and_loses_no_link_among_its_strays(spark):
-    members = spark.range(1000).selectExpr("0 AS list_id", "id AS node", "0 AS rank", "id AS traits")
+    members = spark.range(1000).selectExpr("0 AS list_id", "id AS node", "0 AS rank", "0 AS traits")
     compared = []
 
     def confirm(pairs):

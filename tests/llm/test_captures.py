@@ -38,7 +38,8 @@ def fetch(number, payload):
 
 
 def record(kind, block):
-    return b"WARC/1.0\r\nwarc-type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+    header = b"WARC/1.0\r\nwarc-type: %s\r\nContent-Length: %d" % (kind, len(block))
+    return b"\r\n\r\n".join([header, block, b""])
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,8 @@ def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(sound) + gzip.compress(sound)[:14])
     (tmp_path / "other.warc").write_bytes(b"no archive")
     found = read_records(spark, str(tmp_path))
-    assert rows_of(found.where("problem IS NULL"), "record_type", "payload") == [("resource", b"data")] * 2
+    intact = found.where("problem IS NULL")
+    assert rows_of(intact, "record_type", "payload") == [("resource", b"data")] * 2
     assert found.where("problem IS NOT NULL").count() == 3
 
 

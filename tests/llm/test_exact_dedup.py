@@ -23,7 +23,7 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("digest", [sha256, lambda text: F.length(text) % 2], ids=["strong", "weak"])
+@pytest.mark.parametrize("digest", [sha256, lambda t: F.length(t) % 2], ids=["strong", "weak"])
 def test_groups_are_those_of_the_full_contents_whatever_the_digest(cluster_like, digest):
     groups = defaultdict(list)
     for doc_id, text, *_ in ROWS:
@@ -41,7 +41,7 @@ def test_dropping_keeps_the_longest_copy_once_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a b"), (2, "a  b"), (2, "a  b"), (3, "a\n\nb"), (4, None)])
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "document", "_copy") == [(2, "mine", "mine"), (4, "mine", "mine")]
+    assert rows_of(kept, "doc_id", "document", "_copy") == [(n, "mine", "mine") for n in (2, 4)]
 
 
 def test_an_empty_table_has_no_groups(spark):

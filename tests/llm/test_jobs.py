@@ -63,11 +63,11 @@ def test_the_mix_takes_half_as_many_words_again(spark, sample_dir):
 
 
 def test_held_out_languages_are_found_without_their_labels(spark, documents, tmp_path):
-    pq.write_table(with_changed_fold(documents, 2, 4, lang="secret"), tmp_path / "documents.parquet")
+    pq.write_table(with_changed_fold(documents, 2, 4, lang="xx"), tmp_path / "documents.parquet")
     truth = {row["doc_id"]: row["lang"] for row in documents.to_pylist()}
     found = jobs.document_languages(spark, str(tmp_path)).collect()
     assert all(row.held_out == (fold_of(row.doc_id, 4) == 2) for row in found)
-    right = [row.lang_pred == truth[row.doc_id] and not row.rejected for row in found if row.held_out]
+    right = [r.lang_pred == truth[r.doc_id] and not r.rejected for r in found if r.held_out]
     assert sum(right) >= 0.99 * len(right)
 
 
@@ -88,7 +88,8 @@ def test_token_digests_are_the_library_s(spark, sample_dir, documents):
     for row in documents.to_pylist():
         ids = library.encode(row["text"], add_bos=True, add_eos=True)
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((row["doc_id"], len(ids), *digests))
     found = jobs.token_round_trip(spark, sample_dir)
     assert plan_of(found).count("compute_all") == 1
     assert rows_of(found) == sorted(expected)

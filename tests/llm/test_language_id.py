@@ -66,7 +66,8 @@ def test_unseen_texts_get_their_language_and_are_kept(spark, identifier):
     rows = [(n, prose(n, 4 + n % 50, LEARNED[n % 2]), LEARNED[n % 2]) for n in range(1000, 1200)]
     found = identify_languages(documents(spark, rows), identifier)
     assert tuple(identifier.models) == LEARNED
-    assert found.where("lang_pred = lang AND NOT rejected AND score BETWEEN 0.5 AND 1").count() == 200
+    right = found.where("lang_pred = lang AND NOT rejected AND score BETWEEN 0.5 AND 1")
+    assert right.count() == len(rows)
 
 
 def test_other_languages_and_gibberish_are_rejected(spark, identifier):
@@ -87,5 +88,6 @@ def test_texts_without_letters_are_undetermined(spark, identifier):
 
 @pytest.mark.parametrize(("rows", "language"), [([], "und"), ([(1, "kar", "north")], "north")])
 def test_too_little_to_learn_from_rejects_nothing_with_letters(spark, rows, language):
-    found = identify_languages(documents(spark, [(2, "xyz")]), train_identifier(documents(spark, rows)))
+    identifier = train_identifier(documents(spark, rows))
+    found = identify_languages(documents(spark, [(2, "xyz")]), identifier)
     assert rows_of(found, "lang_pred", "rejected") == [(language, False)]

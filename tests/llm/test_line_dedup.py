@@ -37,7 +37,7 @@ def fingerprints(spark, lines):
 def corpus():
     random = Random(2)
     notice = [edited(prose(1, 90), random, 1) for _ in range(60)]
-    rows = [(n, f"{prose(100 + n, 20)}\n{line}\n\nAll rights kept.") for n, line in enumerate(notice)]
+    rows = [(n, f"{prose(100 + n, 20)}\n{notice[n]}\n\nAll rights kept.") for n in range(60)]
     long_words = [word for word in prose(2).split() if len(word) > 3]
     return [
         *rows,
@@ -119,4 +119,5 @@ def test_fingerprints_within_the_distance_always_share_a_key(spark, simhash):
         rows.append((blocks, changed))
     kind = f"struct<{', '.join(f'{name}: int' for name in simhash.blocks)}>"
     table = spark.createDataFrame(rows, f"one {kind}, other {kind}")
-    assert table.where(~F.arrays_overlap(*(simhash.keys(F.col(c)) for c in table.columns))).isEmpty()
+    keys = (simhash.keys(F.col(name)) for name in table.columns)
+    assert table.where(~F.arrays_overlap(*keys)).isEmpty()

@@ -63,7 +63,8 @@ def test_every_drawn_document_is_tokenized(stages):
     drawn, tokenized = stages["source_mix"].collect(), stages["sentencepiece"].collect()
     words = {row.doc_id: len(split_words(row.text)) for row in drawn}
     assert Counter(row.doc_id for row in tokenized) == Counter(row.doc_id for row in drawn)
-    assert all(r.decodes_exactly and len(r.token_ids) == r.n_tokens > words[r.doc_id] for r in tokenized)
+    for row in tokenized:
+        assert row.decodes_exactly and len(row.token_ids) == row.n_tokens > words[row.doc_id]
 
 
 def test_all_stages_but_the_last_keep_the_columns(spark, stages):

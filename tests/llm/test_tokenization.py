@@ -52,8 +52,8 @@ def test_ids_and_decoded_texts_are_the_library_s(spark, tokenizer, library):
     texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(30))) for _ in range(1500)]
     texts += [run * count + end for run in " =a." for count in range(70) for end in ("", "the")]
     docs = documents(spark, [*enumerate([*texts, "abcde" * 20_000]), *odd_rows()])
-    encoded = docs.select("text", tokenizer.encode(F.col("text")).alias("ids"))
-    both_ways = encoded.select("*", tokenizer.decode(F.col("ids")), tokenizer.round_trip(F.col("text")))
+    encoded = docs.select("text", tokenizer.encode(docs.text).alias("ids"))
+    both_ways = encoded.select("*", tokenizer.decode(encoded.ids), tokenizer.round_trip(docs.text))
     for text, ids, decoded, round_trip in both_ways.coalesce(1).collect():
         assert ids == library.encode(text or "", add_bos=True, add_eos=True)
         assert decoded == library.decode(ids)
@@ -69,7 +69,7 @@ def test_any_ids_decode_as_in_the_library(tokenizer, library):
 
 def test_null_lists_and_null_ids(spark, tokenizer):
     lists = spark.sql("VALUES (NULL), (array()), (array(1, NULL, 264)) AS lists(ids)").coalesce(1)
-    assert [row[0] for row in lists.select(tokenizer.decode(F.col("ids"))).collect()] == [None, "", "a"]
+    assert lists.select(tokenizer.decode(F.col("ids"))).collect() == [(None,), ("",), ("a",)]
 
 
 def test_begin_and_end_ids_are_optional(model_path):
