@@ -94,4 +94,4 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def _unwrapped(wrapped: DataFrame) -> DataFrame:
-    return wrapped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return wrapped.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
