@@ -285,18 +285,18 @@ class StoredModel(SalesModel):
 def strict_model(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
 ) -> SalesModel:
-    """The strict model over the raw sheets in `data_dir`, or without those, over its stored model."""
+    """The strict model over the raw sheets in `data_dir`, or else over its stored model."""
     return _open_model(spark, data_dir, years, strict=True)
 
 
 def lenient_model(
     spark: SparkSession, data_dir: str, years: ReportYears = DEFAULT_YEARS
 ) -> SalesModel:
-    """The lenient model over the raw sheets in `data_dir`, or without those, over its stored model."""
+    """The lenient model over the raw sheets in `data_dir`, or else over its stored model."""
     return _open_model(spark, data_dir, years, strict=False)
 
 
-def _open_model(spark: SparkSession, folder: str, years: ReportYears, *, strict: bool) -> SalesModel:
+def _open_model(spark: SparkSession, folder: str, years: ReportYears, strict: bool) -> SalesModel:
     has_raw_orders = exists(spark, table_path(folder, "order_rows"))
     if not has_raw_orders and exists(spark, settled_path(spark, folder, MODEL_FOLDER)):
         return StoredModel(spark, folder, strict=strict, years=years)

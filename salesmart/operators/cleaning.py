@@ -38,9 +38,8 @@ def count_failed_casts(table: DataFrame, schema: StructType) -> DataFrame:
     ]
     counts = table.agg(*failures) if failures else one_row(table.sparkSession)
     found = {name: F.col(name) if name in counts.columns else F.lit(0) for name in schema.names}
-    return counts.select(
-        each_row({"column_name": F.lit(n), "failed_casts": c.cast("long")} for n, c in found.items())
-    )
+    rows = ({"column_name": F.lit(n), "failed_casts": c.cast("long")} for n, c in found.items())
+    return counts.select(each_row(rows))
 
 
 def _retyped(table: DataFrame, schema: StructType) -> list[StructField]:

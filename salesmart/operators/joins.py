@@ -52,7 +52,7 @@ def salted_join(
 
 
 def _pieces_of(key: Column, needed: Mapping[str, float]) -> Column:
-    """Rounded up to powers of two, so that a row takes a few set lookups however many keys are hot."""
+    """Rounded up to powers of two, so a row takes a few set lookups however many keys are hot."""
     keys_by_pieces: dict[int, list[str]] = {}
     for value, pieces in needed.items():
         keys_by_pieces.setdefault(2 ** math.ceil(math.log2(max(pieces, 1))), []).append(value)
@@ -79,7 +79,7 @@ def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) ->
 
 @dataclass(frozen=True, eq=False)
 class KeyUsage:
-    """How often `rows` use each value of some `keys`. One scan, on first need, serves all of them."""
+    """How often `rows` use each value of some `keys`. One scan, on first need, serves all."""
 
     rows: DataFrame
     keys: Collection[str]

@@ -68,7 +68,7 @@ def restatements(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     """One row per key that differs: the `action`, and every other column as `old_` and `new_`."""
     measures = [name for name in new.columns if name not in key]
     sides = {"old": old, "new": new}
-    both = stack(table.select(*key, F.struct(*measures).alias(side)) for side, table in sides.items())
+    both = stack(table.select(*key, F.struct(*measures).alias(s)) for s, table in sides.items())
     changed = both.groupBy(*key).agg(*(F.max(s).alias(s) for s in sides)).where("NOT old <=> new")
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     values = (F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in measures)

@@ -1,8 +1,8 @@
 """Positions, ranks and running totals over tables too large to sort in one task.
 
 A window without partition keys moves every row to a single task, and a window partitioned by
-year or state is little better. Here the table is cut into sorted slices of similar size and shuffled
-once. Windows run inside each slice, and its first and last rows tell the others what it holds.
+year or state is little better. Here the table is cut into sorted slices and shuffled once.
+Windows run inside each slice, and its first and last rows tell the others what it holds.
 """
 
 from __future__ import annotations

@@ -27,8 +27,9 @@ def with_line_profit(orders: DataFrame) -> DataFrame:
 
 def with_date_parts(orders: DataFrame) -> DataFrame:
     """Add the year, quarter, month and day of `order_date`."""
-    day_of_month = date_parts("order_date")["day_of_month"]
-    return orders.withColumns(date_parts(month_column(orders)) | {"day_of_month": day_of_month})
+    parts = date_parts(month_column(orders))
+    parts["day_of_month"] = date_parts("order_date")["day_of_month"]
+    return orders.withColumns({n: part for n, part in parts.items() if n not in orders.columns})
 
 
 def month_column(orders: DataFrame) -> str:

@@ -30,7 +30,7 @@ from salesmart.years import DEFAULT_YEARS, ReportYears
 
 @dataclass(frozen=True)
 class Dates:
-    """The days from `first` through `last` that lie in some `years` and `months`. All is optional."""
+    """The days from `first` through `last` that lie in some `years` and `months`, if given."""
 
     first: date = date.min
     last: date = date.max
@@ -39,7 +39,8 @@ class Dates:
 
     def range_in(self, calendar: Calendar) -> Calendar:
         """The part of a calendar from `first` through `last`."""
-        return Calendar(max(calendar.start, self.first), calendar.end and min(calendar.end, self.last))
+        end = calendar.end and min(calendar.end, self.last)
+        return Calendar(max(calendar.start, self.first), end)
 
     def selects_month(self, day: str) -> Column:
         """Whether a date lies in the years and months."""

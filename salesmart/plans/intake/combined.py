@@ -24,7 +24,7 @@ from salesmart.sources.sheets import check_schemas
 
 
 class Feed(NamedTuple):
-    """All rows that a feed delivered, with `origin` and `row_id`, and the files that it set aside."""
+    """All rows that a feed delivered, with `origin` and `row_id`, and the files set aside."""
 
     rows: DataFrame
     set_aside: DataFrame
@@ -48,16 +48,17 @@ def combined_sales_load(
     }
     feeds = dict(zip(readers, run_together(spark, readers.values()), strict=True))
     columns = ["origin", "row_id", *ORDER_COLUMNS]
-    appended = append_tables({name: select_rename(feed.rows, columns) for name, feed in feeds.items()})
-    rows = appended.withColumnRenamed("part_name", "source")
+    parts = {name: select_rename(feed.rows, columns) for name, feed in feeds.items()}
+    rows = append_tables(parts).withColumnRenamed("part_name", "source")
 
     extract_file = F.when(F.col("source") == "extract", F.col("origin"))
     entries = drop_null_rows(rows, ORDER_COLUMNS)
     winners = dedup_by_key(entries, ["order_id"], "part_no", extract_file, "row_id")
     usage = KeyUsage(rows, DIMENSION_KEYS.values())
     masters = (d.referred_by(usage).spread("order_id") for d in SalesModel(tables).dimensions)
-    fact = audited_lookup(with_line_sales(winners), masters).selectExpr(
-        "order_id", "source", "origin", *ORDER_COLUMNS[1:], "line_sales", "unmatched_ids = 0 AS matched"
+    matched = (F.col("unmatched_ids") == 0).alias("matched")
+    fact = audited_lookup(with_line_sales(winners), masters).select(
+        "order_id", "source", "origin", *ORDER_COLUMNS[1:], "line_sales", matched
     )
     stored = write_parquet(fact, folder, "fact_sales")
 

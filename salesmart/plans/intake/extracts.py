@@ -38,8 +38,9 @@ def load_extracts(lines: DataFrame, output_dir: str) -> DataFrame:
 
     # Only lines of repeated orders can be duplicates, so hardly any other text is shuffled.
     repeated = sound.groupBy("order_id").count().where("count > 1")
-    suspects, winners = (possibly_matching(side, repeated, ["order_id"]) for side in (sound, loaded))
-    rest = stack([records.where(F.isnotnull("fault")), suspects.join(winners, LINE_KEY, "left_anti")])
+    suspects, winners = (possibly_matching(t, repeated, ["order_id"]) for t in (sound, loaded))
+    duplicates = suspects.join(winners, LINE_KEY, "left_anti")
+    rest = stack([records.where(F.isnotnull("fault")), duplicates])
     rest = rest.withColumn("status", F.coalesce("fault", F.lit("duplicate"))).drop("fault")
     quarantined = write_parquet(rest, output_dir, "quarantine")
 

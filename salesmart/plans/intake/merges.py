@@ -31,7 +31,9 @@ INITIAL_LOAD = "initial load"
 INITIAL_SUMMARY = "initial_summary"
 
 
-def changed_periods(rows: DataFrame, period: Column, folder: str) -> Iterator[tuple[str, DataFrame]]:
+def changed_periods(
+    rows: DataFrame, period: Column, folder: str
+) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each period that is new or changed since it was merged into `folder`.
 
     `period` must divide `loaded_at` into ranges. A period counts as merged once the caller comes

@@ -90,7 +90,8 @@ def _report_failed_casts(stored: Mapping[str, DataFrame], folder: str) -> None:
         count_failed_casts(sheet, SHEETS[name]).select(F.lit(name).alias("table_name"), "*")
         for name, sheet in stored.items()
     )
-    for failure in write_parquet(counts, folder, "Failed_Casts").where("failed_casts > 0").collect():
+    written = write_parquet(counts, folder, "Failed_Casts")
+    for failure in written.where("failed_casts > 0").collect():
         logger.warning("%s.%s has %d values that do not fit its type.", *failure)
 
 

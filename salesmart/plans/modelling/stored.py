@@ -49,8 +49,8 @@ def publish_model(
         by_month = _first_entries_of_both(raw).hint("rebalance", "month_start")
         write_fact = partial(write_parquet, by_month, path, "Fact_Sales", "month_start")
         fact, _ = run_together(spark, [write_fact, partial(write_tables, lists, path)])
-        ends = {n: F.max(F.when(F.col(f"in_{n}"), F.col("order_date"))) for n in ("strict", "lenient")}
-        latest = fact.agg(*(end.alias(name) for name, end in ends.items())).first()
+        ends = (f"max(order_date) FILTER (WHERE in_{n}) AS {n}" for n in ("strict", "lenient"))
+        latest = fact.selectExpr(*ends).first()
         calendar = Calendar(years.calendar_start, max(filter(None, latest), default=None))
         write_parquet(date_attributes(date_spine(spark, calendar)), path, "Dim_Date")
         dates = (date_literal(day).alias(name) for name, day in latest.asDict().items())
@@ -144,7 +144,8 @@ def product_change_restatement(
 
 def _restate(updated: StoredModel, old_products: DataFrame) -> DataFrame:
     sales = updated.sales(product=["unit_cost"])
-    totals = kpis(sales, ["product_id", "year", "unit_cost"], ["orders", "sales", "quantity", "profit"])
+    measures = ["orders", "sales", "quantity", "profit"]
+    totals = kpis(sales, ["product_id", "year", "unit_cost"], measures)
     old = old_products.selectExpr("product_id", "unit_cost AS old_cost", "true AS was_listed")
     changed = totals.join(old, "product_id", "left").where(
         "was_listed IS NULL OR NOT unit_cost <=> old_cost"

@@ -108,7 +108,7 @@ SECTIONS = {
 def answer_sheet(totals: ReportTotals) -> DataFrame:
     """One row per figure or list entry, keyed by `section`, `item` and `position`.
 
-    `detail` has the sales of a strong seller on a thin margin, and the population of a weak big city.
+    `detail` has the sales of a strong seller on a thin margin, or a weak big city's population.
     """
     spark = totals.days().sparkSession
 

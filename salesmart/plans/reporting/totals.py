@@ -34,7 +34,7 @@ class ReportTotals:
     orders once however many lists and charts it has. Without `costs`, profit is left out.
 
     Everything follows the model's slicers, except that comparisons between years look past the
-    selected years. Budget and seasonality cover `whole_years`: those selected, or the complete ones.
+    selected years. Budget and seasonality cover `whole_years`: the selected or complete ones.
     """
 
     def __init__(

@@ -18,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table. Raises `SchemaMismatch` if one is missing or mistyped.
+    """An input table's declared columns. Raises `SchemaMismatch` if one is missing or mistyped.
 
     Read under the declared schema alone, a missing column would be all nulls and every order would
     be dropped as incomplete. Extra columns and another column order do no harm.

@@ -115,7 +115,7 @@ class StoredTable:
             spans = self._spans()[:-1]
 
     def _fold(self, spans: Sequence[_Span]) -> None:
-        """A fold counts once its `bounds` are written. Readers have until the next one to finish."""
+        """A fold counts once its `bounds` are written. What it replaces stays until the next."""
         live = self._spans()
         for superseded in set(self._finished_spans()) - set(live):
             retire_folder(self.spark, self.path, superseded.folder)

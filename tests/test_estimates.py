@@ -85,7 +85,8 @@ def test_quantiles_are_real_order_values_of_nearly_the_right_rank(spark, data_di
 def test_a_quantile_too_large_for_a_double_is_still_a_real_order_value(spark, tmp_path):
     price = Decimal("12345715949336.7369")
     data = write_inputs(tmp_path, order_rows=[order(1, "o1", "2022-01-01", price=price)])
-    assert set(rows_of(plans.approx_order_value_quantiles(spark, data), "order_value")) == {(price,)}
+    found = plans.approx_order_value_quantiles(spark, data)
+    assert set(rows_of(found, "order_value")) == {(price,)}
 
 
 def test_heavy_customers_are_all_found_and_light_ones_are_not(spark, data_dir):

@@ -189,7 +189,7 @@ def test_only_a_newer_valid_workbook_replaces_the_orders_of_its_path(spark, tmp_
 
 LATE_ARRIVALS = [
     [order(10, "o1", "2022-05-01"), order(11, "o2", "2023-03-10")],
-    # Stamped at the newest time, earlier in its month, in an earlier month, and in the initial load.
+    # Stamped at the newest time, earlier in its month, in an earlier month, in the initial load.
     [order(12, "o3", "2023-03-10"), order(13, "o4", "2023-03-02"), order(14, "o5", "2023-01-05")],
     [order(15, "o6", "2022-05-02"), order(16, "o2", "2022-06-01")],
 ]

@@ -58,7 +58,7 @@ def test_other_jobs_give_the_same_rows_on_the_paths_for_large_data(spark, cluste
     data = str(data_root / "sf0.001")
 
     def compare_sessions(job):
-        assert_same_table(*(JOBS[job](session, data).toArrow() for session in (cluster_like, spark)))
+        assert_same_table(*(JOBS[job](s, data).toArrow() for s in (cluster_like, spark)))
 
     exact = (job for job in set(JOBS) - set(STATEMENTS) if not job.startswith("approx_"))
     run_together(spark, (partial(compare_sessions, job) for job in exact))

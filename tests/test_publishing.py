@@ -99,7 +99,7 @@ def test_a_repeated_master_id_is_reported_and_stops_a_refresh(spark, tmp_path, c
     add_rows(tmp_path, "customer_sheet", [{"customer_id": "c1"}])
     with caplog.at_level(logging.WARNING):
         plans.key_integrity(spark, data, str(tmp_path / "audit"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "audit" / "key_breaches"))) == [("customer", 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/audit/key_breaches")) == [("customer", 2)]
     assert "customer master has 2 rows" in caplog.text
     with pytest.raises(BrokenKey, match="customer 'c1' is on 2 rows"):
         plans.bi_model_refresh(spark, data, str(tmp_path / "out"))

@@ -64,10 +64,10 @@ def test_the_month_in_progress_meets_the_same_days_and_a_prorated_budget(spark,
 
 
 def test_a_date_range_gets_the_budget_of_its_days(spark, shop_dir):
-    selections = {"turn": Dates(date(2022, 12, 31), date(2023, 1, 31)), "later": Dates(date(2030, 1, 1))}
-    found = plans.budget_for_selected_dates(spark, shop_dir, selections)
-    weight = 0.05 * 32 / 31
-    assert rows_of(found.where("selection = 'turn'"), "location_id", "actual", "budget", "status") == [
+    turn, later = Dates(date(2022, 12, 31), date(2023, 1, 31)), Dates(date(2030, 1, 1))
+    found = plans.budget_for_selected_dates(spark, shop_dir, {"turn": turn, "later": later})
+    at_turn, weight = found.where("selection = 'turn'"), 0.05 * 32 / 31
+    assert rows_of(at_turn, "location_id", "actual", "budget", "status") == [
         (None, 600, approx(520 * weight), "Met / Exceeded"),
         ("l1", 0, approx(220 * weight), "Missed"),
         ("l2", 0, approx(200 * weight), "Missed"),
@@ -79,7 +79,8 @@ def test_a_date_range_gets_the_budget_of_its_days(spark, shop_dir):
 
 def test_only_dates_and_locations_reach_the_budget(spark, shop_dir):
     slicers = Slicers(years=[2021], states=["XB"], customers=["c3"], products=["p10"])
-    marches = plans.budget_for_selected_dates(spark, shop_dir, {"m": Dates(months=[3])}, slicers=slicers)
+    selections = {"marches": Dates(months=[3])}
+    marches = plans.budget_for_selected_dates(spark, shop_dir, selections, slicers=slicers)
     assert rows_of(marches, "location_id", "actual", "variance") == [
         (None, 200, approx(158)),
         ("l1", 200, approx(178)),

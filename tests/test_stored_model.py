@@ -51,7 +51,7 @@ def test_a_question_reads_only_its_months_and_does_not_deduplicate(spark, model_
 
 
 @pytest.mark.parametrize(("moves", "orders"), [(0, 6), (1, 7)])
-def test_a_stop_while_publishing_again_leaves_a_whole_model(spark, shop_dir, tmp_path, moves, orders):
+def test_a_stop_while_republishing_leaves_a_whole_model(spark, shop_dir, tmp_path, moves, orders):
     folder, tables = str(tmp_path / "model"), corner_shop()
     publish_model(read_sheets(spark, shop_dir), folder)
     tables["order_rows"].append(order(11, "o10", "2023-03-16"))

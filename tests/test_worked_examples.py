@@ -127,8 +127,12 @@ EXAMPLES = {
     "dashboard_trends": (
         "sales >= 300",
         "running_total is_spike month_sales quarter_sales",
-        [(900, False, 700, 700), (1300, False, 700, 700), (1800, True, 600, 600)]
-        + [(2100, False, 300, None)],
+        [
+            (900, False, 700, 700),
+            (1300, False, 700, 700),
+            (1800, True, 600, 600),
+            (2100, False, 300, None),
+        ],
     ),
     "dashboard_products": (
         "true",
@@ -143,7 +147,11 @@ EXAMPLES = {
     "dashboard_customers": (
         "true",
         "customer_label sales profit quantity sales_rank",
-        [("Ash (c1)", 400, 160, 4, 3), ("Ash (c2)", 800, 120, 4, 2), ("Birch (c3)", 900, 150, 14, 1)],
+        [
+            ("Ash (c1)", 400, 160, 4, 3),
+            ("Ash (c2)", 800, 120, 4, 2),
+            ("Birch (c3)", 900, 150, 14, 1),
+        ],
     ),
     "dashboard_team": (
         "true",
@@ -320,7 +328,11 @@ EXAMPLES = {
         "raw_rows null_rows repeat_rows orphan_rows kept_rows kept_sales",
         [(2, 0, 0, 1, 1, 300), (3, 0, 0, 0, 3, 600), (7, 2, 1, 0, 4, 1200)],
     ),
-    "repeated_order_conflicts": ("true", "*", [("o1", 2, 2, 2, "order_date,quantity", 1, 200, 900)]),
+    "repeated_order_conflicts": (
+        "true",
+        "*",
+        [("o1", 2, 2, 2, "order_date,quantity", 1, 200, 900)],
+    ),
     "date_coverage": (
         "location_id IS NULL",
         "year orders span_days is_partial_year",
@@ -362,7 +374,8 @@ def market_town():
         | {"customer_id": "c3"},
         order(12, "o11", "2022-06-03", quantity=-1),
     ]
-    tables["product_sheet"].append({"product_id": "p3", "product_name": "Item 3", "current_price": 100})
+    uncosted = {"product_id": "p3", "product_name": "Item 3", "current_price": 100}
+    tables["product_sheet"].append(uncosted)
     first, _, third, fourth = tables["location_sheet"]
     first["population"], third["county"], fourth["population"] = 600_000, None, 100_001
     return tables
