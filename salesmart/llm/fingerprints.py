@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import keep
 from salesmart.llm.skew import join_groups
-from salesmart.llm.text import plain_form, terms, text_or_empty
+from salesmart.llm.text import computed_once, plain_form, terms, text_or_empty
 
 SEPARATOR = "-"
 SIGNATURE_DIGITS = 16
@@ -83,9 +83,8 @@ def fingerprint_documents(
     own_hash = F.lower(F.lpad(F.hex("text_hash"), SIGNATURE_DIGITS, "0"))
     whole = F.when(F.size("terms") > 0, _signature(F.col("terms"))).otherwise(own_hash)
     parts = F.transform(F.transform(F.lit(list(range(len(halvings)))), subset), _signature)
-    # The explode of one value keeps the optimizer from computing it anew for each subset.
-    once = F.explode(F.array(F.transform("terms", memberships))).alias("memberships")
-    return gathered.select("*", once).select(
+    marked = gathered.withColumn("memberships", computed_once(F.transform("terms", memberships)))
+    return marked.select(
         "doc_id",
         F.size("terms").alias("n_terms"),
         F.concat_ws(SEPARATOR, whole, parts).alias("fingerprint"),

@@ -11,7 +11,14 @@ from salesmart.llm.components import at_both_ends, least_in_component, paired_no
 from salesmart.llm.linking import connect_lists, shared_postings, with_texts
 from salesmart.llm.scratch import Scratch, keep
 from salesmart.llm.simhash import SimHash
-from salesmart.llm.text import LETTERS_AND_DIGITS, document_key, plain_form, terms, unused_name
+from salesmart.llm.text import (
+    LETTERS_AND_DIGITS,
+    computed_once,
+    document_key,
+    plain_form,
+    terms,
+    unused_name,
+)
 from salesmart.operators.joins import possibly_matching
 
 DEFAULT_SIMHASH = SimHash()
@@ -119,10 +126,11 @@ def _words_of(docs: DataFrame, lines: DataFrame, members: DataFrame, scratch: Sc
     """The spelled `words` of the few lines to be compared, read again from their documents."""
     listed = possibly_matching(lines, members, ["node"]).join(members, "node", "left_semi")
     wanted = listed.groupBy("document").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
-    found = with_texts(scratch.store(wanted), docs).withColumn("lines", _split_lines())
-    each = found.select("document", "lines", F.inline("at"))
-    words = spelled(terms(plain_form(F.get("lines", F.col("line_no")))))
-    return each.select("node", "document", "line_no", words.alias("words"))
+    found = with_texts(scratch.store(wanted), docs)
+    split = found.withColumn("lines", computed_once(_split_lines()))
+    picked = F.transform("at", lambda at: at.withField("line", F.get("lines", at["line_no"])))
+    words = spelled(terms(plain_form(F.col("line")))).alias("words")
+    return split.select("document", F.inline(picked)).select("node", "document", "line_no", words)
 
 
 def spelled(words: Column) -> Column:
@@ -156,6 +164,5 @@ def _rewrite(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
         "n_lines": n_lines,
         "n_removed": n_lines - F.coalesce(F.array_size(kept), F.lit(0)),
     }
-    # The explode of one value keeps a caller's filter from splitting the text anew for each line.
-    split = joined.withColumn(lines, F.explode(F.array(_split_lines())))
+    split = joined.withColumn(lines, computed_once(_split_lines()))
     return split.withColumn(kept, staying).withColumns(result).drop(key, kept, lines)

@@ -51,10 +51,12 @@ class SimHash:
         content and make unrelated lines meet. Longer words weigh more, as they are rarer. Nothing
         is shuffled if the rows are partitioned by some of the `identity` columns.
         """
-        each = rows.select(*identity, F.posexplode(F.array_distinct("words")).alias("at", "word"))
+        distinct = F.posexplode(F.array_distinct("words")).alias("at", "word")
+        each = rows.withColumn("n_words", F.size("words")).select(*identity, "n_words", distinct)
         extra_votes = ((F.octet_length("word") > step).cast("int") for step in LENGTH_STEPS)
         features = each.select(
             *identity,
+            "n_words",
             F.expr(f"at - at % {WORDS_PER_RUN} AS run"),
             sum(extra_votes, F.lit(1)).alias("weight"),
             F.xxhash64("word").alias("feature"),
@@ -62,11 +64,12 @@ class SimHash:
         lanes = range(len(self.blocks) * BLOCK_BITS // 8)
         bits = {f"bits_{n}": F.xxhash64(F.col("feature").bitwiseXOR(n)) for n in lanes[::8]}
         votes = features.withColumns(bits)
+        n_words = F.max("n_words").alias("n_words")
         runs = votes.groupBy(*identity, "run").agg(
-            F.count("*").alias("n_words"), F.sum("weight").alias("weight"), *map(_count_lane, lanes)
+            n_words, F.sum("weight").alias("weight"), *map(_count_lane, lanes)
         )
         counted = runs.groupBy(*identity).agg(
-            F.sum("n_words").alias("n_words"),
+            n_words,
             F.expr(f"({2**MAJORITY_BIT - 1} - sum(weight) DIV 2) * {BOTH_HALVES} AS head_start"),
             *map(_tallies, range(len(self.blocks))),
         )

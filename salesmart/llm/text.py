@@ -41,6 +41,11 @@ def terms(plain: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
+def computed_once(value: Column) -> Column:
+    """Generator: the value itself, which Spark then cannot inline and repeat inside a lambda."""
+    return F.explode(F.array(value))
+
+
 def document_key(*more: str) -> Column:
     """What tells documents apart, even if ids are null or repeated. It sorts by `doc_id`.
 

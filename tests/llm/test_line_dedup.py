@@ -31,6 +31,7 @@ def edit_distance(one, other):
 def fingerprints(spark, lines):
     table = spark.createDataFrame(list(enumerate(lines)), "number long, words array<string>")
     found = SimHash().fingerprints(table, ["number"]).collect()
+    assert all(row.n_words == len(lines[row.number]) for row in found)
     return {lines[row.number]: tuple(row.simhash) for row in found}
 
 
