@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from salesmart.schemas import (
     WHOLE,
     model_schema,
 )
+from salesmart.session import run_together
 from salesmart.sources.folders import exists, settled_path
 from salesmart.sources.sheets import read_sheets, table_path
 from salesmart.years import DEFAULT_YEARS, ReportYears
@@ -127,12 +128,14 @@ class SalesModel:
         For example `sales(location=["county"], product=["unit_cost"])`. Asking for `unit_cost`
         also gives `total_cost` and `line_profit`.
         """
+        needed = {*attributes, *self.narrowed_dimensions(), *self.checked_dimensions()}
+        # Opening a table reads its schema, so the masters are opened side by side.
+        steps = [partial(self.dimension, name) for name in DIMENSION_KEYS if name in needed]
+        dimensions = run_together(self.key_usage.rows.sparkSession, steps)
         for dimension, names in attributes.items():
             if lacking := set(names) - set(self.dimension(dimension).table.columns):
                 raise ValueError(f"The {dimension} dimension has no {', '.join(sorted(lacking))}.")
         wanted = [name for names in attributes.values() for name in names]
-        needed = {*attributes, *self.narrowed_dimensions(), *self.checked_dimensions()}
-        dimensions = [self.dimension(name) for name in DIMENSION_KEYS if name in needed]
         narrowed = [self.dimension(name) for name in self.narrowed_dimensions()]
         dated = with_date_parts(self.look_up(dimensions, narrowed, wanted))
         return with_line_profit(dated) if "unit_cost" in wanted else dated
