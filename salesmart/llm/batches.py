@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -27,17 +27,18 @@ def map_texts(text: Column, prepare: Callable[[], ArrayFunction], result_type: s
         compute = prepare()
         for batch in batches:
             yield from map(compute, chunks(batch))
+        # The worker lives on between tasks, and would hold on to its largest buffers.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute_all, result_type)(F.make_valid_utf8(text.cast("string")))
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of at most `CHUNK_BYTES` plus one text each, with null read as empty."""
-    texts = texts.fill_null("")
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     _, starts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True)
     for start, end in zip(starts, [*starts[1:], len(texts)], strict=False):
-        yield texts[start:end]
+        yield texts[start:end].fill_null("")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -144,9 +145,11 @@ def _count_grams(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
 
 def _count_in_task(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = pa.table(batch).group_by(["lang", "held_back"]).aggregate([("text", "list")])
-        for lang, held_back, texts in zip(*parts.columns, strict=True):
-            for chunk in chunks(texts.values):
+        parts = defaultdict(list)
+        for number, row in enumerate(batch.select(["lang", "held_back"]).to_pylist()):
+            parts[row["lang"], row["held_back"]].append(number)
+        for (lang, held_back), numbers in parts.items():
+            for chunk in chunks(batch["text"].take(numbers)):
                 grams = character_grams(chunk.to_pylist(), order)
                 spelled = np.ascontiguousarray(grams.distinct).view(f"U{order}").ravel()
                 columns = {
