@@ -49,9 +49,7 @@ def dedup_lines(
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.store(_distinct_lines(docs, simhash))
         variants = _later_variants(docs, lines, edit_share, simhash, scratch)
-        both = lines.select("document", "line_no").unionByName(variants, allowMissingColumns=True)
-        kept = F.array_except(F.collect_list("line_no"), F.collect_list("variant_no"))
-        kept_lines = keep(both.groupBy("document").agg(kept.alias("kept")))
+        kept_lines = keep(_kept_lines(lines, variants))
     return _rewrite(docs, kept_lines)
 
 
@@ -71,10 +69,10 @@ def _distinct_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """
     keyed = docs.select(document_key().alias("document"), "text")
     every = keyed.select("document", F.posexplode(_split_lines()).alias("line_no", "line"))
-    plain = every.where(_has_words(F.col("line"))).withColumn("line", plain_form(F.col("line")))
     line = F.col("line")
     tidy = F.trim(F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
-    digested = plain.withColumn("line", tidy).select(
+    plain = every.withColumn("line", plain_form(line)).withColumn("line", computed_once(tidy))
+    digested = plain.where(line != "").select(
         F.xxhash64(line).alias("digest_1"),
         F.xxhash64(F.lit(1), line).alias("digest_2"),
         F.struct("document.*", "line_no", "line").alias("occurrence"),
@@ -153,11 +151,22 @@ def within_edits(one: Column, other: Column, edits: Column) -> Column:
     return F.when(nested, F.abs(F.length(one) - F.length(other)) <= edits).otherwise(near)
 
 
+def _kept_lines(lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per `document`, the numbers of the lines that are `kept` as the first of their group."""
+    both = lines.select("document", "line_no").unionByName(variants, allowMissingColumns=True)
+    # A document's lines are scattered over all tasks, so combining them early gains nothing.
+    key = ["doc_id", "content_hash"]
+    gathered = both.select("document.*", "line_no", "variant_no").repartition(*key).groupBy(*key)
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("variant_no"))
+    return gathered.agg(kept.alias("kept")).select(F.struct(*key).alias("document"), "kept")
+
+
 def _rewrite(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
     key, kept, lines = (unused_name(docs, name) for name in ("_document", "_kept", "_lines"))
     joined = docs.withColumn(key, document_key()).join(kept_lines.toDF(key, kept), key, "left")
-    wordless = F.array_compact(F.transform(lines, lambda line, i: F.when(~_has_words(line), i)))
-    staying = F.sort_array(F.concat(F.coalesce(kept, F.array()), wordless))
+    firsts = F.coalesce(kept, F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), firsts)
+    wordless = F.filter(others, lambda number: ~_has_words(F.get(lines, number)))
     n_lines = F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
     result = {
         "text": F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n"),
@@ -165,4 +174,5 @@ def _rewrite(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
         "n_removed": n_lines - F.coalesce(F.array_size(kept), F.lit(0)),
     }
     split = joined.withColumn(lines, computed_once(_split_lines()))
-    return split.withColumn(kept, staying).withColumns(result).drop(key, kept, lines)
+    marked = split.withColumn(kept, F.sort_array(F.concat(firsts, wordless)))
+    return marked.withColumns(result).drop(key, kept, lines)
