@@ -70,7 +70,9 @@ def select_documents(docs: DataFrame, wanted: DataFrame, *more: str) -> DataFram
     """
     key, copy_no = unused_name(docs, "_document"), unused_name(docs, "_copy")
     added = [name for name in wanted.columns if name != "document"]
-    keyed = docs.withColumn(key, document_key(*more)).drop(*added)
+    # Stored keys are nullable. Left to the join, that cast would shuffle the texts a second time.
+    as_stored = document_key(*more).cast(wanted.schema["document"].dataType)
+    keyed = docs.withColumn(key, as_stored).drop(*added)
     numbered = keyed.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     once = numbered.where(F.col(copy_no) == 1)
     return once.join(wanted.withColumnRenamed("document", key), key).drop(key, copy_no)

@@ -14,7 +14,8 @@ from salesmart.llm.linking import connect_lists
 from salesmart.llm.prefix_sums import prefix_sums
 from salesmart.llm.scratch import Scratch, keep
 from salesmart.llm.skew import join_groups
-from tests.llm.support import groups_of, plan_of
+from salesmart.llm.text import document_key, select_documents
+from tests.llm.support import documents, groups_of, plan_of
 from tests.support.tables import rows_of
 
 
@@ -59,6 +60,14 @@ def test_a_long_list_takes_few_comparisons_and_loses_no_link_among_its_strays(sp
     assert sum(compared) < 4000
 
 
+def test_selecting_documents_shuffles_each_side_once(cluster_like):
+    docs = documents(cluster_like, [(1, "a"), (1, "a"), (1, "b"), (None, None)])
+    wanted = docs.where("NOT text <=> 'b'").select(document_key().alias("document")).distinct()
+    selected = select_documents(docs, keep(wanted))
+    assert plan_of(selected).count("Exchange") == 2
+    assert rows_of(selected, "doc_id", "text") == [(None, None), (1, "a")]
+
+
 def test_scratch_tables_go_with_their_job_and_results_stay(spark):
     with Scratch(spark) as scratch:
         step = scratch.store(spark.range(3))
