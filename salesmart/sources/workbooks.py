@@ -21,14 +21,14 @@ from salesmart.sources import xlsx
 # The decoder is sent with each task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+SHEET_ROW = schema_of(row_no=WHOLE, cells=ArrayType(TEXT), is_number=ArrayType(BooleanType()))
+# The decoder sends a tab's headers once for many rows.
 DECODED = schema_of(
     problem=TEXT,
     tab_headers=MapType(TEXT, ArrayType(TEXT)),
     sheet_name=TEXT,
-    row_no=WHOLE,
     headers=ArrayType(TEXT),
-    cells=ArrayType(TEXT),
-    is_number=ArrayType(BooleanType()),
+    rows=ArrayType(SHEET_ROW),
 )
 SALES_TABS = WORKBOOK_TABS["order_rows"]
 ANY_SALES_TAB = "(?:19|20)[0-9]{2} Sales"
@@ -77,7 +77,8 @@ def read_workbooks(
     decode = partial(
         xlsx.decode_files, tabs=wanted, headers_only=headers_only, schema=to_arrow_schema(DECODED)
     )
-    return on_all_cores(files, "file_id").mapInArrow(decode, schema)
+    records = on_all_cores(files, "file_id").mapInArrow(decode, schema)
+    return records.select("*", F.inline_outer("rows")).drop("rows")
 
 
 def file_summaries(decoded: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ import pyarrow as pa
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
-ROWS_PER_BATCH = 10_000
+ROWS_PER_RECORD = 1000
+RECORDS_PER_BATCH = 10
 CHARACTER_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # What the archive and XML readers raise on damaged or foreign bytes.
 DAMAGE = (
@@ -48,7 +49,7 @@ def decode_files(
             records = _records(content.as_py(), tabs, headers_only, columns)
             parts = []
             try:
-                while chunk := list(islice(records, ROWS_PER_BATCH)):
+                while chunk := list(islice(records, RECORDS_PER_BATCH)):
                     parts.append(pa.RecordBatch.from_pylist(chunk, schema))
             except DAMAGE as error:
                 problem = {"problem": f"{type(error).__name__}: {error}"}
@@ -61,7 +62,7 @@ def decode_files(
 def _records(
     content: bytes | None, tabs: re.Pattern[str], headers_only: bool, columns: dict[str, int]
 ) -> Iterator[dict]:
-    """A record for each non-empty row of the wanted tabs, then one with those tabs' headers."""
+    """Records with the wanted tabs' non-empty rows, many each, then one with all their headers."""
     if content is None:
         raise ValueError("the file has no content")
     with ZipFile(io.BytesIO(content)) as archive:
@@ -82,11 +83,11 @@ def _records(
             if not tabs.fullmatch(name):
                 expat.ParserCreate().ParseFile(archive.open(part))
                 continue
-            headers = []
-            for row in _rows(_elements(archive, part, "row"), strings, columns):
-                headers = row["cells"] if row["row_no"] == 1 else headers
+            headers, rows = [], _rows(_elements(archive, part, "row"), strings, columns)
+            while some := list(islice(rows, ROWS_PER_RECORD)):
+                headers = next((row["cells"] for row in some if row["row_no"] == 1), headers)
                 if not headers_only:
-                    yield {"sheet_name": name, "headers": headers, **row}
+                    yield {"sheet_name": name, "headers": headers, "rows": some}
             tab_headers[name] = [header for header in headers if header]
         yield {"tab_headers": tab_headers}
 
