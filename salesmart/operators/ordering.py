@@ -81,9 +81,13 @@ def standings(
 
 
 def _slice_offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per slice and group, what the group's other slices add to the figures of its rows."""
+    """Per slice and group, what the group's other slices add to the figures of its rows.
+
+    Only the two end rows of each slice are needed, so a group's fit in one task.
+    """
     ends = sliced.where("_position IN (1, _group_rows)")
-    slices = ends.groupBy("_slice", *within).agg(
+    by_group = ends.repartition(*within) if within else ends.repartition(1)
+    slices = by_group.groupBy("_slice", *within).agg(
         F.max("_group_rows").alias("rows"),
         F.max("_group_total").alias("total"),
         F.max("_dense_rank").alias("scores"),

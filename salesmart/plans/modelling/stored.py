@@ -22,7 +22,7 @@ from salesmart.operators.orders import with_line_profit
 from salesmart.operators.quality import require_unique_keys
 from salesmart.plans.intake.product_master import product_master_upsert
 from salesmart.schemas import AMOUNT, DIMENSION_KEYS, ORDER_COLUMNS, SHEETS
-from salesmart.session import output_folder, run_together
+from salesmart.session import on_all_cores, output_folder, run_together
 from salesmart.sources.exports import write_parquet, write_tables
 from salesmart.sources.folders import replace_folder
 from salesmart.sources.sheets import check_schemas
@@ -65,7 +65,8 @@ def _first_entries_of_both(lenient: SalesModel) -> DataFrame:
 
     Both are found in one shuffle, into which every task sends one row per order.
     """
-    checked = audited_lookup(lenient.entries, map(lenient.dimension, PARTIES))
+    usable = on_all_cores(lenient.entries, "row_id")
+    checked = audited_lookup(usable, map(lenient.dimension, PARTIES))
     entry = F.struct("row_id", *ORDER_COLUMNS[1:], F.col("unmatched_ids").alias("unknown_parties"))
     is_complete = has_values(ORDER_COLUMNS)
     firsts = checked.groupBy("order_id").agg(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.arithmetic import money_ratio
-from salesmart.functions.dates import in_years
+from salesmart.functions.arithmetic import money_ratio, or_zero
 from salesmart.functions.measures import aggregate, sales_in_year, year_column
 from salesmart.model import strict_model
 from salesmart.operators.aggregates import at_levels, by_period, sums_of
@@ -17,7 +16,7 @@ from salesmart.operators.budget import line_up, with_achievement
 from salesmart.operators.joins import attach_attributes
 from salesmart.operators.periods import filter_years, with_yearly_growth
 from salesmart.operators.ranking import pareto
-from salesmart.schemas import DIMENSION_KEYS
+from salesmart.schemas import AMOUNT, DIMENSION_KEYS
 from salesmart.session import materialize, store
 from salesmart.slicing import SlicedModel, Slicers
 from salesmart.years import ReportYears
@@ -53,17 +52,16 @@ class ReportTotals:
         sales = model.sales_of_all_dates(product=["unit_cost"] if costs else [])
         sales = sales.where(in_view.selects("month_start"))
         measures = VOLUME_MEASURES + (COST_MEASURES if costs else ())
-        spans = {"py_sales": years_before, "whole_year_sales": self.whole_years}
+        # Without a year selection, Spark sees that most of these sums are the same.
+        in_selection = "true" if selected_years is None else "is_selected"
         totals = at_levels(
             sales.withColumn("is_selected", model.slicers.selects("month_start")),
             {grain: [GRAIN_KEYS[grain]] for grain in grains},
-            *(aggregate(name, "is_selected") for name in measures),
+            *(aggregate(name, in_selection) for name in measures),
             *(aggregate(name).alias(f"any_year_{name}") for name in ("sales", "orders")),
             *map(sales_in_year, self.years.complete),
-            *(
-                F.sum(F.when(in_years("order_date", years), F.col("line_sales"))).alias(name)
-                for name, years in spans.items()
-            ),
+            _sales_in(years_before).alias("py_sales"),
+            _sales_in(self.whole_years).alias("whole_year_sales"),
         )
         self._measures = totals.columns[1 + len(grains) :]
         stored = store(totals, "level") if len(grains) > 1 else materialize(totals)
@@ -116,6 +114,12 @@ class ReportTotals:
         return with_achievement(line_up(sales, budgets, ["month_start"]))
 
 
+def _sales_in(years: Collection[int]) -> Column:
+    """Aggregate: the sales of some years, null if none of them has orders."""
+    yearly = [F.lit(None).cast(AMOUNT), *map(sales_in_year, set(years))]
+    return F.when(F.coalesce(*yearly).isNotNull(), sum(map(or_zero, yearly)))
+
+
 def with_costed_margin(totals: DataFrame) -> DataFrame:
     """Take `costed_profit` as the `profit`, and add the `margin` that it gives."""
     profit = F.col("costed_profit")
