@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import at_both_ends, least_in_component, paired_nodes
-from salesmart.llm.linking import connect_lists, shared_postings, with_texts
+from salesmart.llm.edit_candidates import EditMatching, rare_gram_lists
+from salesmart.llm.linking import connect_lists
 from salesmart.llm.scratch import Scratch, keep
-from salesmart.llm.simhash import SimHash
 from salesmart.llm.text import (
     LETTERS_AND_DIGITS,
     computed_once,
@@ -21,21 +21,17 @@ from salesmart.llm.text import (
 )
 from salesmart.operators.joins import possibly_matching
 
-DEFAULT_SIMHASH = SimHash()
 # The code points that stand for words when an edit distance is taken: all supplementary planes.
 FIRST_SYMBOL, SYMBOLS = 0x10000, 0x100000
 
 
-def dedup_lines(
-    docs: DataFrame, *, min_similarity: float = 0.8, simhash: SimHash = DEFAULT_SIMHASH
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """Keep only the first occurrence, by `doc_id` and line, of each group of similar lines.
 
     Lines end at line feeds, and are compared as their lower-case words without punctuation. Equal
-    ones always belong together. Two others are linked if their SimHash fingerprints meet under a
-    key and are close, and their edit similarity reaches `min_similarity`. That is one minus their
-    edit distance in words over the longer one's length. Groups are connected through links.
-    SimHash misses some similar pairs, most of all in short lines, but every link is verified.
+    ones always belong together. Two others are linked if their edit similarity reaches
+    `min_similarity`. That is one minus their edit distance in words over the longer one's length.
+    Groups are connected through links, and are the same as if all pairs had been compared.
 
     Every row comes back with all its columns, its `text` shortened, and the counts `n_lines` and
     `n_removed` in place of any columns of those names. Lines without a letter or digit stay. A
@@ -45,10 +41,10 @@ def dedup_lines(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1.")
-    edit_share = 1 - Fraction(str(min_similarity))
+    matching = EditMatching(1 - Fraction(str(min_similarity)))
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(_distinct_lines(docs, simhash))
-        variants = _later_variants(docs, lines, edit_share, simhash, scratch)
+        lines = scratch.store(_distinct_lines(docs))
+        variants = _later_variants(lines, matching, scratch)
         kept_lines = keep(_kept_lines(lines, variants))
     return _rewrite(docs, kept_lines)
 
@@ -61,11 +57,11 @@ def _has_words(line: Column) -> Column:
     return line.rlike(f"[{LETTERS_AND_DIGITS}]")
 
 
-def _distinct_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
-    """A `node` for each different line: its first `document` and `line_no`, and its fingerprint.
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """A `node` for each different `line` in plain form, with its first `document` and `line_no`.
 
     Lines are told apart by a 128-bit digest. Each task sends on one row per line, so a line that
-    is in every document is no hot key, and it is fingerprinted once.
+    is in every document is no hot key, and it is searched for once.
     """
     keyed = docs.select(document_key().alias("document"), "text")
     every = keyed.select("document", F.posexplode(_split_lines()).alias("line_no", "line"))
@@ -78,57 +74,36 @@ def _distinct_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
         F.struct("document.*", "line_no", "line").alias("occurrence"),
     )
     first = digested.groupBy("digest_1", "digest_2").agg(F.min("occurrence").alias("occurrence"))
-    worded = first.select("*", "occurrence.*").withColumn("words", F.split(line, " "))
-    identity = ["digest_1", "digest_2", "doc_id", "content_hash", "line_no"]
-    return simhash.fingerprints(worded, identity).select(
+    return first.select(
         F.monotonically_increasing_id().alias("node"),
-        F.struct("doc_id", "content_hash").alias("document"),
-        "line_no",
-        F.struct("n_words", "simhash").alias("traits"),
+        F.struct("occurrence.doc_id", "occurrence.content_hash").alias("document"),
+        "occurrence.line_no",
+        "occurrence.line",
     )
 
 
-def _later_variants(
-    docs: DataFrame, lines: DataFrame, edit_share: Fraction, simhash: SimHash, scratch: Scratch
-) -> DataFrame:
+def _later_variants(lines: DataFrame, matching: EditMatching, scratch: Scratch) -> DataFrame:
     """The `document` and `variant_no` of the distinct lines that are not first in their group."""
-
-    def allowed_edits(one: Column, other: Column) -> Column:
-        scaled = F.greatest(one, other).cast("long") * edit_share.numerator
-        return F.call_function("div", scaled, F.lit(edit_share.denominator)).cast("int")
-
-    def could_match(one: Column, other: Column) -> Column:
-        lengths = one["n_words"], other["n_words"]
-        alike_in_length = F.abs(lengths[0] - lengths[1]) <= allowed_edits(*lengths)
-        return alike_in_length & simhash.are_close(one["simhash"], other["simhash"])
-
-    keys = F.explode(simhash.keys(F.col("traits.simhash"))).alias("list_id")
-    shared = shared_postings(lines.select("node", "traits", keys), scratch)
-    # The lists of one group tend to agree on the lowest node, so few different pairs are tried.
-    members = scratch.store(shared.select("list_id", "node", F.lit(0).alias("rank"), "traits"))
-    words = scratch.store(_words_of(docs, lines, members, scratch))
+    members = scratch.store(rare_gram_lists(lines, matching, scratch))
+    words = scratch.store(_words_of(lines, members))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = scratch.store(paired_nodes(pairs).join(words, "node"))
         one, other = F.col("low_words"), F.col("high_words")
-        near = within_edits(one, other, allowed_edits(F.length(one), F.length(other)))
+        near = within_edits(one, other, matching.allowed_edits(F.length(one), F.length(other)))
         return at_both_ends(pairs, nodes, "words").where(near).select("low", "high")
 
     places = words.select("node", F.struct("document", "line_no").alias("place"))
-    placed = connect_lists(members, could_match, confirm, scratch).join(places, "node")
+    placed = connect_lists(members, matching.could_match, confirm, scratch).join(places, "node")
     later = least_in_component(placed, "place", scratch).where("place != least")
     return later.select("place.document", F.col("place.line_no").alias("variant_no"))
 
 
-def _words_of(docs: DataFrame, lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The spelled `words` of the few lines to be compared, read again from their documents."""
+def _words_of(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The spelled `words` of the few lines to be compared."""
     listed = possibly_matching(lines, members, ["node"]).join(members, "node", "left_semi")
-    wanted = listed.groupBy("document").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
-    found = with_texts(scratch.store(wanted), docs)
-    split = found.withColumn("lines", computed_once(_split_lines()))
-    picked = F.transform("at", lambda at: at.withField("line", F.get("lines", at["line_no"])))
-    words = spelled(terms(plain_form(F.col("line")))).alias("words")
-    return split.select("document", F.inline(picked)).select("node", "document", "line_no", words)
+    words = spelled(terms(F.col("line"))).alias("words")
+    return listed.select("node", "document", "line_no", words)
 
 
 def spelled(words: Column) -> Column:

@@ -28,6 +28,19 @@ def edit_distance(one, other):
     return costs[-1]
 
 
+def similar_groups(lines, percent=80):
+    def linked(one, other):
+        edits = max(len(one), len(other)) * (100 - percent) // 100
+        return abs(len(one) - len(other)) <= edits and edit_distance(one, other) <= edits
+
+    return groups_of(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
+
+
+def kept_ids(spark, lines, **settings):
+    shortened = dedup_lines(documents(spark, enumerate(map(" ".join, lines))), **settings)
+    return {row.doc_id for row in shortened.where("n_removed = 0").collect()}
+
+
 def fingerprints(spark, lines):
     table = spark.createDataFrame(list(enumerate(lines)), "number long, words array<string>")
     found = SimHash().fingerprints(table, ["number"]).collect()
@@ -60,14 +73,7 @@ def test_kept_lines_are_those_of_comparing_all_pairs(spark, result):
     for doc_id, text, *_ in sorted(corpus(), key=lambda row: (row[0] is not None, row[0])):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(words_of(line), (len(first), doc_id, number))
-    prints = fingerprints(spark, [line for line in first if line])
-
-    def linked(one, other):
-        flipped = [(a ^ b).bit_count() for a, b in zip(prints[one], prints[other], strict=True)]
-        meet = flipped.count(0) >= 2 and sum(flipped) <= 24
-        return meet and 5 * edit_distance(one, other) <= max(len(one), len(other))
-
-    groups = groups_of(prints, (pair for pair in combinations(prints, 2) if linked(*pair)))
+    groups = similar_groups([line for line in first if line])
     kept = {min(map(first.get, group))[1:] for group in groups.values()}
     expected = Counter()
     for doc_id, text, *_ in corpus():
@@ -86,6 +92,34 @@ def test_variants_go_while_rules_and_reordered_lines_stay(result):
     assert by_id[73].text == ""
 
 
+def test_every_variant_at_the_threshold_goes_and_none_beyond_it(spark):
+    lines, expected = [], set()
+    for seed, (count, kind) in enumerate(product((5, 9, 10, 15, 24, 50, 200), range(4))):
+        original = prose(seed, count).split()
+        # Evenly spread edits leave the fewest runs of words intact.
+        replaced = [f"new{at}" if at % 5 == 4 else word for at, word in enumerate(original)]
+        shortened = [word for at, word in enumerate(original) if at % 5 != 4]
+        too_far = ["other", *replaced[1:]]
+        expected |= {len(lines), len(lines) + (kind == 3)}
+        lines += [
+            (original, replaced),
+            (original, shortened),
+            (shortened, original),
+            (original, too_far),
+        ][kind]
+    assert kept_ids(spark, lines) == expected
+
+
+@pytest.mark.parametrize("percent", [45, 60, 80, 100])
+def test_lines_of_few_and_repeated_words_are_grouped_by_edit_distance_alone(spark, percent):
+    random, lines = Random(percent), []
+    for number in range(240):
+        vocabulary = [f"{letter}{number % 12}" for letter in "abc"]
+        lines.append(tuple(random.choices(vocabulary, [5, 2, 1], k=random.randint(1, 16))))
+    firsts = {min(map(lines.index, group)) for group in similar_groups(lines, percent).values()}
+    assert kept_ids(spark, lines, min_similarity=percent / 100) == firsts
+
+
 def test_other_columns_are_untouched(result):
     assert {(row["_document"], row["_kept"], row["_lines"]) for row in result} == {("mine",) * 3}
 
