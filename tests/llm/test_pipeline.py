@@ -52,6 +52,20 @@ def test_a_rewrapped_copy_and_a_repeated_row_go(stages):
     assert not after - before
 
 
+def test_a_copy_with_edits_in_several_lines_is_gone_before_the_mix(spark):
+    lines = [prose(800 + number, 30).split() for number in range(8)]
+    # A made-up near copy: every sixth word is replaced in five of the eight lines.
+    changed = [["kar" if at % 6 == 3 else word for at, word in enumerate(line)] for line in lines]
+    original, copy = ("\n".join(map(" ".join, text)) for text in (lines, changed[:5] + lines[5:]))
+    docs = documents(spark, [*CLEAN, (200, original, "north", "web"), (201, copy, "north", "web")])
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = keep(stage(spark, docs, ""))
+        left[name] = set(texts(docs.where("doc_id >= 200")))
+    assert left["language_id"] == {(200, original), (201, copy)}
+    assert left["near_dedup"] == {(200, original)}
+
+
 def test_the_mix_repeats_whole_documents_up_to_twice(stages):
     before, after = texts(stages["near_dedup"]), texts(stages["source_mix"])
     assert after.keys() <= before.keys()
