@@ -87,13 +87,12 @@ def train_identifier(
     *,
     order: int = 4,
     texts_per_language: int = 2000,
-    max_grams: int = 1_000_000,
     false_rejections: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn the languages of the rows that have a `lang` and a `text` with letters.
 
     About `texts_per_language` different texts of each language are used, chosen by their hash and
-    read whole. The models keep the `max_grams` most frequent n-grams, which bounds their size.
+    read whole. The models keep every n-gram of those texts, so the sample alone sets their size.
 
     The limits are calibrated on a fifth of those texts, with models that have not seen them. A
     limit rejects the share `false_rejections` of them, but stays between a half and nine tenths of
@@ -104,7 +103,7 @@ def train_identifier(
         raise ValueError("order must be at least 2.")
     with Scratch(labelled.sparkSession) as scratch:
         sample = scratch.store(_sample(labelled, texts_per_language))
-        counts = _count_grams(sample, order, max_grams)
+        counts = _count_grams(sample, order)
         trial = LanguageIdentifier(order, _build_models(counts, "trial_count", order))
         limits = _calibrate(trial, sample.where("held_back"), false_rejections)
     return LanguageIdentifier(order, _build_models(counts, "count", order), limits)
@@ -134,13 +133,13 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     return chosen.dropDuplicates(["lot", "lang"]).select("lang", "text", held_back)
 
 
-def _count_grams(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
+def _count_grams(sample: DataFrame, order: int) -> pa.Table:
     schema = "lang string, held_back boolean, gram string, count long"
     partial_counts = sample.mapInArrow(partial(_count_in_task, order=order), schema)
     totals = partial_counts.groupBy("lang", "gram").agg(
         F.sum("count").alias("count"), F.expr("sum(IF(held_back, 0, count)) AS trial_count")
     )
-    return totals.orderBy(F.desc("count"), "lang", "gram").limit(max_grams).toArrow()
+    return totals.toArrow()
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

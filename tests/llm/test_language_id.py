@@ -79,6 +79,16 @@ def test_other_languages_and_gibberish_are_rejected(spark, identifier):
         assert row.rejected and row.score < 0.5 and row.lang_pred in LEARNED
 
 
+def test_a_large_script_takes_no_grams_from_a_language_with_few_texts(spark):
+    # Random ideographs, made up as a language of over a million different grams.
+    random, script = Random(3), [chr(code) for code in range(0x4E00, 0x5E00)]
+    large = [(n, "".join(random.choices(script, k=11_000)), "large") for n in range(100)]
+    trained = train_identifier(documents(spark, [*large, (100, prose(1), "north")]))
+    grams = character_grams([prose(1)], 4).distinct
+    expected = model_of(prose(1), 4).probabilities(grams)
+    assert trained.models["north"].probabilities(grams) == pytest.approx(expected)
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     found = identify_languages(documents(spark, odd_rows()), identifier)
     undetermined = found.where("lang_pred = 'und' AND rejected AND score = 0")
