@@ -13,21 +13,24 @@ from salesmart.llm.scratch import Scratch
 from salesmart.llm.skew import join_groups
 from salesmart.llm.text import computed_once
 from salesmart.operators.frames import stack
+from salesmart.operators.joins import possibly_matching
 
 # Longer grams are shared less often by chance, but a match need have fewer of them in common.
 # The length only shifts work and changes no result.
 LONGEST_GRAM = 4
 # The grams take more room than their text, so they are counted in parts, one after the other.
 GRAM_PARTS = 2
+# The lines of a longer list are listed anew under shorter grams. This too changes no result.
+SHORT_LIST = 8
 
 
 @dataclass(frozen=True)
 class EditMatching:
     """Lines match if their edit distance is at most the `share` of the longer one's words.
 
-    A gram is a run of `gram_words` words, which may reach over an end of the line. An edit spoils
-    at most that many grams, so a match has all other grams of its longer line in common (Gravano
-    et al., "Approximate String Joins in a Database (Almost) for Free", 2001).
+    A gram is a run of up to `gram_words` words, which may reach over an end of the line. An edit
+    spoils at most as many grams as one has words, so a match has all other grams of its longer line
+    in common (Gravano et al., "Approximate String Joins in a Database (Almost) for Free", 2001).
     """
 
     share: Fraction
@@ -44,16 +47,17 @@ class EditMatching:
 
     def could_match(self, one: Column, other: Column) -> Column:
         """Whether lines of `n_words` can match if they have at most `can_share` grams in common."""
-        lengths, size = (one["n_words"], other["n_words"]), self.gram_words
+        lengths = (one["n_words"], other["n_words"])
+        size = F.greatest(one["gram_words"], other["gram_words"])
         edits = self.allowed_edits(*lengths)
         intact = F.greatest(*lengths) + (size - 1) - size * edits
         alike_in_length = F.abs(lengths[0] - lengths[1]) <= edits
         return alike_in_length & (F.least(one["can_share"], other["can_share"]) >= intact)
 
-    def could_match_any(self, n_words: Column, can_share: Column) -> Column:
+    def could_match_any(self, n_words: Column, can_share: Column, gram_words: int) -> Column:
         """Whether `can_share` grams can be enough for a match with a line of whatever length."""
-        intact = 1 - self.gram_words * self.share
-        beyond_ends = can_share.cast("long") - (self.gram_words - 1)
+        intact = 1 - gram_words * self.share
+        beyond_ends = can_share.cast("long") - (gram_words - 1)
         return beyond_ends * intact.denominator >= n_words.cast("long") * intact.numerator
 
 
@@ -63,21 +67,42 @@ def rare_gram_lists(lines: DataFrame, matching: EditMatching, scratch: Scratch)
     With all grams ordered from rare to common, two lines can share only those from their first
     common one on. A line is therefore listed only under grams that have enough others behind them,
     repeats included. That leaves out most lines and common phrases, but no match.
+
+    A match need share only a small part of its long grams, so all lines that quote one passage
+    meet under those. The lines of long lists are therefore listed again, among themselves, under
+    grams of half the length, of which a match must share more. Each pass finds every match among
+    its lines, and the last one keeps its long lists too.
     """
-    postings = _postings(lines, matching.gram_words)
+    short_lists, gram_words = [], matching.gram_words
+    while True:
+        members = scratch.store(_lists_of(lines, matching, gram_words, scratch))
+        crowded = members.where(F.col("size") > SHORT_LIST).select("node")
+        if gram_words == 1 or crowded.isEmpty():
+            return stack([*short_lists, members]).drop("size")
+        short_lists.append(members.where(F.col("size") <= SHORT_LIST))
+        likely = possibly_matching(lines.select("node", "line"), crowded, ["node"])
+        lines = scratch.store(likely.join(crowded.distinct(), "node", "left_semi"))
+        gram_words //= 2
+
+
+def _lists_of(
+    lines: DataFrame, matching: EditMatching, gram_words: int, scratch: Scratch
+) -> DataFrame:
+    """The members of the lists under grams of one length, with the `size` of their list."""
+    postings = _postings(lines, gram_words)
     parts = (postings.where(F.pmod("list_id", GRAM_PARTS) == part) for part in range(GRAM_PARTS))
     counted = stack([scratch.store(shared_postings(part, scratch)) for part in parts])
     common_first = Window.partitionBy("node").orderBy(F.desc("size"), "list_id")
     ranked = counted.withColumn("can_share", F.row_number().over(common_first))
-    rare = ranked.where(matching.could_match_any(F.col("n_words"), F.col("can_share")))
+    rare = ranked.where(matching.could_match_any(F.col("n_words"), F.col("can_share"), gram_words))
     prefixes = scratch.store(
         rare.groupBy("node", "n_words", "list_id").agg(F.max("can_share").alias("can_share"))
     )
     lists = scratch.store(_distinct_lists(prefixes))
     listed = join_groups(prefixes, lists, ["list_id"], spread_by="node")
-    traits = F.struct("n_words", "can_share").alias("traits")
+    traits = F.struct("n_words", "can_share", F.lit(gram_words).alias("gram_words")).alias("traits")
     # The lists of one group tend to agree on the lowest node, so few different pairs are tried.
-    return listed.select("list_id", "node", F.lit(0).alias("rank"), traits)
+    return listed.select("list_id", "node", F.lit(0).alias("rank"), traits, "size")
 
 
 def _postings(lines: DataFrame, gram_words: int) -> DataFrame:

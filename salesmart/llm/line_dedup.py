@@ -84,7 +84,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _later_variants(lines: DataFrame, matching: EditMatching, scratch: Scratch) -> DataFrame:
     """The `document` and `variant_no` of the distinct lines that are not first in their group."""
-    members = scratch.store(rare_gram_lists(lines, matching, scratch))
+    members = rare_gram_lists(lines, matching, scratch)
     words = scratch.store(_words_of(lines, members))
 
     def confirm(pairs: DataFrame) -> DataFrame:
