@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from salesmart.llm import linking
 from salesmart.llm.line_dedup import dedup_lines
 from tests.llm.support import documents, edited, prose
@@ -38,3 +39,10 @@ def test_variants_are_found_among_lines_that_quote_one_passage(spark, pairs_trie
     kept = {row.doc_id for row in shortened.where("n_removed = 0").collect()}
     assert kept == set(range(ORIGINALS))
     assert pairs_tried[0] < 5 * ORIGINALS
+
+
+def test_the_pipeline_drops_the_variants_and_keeps_the_quoting_documents(spark, pairs_tried):
+    lines = quoting_lines()
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, enumerate(lines)), "")
+    assert {row.doc_id: row.text for row in kept.collect()} == dict(enumerate(lines[:ORIGINALS]))
+    assert pairs_tried[0] < 5 * ORIGINALS
