@@ -10,7 +10,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import shuffle_partitions, store
+from salesmart.session import in_small_tasks, shuffle_partitions, store
 
 PIECES_PER_PARTITION = 4
 # 16 MB of bits: with ten million keys in the filter, about one other row in a hundred gets through.
@@ -48,7 +48,8 @@ def salted_join(
     lot = F.hash(spread_by)
     piece = F.when(F.col(key).isNull(), lot).otherwise(F.pmod(lot, pieces))
     copies = members.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn("_piece", piece).join(copies, [key, "_piece"], how).drop("_piece")
+    dealt = in_small_tasks(rows.withColumn("_piece", piece), key, "_piece")
+    return dealt.join(copies, [key, "_piece"], how).drop("_piece")
 
 
 def _pieces_of(key: Column, needed: Mapping[str, float]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -27,6 +28,9 @@ SESSION_SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
+# Of stored input. Its rows take ten to twenty times that room in a sort or a hash table.
+BYTES_PER_TASK = 8 << 20
+TASKS_PER_PARTITION = 16
 
 
 def build_session(
@@ -100,6 +104,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(frame: DataFrame, weight: float = 1) -> int:
+    """As many tasks as `weight` times the tables under `frame` need, and one per core at least.
+
+    Spark's estimate of an intermediate result can be far too high, so the session's shuffle
+    partitions set a ceiling. A table of unknown size counts for nothing.
+    """
+    spark = frame.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    needed = math.ceil(weight * sum(size for size in sizes if size < unknown) / BYTES_PER_TASK)
+    most = shuffle_partitions(spark) * TASKS_PER_PARTITION
+    return max(min(needed, most), spark.sparkContext.defaultParallelism)
+
+
+def in_small_tasks(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle a large input by `key` into `tasks_for` parts, ahead of a step that needs that key.
+
+    Spark would size the parts by their compressed bytes, which lets millions of narrow rows into
+    one task. A small input is left to Spark.
+    """
+    tasks, cores = tasks_for(frame), frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(tasks, *key) if tasks > cores else frame
+
+
 def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from salesmart.functions.arithmetic import ColumnOrName
 from salesmart.operators import merging
+from salesmart.operators.cleaning import dedup_by_key
 from salesmart.operators.frames import no_rows, stack
 from salesmart.operators.joins import possibly_matching
 from salesmart.operators.slices import bounds_passed
 from salesmart.schemas import TEXT, WHOLE, schema_of
-from salesmart.sources.folders import exists, find_paths, replace_folder, retire_folder
+from salesmart.sources.folders import exists, find_paths, locate, replace_folder, retire_folder
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 FILE_BOUNDS = schema_of(batch=WHOLE, sign=WHOLE, file=TEXT, low=TEXT, high=TEXT)
@@ -45,8 +46,8 @@ class _Span(NamedTuple):
 class StoredTable:
     """A table held as the changes of each batch, in `path/batch=<id>/sign=<1 or -1>`.
 
-    A batch writes only what it changes and never touches earlier files. It counts once Spark has
-    marked its folder as complete: a half-written batch is invisible and is written anew, and a
+    A batch writes only what it changes and never touches earlier files. It counts once its folder
+    has been marked as complete: a half-written batch is invisible and is written anew, and a
     finished one is skipped. There must be one writer at a time, and batch ids must rise.
 
     Every `fan_in` folders of one level are folded into one of the next, so their number grows with
@@ -81,8 +82,11 @@ class StoredTable:
     def upsert(self, batch_id: int, rows: DataFrame, *order: ColumnOrName) -> None:
         """Merge rows in, keeping for each key the one that comes first in `order`."""
         incoming = self._typed(rows)
-        stored = self._read_near(incoming)
-        self._commit(batch_id, merging.upsert_changes(stored, incoming, self.key, *order))
+        if self._spans():
+            stored = self._read_near(incoming)
+            self._commit(batch_id, merging.upsert_changes(stored, incoming, self.key, *order))
+        else:
+            self.append(batch_id, dedup_by_key(incoming, self.key, *order))
 
     def accumulate(self, batch_id: int, deltas: DataFrame) -> None:
         """Add signed amounts to a table of totals that has an `orders` column."""
@@ -94,8 +98,14 @@ class StoredTable:
         self._commit(batch_id, merging.replacement_changes(keys.select(*self.key), rows))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add rows without looking at what is stored."""
-        self._commit(batch_id, rows.withColumn("sign", F.lit(merging.ADDED)))
+        """Add rows without looking at what is stored. With one sign, they need no sort by it."""
+
+        def write(path: str) -> None:
+            self._typed(rows).write.parquet(f"{path}/sign={merging.ADDED}")
+            file_system, marker = locate(self.spark, f"{path}/_SUCCESS")
+            file_system.create(marker).close()
+
+        self._write_batch(batch_id, write)
 
     def compact(self) -> None:
         """Fold all batches but the last into one now, ahead of a time of heavy reading."""
@@ -103,13 +113,16 @@ class StoredTable:
             self._fold(earlier)
 
     def _commit(self, batch_id: int, changes: DataFrame) -> None:
+        writer = self._typed(changes, "sign").write.options(**MARK_SUCCESS).partitionBy("sign")
+        self._write_batch(batch_id, writer.parquet)
+
+    def _write_batch(self, batch_id: int, write: Callable[[str], None]) -> None:
         spans = self._spans()
         if any(span.first <= batch_id <= span.last for span in spans):
             return
         if spans and batch_id < spans[-1].last:
             raise ValueError(f"Batch {batch_id} comes too late for {self.path}.")
-        writer = self._typed(changes, "sign").write.options(**MARK_SUCCESS).partitionBy("sign")
-        replace_folder(self.spark, self.path, _Span(batch_id, batch_id).folder, writer.parquet)
+        replace_folder(self.spark, self.path, _Span(batch_id, batch_id).folder, write)
         while len(newest := [s for s in spans if s.level == spans[-1].level]) >= self.fan_in:
             self._fold(newest)
             spans = self._spans()[:-1]
