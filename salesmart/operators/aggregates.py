@@ -14,6 +14,7 @@ from salesmart.functions.formatting import month_label, ordered_list
 from salesmart.operators.frames import each_row, one_row, stack
 from salesmart.operators.ranking import pareto
 from salesmart.schemas import DIMENSION_KEYS
+from salesmart.session import tasks_for
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -110,6 +111,9 @@ def _count_members_at_levels(
     Left to itself, Spark copies every order once per level and count. Instead the orders are first
     reduced to the members seen in each finest group, and only those are rolled up. A group's
     amounts are summed on one row of their own, so the many rows of its members carry none.
+
+    Both steps hold a hash table of their task's rows, so the number of tasks follows the input.
+    The orders are dealt out evenly, and a frequent member leaves each task once per finest group.
     """
     keys, measure = level_keys(levels), F.col("measure")
     members = {None: F.lit(None), **{name: F.col(M.DISTINCT[name]) for name in counted}}
@@ -117,12 +121,21 @@ def _count_members_at_levels(
         {"measure": F.lit(name).cast("string"), "member": member.cast("string")}
         for name, member in members.items()
     )
-    finest = orders.select("*", roles).groupBy(*keys, "measure", "member")
+    varying = [*keys, *(M.DISTINCT[name] for name in counted), "line_sales"]
+    dealt = _in_lots(orders, tasks_for(orders, len(members)), *varying)
+    finest = dealt.select("*", roles).groupBy("_lot", *keys, "measure", "member")
     summed = list(dict.fromkeys(["orders", *summed]))
     sums = sums_of(summed)
-    with_member = {name: [*kept, "measure", "member"] for name, kept in levels.items()}
     reduced = finest.agg(*(M.aggregate(name, "measure IS NULL") for name in summed))
-    seen = at_levels(reduced, with_member, *sums)
+
+    member_or_group = F.coalesce("member", F.xxhash64("_lot", *keys).cast("string"))
+    by_member = _in_lots(reduced, tasks_for(orders, len(levels)), member_or_group)
+    each_level = each_row(
+        {"level": F.lit(name), **{key: F.when(F.lit(key in kept), F.col(key)) for key in keys}}
+        for name, kept in levels.items()
+    )
+    copies = by_member.select("_lot", each_level, "measure", "member", *summed)
+    seen = copies.groupBy("_lot", "level", *keys, "measure", "member").agg(*sums)
 
     counts = [F.count(F.when(measure == name, F.col("member"))).alias(name) for name in counted]
     blank = one_row(orders.sparkSession)
@@ -130,6 +143,12 @@ def _count_members_at_levels(
     return stack([seen, *always_there]).groupBy("level", *keys).agg(*sums, *counts)
 
 
+def _in_lots(rows: DataFrame, lots: int, *by: ColumnOrName) -> DataFrame:
+    """Shuffle rows into one task per `_lot`. Grouping by that and more needs no further shuffle."""
+    lot = F.pmod(F.xxhash64(*by), lots).cast("int")
+    return rows.withColumn("_lot", lot).repartitionById(lots, "_lot")
+
+
 def member_totals(
     orders: DataFrame, measures: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from salesmart import streaming
+from salesmart.operators.aggregates import kpis_at_levels
 from salesmart.operators.joins import Dimension
 from salesmart.session import with_settings
+from tests.support.tables import rows_of
 
 
 def steps(table, name):
@@ -58,3 +60,18 @@ def test_the_tasks_of_a_shuffle_join_grow_with_its_rows(small_tasks):
         return Dimension(small_tasks.range(500).toDF("key"), "key", rows).keep_known(rows)
 
     assert [tasks(joined(count)) for count in (50_000, 100_000)] == [50, 100]
+
+
+def test_distinct_counts_at_levels_take_more_tasks_for_more_orders(small_tasks):
+    levels = {"year": ["year"], "total": []}
+    for count in (20_000, 40_000):
+        orders = small_tasks.range(count).selectExpr(
+            "nullif(id % 2, 0) AS year", "nullif(id % 1001, 0) AS customer_id", "2 AS line_sales"
+        )
+        totals = kpis_at_levels(orders, levels, ["sales", "active_customers"])
+        assert steps(totals, rf"Exchange .*, {count // 500}\), REPARTITION_BY_NUM") == 2
+        assert set(rows_of(totals)) == {
+            ("total", None, 2 * count, 1000),
+            ("year", None, count, 1000),
+            ("year", 1, count, 1000),
+        }
