@@ -10,7 +10,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import in_small_tasks, shuffle_partitions, store
+from salesmart.operators.grid import Grid
+from salesmart.session import bytes_read, in_small_tasks, shuffle_partitions, store, tasks_for
 
 PIECES_PER_PARTITION = 4
 # 16 MB of bits: with ten million keys in the filter, about one other row in a hundred gets through.
@@ -22,10 +23,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= broadcast_limit(table.sparkSession)
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def salted_join(
@@ -148,6 +153,12 @@ class Dimension:
         """Those of the `wanted` columns that this dimension provides."""
         return [name for name in self.table.columns if name in wanted and name != self.key]
 
+    def needs_shuffle(self, *columns: str) -> bool:
+        """Whether rows must be shuffled to get `columns`, or without any to have keys checked."""
+        if fits_broadcast(self.table.select(self.key, *columns)):
+            return False
+        return bool(columns) or self.few_unknown_keys is None
+
     def join(self, rows: DataFrame, *columns: str | Column, how: str = "left") -> DataFrame:
         """Join `columns` to `rows`: by broadcast if they fit, otherwise by a salted shuffle."""
         members = self.table.select(self.key, *columns)
@@ -182,11 +193,14 @@ def star_join(
     orders: DataFrame, dimensions: Iterable[Dimension], attributes: Collection[str] = ()
 ) -> DataFrame:
     """The orders whose ids exist in every dimension, with the wanted attributes."""
-    for dimension in dimensions:
+    singly, together = _share_shuffle(orders, list(dimensions), attributes)
+    for dimension in singly:
         if columns := dimension.attributes(attributes):
             orders = dimension.join(orders, *columns, how="inner")
         else:
             orders = dimension.keep_known(orders)
+    if together:
+        orders = _join_together(orders, together, attributes).where("_misses = 0").drop("_misses")
     return orders
 
 
@@ -194,10 +208,11 @@ def related_lookup(
     orders: DataFrame, dimensions: Iterable[Dimension], attributes: Collection[str] = ()
 ) -> DataFrame:
     """All orders with the wanted attributes, which are null where an id is null or unknown."""
-    for dimension in dimensions:
-        if columns := dimension.attributes(attributes):
-            orders = dimension.join(orders, *columns)
-    return orders
+    described = [dimension for dimension in dimensions if dimension.attributes(attributes)]
+    singly, together = _share_shuffle(orders, described, attributes)
+    for dimension in singly:
+        orders = dimension.join(orders, *dimension.attributes(attributes))
+    return _join_together(orders, together, attributes).drop("_misses") if together else orders
 
 
 def audited_lookup(
@@ -212,6 +227,50 @@ def audited_lookup(
     return orders
 
 
+def _share_shuffle(
+    orders: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str]
+) -> tuple[list[Dimension], list[Dimension]]:
+    """The dimensions to join one by one, and those for which the orders are shuffled only once.
+
+    The largest are left out until copying the others costs less than the shuffles it saves.
+    """
+    types = dict(orders.dtypes)
+    alike = {d.key: d for d in dimensions if types.get(d.key) == dict(d.table.dtypes)[d.key]}
+    large = [d for d in alike.values() if d.needs_shuffle(*d.attributes(attributes))]
+    sizes = {key: estimated_bytes(table) for key, table in _members(large, attributes).items()}
+    while len(sizes) > 1:
+        grid = _grid_for(orders, sizes)
+        copied = sum(size * (grid.copies(key) - 1) for key, size in sizes.items())
+        if copied <= (len(sizes) - 1) * bytes_read(orders):
+            together = [alike[key] for key in sizes]
+            return [d for d in dimensions if d not in together], together
+        del sizes[max(sizes, key=sizes.get)]
+    return list(dimensions), []
+
+
+def _members(dimensions: Iterable[Dimension], attributes: Collection[str]) -> dict[str, DataFrame]:
+    return {d.key: d.table.select(d.key, *d.attributes(attributes)) for d in dimensions}
+
+
+def _grid_for(orders: DataFrame, sizes: Mapping[str, int]) -> Grid:
+    """The orders only stream through these tasks, so half the usual number is enough."""
+    return Grid.for_sizes(sizes, tasks_for(orders, 1 / 2))
+
+
+def _join_together(
+    orders: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str]
+) -> DataFrame:
+    """All orders with the wanted attributes, and the count of null or unknown ids in `_misses`."""
+    members = _members(dimensions, attributes)
+    grid = _grid_for(orders, {key: estimated_bytes(table) for key, table in members.items()})
+    marks = {key: f"_has_{key}" for key in members}
+    marked = {key: table.withColumn(marks[key], F.lit(True)) for key, table in members.items()}
+    hot = {d.key: d.usage.hot_shares(d.key) for d in dimensions}
+    joined = grid.left_join(orders, marked, hot, dimensions[0].spread_by)
+    misses = sum(F.isnull(mark).cast("long") for mark in marks.values())
+    return joined.withColumn("_misses", misses).drop(*marks.values())
+
+
 def pool_unknown(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Set the ids that the dimension lacks to null, so that they form one blank member."""
     known_id = F.when(F.col("is_known"), F.col(dimension.key))

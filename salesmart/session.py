@@ -104,17 +104,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_read(frame: DataFrame) -> int:
+    """The stored size of the tables under `frame`. One of unknown size counts for nothing."""
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def tasks_for(frame: DataFrame, weight: float = 1) -> int:
     """As many tasks as `weight` times the tables under `frame` need, and one per core at least.
 
     Spark's estimate of an intermediate result can be far too high, so the session's shuffle
-    partitions set a ceiling. A table of unknown size counts for nothing.
+    partitions set a ceiling.
     """
     spark = frame.sparkSession
-    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
-    needed = math.ceil(weight * sum(size for size in sizes if size < unknown) / BYTES_PER_TASK)
+    needed = math.ceil(weight * bytes_read(frame) / BYTES_PER_TASK)
     most = shuffle_partitions(spark) * TASKS_PER_PARTITION
     return max(min(needed, most), spark.sparkContext.defaultParallelism)
 

@@ -6,13 +6,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from salesmart import streaming
+from salesmart import plans, sql_definitions, streaming
 from salesmart.operators.aggregates import kpis_at_levels
+from salesmart.operators.grid import Grid
 from salesmart.operators.joins import Dimension
 from salesmart.session import with_settings
+from tests.support.comparison import assert_matches_sql
 from tests.support.tables import rows_of
 
+STATEMENTS = sql_definitions.load()
+
 
 def steps(table, name):
     plan = table._jdf.queryExecution().executedPlan().toString()
@@ -75,3 +80,24 @@ def test_distinct_counts_at_levels_take_more_tasks_for_more_orders(small_tasks):
             ("year", None, count, 1000),
             ("year", 1, count, 1000),
         }
+
+
+def test_enriched_sales_are_shuffled_once_for_four_large_masters(no_broadcasts, sample_dir):
+    sales = plans.enriched_sales(no_broadcasts, sample_dir)
+    # One shuffle drops the repeats, one serves all lookups, and each master has its own.
+    assert steps(sales, "Exchange") == 2 + 4
+    assert_matches_sql(sales.toArrow(), STATEMENTS["enriched_sales"], sample_dir)
+
+
+def test_a_grid_finds_each_member_once_and_spreads_hot_and_null_keys(no_broadcasts):
+    rows = no_broadcasts.range(60_000).selectExpr(
+        "id", "if(id % 2 = 0, 0, id % 1009) AS c", "if(id % 3 = 0, id % 1013, NULL) AS a"
+    )
+    rows = rows.withColumn("b", F.col("id") % 1019)
+    tables = {k: no_broadcasts.range(1000).selectExpr(f"id {k}", f"id found_{k}") for k in "abc"}
+    hot = {"a": [], "b": [], "c": [0]}
+    joined = Grid({"c": 4, "a": 3, "b": 2}).left_join(rows, tables, hot, "id")
+    right = F.expr(" AND ".join(f"found_{k} <=> if({k} < 1000, {k}, NULL)" for k in "abc"))
+    cells = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(right)).collect()
+    assert sum(count for _, count, _ in cells) == sum(count for *_, count in cells) == 60_000
+    assert max(count for _, count, _ in cells) < 1.25 * 60_000 / 24
