@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import ColumnOrName, total
 from salesmart.operators.cleaning import dedup_by_key
 from salesmart.operators.frames import each_row, stack
+from salesmart.session import in_small_tasks
 
 ADDED, WITHDRAWN = 1, -1
 
@@ -34,7 +35,7 @@ def upsert_changes(
     )
     wins = F.row_number().over(Window.partitionBy(*key).orderBy(*order, "sign")) == 1
     is_change = F.col("_wins") == (F.col("sign") == ADDED)
-    return rivals.withColumn("_wins", wins).where(is_change).drop("_wins")
+    return in_small_tasks(rivals, *key).withColumn("_wins", wins).where(is_change).drop("_wins")
 
 
 def total_changes(stored: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from salesmart import plans, sql_definitions, streaming
 from salesmart.operators.aggregates import kpis_at_levels
 from salesmart.operators.grid import Grid
 from salesmart.operators.joins import Dimension
+from salesmart.operators.merging import upsert_changes
 from salesmart.session import with_settings
 from tests.support.comparison import assert_matches_sql
 from tests.support.tables import rows_of
@@ -101,3 +102,18 @@ def test_a_grid_finds_each_member_once_and_spreads_hot_and_null_keys(no_broadcas
     cells = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(right)).collect()
     assert sum(count for _, count, _ in cells) == sum(count for *_, count in cells) == 60_000
     assert max(count for _, count, _ in cells) < 1.25 * 60_000 / 24
+
+
+def test_the_tasks_of_a_later_merge_grow_with_its_rows(small_tasks):
+    def changes(count):
+        stored, incoming = (small_tasks.range(count).withColumn("place", F.lit(n)) for n in (2, 1))
+        return upsert_changes(stored, incoming, ["id"], "place")
+
+    assert [tasks(changes(count)) for count in (25_000, 50_000)] == [50, 100]
+
+
+def test_the_monthly_summary_sorts_its_initial_load_only_to_drop_repeats(
+    spark, shop_dir, order_sorts
+):
+    plans.monthly_summary_refresh(spark, shop_dir)
+    assert order_sorts[0] == 2
