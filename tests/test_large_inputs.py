@@ -117,3 +117,8 @@ def test_the_monthly_summary_sorts_its_initial_load_only_to_drop_repeats(
 ):
     plans.monthly_summary_refresh(spark, shop_dir)
     assert order_sorts[0] == 2
+
+
+def test_the_budget_tracker_sorts_a_backlog_only_to_drop_repeats(spark, shop_dir, order_sorts):
+    streaming.stream_budget_tracker(spark, shop_dir)
+    assert order_sorts == [2]
