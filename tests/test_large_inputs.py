@@ -122,3 +122,9 @@ def test_the_monthly_summary_sorts_its_initial_load_only_to_drop_repeats(
 def test_the_budget_tracker_sorts_a_backlog_only_to_drop_repeats(spark, shop_dir, order_sorts):
     streaming.stream_budget_tracker(spark, shop_dir)
     assert order_sorts == [2]
+
+
+def test_the_cube_does_not_shuffle_its_members_once_per_level(no_broadcasts, sample_dir):
+    cube = plans.kpi_cube(no_broadcasts, sample_dir)
+    assert steps(cube, "Exchange hashpartitioning.*member") == 0
+    assert_matches_sql(cube.toArrow(), STATEMENTS["kpi_cube"], sample_dir)
