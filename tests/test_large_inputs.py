@@ -128,3 +128,8 @@ def test_the_cube_does_not_shuffle_its_members_once_per_level(no_broadcasts, sam
     cube = plans.kpi_cube(no_broadcasts, sample_dir)
     assert steps(cube, "Exchange hashpartitioning.*member") == 0
     assert_matches_sql(cube.toArrow(), STATEMENTS["kpi_cube"], sample_dir)
+
+
+def test_the_leaderboard_sorts_a_backlog_only_to_drop_repeats(spark, shop_dir, order_sorts):
+    streaming.stream_top_products(spark, shop_dir)
+    assert order_sorts == [2]
