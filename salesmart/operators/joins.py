@@ -219,11 +219,16 @@ def audited_lookup(
     orders: DataFrame, dimensions: Iterable[Dimension], attributes: Collection[str] = ()
 ) -> DataFrame:
     """`related_lookup` that also counts each order's null or unknown ids in `unmatched_ids`."""
+    singly, together = _share_shuffle(orders, list(dimensions), attributes)
     orders = orders.withColumn("unmatched_ids", F.lit(0).cast("long"))
-    for dimension in dimensions:
+    for dimension in singly:
         marked = dimension.mark_known(orders, *dimension.attributes(attributes))
         unmatched = F.expr("unmatched_ids + if(is_known, 0, 1)")
         orders = marked.withColumn("unmatched_ids", unmatched).drop("is_known")
+    if together:
+        joined = _join_together(orders, together, attributes)
+        unmatched = F.expr("unmatched_ids + _misses")
+        orders = joined.withColumn("unmatched_ids", unmatched).drop("_misses")
     return orders
 
 

@@ -133,3 +133,9 @@ def test_the_cube_does_not_shuffle_its_members_once_per_level(no_broadcasts, sam
 def test_the_leaderboard_sorts_a_backlog_only_to_drop_repeats(spark, shop_dir, order_sorts):
     streaming.stream_top_products(spark, shop_dir)
     assert order_sorts == [2]
+
+
+def test_a_streamed_batch_is_not_shuffled_once_per_master(no_broadcasts, sample_dir, monkeypatch):
+    monkeypatch.delattr("salesmart.operators.joins.salted_join")
+    sales = streaming.stream_enriched_sales(no_broadcasts, sample_dir)
+    assert_matches_sql(sales.toArrow(), STATEMENTS["stream_enriched_sales"], sample_dir)
