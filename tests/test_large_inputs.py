@@ -139,3 +139,9 @@ def test_a_streamed_batch_is_not_shuffled_once_per_master(no_broadcasts, sample_
     monkeypatch.delattr("salesmart.operators.joins.salted_join")
     sales = streaming.stream_enriched_sales(no_broadcasts, sample_dir)
     assert_matches_sql(sales.toArrow(), STATEMENTS["stream_enriched_sales"], sample_dir)
+
+
+def test_lenient_lookups_share_one_shuffle_and_keep_unmatched_orders(no_broadcasts, sample_dir):
+    orders = plans.orders_with_lookups(no_broadcasts, sample_dir)
+    assert steps(orders, "Exchange") == 2 + 4
+    assert_matches_sql(orders.toArrow(), STATEMENTS["orders_with_lookups"], sample_dir)
