@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from salesmart.functions.arithmetic import ColumnOrName
 from salesmart.operators.frames import each_row, one_row, stack
+from salesmart.operators.grouping import reduce_by_key
 from salesmart.schemas import MODEL_NAMES, SchemaMismatch
 
 
@@ -66,11 +67,15 @@ def drop_null_rows(table: DataFrame, required: Sequence[str] | None = None) -> D
 def dedup_by_key(table: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
     """Keep the first row of each key in the given order, which must leave no ties.
 
-    Spark applies a `row_number() = 1` filter on both sides of the shuffle, so every task sends
-    one row per key, however often a placeholder key repeats.
+    A large table is sorted once, in small tasks. For a frequent key such as a placeholder, Spark
+    applies the `row_number() = 1` filter before the shuffle too, so every task sends one row of it.
     """
     entry = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return table.withColumn("_entry", entry).where(F.col("_entry") == 1).drop("_entry")
+
+    def first_rows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_entry", entry).where(F.col("_entry") == 1).drop("_entry")
+
+    return reduce_by_key(table, key, first_rows)
 
 
 def distinct_values(table: DataFrame, *columns: str) -> DataFrame:

@@ -124,14 +124,18 @@ def tasks_for(frame: DataFrame, weight: float = 1) -> int:
     return max(min(needed, most), spark.sparkContext.defaultParallelism)
 
 
+def is_large(frame: DataFrame) -> bool:
+    """Whether the tables under `frame` need more tasks than there are cores."""
+    return tasks_for(frame) > frame.sparkSession.sparkContext.defaultParallelism
+
+
 def in_small_tasks(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle a large input by `key` into `tasks_for` parts, ahead of a step that needs that key.
 
     Spark would size the parts by their compressed bytes, which lets millions of narrow rows into
     one task. A small input is left to Spark.
     """
-    tasks, cores = tasks_for(frame), frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(tasks, *key) if tasks > cores else frame
+    return frame.repartition(tasks_for(frame), *key) if is_large(frame) else frame
 
 
 def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
