@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from salesmart import sql_definitions, streaming
+from salesmart import plans, sql_definitions, streaming
 from salesmart.operators import cleaning
 from salesmart.session import with_settings
 from tests.support.comparison import assert_matches_sql
@@ -53,3 +53,9 @@ def test_frequent_and_null_keys_of_a_large_table_are_still_reduced_before_the_sh
     assert plan_of(firsts).count("row_number(), 1, Partial") == 1
     expected = [(-1, 59_996), (None, 59_997), *((n, 4 * n + 3) for n in range(15_000))]
     assert sorted(map(tuple, firsts.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_the_cube_does_not_sort_whole_splits_of_a_large_table(large, sample_dir):
+    cube = plans.kpi_cube(large, sample_dir)
+    assert "row_number(), 1, Partial" not in plan_of(cube)
+    assert_matches_sql(cube.toArrow(), STATEMENTS["kpi_cube"], sample_dir)
