@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.arithmetic import ColumnOrName, total
 from salesmart.operators.cleaning import dedup_by_key
 from salesmart.operators.frames import each_row, stack
+from salesmart.operators.grouping import reduce_by_key
 from salesmart.session import in_small_tasks
 
 ADDED, WITHDRAWN = 1, -1
@@ -43,8 +44,12 @@ def total_changes(stored: DataFrame, deltas: DataFrame, key: Sequence[str]) -> D
     measures = [name for name in stored.columns if name not in key]
     old = F.struct(*(total(name, F.col("_is_old")).alias(name) for name in measures))
     new = F.struct(*(total(name).alias(name) for name in measures))
-    groups = stack([stored.withColumn("_is_old", F.lit(True)), deltas]).groupBy(*key)
-    changed = groups.agg(old.alias("old"), new.alias("new")).where("old != new")
+    both = stack([stored.withColumn("_is_old", F.lit(True)), deltas])
+
+    def old_and_new(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(old.alias("old"), new.alias("new"))
+
+    changed = reduce_by_key(both, key, old_and_new).where("old != new")
     sides = each_row(
         {"sign": F.lit(sign), **{name: F.col(side)[name] for name in measures}}
         for sign, side in ((WITHDRAWN, "old"), (ADDED, "new"))

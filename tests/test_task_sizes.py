@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart import plans, sql_definitions, streaming
-from salesmart.operators import cleaning
+from salesmart.operators import cleaning, merging
 from salesmart.session import with_settings
 from tests.support.comparison import assert_matches_sql
 
@@ -59,3 +59,16 @@ def test_the_cube_does_not_sort_whole_splits_of_a_large_table(large, sample_dir)
     cube = plans.kpi_cube(large, sample_dir)
     assert "row_number(), 1, Partial" not in plan_of(cube)
     assert_matches_sql(cube.toArrow(), STATEMENTS["kpi_cube"], sample_dir)
+
+
+def test_totals_of_many_keys_take_more_tasks_for_more_changes(large):
+    for count in (30_000, 60_000):
+        deltas = large.range(count).selectExpr("id DIV 2 AS key", "1L AS orders")
+        changes = merging.total_changes(deltas.limit(0), deltas, ["key"])
+        assert changes.rdd.getNumPartitions() == count // 3000
+        assert changes.groupBy("sign", "orders").count().collect() == [(1, 2, count // 2)]
+
+
+def test_the_leaderboard_of_a_large_backlog_is_that_of_its_definition(large, sample_dir):
+    leaders = streaming.stream_top_products(large, sample_dir)
+    assert_matches_sql(leaders.toArrow(), STATEMENTS["stream_top_products"], sample_dir)
