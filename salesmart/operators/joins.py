@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.grid import Grid
+from salesmart.operators.grouping import reduce_by_key
 from salesmart.session import bytes_read, in_small_tasks, shuffle_partitions, store, tasks_for
 
 PIECES_PER_PARTITION = 4
@@ -73,6 +74,27 @@ def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) ->
     safe to broadcast however many they are. Too many keys only let more rows through. Null keys
     match each other, and both sides must have the same key types.
     """
+    return rows.join(*_key_filter(others, key), "left_semi")
+
+
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their key, and the rest, which has all rows of each of its keys.
+
+    Only a hash of each key is shuffled. That pays if the rows are next shuffled by something else.
+    """
+    keyed = rows.withColumn("_digest", F.xxhash64(*key))
+
+    def repeated(digests: DataFrame) -> DataFrame:
+        return digests.groupBy("_digest").count().where("count > 1").select("_digest")
+
+    repeats = store(reduce_by_key(keyed.select("_digest"), ["_digest"], repeated))
+    words, is_set = _key_filter(repeats, ["_digest"])
+    alone, others = (keyed.join(words, is_set, how) for how in ("left_anti", "left_semi"))
+    return alone.drop("_digest"), others.drop("_digest")
+
+
+def _key_filter(others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter, and the condition on which a row that passes it joins them."""
     digest = F.xxhash64(*key)
     word = F.pmod(digest, FILTER_WORDS)
     places = (F.pmod(F.shiftright(digest, shift), 64).cast("int") for shift in (32, 40, 48))
@@ -80,7 +102,7 @@ def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) ->
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return F.broadcast(words), is_set
 
 
 @dataclass(frozen=True, eq=False)
@@ -218,18 +240,26 @@ def related_lookup(
 def audited_lookup(
     orders: DataFrame, dimensions: Iterable[Dimension], attributes: Collection[str] = ()
 ) -> DataFrame:
-    """`related_lookup` that also counts each order's null or unknown ids in `unmatched_ids`."""
+    """`related_lookup` that also counts each order's null or unknown ids in `unmatched_ids`.
+
+    Attributes that come by broadcast are added last, so that they go through no shuffle.
+    """
+
+    def look_up(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        marked = dimension.mark_known(rows, *dimension.attributes(attributes))
+        unmatched = F.expr("unmatched_ids + if(is_known, 0, 1)")
+        return marked.withColumn("unmatched_ids", unmatched).drop("is_known")
+
     singly, together = _share_shuffle(orders, list(dimensions), attributes)
+    described = [d for d in singly if d.attributes(attributes)]
+    last = [d for d in described if not d.needs_shuffle(*d.attributes(attributes))]
     orders = orders.withColumn("unmatched_ids", F.lit(0).cast("long"))
-    for dimension in singly:
-        marked = dimension.mark_known(orders, *dimension.attributes(attributes))
-        unmatched = F.expr("unmatched_ids + if(is_known, 0, 1)")
-        orders = marked.withColumn("unmatched_ids", unmatched).drop("is_known")
+    orders = reduce(look_up, (d for d in singly if d not in last), orders)
     if together:
         joined = _join_together(orders, together, attributes)
         unmatched = F.expr("unmatched_ids + _misses")
         orders = joined.withColumn("unmatched_ids", unmatched).drop("_misses")
-    return orders
+    return reduce(look_up, last, orders)
 
 
 def _share_shuffle(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_parts
 from salesmart.operators.cleaning import dedup_by_key
-from salesmart.operators.joins import Dimension, audited_lookup, star_join
+from salesmart.operators.frames import stack
+from salesmart.operators.joins import Dimension, audited_lookup, split_off_repeats, star_join
 from salesmart.schemas import AMOUNT
+from salesmart.session import is_large, store
 
 
 def with_line_sales(rows: DataFrame) -> DataFrame:
@@ -42,6 +44,20 @@ def first_entries(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_line_sales(dedup_by_key(entries, [*within, "order_id"], "row_id"))
 
 
+def orders_to_look_up(
+    entries: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str]
+) -> DataFrame:
+    """`first_entries`, ahead of looking up `attributes`.
+
+    If the lookup has to shuffle a large table anyway, only the orders that were entered more than
+    once are also shuffled by their id.
+    """
+    if is_large(entries) and any(d.needs_shuffle(*d.attributes(attributes)) for d in dimensions):
+        alone, others = split_off_repeats(entries, ["order_id"])
+        return stack([with_line_sales(alone), store(first_entries(others))])
+    return first_entries(entries)
+
+
 def matched_orders(
     entries: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str] = ()
 ) -> DataFrame:
@@ -52,7 +68,8 @@ def matched_orders(
     """
     described = [dimension for dimension in dimensions if dimension.attributes(attributes)]
     checked = audited_lookup(entries, [d for d in dimensions if d not in described])
-    matched = first_entries(checked).where("unmatched_ids = 0").drop("unmatched_ids")
+    orders = orders_to_look_up(checked, described, attributes)
+    matched = orders.where("unmatched_ids = 0").drop("unmatched_ids")
     return star_join(matched, described, attributes)
 
 

@@ -9,7 +9,7 @@ from salesmart.model import lenient_model, strict_model
 from salesmart.operators.calendars import date_attributes, date_spine
 from salesmart.operators.joins import audited_lookup
 from salesmart.operators.ordering import number_rows
-from salesmart.operators.orders import with_line_profit
+from salesmart.operators.orders import orders_to_look_up, with_line_profit
 from salesmart.schemas import DIMENSION_NAMES, ORDER_COLUMNS
 from salesmart.years import DEFAULT_YEARS, ReportYears
 
@@ -47,7 +47,9 @@ def orders_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient sales fact: every usable order, with whatever the masters know about it."""
     model = lenient_model(spark, data_dir)
     names = list(DIMENSION_NAMES.values())
-    orders = with_line_profit(audited_lookup(model.orders, model.dimensions, [*names, "unit_cost"]))
+    wanted = [*names, "unit_cost"]
+    firsts = orders_to_look_up(model.entries, model.dimensions, wanted)
+    orders = with_line_profit(audited_lookup(firsts, model.dimensions, wanted))
     return orders.select(
         "order_id", "row_id", "order_date", "line_sales", "total_cost", *names, "unmatched_ids"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -72,3 +74,10 @@ def test_totals_of_many_keys_take_more_tasks_for_more_changes(large):
 def test_the_leaderboard_of_a_large_backlog_is_that_of_its_definition(large, sample_dir):
     leaders = streaming.stream_top_products(large, sample_dir)
     assert_matches_sql(leaders.toArrow(), STATEMENTS["stream_top_products"], sample_dir)
+
+
+@pytest.mark.parametrize("job", ["orders_with_lookups", "enriched_sales"])
+def test_large_lookups_do_not_also_shuffle_all_orders_by_id(large, sample_dir, job):
+    orders = getattr(plans, job)(large, sample_dir)
+    assert not re.search(r"hashpartitioning\(order_id", plan_of(orders))
+    assert_matches_sql(orders.toArrow(), STATEMENTS[job], sample_dir)
