@@ -17,12 +17,13 @@ from salesmart.operators.calendars import Calendar, date_attributes, date_spine
 from salesmart.operators.cleaning import has_values
 from salesmart.operators.dimensions import build_products
 from salesmart.operators.frames import one_row, stack
-from salesmart.operators.joins import audited_lookup
+from salesmart.operators.grouping import reduce_by_key
+from salesmart.operators.joins import audited_lookup, split_off_repeats
 from salesmart.operators.orders import with_line_profit
 from salesmart.operators.quality import require_unique_keys
 from salesmart.plans.intake.product_master import product_master_upsert
 from salesmart.schemas import AMOUNT, DIMENSION_KEYS, ORDER_COLUMNS, SHEETS
-from salesmart.session import on_all_cores, output_folder, run_together
+from salesmart.session import is_large, on_all_cores, output_folder, run_together
 from salesmart.sources.exports import write_parquet, write_tables
 from salesmart.sources.folders import replace_folder
 from salesmart.sources.sheets import check_schemas
@@ -63,24 +64,36 @@ def publish_model(
 def _first_entries_of_both(lenient: SalesModel) -> DataFrame:
     """Each order's first complete entry, and its first incomplete one if that comes earlier.
 
-    Both are found in one shuffle, into which every task sends one row per order.
+    In a large table, an order's only entry is taken as it is, without a sort or a shuffle.
     """
-    usable = on_all_cores(lenient.entries, "row_id")
-    checked = audited_lookup(usable, map(lenient.dimension, PARTIES))
-    entry = F.struct("row_id", *ORDER_COLUMNS[1:], F.col("unmatched_ids").alias("unknown_parties"))
+    usable = on_all_cores(lenient.entries, "row_id").select("row_id", *ORDER_COLUMNS)
+    if is_large(usable):
+        alone, others = split_off_repeats(usable, ["order_id"])
+        contenders = reduce_by_key(others, ["order_id"], _first_of_each_kind)
+        entries = stack([alone.withColumn("first_row", F.col("row_id")), contenders])
+    else:
+        entries = _first_of_each_kind(usable)
+    checked = audited_lookup(entries, map(lenient.dimension, PARTIES))
+    flags = {
+        "month_start": month_start("order_date"),
+        "in_strict": has_values(ORDER_COLUMNS),
+        "in_lenient": F.col("row_id") == F.col("first_row"),
+        "unknown_parties": F.col("unmatched_ids"),
+    }
+    return checked.withColumns(flags).where("in_strict OR in_lenient").select(*STORED_FACT.names)
+
+
+def _first_of_each_kind(entries: DataFrame) -> DataFrame:
+    """Each order's first complete and first incomplete entry, with its `first_row` of all."""
+    entry = F.struct("row_id", *ORDER_COLUMNS[1:])
     is_complete = has_values(ORDER_COLUMNS)
-    firsts = checked.groupBy("order_id").agg(
+    firsts = entries.groupBy("order_id").agg(
         F.min(F.when(is_complete, entry)).alias("complete"),
         F.min(F.when(~is_complete, entry)).alias("incomplete"),
         F.min("row_id").alias("first_row"),
     )
-    entries = firsts.select("*", F.inline(F.array_compact(F.array("complete", "incomplete"))))
-    flags = {
-        "month_start": month_start("order_date"),
-        "in_strict": is_complete,
-        "in_lenient": F.col("row_id") == F.col("first_row"),
-    }
-    return entries.withColumns(flags).where("in_strict OR in_lenient").select(*STORED_FACT.names)
+    both = F.inline(F.array_compact(F.array("complete", "incomplete")))
+    return firsts.select("order_id", "first_row", both)
 
 
 def stored_model_answers(

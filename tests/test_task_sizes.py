@@ -81,3 +81,11 @@ def test_large_lookups_do_not_also_shuffle_all_orders_by_id(large, sample_dir, j
     orders = getattr(plans, job)(large, sample_dir)
     assert not re.search(r"hashpartitioning\(order_id", plan_of(orders))
     assert_matches_sql(orders.toArrow(), STATEMENTS[job], sample_dir)
+
+
+def test_a_large_report_groups_only_the_orders_that_may_repeat(large, sample_dir, written):
+    session = with_settings(large, {"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    controls = plans.sales_report_run(session, sample_dir)
+    (plan,) = (plan for path, plan in written.items() if "Fact_Sales" in path)
+    assert "LeftSemi" in plan.partition("hashpartitioning(order_id")[2]
+    assert_matches_sql(controls.toArrow(), STATEMENTS["sales_report_run"], sample_dir)
