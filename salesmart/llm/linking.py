@@ -14,6 +14,9 @@ from salesmart.llm.text import document_key
 from salesmart.operators.joins import possibly_matching
 
 MEMBERS_PER_TILE = 256
+# The strays of a long list meet so many times more members in each pass. This changes no result.
+PARTNER_GROWTH = 8
+LOTS = 1 << 30
 
 CouldMatch = Callable[[Column, Column], Column]
 Confirm = Callable[[DataFrame], DataFrame]
@@ -48,19 +51,30 @@ def connect_lists(
     pairs and returns those that match. The result has the `node` and `component` of linked nodes.
 
     First each member is tried against the one of lowest rank in its list, which joins a list of
-    near copies with one comparison each. Then only the members outside their list's largest
-    component are tried against those in other components. Every pair left untried is already
-    connected, so the components are those of trying all pairs.
+    near copies with one comparison each. Then only the strays, those outside their list's largest
+    component, are tried against members of other components: in a long list first against a few,
+    then against more and more, and in the end against all. A stray that matches many members thus
+    finds one early and is spared the others. Every pair left untried is already connected, so the
+    components are those of trying all pairs.
     """
     tried = scratch.store(_pairs_with_pivots(members, could_match, scratch))
     components = connected_components(confirm(tried), scratch)
-    remaining = _pairs_across_components(members, components, could_match, scratch)
+    undecided, partners = _divided_lists(members, components, scratch), PARTNER_GROWTH
+    while not (long_lists := undecided.where(F.col("size") > partners * PARTNER_GROWTH)).isEmpty():
+        pairs = _pairs_with_partners(long_lists, partners, could_match)
+        untried = scratch.store(pairs.join(tried, ["low", "high"], "left_anti"))
+        if not untried.isEmpty() and not (links := scratch.store(confirm(untried))).isEmpty():
+            components = _with_links(components, links, scratch)
+            undecided = _divided_lists(undecided, components, scratch)
+        tried, partners = tried.unionByName(untried), partners * PARTNER_GROWTH
+    remaining = _pairs_across_components(undecided, could_match)
     untried = scratch.store(remaining.join(tried, ["low", "high"], "left_anti"))
-    if untried.isEmpty():
-        return components
-    stars = components.selectExpr("component AS low", "node AS high")
-    links = stars.unionByName(confirm(untried))
-    return connected_components(as_pairs(links, F.col("low"), F.col("high")), scratch)
+    return components if untried.isEmpty() else _with_links(components, confirm(untried), scratch)
+
+
+def _with_links(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    both = components.selectExpr("component AS low", "node AS high").unionByName(links)
+    return connected_components(as_pairs(both, F.col("low"), F.col("high")), scratch)
 
 
 def _pairs_with_pivots(members: DataFrame, could_match: CouldMatch, scratch: Scratch) -> DataFrame:
@@ -72,11 +86,9 @@ def _pairs_with_pivots(members: DataFrame, could_match: CouldMatch, scratch: Scr
     return as_pairs(possible, F.col("node"), F.col("pivot.node"))
 
 
-def _pairs_across_components(
-    members: DataFrame, components: DataFrame, could_match: CouldMatch, scratch: Scratch
-) -> DataFrame:
-    """A long list is cut into tiles, each of which meets the list's strays in a task of its own."""
-    labelled = members.drop("rank").join(components, "node", "left")
+def _divided_lists(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the lists that span several components, with the list's `size` and strays."""
+    labelled = members.select("list_id", "node", "traits").join(components, "node", "left")
     placed = scratch.store(labelled.withColumn("component", F.coalesce("component", "node")))
     lists = (
         placed.groupBy("list_id", "component")
@@ -85,21 +97,34 @@ def _pairs_across_components(
         .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
     )
     divided = scratch.store(lists.where("main.count < size"))
-    undecided = join_groups(placed, divided, ["list_id"], spread_by="node").select(
-        "list_id",
-        F.ceil(F.col("size") / MEMBERS_PER_TILE).alias("tiles"),
-        (F.col("component") != F.col("main.component")).alias("strays"),
-        F.struct("node", "component", "traits").alias("member"),
-    )
-    tiled = undecided.withColumn("tile", F.pmod(F.xxhash64("member.node"), F.col("tiles")))
-    strays = undecided.where("strays").select(
+    undecided = join_groups(placed, divided, ["list_id"], spread_by="node")
+    strays = F.col("component") != F.col("main.component")
+    return scratch.store(undecided.withColumn("strays", strays).drop("main"))
+
+
+def _pairs_with_partners(undecided: DataFrame, partners: int, could_match: CouldMatch) -> DataFrame:
+    """Each stray with about so many members. Lists of the same nodes choose the same ones."""
+    chosen = undecided.where(F.pmod(F.hash("node"), LOTS) / LOTS < partners / F.col("size"))
+    met = _meetings(undecided.where("strays"), chosen, could_match)
+    apart = met.where("visitor.component != component")
+    return as_pairs(apart, F.col("visitor.node"), F.col("node"))
+
+
+def _pairs_across_components(undecided: DataFrame, could_match: CouldMatch) -> DataFrame:
+    """Each stray with all members of other components."""
+    met = _meetings(undecided, undecided.where("strays"), could_match)
+    apart = met.where("NOT strays OR visitor.component < component")
+    return as_pairs(apart, F.col("visitor.node"), F.col("node"))
+
+
+def _meetings(members: DataFrame, visitors: DataFrame, could_match: CouldMatch) -> DataFrame:
+    """A long list is cut into tiles, each of which meets every `visitor` in a task of its own."""
+    tiles = F.ceil(F.col("size") / MEMBERS_PER_TILE)
+    tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+    copies = visitors.select(
         "list_id",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("member").alias("stray"),
-    )
-    possible = (
-        tiled.join(strays, ["list_id", "tile"])
-        .where("NOT strays OR stray.component < member.component")
-        .where(could_match(F.col("stray.traits"), F.col("member.traits")))
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.struct("node", "component", "traits").alias("visitor"),
     )
-    return as_pairs(possible, F.col("stray.node"), F.col("member.node"))
+    met = tiled.join(copies, ["list_id", "tile"])
+    return met.where(could_match(F.col("visitor.traits"), F.col("traits")))
