@@ -17,6 +17,10 @@ from salesmart.session import bytes_read, in_small_tasks, shuffle_partitions, st
 PIECES_PER_PARTITION = 4
 # 16 MB of bits: with ten million keys in the filter, about one other row in a hundred gets through.
 FILTER_WORDS = 1 << 21
+# A broadcast row takes several times the room of one word, so the words share their rows.
+WORDS_PER_BLOCK = 16
+# A stored key takes about four bytes or more, and so gets at least 16 bits of the filter.
+STORED_BYTES_PER_WORD = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -70,7 +74,7 @@ def _pieces_of(key: Column, needed: Mapping[str, float]) -> Column:
 def possibly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `others`, and some more, found without shuffling `rows`.
 
-    The keys of `others` are folded into a Bloom filter of at most `FILTER_WORDS` rows, which is
+    The keys of `others` are folded into a Bloom filter of at most `FILTER_WORDS` words, which is
     safe to broadcast however many they are. Too many keys only let more rows through. Null keys
     match each other, and both sides must have the same key types.
     """
@@ -94,15 +98,22 @@ def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
 
 
 def _key_filter(others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The words of a Bloom filter, and the condition on which a row that passes it joins them."""
+    """The blocks of a Bloom filter, and the condition on which a row that passes it joins them.
+
+    The driver holds the filter, so it is sized by the tables under `others` where these are known.
+    """
+    words = min(math.ceil(bytes_read(others) / STORED_BYTES_PER_WORD) or FILTER_WORDS, FILTER_WORDS)
     digest = F.xxhash64(*key)
-    word = F.pmod(digest, FILTER_WORDS)
+    block = F.pmod(digest, math.ceil(words / WORDS_PER_BLOCK))
+    word = F.pmod(F.shiftright(digest, 56), WORDS_PER_BLOCK).cast("int")
     places = (F.pmod(F.shiftright(digest, shift), 64).cast("int") for shift in (32, 40, 48))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return F.broadcast(words), is_set
+    marks = others.select(block.alias("_block"), word.alias("word"), mask.alias("mask"))
+    each_word = ", ".join(f"bit_or(if(word = {n}, mask, 0))" for n in range(WORDS_PER_BLOCK))
+    blocks = marks.groupBy("_block").agg(F.expr(f"array({each_word}) AS _words"))
+    is_set = (block == F.col("_block")) & (mask.bitwiseAND(F.get("_words", word)) == mask)
+    return F.broadcast(blocks), is_set
 
 
 @dataclass(frozen=True, eq=False)
