@@ -8,12 +8,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.linking import shared_postings
 from salesmart.llm.scratch import Scratch
 from salesmart.llm.skew import join_groups
 from salesmart.llm.text import computed_once
 from salesmart.operators.frames import stack
 from salesmart.operators.joins import possibly_matching
+from salesmart.session import shuffle_partitions
 
 # Longer grams are shared less often by chance, but a match need have fewer of them in common.
 # The length only shifts work and changes no result.
@@ -22,15 +22,20 @@ LONGEST_GRAM = 4
 GRAM_PARTS = 2
 # The lines of a longer list are listed anew under shorter grams. This too changes no result.
 SHORT_LIST = 8
+# One line in so many shows which grams would overload a task. All lines are searched all the same.
+LINES_PER_PROBE = 256
+FREQUENT_GRAMS_PER_PARTITION = 4
+# The low bits of a list's id are a hash of its gram. The others say how common the gram is.
+HASH_BITS = 56
 
 
 @dataclass(frozen=True)
 class EditMatching:
     """Lines match if their edit distance is at most the `share` of the longer one's words.
 
-    A gram is a run of up to `gram_words` words, which may reach over an end of the line. An edit
-    spoils at most as many grams as one has words, so a match has all other grams of its longer line
-    in common (Gravano et al., "Approximate String Joins in a Database (Almost) for Free", 2001).
+    A gram is a run of up to `gram_words` words, half of which may lie beyond an end of the line.
+    An edit spoils at most as many grams as one has words, so a match shares all other grams of its
+    longer line (Gravano et al., "Approximate String Joins in a Database (Almost) for Free", 2001).
     """
 
     share: Fraction
@@ -50,19 +55,24 @@ class EditMatching:
         lengths = (one["n_words"], other["n_words"])
         size = F.greatest(one["gram_words"], other["gram_words"])
         edits = self.allowed_edits(*lengths)
-        intact = F.greatest(*lengths) + (size - 1) - size * edits
+        intact = F.greatest(*lengths) + _extra_grams(size) - size * edits
         alike_in_length = F.abs(lengths[0] - lengths[1]) <= edits
         return alike_in_length & (F.least(one["can_share"], other["can_share"]) >= intact)
 
     def could_match_any(self, n_words: Column, can_share: Column, gram_words: int) -> Column:
         """Whether `can_share` grams can be enough for a match with a line of whatever length."""
         intact = 1 - gram_words * self.share
-        beyond_ends = can_share.cast("long") - (gram_words - 1)
+        beyond_ends = can_share.cast("long") - _extra_grams(gram_words)
         return beyond_ends * intact.denominator >= n_words.cast("long") * intact.numerator
 
 
+def _extra_grams(gram_words: Column | int) -> Column | int:
+    """How many more grams than words a line has."""
+    return 1 - gram_words % 2
+
+
 def rare_gram_lists(lines: DataFrame, matching: EditMatching, scratch: Scratch) -> DataFrame:
-    """The members for `connect_lists`, from a stored table of `node` and single-spaced `line`.
+    """The members for `connect_lists`, from a stored `node`, `n_words` and single-spaced `line`.
 
     With all grams ordered from rare to common, two lines can share only those from their first
     common one on. A line is therefore listed only under grams that have enough others behind them,
@@ -80,24 +90,24 @@ def rare_gram_lists(lines: DataFrame, matching: EditMatching, scratch: Scratch)
         if gram_words == 1 or crowded.isEmpty():
             return stack([*short_lists, members]).drop("size")
         short_lists.append(members.where(F.col("size") <= SHORT_LIST))
-        likely = possibly_matching(lines.select("node", "line"), crowded, ["node"])
-        lines = scratch.store(likely.join(crowded.distinct(), "node", "left_semi"))
+        lines = scratch.store(listed_lines(lines, crowded, scratch))
         gram_words //= 2
 
 
+def listed_lines(lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines that are among the `members`. Storing each node once keeps their filter small."""
+    nodes = scratch.store(members.select("node").distinct())
+    return possibly_matching(lines, nodes, ["node"]).join(nodes, "node", "left_semi")
+
+
 def _lists_of(
     lines: DataFrame, matching: EditMatching, gram_words: int, scratch: Scratch
 ) -> DataFrame:
     """The members of the lists under grams of one length, with the `size` of their list."""
-    postings = _postings(lines, gram_words)
-    parts = (postings.where(F.pmod("list_id", GRAM_PARTS) == part) for part in range(GRAM_PARTS))
-    counted = stack([scratch.store(shared_postings(part, scratch)) for part in parts])
-    common_first = Window.partitionBy("node").orderBy(F.desc("size"), "list_id")
-    ranked = counted.withColumn("can_share", F.row_number().over(common_first))
-    rare = ranked.where(matching.could_match_any(F.col("n_words"), F.col("can_share"), gram_words))
-    prefixes = scratch.store(
-        rare.groupBy("node", "n_words", "list_id").agg(F.max("can_share").alias("can_share"))
-    )
+    frequent = scratch.store(_frequent_grams(lines, gram_words))
+    parts = (_postings(lines, gram_words, part, GRAM_PARTS) for part in range(GRAM_PARTS))
+    shared = stack([scratch.store(_shared_grams(part, frequent)) for part in parts])
+    prefixes = scratch.store(_prefixes(shared, lines, matching, gram_words))
     lists = scratch.store(_distinct_lists(prefixes))
     listed = join_groups(prefixes, lists, ["list_id"], spread_by="node")
     traits = F.struct("n_words", "can_share", F.lit(gram_words).alias("gram_words")).alias("traits")
@@ -105,13 +115,60 @@ def _lists_of(
     return listed.select("list_id", "node", F.lit(0).alias("rank"), traits, "size")
 
 
-def _postings(lines: DataFrame, gram_words: int) -> DataFrame:
-    """A hash of each gram as `list_id`. Grams that collide only add candidates."""
+def _postings(lines: DataFrame, gram_words: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """A hash of each `gram` in one of some parts. Grams that collide only add candidates."""
     split = lines.select("node", computed_once(F.split("line", " ")).alias("words"))
-    n_words = F.size("words").alias("n_words")
-    each = split.withColumn("at", F.explode(F.sequence(F.lit(1 - gram_words), n_words - 1)))
-    gram = (F.coalesce(F.get("words", F.col("at") + step), F.lit("")) for step in range(gram_words))
-    return each.select("node", n_words, F.xxhash64(*gram).alias("list_id"))
+    last = F.size("words") + (_extra_grams(gram_words) - 1)
+    each = split.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+    steps = range(-(gram_words // 2), gram_words - gram_words // 2)
+    words = [F.coalesce(F.get("words", F.col("at") + step), F.lit("")) for step in steps]
+    # Going by its length, a gram is hashed in its own part only.
+    in_part = each.where(sum(map(F.octet_length, words)) % parts == part)
+    return in_part.select(F.xxhash64(*words).alias("gram"), "node")
+
+
+def _frequent_grams(lines: DataFrame, gram_words: int) -> DataFrame:
+    """The most frequent grams, a few per shuffle partition, with an `estimate` of their number."""
+    probes = lines.where(F.pmod(F.xxhash64("node"), LINES_PER_PROBE) == 0)
+    counts = _postings(probes, gram_words).groupBy("gram").count().where("count > 1")
+    most = shuffle_partitions(lines.sparkSession) * FREQUENT_GRAMS_PER_PARTITION
+    frequent = counts.orderBy(F.desc("count"), "gram").limit(most)
+    return frequent.select("gram", (F.col("count") * LINES_PER_PROBE).alias("estimate"))
+
+
+def _shared_grams(postings: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The postings whose gram occurs again, under a `list_id` that sorts from rare to common.
+
+    They are shuffled once and counted where they land. The `frequent` grams go by their estimate
+    instead, as any order serves that is the same for all lines, and are spread over all tasks.
+    """
+    marked = postings.join(F.broadcast(frequent), "gram", "left")
+    # Salting a second time restores the gram.
+    salted = F.col("gram").bitwiseXOR(F.when(F.isnull("estimate"), 0).otherwise(F.col("node")))
+    size = F.coalesce("estimate", F.count("*").over(Window.partitionBy("gram")))
+    shared = marked.withColumn("gram", salted).withColumn("size", size).where("size > 1")
+    commonness = F.least(F.floor(4 * F.log2("size")), F.lit(2 ** (63 - HASH_BITS) - 1))
+    list_id = F.shiftleft(commonness, HASH_BITS).bitwiseOR(salted.bitwiseAND(2**HASH_BITS - 1))
+    return shared.select(list_id.alias("list_id"), "node")
+
+
+def _prefixes(
+    shared: DataFrame, lines: DataFrame, matching: EditMatching, gram_words: int
+) -> DataFrame:
+    """Each line under its rarest shared grams, with how many it `can_share` from that one on."""
+
+    def is_enough(can_share: Column) -> Column:
+        return matching.could_match_any(F.col("n_words"), can_share, gram_words)
+
+    # A line's grams are scattered over all tasks, so combining them early gains nothing.
+    by_line = shared.repartition("node").groupBy("node").agg(F.collect_list("list_id").alias("ids"))
+    sized = by_line.join(lines.select("node", "n_words"), "node").where(is_enough(F.size("ids")))
+    ordered = sized.withColumn("ids", computed_once(F.sort_array("ids")))
+    each = ordered.select("*", F.posexplode("ids").alias("at", "list_id"))
+    is_repeat = F.get("ids", F.col("at") - 1).eqNullSafe(F.col("list_id"))
+    can_share = F.size("ids") - F.col("at")
+    rare = each.where(is_enough(can_share) & ~is_repeat)
+    return rare.select("node", "n_words", "list_id", can_share.alias("can_share"))
 
 
 def _distinct_lists(prefixes: DataFrame) -> DataFrame:

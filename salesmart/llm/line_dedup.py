@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import at_both_ends, least_in_component, paired_nodes
-from salesmart.llm.edit_candidates import EditMatching, rare_gram_lists
+from salesmart.llm.edit_candidates import EditMatching, listed_lines, rare_gram_lists
 from salesmart.llm.linking import connect_lists
 from salesmart.llm.scratch import Scratch, keep
 from salesmart.llm.text import (
@@ -19,7 +19,6 @@ from salesmart.llm.text import (
     terms,
     unused_name,
 )
-from salesmart.operators.joins import possibly_matching
 
 # The code points that stand for words when an edit distance is taken: all supplementary planes.
 FIRST_SYMBOL, SYMBOLS = 0x10000, 0x100000
@@ -74,18 +73,21 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         F.struct("document.*", "line_no", "line").alias("occurrence"),
     )
     first = digested.groupBy("digest_1", "digest_2").agg(F.min("occurrence").alias("occurrence"))
+    text = F.col("occurrence.line")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     return first.select(
         F.monotonically_increasing_id().alias("node"),
         F.struct("occurrence.doc_id", "occurrence.content_hash").alias("document"),
         "occurrence.line_no",
         "occurrence.line",
+        (spaces + 1).alias("n_words"),
     )
 
 
 def _later_variants(lines: DataFrame, matching: EditMatching, scratch: Scratch) -> DataFrame:
     """The `document` and `variant_no` of the distinct lines that are not first in their group."""
     members = rare_gram_lists(lines, matching, scratch)
-    words = scratch.store(_words_of(lines, members))
+    words = scratch.store(_words_of(listed_lines(lines, members, scratch)))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = scratch.store(paired_nodes(pairs).join(words, "node"))
@@ -99,9 +101,8 @@ def _later_variants(lines: DataFrame, matching: EditMatching, scratch: Scratch)
     return later.select("place.document", F.col("place.line_no").alias("variant_no"))
 
 
-def _words_of(lines: DataFrame, members: DataFrame) -> DataFrame:
+def _words_of(listed: DataFrame) -> DataFrame:
     """The spelled `words` of the few lines to be compared."""
-    listed = possibly_matching(lines, members, ["node"]).join(members, "node", "left_semi")
     words = spelled(terms(F.col("line"))).alias("words")
     return listed.select("node", "document", "line_no", words)
 
