@@ -8,12 +8,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.scratch import Scratch
+from salesmart.llm.bundles import Bundling
+from salesmart.llm.scratch import MANY_GROUPS, SMALL_ROW_GROUPS, Scratch, configured
 from salesmart.llm.skew import join_groups
 from salesmart.llm.text import computed_once
 from salesmart.operators.frames import stack
 from salesmart.operators.joins import possibly_matching
-from salesmart.session import shuffle_partitions
+from salesmart.session import shuffle_partitions, tasks_for
 
 # Longer grams are shared less often by chance, but a match need have fewer of them in common.
 # The length only shifts work and changes no result.
@@ -25,8 +26,9 @@ SHORT_LIST = 8
 # One line in so many shows which grams would overload a task. All lines are searched all the same.
 LINES_PER_PROBE = 256
 FREQUENT_GRAMS_PER_PARTITION = 4
-# The low bits of a list's id are a hash of its gram. The others say how common the gram is.
+# The low bits of a list's id are a hash. The others say how common its gram is.
 HASH_BITS = 56
+SIGN_BIT = -1 << 63
 
 
 @dataclass(frozen=True)
@@ -81,16 +83,17 @@ def rare_gram_lists(lines: DataFrame, matching: EditMatching, scratch: Scratch)
     A match need share only a small part of its long grams, so all lines that quote one passage
     meet under those. The lines of long lists are therefore listed again, among themselves, under
     grams of half the length, of which a match must share more. Each pass finds every match among
-    its lines, and the last one keeps its long lists too.
+    its lines, and the last one keeps its long lists too. Each member has the `size` of its list.
     """
     short_lists, gram_words = [], matching.gram_words
     while True:
         members = scratch.store(_lists_of(lines, matching, gram_words, scratch))
         crowded = members.where(F.col("size") > SHORT_LIST).select("node")
         if gram_words == 1 or crowded.isEmpty():
-            return stack([*short_lists, members]).drop("size")
+            return stack([*short_lists, members])
         short_lists.append(members.where(F.col("size") <= SHORT_LIST))
-        lines = scratch.store(listed_lines(lines, crowded, scratch))
+        with configured(lines.sparkSession, SMALL_ROW_GROUPS):
+            lines = scratch.store(listed_lines(lines, crowded, scratch))
         gram_words //= 2
 
 
@@ -104,10 +107,13 @@ def _lists_of(
     lines: DataFrame, matching: EditMatching, gram_words: int, scratch: Scratch
 ) -> DataFrame:
     """The members of the lists under grams of one length, with the `size` of their list."""
-    frequent = scratch.store(_frequent_grams(lines, gram_words))
+    spark, bundling = lines.sparkSession, Bundling.of(lines, F.col("n_words") / GRAM_PARTS)
+    frequent = scratch.store(_frequent_grams(lines, gram_words, bundling.buckets))
     parts = (_postings(lines, gram_words, part, GRAM_PARTS) for part in range(GRAM_PARTS))
-    shared = stack([scratch.store(_shared_grams(part, frequent)) for part in parts])
-    prefixes = scratch.store(_prefixes(shared, lines, matching, gram_words))
+    with configured(spark, bundling.settings):
+        shared = stack([scratch.store(_shared_grams(part, frequent, bundling)) for part in parts])
+    with configured(spark, MANY_GROUPS):
+        prefixes = scratch.store(_prefixes(shared, lines, matching, gram_words))
     lists = scratch.store(_distinct_lists(prefixes))
     listed = join_groups(prefixes, lists, ["list_id"], spread_by="node")
     traits = F.struct("n_words", "can_share", F.lit(gram_words).alias("gram_words")).alias("traits")
@@ -127,31 +133,46 @@ def _postings(lines: DataFrame, gram_words: int, part: int = 0, parts: int = 1)
     return in_part.select(F.xxhash64(*words).alias("gram"), "node")
 
 
-def _frequent_grams(lines: DataFrame, gram_words: int) -> DataFrame:
-    """The most frequent grams, a few per shuffle partition, with an `estimate` of their number."""
+def _frequent_grams(lines: DataFrame, gram_words: int, buckets: int) -> DataFrame:
+    """The grams that could overfill a partition or bucket, with an `estimate` of their number."""
     probes = lines.where(F.pmod(F.xxhash64("node"), LINES_PER_PROBE) == 0)
     counts = _postings(probes, gram_words).groupBy("gram").count().where("count > 1")
     most = shuffle_partitions(lines.sparkSession) * FREQUENT_GRAMS_PER_PARTITION
-    frequent = counts.orderBy(F.desc("count"), "gram").limit(most)
+    frequent = counts.orderBy(F.desc("count"), "gram").limit(max(most, GRAM_PARTS * buckets))
     return frequent.select("gram", (F.col("count") * LINES_PER_PROBE).alias("estimate"))
 
 
-def _shared_grams(postings: DataFrame, frequent: DataFrame) -> DataFrame:
+def _shared_grams(
+    postings: DataFrame, frequent: DataFrame, bundling: Bundling = Bundling()
+) -> DataFrame:
     """The postings whose gram occurs again, under a `list_id` that sorts from rare to common.
 
-    They are shuffled once and counted where they land. The `frequent` grams go by their estimate
-    instead, as any order serves that is the same for all lines, and are spread over all tasks.
+    They are shuffled once, in bundles, and counted where they land. Grams of the very same lines
+    get one id, so that near copies make one list and not one per word. The `frequent` grams go by
+    their estimate instead, as any order serves that is the same for all lines, and are spread over
+    all tasks.
     """
-    marked = postings.join(F.broadcast(frequent), "gram", "left")
-    # Salting a second time restores the gram.
-    salted = F.col("gram").bitwiseXOR(F.when(F.isnull("estimate"), 0).otherwise(F.col("node")))
-    size = F.coalesce("estimate", F.count("*").over(Window.partitionBy("gram")))
-    shared = marked.withColumn("gram", salted).withColumn("size", size).where("size > 1")
-    commonness = F.least(F.floor(4 * F.log2("size")), F.lit(2 ** (63 - HASH_BITS) - 1))
-    list_id = F.shiftleft(commonness, HASH_BITS).bitwiseOR(salted.bitwiseAND(2**HASH_BITS - 1))
+    gram, tag, is_counted = F.col("gram"), F.col("tag"), F.isnull("own_tag")
+    # A frequent gram travels under its id, which the sign bit sets apart from the others' hashes.
+    own_tag = _list_id(F.col("estimate"), gram).bitwiseOR(SIGN_BIT).alias("own_tag")
+    tagged = postings.join(F.broadcast(frequent.select("gram", own_tag)), "gram", "left").select(
+        F.pmod(F.when(is_counted, gram).otherwise(F.xxhash64("node")), bundling.buckets),
+        F.coalesce("own_tag", F.shiftrightunsigned(gram, 1)),
+        "node",
+    )
+    shared = bundling.gather(tagged.toDF("bucket", "tag", "node")).where("recurs OR tag < 0")
+    same_gram = Window.partitionBy("bucket", "tag")
+    members = F.sum(F.xxhash64("node").cast("double")).over(same_gram)
+    counted_id = _list_id(F.count("*").over(same_gram), F.xxhash64(members))
+    list_id = F.when(tag < 0, tag.bitwiseXOR(SIGN_BIT)).otherwise(counted_id)
     return shared.select(list_id.alias("list_id"), "node")
 
 
+def _list_id(size: Column, digest: Column) -> Column:
+    commonness = F.least(F.floor(4 * F.log2(size)), F.lit(2 ** (63 - HASH_BITS) - 1))
+    return F.shiftleft(commonness, HASH_BITS).bitwiseOR(digest.bitwiseAND(2**HASH_BITS - 1))
+
+
 def _prefixes(
     shared: DataFrame, lines: DataFrame, matching: EditMatching, gram_words: int
 ) -> DataFrame:
@@ -161,7 +182,8 @@ def _prefixes(
         return matching.could_match_any(F.col("n_words"), can_share, gram_words)
 
     # A line's grams are scattered over all tasks, so combining them early gains nothing.
-    by_line = shared.repartition("node").groupBy("node").agg(F.collect_list("list_id").alias("ids"))
+    dealt = shared.repartition(tasks_for(shared, weight=2), "node")
+    by_line = dealt.groupBy("node").agg(F.collect_list("list_id").alias("ids"))
     sized = by_line.join(lines.select("node", "n_words"), "node").where(is_enough(F.size("ids")))
     ordered = sized.withColumn("ids", computed_once(F.sort_array("ids")))
     each = ordered.select("*", F.posexplode("ids").alias("at", "list_id"))

@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import at_both_ends, least_in_component, paired_nodes
-from salesmart.llm.edit_candidates import EditMatching, listed_lines, rare_gram_lists
-from salesmart.llm.linking import connect_lists
-from salesmart.llm.scratch import Scratch, keep
+from salesmart.llm.edit_candidates import SHORT_LIST, EditMatching, listed_lines, rare_gram_lists
+from salesmart.llm.linking import connect_lists, pairs_within_lists
+from salesmart.llm.scratch import MANY_GROUPS, SMALL_ROW_GROUPS, Scratch, configured, keep
 from salesmart.llm.text import (
     LETTERS_AND_DIGITS,
     computed_once,
     document_key,
     plain_form,
-    terms,
     unused_name,
 )
 
@@ -42,9 +41,11 @@ def dedup_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
         raise ValueError("min_similarity must be above 0 and at most 1.")
     matching = EditMatching(1 - Fraction(str(min_similarity)))
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(_distinct_lines(docs))
+        with configured(docs.sparkSession, SMALL_ROW_GROUPS):
+            lines = scratch.store(_distinct_lines(docs))
         variants = _later_variants(lines, matching, scratch)
-        kept_lines = keep(_kept_lines(lines, variants))
+        with configured(docs.sparkSession, MANY_GROUPS):
+            kept_lines = keep(_kept_lines(lines, variants))
     return _rewrite(docs, kept_lines)
 
 
@@ -95,15 +96,19 @@ def _later_variants(lines: DataFrame, matching: EditMatching, scratch: Scratch)
         near = within_edits(one, other, matching.allowed_edits(F.length(one), F.length(other)))
         return at_both_ends(pairs, nodes, "words").where(near).select("low", "high")
 
+    # Most lists are so short that trying their few pairs is less work than avoiding some.
+    pairs = pairs_within_lists(members.where(F.col("size") <= SHORT_LIST), matching.could_match)
+    long_lists = members.where(F.col("size") > SHORT_LIST).drop("size")
+    linked = connect_lists(long_lists, matching.could_match, confirm, scratch, pairs)
     places = words.select("node", F.struct("document", "line_no").alias("place"))
-    placed = connect_lists(members, matching.could_match, confirm, scratch).join(places, "node")
+    placed = linked.join(places, "node")
     later = least_in_component(placed, "place", scratch).where("place != least")
     return later.select("place.document", F.col("place.line_no").alias("variant_no"))
 
 
 def _words_of(listed: DataFrame) -> DataFrame:
     """The spelled `words` of the few lines to be compared."""
-    words = spelled(terms(F.col("line"))).alias("words")
+    words = spelled(F.split("line", " ")).alias("words")
     return listed.select("node", "document", "line_no", words)
 
 

@@ -41,14 +41,28 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return wanted.join(texts, "document")
 
 
+def pairs_within_lists(members: DataFrame, could_match: CouldMatch) -> DataFrame:
+    """Every two members of a list that could match. Only for lists of a few members."""
+    member = F.struct("node", "traits")
+    one, other = (members.select("list_id", member.alias(side)) for side in ("one", "other"))
+    met = one.join(other, "list_id").where("one.node < other.node")
+    possible = met.where(could_match(F.col("one.traits"), F.col("other.traits")))
+    return as_pairs(possible, F.col("one.node"), F.col("other.node"))
+
+
 def connect_lists(
-    members: DataFrame, could_match: CouldMatch, confirm: Confirm, scratch: Scratch
+    members: DataFrame,
+    could_match: CouldMatch,
+    confirm: Confirm,
+    scratch: Scratch,
+    more_pairs: DataFrame | None = None,
 ) -> DataFrame:
     """The components that arise if every two members of a list are linked when they match.
 
     `members` is a stored table of `list_id`, `node`, `rank` and `traits`. `could_match` is a
     symmetric test of two members' traits that no match fails. `confirm` takes a stored table of
-    pairs and returns those that match. The result has the `node` and `component` of linked nodes.
+    pairs and returns those that match. `more_pairs` are tried whether or not they share a list.
+    The result has the `node` and `component` of linked nodes.
 
     First each member is tried against the one of lowest rank in its list, which joins a list of
     near copies with one comparison each. Then only the strays, those outside their list's largest
@@ -57,7 +71,8 @@ def connect_lists(
     finds one early and is spared the others. Every pair left untried is already connected, so the
     components are those of trying all pairs.
     """
-    tried = scratch.store(_pairs_with_pivots(members, could_match, scratch))
+    first = _pairs_with_pivots(members, could_match, scratch)
+    tried = scratch.store(first if more_pairs is None else first.unionByName(more_pairs).distinct())
     components = connected_components(confirm(tried), scratch)
     undecided, partners = _divided_lists(members, components, scratch), PARTNER_GROWTH
     while not (long_lists := undecided.where(F.col("size") > partners * PARTNER_GROWTH)).isEmpty():

@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.session import output_folder
+from salesmart.session import BYTES_PER_TASK, output_folder
 from salesmart.sources.folders import locate
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A task that collects lists for more groups than this, by default 128, sorts its rows first.
+GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+MANY_GROUPS = {GROUPS_IN_MEMORY: str(1 << 16)}
+# A scan cannot be split any finer than the row groups of its table.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(BYTES_PER_TASK // 4)}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the steps of a `with` block under `settings`, and then restore those of the session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def keep(frame: DataFrame) -> DataFrame:
@@ -40,10 +63,6 @@ class Scratch:
 def _write(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and release its shuffle files, so that a job's disk use is that of one step."""
     spark = frame.sparkSession
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with configured(spark, {RELEASE_SHUFFLES: "true"}):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from salesmart.llm.linking import connect_lists
+from salesmart.llm.linking import connect_lists, pairs_within_lists
 from salesmart.llm.scratch import Scratch
 from tests.support.tables import rows_of
 
@@ -21,3 +21,16 @@ def test_a_list_whose_pivot_matches_nothing_takes_few_comparisons_and_loses_no_l
         found = connect_lists(members, lambda one, other: F.lit(True), confirm, scratch)
         assert dict(rows_of(found)) == dict.fromkeys(range(1, 500), 1)
     assert sum(compared) < 20 * 500
+
+
+def test_the_pairs_of_a_short_list_join_the_group_of_a_long_one(spark):
+    def could_match(one, other):
+        return one == other
+
+    members = spark.range(20).selectExpr("0 AS list_id", "id AS node", "0 AS rank", "1L AS traits")
+    short_list = spark.range(19, 24).selectExpr("1 AS list_id", "id AS node", "id % 2 AS traits")
+    pairs = pairs_within_lists(short_list, could_match)
+    assert rows_of(pairs) == [(19, 21), (19, 23), (20, 22), (21, 23)]
+    with Scratch(spark) as scratch:
+        found = connect_lists(members, could_match, lambda tried: tried, scratch, pairs)
+        assert dict(rows_of(found)) == dict.fromkeys(range(24), 0) | {20: 20, 22: 20}

@@ -38,3 +38,34 @@ def test_a_frequent_gram_is_spread_over_the_tasks_and_stays_one_list(cluster_lik
     assert [count for _, count in sizes] == [2, 3, 8000]
     tasks = shared.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in tasks) < 1.25 * 8000 / 8
+
+
+def no_frequent_grams(spark):
+    return spark.range(0).selectExpr("id AS gram", "id AS estimate")
+
+
+def rows_shuffled(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_grams_are_shuffled_in_far_fewer_rows_and_no_shared_one_is_lost(spark):
+    postings = spark.range(0, 200_000, 1, 2).selectExpr("xxhash64(id % 199000) gram", "id node")
+    shared = edit_candidates._shared_grams(postings, no_frequent_grams(spark))
+    assert sorted(row.node for row in shared.collect()) == [*range(1000), *range(199_000, 200_000)]
+    assert 0 < rows_shuffled(shared._jdf.queryExecution().executedPlan()) < 200_000 / 50
+
+
+def test_the_grams_of_the_same_lines_make_one_list(spark):
+    owners = [*[(1, 2)] * 50, *[(1, 2, 3)] * 20, (1, 3), (4, 4), (5, 5)]
+    rows = [(gram, node) for gram, nodes in enumerate(owners) for node in nodes]
+    postings = spark.createDataFrame(rows, ["gram", "node"]).withColumn("gram", F.xxhash64("gram"))
+    shared = edit_candidates._shared_grams(postings, no_frequent_grams(spark))
+    lists = shared.groupBy("list_id").agg(F.sort_array(F.collect_set("node")), F.count("*"))
+    found = sorted((nodes, count) for _, nodes, count in lists.collect())
+    assert found == [([1, 2], 100), ([1, 2, 3], 60), ([1, 3], 2), ([4], 2), ([5], 2)]
